@@ -32,14 +32,17 @@ def members(structs: str, *names: str) -> Column:
 
 
 def last_per_key(structs: Column, key: str) -> Column:
-    """Keep the last element for each non-null ``key`` member; the result is sorted by that key."""
-    keyed = F.filter(structs, lambda item: item[key].isNotNull())
-    ranked = F.sort_array(F.transform(keyed, lambda item, index: record(key=item[key], index=index, item=item)))
+    """Keep only the last element for each non-null ``key`` member."""
 
     def last_of_runs(items: Column) -> Column:
-        return F.filter(items, lambda item, index: ~item["key"].eqNullSafe(F.get(items, index + 1)["key"]))
+        return F.filter(items, lambda item, index: ~item["key"].eqNullSafe(F.get(items, index + 1)["key"]))["item"]
 
-    return bind(ranked, last_of_runs)["item"]
+    def without_repeats(items: Column) -> Column:
+        ranked = F.sort_array(F.transform(items, lambda item, index: record(key=item[key], index=index, item=item)))
+        has_repeats = F.size(F.array_distinct(items[key])) < F.size(items)
+        return F.when(has_repeats, bind(ranked, last_of_runs)).otherwise(items)
+
+    return bind(F.filter(structs, lambda item: item[key].isNotNull()), without_repeats)
 
 
 def ordered_list(value: Column, *order: Column | str) -> Column:

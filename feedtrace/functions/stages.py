@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedtrace.functions.text import anchored, empty_to_null
-
 # The record type whose rows the other types are attached to.
 BASE_RECORD_TYPE = "9000"
 
@@ -38,4 +36,10 @@ def stage_of(dataset: Column) -> Column:
 
 def record_type_of(dataset: Column) -> Column:
     """The record type in a dataset name, as text; null for the output."""
-    return empty_to_null(F.regexp_extract(dataset, anchored(r"(?:[A-Za-z]+-)?(-?\d+)-[A-Za-z]+"), 1))
+
+    def filled_into(template: str) -> Column:
+        before, after = map(len, template.split("{}"))
+        inside = dataset.substr(F.lit(before + 1), F.length(dataset) - (before + after))
+        return F.when(is_stage(dataset, template), inside)
+
+    return F.coalesce(*map(filled_into, [STAGING, TRANSPOSE, INTERMEDIATE]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedtrace.functions.text import anchored
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+_MICROSECOND = "interval '0.000001' second"
 _ISO_INSTANT = r"((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)Z"
 
 
@@ -29,7 +30,7 @@ def utc_literal(moment: datetime) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.expr(_MICROSECOND))
 
 
 def epoch_micros(timestamp: Column) -> Column:
@@ -37,7 +38,7 @@ def epoch_micros(timestamp: Column) -> Column:
 
 
 def from_epoch_micros(count: Column) -> Column:
-    return F.expr(_EPOCH) + F.expr("interval '0.000001' second") * count
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * count
 
 
 def floor_div(number: Column, divisor: int) -> Column:

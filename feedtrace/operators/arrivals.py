@@ -33,19 +33,22 @@ def assign_to_feeds(configs: DataFrame, files: DataFrame) -> DataFrame:
     """Pair each file with every feed whose bucket and prefix it has, and add its ``file_name``.
 
     Joining on the bucket alone would compare all files of a busy bucket with all of its feeds. Instead each key is
-    cut at the lengths that some prefix has, wherever it also shows that prefix's last character, and the few cuts
-    are joined for equality. The list of lengths can't outgrow the longest prefix, however many feeds there are.
+    cut at the lengths that some prefix has, wherever it also shows that prefix's last byte, and the few cuts are
+    joined for equality. The list of lengths can't outgrow the longest prefix, however many feeds there are.
     """
     key, prefix, length = F.col("file_key"), F.col("prefix"), F.col("length")
-    last_character = F.right(prefix, F.lit(1))
-    shapes = configs.groupBy(F.length(prefix).alias("length")).agg(F.collect_set(last_character).alias("endings"))
+    # Bytes can be indexed directly, whereas text has to be walked from its start.
+    prefix_bytes = prefix.cast("binary")
+    shapes = configs.groupBy(F.length(prefix_bytes).alias("length")).agg(
+        F.collect_set(F.substring(prefix_bytes, -1, 1)).alias("endings")
+    )
     cuts = (
         files.where(~key.endswith("/"))
+        .withColumn("key_bytes", key.cast("binary"))
         .withColumn("shapes", shapes.agg(F.collect_list(F.struct("length", "endings"))).scalar())
-        .select(*files.columns, F.inline_outer("shapes"))
-        .withColumn("prefix", F.left(key, length))
-        .where(F.array_contains("endings", last_character) & (F.length(key) >= length))
-        .select(*files.columns, "prefix")
+        .select(*files.columns, "key_bytes", F.inline_outer("shapes"))
+        .where(F.array_contains("endings", F.substring("key_bytes", length, 1)) | (length == 0))
+        .select(*files.columns, F.substring("key_bytes", 1, length).cast("string").alias("prefix"))
     )
     return lookup_join(cuts, configs, ["bucket", "prefix"]).withColumn("file_name", F.replace(key, prefix))
 

@@ -20,6 +20,9 @@ from feedtrace.workspace import Snapshot, materialize, run_together
 # Strides are doubled only while that takes at most this many joined rows per original edge.
 _DOUBLING_BUDGET = 16
 
+# How far pointers are followed when nodes are merged. More steps mean fewer passes; the result is the same.
+_POINTER_STEPS = 3
+
 
 class NodeIndex:
     """Ids for the distinct rows of ``names``. They rise with the names, so the least id is the first name."""
@@ -55,8 +58,7 @@ _MOST_HOPS = Measure(F.max, lambda hops, further: hops + further)
 
 def _both_ends(edges: DataFrame) -> DataFrame:
     """Each edge seen from either end: ``node``, the ``other`` end, and whether it ``leaves`` the node."""
-    ends = F.array(F.struct("src", "dst", F.lit(True)), F.struct(edges.dst.alias("src"), edges.src.alias("dst"), F.lit(False)))
-    return edges.select(F.inline(ends).alias("node", "other", "leaves"))
+    return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, other, leaves)")
 
 
 def _doubled(strides: DataFrame, budget: int) -> Snapshot | None:
@@ -162,22 +164,31 @@ def _with_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges.join(labels.toDF("src", "src_label"), "src").join(labels.toDF("dst", "dst_label"), "dst")
 
 
+def _merged_names(edges: DataFrame, seed: int) -> DataFrame:
+    """A new name (``label``) for each node, taken from nearby in its component and shared with other nodes.
+
+    Each node points at its neighbour with the least hash. Following the pointers soon ends in two nodes that point
+    at each other, and the lesser of the last two nodes visited is the name.
+    """
+    nearest = F.min_by("other", F.xxhash64(F.lit(seed), "other"))
+    pointers = materialize(_both_ends(edges).groupBy("node").agg(nearest.alias("next")))
+    walk = pointers
+    for _ in range(_POINTER_STEPS):
+        walk = walk.select("node", F.col("next").alias("last")).join(pointers.toDF("last", "next"), "last")
+    return materialize(walk.select("node", F.least("last", "next").alias("label")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """A ``label`` for each node that is the same exactly within a component, direction ignored.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes the name of the
-    neighbour with the least hash, and the edges are renamed. The graph shrinks by a constant factor per pass,
-    whatever its diameter.
+    Each pass merges neighbouring nodes, in the manner of Borůvka's algorithm with random weights, and keeps the edges
+    between the merged nodes. The graph shrinks by a constant factor per pass, whatever its diameter.
     """
     renamings = []
     remaining = Snapshot(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
     while remaining.count:
-        seed = F.lit(len(renamings))
-        node, other = F.col("node"), F.col("other")
-        choice = F.when(F.xxhash64(seed, other) < F.xxhash64(seed, node), other).otherwise(node)
-        renamed = materialize(_both_ends(remaining.rows).groupBy("node").agg(F.min_by(choice, F.xxhash64(seed, choice)).alias("label")))
-        renamings.append(renamed)
-        ends = _with_ends(remaining.rows, renamed).where(F.col("src_label") != F.col("dst_label"))
+        renamings.append(_merged_names(remaining.rows, seed=len(renamings)))
+        ends = _with_ends(remaining.rows, renamings[-1]).where(F.col("src_label") != F.col("dst_label"))
         contracted = ends.select(F.least("src_label", "dst_label"), F.greatest("src_label", "dst_label"))
         previous, remaining = remaining, Snapshot(contracted.toDF("src", "dst").distinct())
         previous.discard()

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.operators.series import counter_increases, live_values, select_series, zero_runs
+from feedtrace.operators.series import LABELS, counter_increases, live_values, select_series, zero_runs
 from feedtrace.operators.skew import with_position
 
 # Metric names, as the brokers export them.
@@ -40,23 +40,35 @@ def _count_or_null(condition: Column) -> Column:
 
 
 def broker_health(samples: DataFrame, broker_job: str = BROKER_JOB) -> DataFrame:
-    """Active clusters, brokers online, instances without offline replicas, and offline replicas."""
-    metric, value, panel = F.col("metric"), F.col("value"), F.col("panel")
-    is_replicas = (metric == REPLICA_GAUGES) & (F.col("name") == OFFLINE_REPLICAS)
-    is_online = (metric == UP) & (F.col("job") == broker_job) & (value == 1)
-    # Each series adds to at most one distinct count, so one grouping serves both without expanding the rows.
-    counted_in = F.when(metric == TOPIC_COUNTERS, "clusters").when(is_replicas & (value == 0), "instances")
-    member = F.when(panel == "clusters", F.col("cluster")).when(panel == "instances", F.col("instance"))
+    """Active clusters, brokers online, instances without offline replicas, and offline replicas, in one pass."""
+    metric, value = F.col("metric"), F.col("value")
+    panel = (
+        F.when(metric == TOPIC_COUNTERS, "clusters")
+        .when((metric == UP) & (F.col("job") == broker_job), "brokers")
+        .when((metric == REPLICA_GAUGES) & (F.col("name") == OFFLINE_REPLICAS), "replicas")
+    )
+    is_clusters, is_brokers, is_replicas = (F.col("panel") == name for name in ["clusters", "brokers", "replicas"])
+    # Two panels need the value of each series. A cluster's counters matter only together, and all other series only
+    # in that they give their minute a row, so these shrink to one sample a minute before the shuffle.
+    tagged = (
+        select_series(samples)
+        .withColumn("panel", panel)
+        .withColumn("member", F.when(is_clusters, F.col("cluster")).when(is_replicas, F.col("instance")))
+        .withColumn("own_labels", F.when(is_brokers | is_replicas, F.struct(*LABELS)))
+    )
     return (
-        live_values(select_series(samples))
-        .withColumn("panel", counted_in)
-        .groupBy("eval_time", "panel", member)
-        .agg(_count_or_null(is_online).alias("online"), F.sum(F.when(is_replicas, value)).alias("offline"))
+        live_values(tagged, keep=["panel", "member"], series=["own_labels"])
+        .groupBy("eval_time", "panel", "member")
+        .agg(
+            _count_or_null(is_brokers & (value == 1)).alias("online"),
+            F.bool_or(is_replicas & (value == 0)).alias("is_healthy"),
+            F.sum(F.when(is_replicas, value)).alias("offline"),
+        )
         .groupBy("eval_time")
         .agg(
-            _count_or_null(panel == "clusters").alias("active_clusters"),
+            _count_or_null(is_clusters).alias("active_clusters"),
             F.sum("online").alias("brokers_online"),
-            _count_or_null(panel == "instances").alias("healthy_instances"),
+            _count_or_null(F.col("is_healthy")).alias("healthy_instances"),
             F.sum("offline").alias("offline_replicas"),
         )
     )
@@ -67,14 +79,14 @@ def _traffic_samples(samples: DataFrame) -> DataFrame:
     return select_series(with_topic, {"metric": TOPIC_COUNTERS, "name": list(TRAFFIC.values())})
 
 
-def _live_counters(samples: DataFrame, **labels: str) -> DataFrame:
-    return live_values(select_series(samples, {"metric": TOPIC_COUNTERS, **labels}))
+def _live_counters(samples: DataFrame, keep: list[str], **labels: str) -> DataFrame:
+    return live_values(select_series(samples, {"metric": TOPIC_COUNTERS, **labels}), keep)
 
 
 def topic_traffic(samples: DataFrame) -> DataFrame:
     """Messages in, bytes in and bytes out per topic."""
     totals = [F.sum(F.when(F.col("name") == name, F.col("value"))).alias(panel) for panel, name in TRAFFIC.items()]
-    return live_values(_traffic_samples(samples)).groupBy("eval_time", "topic").agg(*totals)
+    return live_values(_traffic_samples(samples), ["topic", "name"]).groupBy("eval_time", "topic").agg(*totals)
 
 
 def topic_count(samples: DataFrame) -> DataFrame:
@@ -83,7 +95,7 @@ def topic_count(samples: DataFrame) -> DataFrame:
     ``panel_count`` counts the groups by topic and takes one off for the brokers' totals, which have no topic, even
     when those are absent. ``labelled_topics`` counts the real topics.
     """
-    topics = live_values(select_series(samples, {"metric": MESSAGES_IN_TOTAL})).select("eval_time", "topic").distinct()
+    topics = live_values(select_series(samples, {"metric": MESSAGES_IN_TOTAL}), keep=["topic"], series=["topic"])
     return topics.groupBy("eval_time").agg(
         (F.count("*") - 1).alias("panel_count"), F.count_if(F.col("topic") != "").alias("labelled_topics")
     )
@@ -91,18 +103,18 @@ def topic_count(samples: DataFrame) -> DataFrame:
 
 def series_per_topic(samples: DataFrame) -> DataFrame:
     """The number of live counters of each topic; the brokers' totals form the topic ``''``."""
-    return _live_counters(samples).groupBy("eval_time", "topic").agg(F.count("*").alias("series_count"))
+    return _live_counters(samples, ["topic"]).groupBy("eval_time", "topic").agg(F.count("*").alias("series_count"))
 
 
 def topic_message_total(samples: DataFrame, topic: str) -> DataFrame:
     """The messages that one topic has received, over all brokers."""
-    minutes = _live_counters(samples, name=MESSAGES_IN, topic=topic).groupBy("eval_time")
+    minutes = _live_counters(samples, [], name=MESSAGES_IN, topic=topic).groupBy("eval_time")
     return minutes.agg(F.sum("value").alias("total_messages"), F.count("*").alias("series_count"))
 
 
 def topics_by_messages(samples: DataFrame) -> DataFrame:
     """Each minute's topics with their ``sort_position`` by messages, smallest first."""
-    topics = _live_counters(samples, name=MESSAGES_IN).groupBy("eval_time", "topic")
+    topics = _live_counters(samples, ["topic"], name=MESSAGES_IN).groupBy("eval_time", "topic")
     totals = topics.agg(F.sum("value").alias("messages"))
     return with_position(totals, ["eval_time"], ["messages", "topic"], "sort_position").withColumn(
         "sort_position", F.col("sort_position").cast("int")
@@ -111,7 +123,7 @@ def topics_by_messages(samples: DataFrame) -> DataFrame:
 
 def produce_requests(samples: DataFrame) -> DataFrame:
     """Produce requests per broker: the sum of all its counters, with and without a topic."""
-    brokers = _live_counters(samples, name=PRODUCE_REQUESTS).groupBy("eval_time", "instance")
+    brokers = _live_counters(samples, ["instance"], name=PRODUCE_REQUESTS).groupBy("eval_time", "instance")
     return brokers.agg(F.sum("value").alias("requests"))
 
 
@@ -119,7 +131,7 @@ def topic_rates(samples: DataFrame, window: timedelta = timedelta(minutes=5)) ->
     """The increase of the traffic counters per topic and clock-aligned window, in all and per second."""
     seconds = window.total_seconds()
     return (
-        counter_increases(_traffic_samples(samples))
+        counter_increases(_traffic_samples(samples), ["topic", "name"])
         .groupBy(F.window("ts", f"{seconds:f} seconds")["start"].alias("window_start"), "topic", "name")
         .agg(F.sum("increase").alias("increase"), (F.sum("increase") / seconds).alias("per_second"))
     )

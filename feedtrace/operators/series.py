@@ -61,18 +61,22 @@ def select_series(
     return selected
 
 
+def _latest() -> Column:
+    return F.max(F.struct("ts", "sample_id", "value")).alias("latest")
+
+
 def latest_samples(samples: DataFrame, *within: Column | str) -> DataFrame:
     """The ``ts``, ``sample_id`` and ``value`` of the latest sample of each series, per ``within`` group.
 
     Works on streams too, and partial results can be merged again.
     """
-    latest = samples.groupBy(*within, *SERIES).agg(F.max(F.struct("ts", "sample_id", "value")).alias("latest"))
+    latest = samples.groupBy(*within, *SERIES).agg(_latest())
     return latest.select(*latest.columns[:-1], "latest.*")
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
+def distinct_samples(samples: DataFrame, series: Sequence[str] = tuple(SERIES)) -> DataFrame:
     """One ``value`` per series and ``ts``."""
-    return samples.groupBy(*SERIES, "ts").agg(F.max_by("value", "sample_id").alias("value"))
+    return samples.groupBy(*series, "ts").agg(F.max_by("value", "sample_id").alias("value"))
 
 
 def instant_vector(samples: DataFrame, at: datetime | None = None, look_back: timedelta = LOOK_BACK) -> DataFrame:
@@ -96,58 +100,81 @@ def series_spans(samples: DataFrame) -> DataFrame:
     )
 
 
-def _in_slice_order(order: str) -> WindowSpec:
-    return Window.partitionBy(*SERIES, "slice").orderBy(order)
+def _fingerprinted(samples: DataFrame, keep: Sequence[str], series: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Narrow the samples to the ``keep`` labels and return them with the columns that now identify a series.
+
+    The other labels are most of a row and serve only to tell series apart, so a 128-bit hash stands in for them. Even
+    among 10^12 series, the chance that any two share one is about 10^-15.
+    """
+    hidden = [label for label in series if label not in keep]
+    halves = {f"fingerprint_{seed}": F.xxhash64(F.lit(seed), *hidden, *keep) for seed in (1, 2)} if hidden else {}
+    key = [*halves, *keep]
+    return samples.withColumns(halves).select(*key, "ts", "sample_id", "value"), key
+
+
+def _in_slice(key: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*key, "slice").orderBy(order)
 
 
-def live_values(samples: DataFrame, step: timedelta = SCRAPE_INTERVAL, look_back: timedelta = LOOK_BACK) -> DataFrame:
-    """The instant vector of the selected series at every multiple of ``step``: ``eval_time``, series, ``value``.
+def live_values(
+    samples: DataFrame,
+    keep: Sequence[str] = tuple(SERIES),
+    series: Sequence[str] = tuple(SERIES),
+    step: timedelta = SCRAPE_INTERVAL,
+    look_back: timedelta = LOOK_BACK,
+) -> DataFrame:
+    """The instant vector of the selected series at every multiple of ``step``.
+
+    There is one row per ``eval_time`` and live series, with the ``keep`` labels and the ``value``. Where it only
+    matters whether some series of a group is live, pass the group's labels as ``series`` to treat it as one.
 
     Each sample is emitted only for the steps until the next one or its expiry, which is about once, instead of
     competing in every look-back window that it falls in.
     """
     step_micros = micros(step)
     steps_per_slice = max(_SLICE, look_back * 8, step) // step
+    narrow, key = _fingerprinted(samples, keep, series)
     first_step, expiry = F.col("first_step"), F.col("expiry")
-    scraped = epoch_micros(F.col("ts"))
     slices = F.sequence(floor_div(first_step, steps_per_slice), floor_div(expiry - 1, steps_per_slice))
     slice_start = F.col("slice") * steps_per_slice
-    replaced = F.lead(first_step).over(_in_slice_order("first_step"))
+    replaced = F.lead(first_step).over(_in_slice(key, "first_step"))
     return (
-        latest_samples(samples, ceil_div(scraped, step_micros).alias("first_step"))
-        .withColumn("expiry", computed_once(ceil_div(scraped + micros(look_back), step_micros)))
-        .where(first_step < expiry)
-        .withColumn("slice", F.explode(slices))
+        narrow.withColumn("ts", epoch_micros(F.col("ts")))
+        .groupBy(*key, ceil_div(F.col("ts"), step_micros).alias("first_step"))
+        .agg(_latest())
+        .withColumn("expiry", ceil_div(F.col("latest.ts") + micros(look_back), step_micros))
+        .select(*key, first_step, expiry, "latest.value", F.explode(slices).alias("slice"))
         .withColumn("start", F.greatest(first_step, slice_start))
         .withColumn("end", F.least(replaced, expiry, slice_start + steps_per_slice))
         .where(F.col("start") < F.col("end"))
         .withColumn("step", F.explode(F.sequence("start", F.col("end") - 1)))
-        .select(from_epoch_micros(F.col("step") * step_micros).alias("eval_time"), *SERIES, "value")
+        .select(from_epoch_micros(F.col("step") * step_micros).alias("eval_time"), *keep, "value")
     )
 
 
-def counter_increases(samples: DataFrame, max_gap: timedelta = LOOK_BACK) -> DataFrame:
+def counter_increases(samples: DataFrame, keep: Sequence[str], max_gap: timedelta = LOOK_BACK) -> DataFrame:
     """The ``increase`` of each selected counter since its previous sample, if that is less than ``max_gap`` older.
 
-    A counter that fell was reset, so all of its value is new.
+    A counter that fell was reset, so all of its value is new. Rows also have the ``keep`` labels and the ``ts``.
     """
+    narrow, key = _fingerprinted(samples, keep, SERIES)
     ts, value, before = F.col("ts"), F.col("value"), F.col("before")
     slice_length = max(_SLICE, max_gap * 8)
-    own_slice = period_number(ts, slice_length)
     # Samples near the end of a slice also lead in the next one, where they only serve as predecessors.
-    slices = F.sequence(own_slice, period_number(ts + F.lit(max_gap), slice_length))
+    slices = F.sequence(period_number(ts, slice_length), period_number(ts + F.lit(max_gap), slice_length))
+    increase = F.when(value < before["value"], value).otherwise(value - before["value"])
     return (
-        distinct_samples(samples)
+        distinct_samples(narrow, key)
         .select("*", F.posexplode(slices).alias("slices_ahead", "slice"))
-        .withColumn("before", F.lag(F.struct(ts, value)).over(_in_slice_order("ts")))
+        .withColumn("before", F.lag(F.struct(ts, value)).over(_in_slice(key, "ts")))
         .where((F.col("slices_ahead") == 0) & (ts - before["ts"] < F.lit(max_gap)))
-        .select(*SERIES, ts, F.when(value < before["value"], value).otherwise(value - before["value"]).alias("increase"))
+        .select(*keep, ts, increase.alias("increase"))
     )
 
 
 def _join_stretches(stretches: DataFrame) -> DataFrame:
     """Within each slice, merge consecutive stretches up to and including the next that ends in a recovery."""
-    earlier = _in_slice_order("started_at").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _in_slice(SERIES, "started_at").rowsBetween(Window.unboundedPreceding, -1)
     return (
         stretches.withColumn("recoveries_before", F.count("recovered_at").over(earlier))
         .groupBy(*SERIES, "slice", "recoveries_before")

@@ -7,10 +7,12 @@ their record type.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.functions.arrays import any_of, record
+from feedtrace.functions.arrays import any_of
 from feedtrace.functions.stages import INTERMEDIATE, OUTPUT, STAGING, TRANSPOSE, is_stage, name_for, record_type_of
 from feedtrace.operators.skew import lookup_join
 
@@ -18,18 +20,23 @@ from feedtrace.operators.skew import lookup_join
 DIRECT_MAPPING = "Direct Mapping"
 
 
+# Building an expression takes many calls to the JVM, so those that every report repeats are built once.
+@cache
 def in_stage(template: str) -> Column:
     return is_stage(F.col("dataset"), template)
 
 
+@cache
 def is_direct() -> Column:
     return F.col("mapping").eqNullSafe(DIRECT_MAPPING)
 
 
+@cache
 def has_join_condition() -> Column:
     return F.col("join_condition").isNotNull() & (F.col("join_condition") != "")
 
 
+@cache
 def is_key_row() -> Column:
     """Whether the row declares a composite key. A missing mapping counts as not direct."""
     return has_join_condition() & ~is_direct()
@@ -45,10 +52,11 @@ def named_rows(spec: DataFrame) -> DataFrame:
     return spec.where(F.col("column_name") != "")
 
 
-def with_record_type(spec: DataFrame) -> DataFrame:
-    """Add ``record_type`` as text: an output row's own, and for other rows the one in their dataset's name."""
+@cache
+def _record_type() -> Column:
+    """As text: an output row's own record type, and for other rows the one in their dataset's name."""
     own = F.col("rec_type").cast("string")
-    return spec.withColumn("record_type", F.when(in_stage(OUTPUT), own).otherwise(record_type_of(F.col("dataset"))))
+    return F.when(in_stage(OUTPUT), own).otherwise(record_type_of(F.col("dataset"))).alias("record_type")
 
 
 def with_intermediates(spec: DataFrame, record_type: str = "rec_type") -> DataFrame:
@@ -65,8 +73,7 @@ def intermediates(spec: DataFrame) -> DataFrame:
 
 def record_flows(spec: DataFrame) -> DataFrame:
     """One row per ``namespace`` and ``record_type``, telling which of its stages have rows."""
-    datasets = with_record_type(spec)
-    return datasets.groupBy("namespace", "record_type").agg(
+    return spec.groupBy("namespace", _record_type()).agg(
         any_of(in_stage(STAGING)).alias("has_staging"),
         any_of(in_stage(TRANSPOSE)).alias("has_transpose"),
         any_of(in_stage(OUTPUT)).alias("has_intermediate"),
@@ -86,23 +93,17 @@ def column_paths(spec: DataFrame) -> DataFrame:
     rows = named_rows(spec)
     staging, transpose, output = in_stage(STAGING), in_stage(TRANSPOSE), in_stage(OUTPUT)
     ordinal = F.col("ordinal")
-    names = (
-        with_record_type(rows)
-        .groupBy("namespace", "record_type", "column_name")
-        .agg(
-            any_of(staging).alias("in_staging"),
-            any_of(transpose).alias("in_transpose"),
-            any_of(output).alias("in_output"),
-            any_of(output & is_direct()).alias("is_direct"),
-            F.min(F.when(output, ordinal)).alias("first_ordinal"),
-            last_key(transpose).alias("transpose_key"),
-            last_key(output).alias("output_key"),
-            record(
-                staging=F.max_by("data_type", F.when(staging, ordinal)),
-                transpose=F.max_by("data_type", F.when(transpose, ordinal)),
-                output=F.max_by("data_type", F.when(output, ordinal)),
-            ).alias("last_type"),
-        )
+    names = rows.groupBy("namespace", _record_type(), "column_name").agg(
+        any_of(staging).alias("in_staging"),
+        any_of(transpose).alias("in_transpose"),
+        any_of(output).alias("in_output"),
+        any_of(output & is_direct()).alias("is_direct"),
+        F.min(F.when(output, ordinal)).alias("first_ordinal"),
+        last_key(transpose).alias("transpose_key"),
+        last_key(output).alias("output_key"),
+        F.max_by("data_type", F.when(staging, ordinal)).alias("staging_type"),
+        F.max_by("data_type", F.when(transpose, ordinal)).alias("transpose_type"),
+        F.max_by("data_type", F.when(output, ordinal)).alias("output_type"),
     )
     paths = lookup_join(names, record_flows(rows), ["namespace", "record_type"], "left").fillna(False)
     record_type, via_transpose = F.col("record_type"), F.col("has_transpose")

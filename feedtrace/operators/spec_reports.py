@@ -105,15 +105,15 @@ def derived_columns(spec: DataFrame) -> DataFrame:
 
 def stage_schema_diff(spec: DataFrame) -> DataFrame:
     """Compare the columns and types of each transpose and intermediate with those of the dataset feeding it."""
-    record_type, last_type = F.col("record_type"), F.col("last_type")
+    record_type, staging_type, transpose_type = F.col("record_type"), F.col("staging_type"), F.col("transpose_type")
     into_transpose = record(
         exists=F.col("has_transpose"),
         in_dataset=name_for(STAGING, record_type),
         out_dataset=name_for(TRANSPOSE, record_type),
         is_in=F.col("in_staging"),
         is_out=F.col("in_transpose"),
-        in_type=normal_type(last_type["staging"]),
-        out_type=normal_type(last_type["transpose"]),
+        in_type=staging_type,
+        out_type=transpose_type,
     )
     into_intermediate = record(
         exists=F.col("has_intermediate"),
@@ -121,14 +121,15 @@ def stage_schema_diff(spec: DataFrame) -> DataFrame:
         out_dataset=name_for(INTERMEDIATE, record_type),
         is_in=F.col("in_source"),
         is_out=F.col("in_output"),
-        in_type=normal_type(F.when(F.col("has_transpose"), last_type["transpose"]).otherwise(last_type["staging"])),
-        out_type=normal_type(last_type["output"]),
+        in_type=F.when(F.col("has_transpose"), transpose_type).otherwise(staging_type),
+        out_type=F.col("output_type"),
     )
     is_in, is_out = F.col("is_in"), F.col("is_out")
     return (
         column_paths(spec)
         .select("namespace", "column_name", F.inline(F.array(into_transpose, into_intermediate)))
         .where(F.col("exists") & (is_in | is_out))
+        .withColumns({name: normal_type(F.col(name)) for name in ["in_type", "out_type"]})
         .select(
             "namespace",
             "in_dataset",

@@ -12,6 +12,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Specs and events compress very well and cost far more to process than their size suggests.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Iterative jobs and micro-batches repeat more generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python line behind each expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 STATE_STORE_SETTINGS = {

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedtrace.filesystem import Location
 from feedtrace.schemas import TABLES
 
 
@@ -42,17 +46,23 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def sql_rows(tables_dir: str, sql: str) -> list[dict]:
     with closing(duckdb.connect()) as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
+        for path in Path(tables_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         cursor = connection.execute(sql)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
-def saved_lines(folder: Path) -> list[str]:
-    """The lines of all data files in a folder that Spark wrote, in file order."""
-    texts = [path.read_bytes().decode() for path in sorted(folder.glob("part-*"))]
-    return [line for text in texts for line in text.split("\n") if line]
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def saved_json(folder: Path) -> list[dict]:
+    """The JSON lines of a folder that Spark wrote, in file order."""
+    return [json.loads(line) for path in sorted(folder.glob("part-*")) for line in path.read_bytes().splitlines()]
 
 
 def _comparable(value: Any) -> Any:
@@ -88,3 +98,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """The job was cut off."""
+
+
+@contextmanager
+def stop_before_commit(after: int = 0) -> Iterator[None]:
+    """Let some loads finish, then fail each further one when its rows are written but its marker isn't."""
+    touch, commits = Location.touch, count()
+
+    def touch_or_stop(location: Location) -> None:
+        if next(commits) >= after:
+            raise Stop
+        touch(location)
+
+    with patch.object(Location, "touch", touch_or_stop):
+        yield
