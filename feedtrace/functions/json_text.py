@@ -30,8 +30,11 @@ def is_json_object(text: Column) -> Column:
 
 
 def json_members(text: Column) -> Column:
-    """The members of a JSON object as ``(key, value)``, in order and with repeated keys; values stay JSON text."""
-    return F.map_entries(parse_json(text, "map<string, string>"))
+    """The members of a JSON object as ``(key, value)``, in order and with repeated keys; null for any other text.
+
+    The values stay JSON text, so that one of an unexpected shape doesn't spoil the others.
+    """
+    return F.when(is_json_object(text), F.map_entries(parse_json(text, "map<string, string>")))
 
 
 def text_of(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import computed_once, record
 from feedtrace.functions.event_json import parse_event
-from feedtrace.functions.json_text import is_json_object, json_members
+from feedtrace.functions.json_text import json_members
 
 _REQUIRED_TEXT = ["event_id", "event_type", "job_namespace", "job_name"]
 _DETAILS = ["event_type", "event_time", "producer", "job_namespace", "job_name", "run_id"]
@@ -20,7 +20,7 @@ def bundled_events(bundles: DataFrame) -> DataFrame:
     """
     body, event = F.col("body"), F.col("event")
     unreadable = F.array(record(key=F.lit(None), value=F.lit(None)))
-    labelled = F.inline(F.when(is_json_object(body), json_members(body)).otherwise(unreadable)).alias("label", "text")
+    labelled = F.inline(F.coalesce(json_members(body), unreadable)).alias("label", "text")
     problem = F.coalesce(
         F.when(F.col("label").isNull(), "unreadable_bundle"),
         *(F.when(F.coalesce(event[name], F.lit("")) == "", f"missing_{name}") for name in _REQUIRED_TEXT),

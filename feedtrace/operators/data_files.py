@@ -25,11 +25,19 @@ KEY_SEPARATOR = "|"
 _FILE = ["namespace", "dataset"]
 
 
-def paired_files(files: DataFrame, first: str = BASE_STAGING, second: str = OUTPUT) -> DataFrame:
-    """The files of two datasets, in the namespaces that have both."""
-    either = files.where(F.col("dataset").isin(first, second))
-    complete = either.groupBy("namespace").agg(F.size(F.collect_set("dataset")).alias("found")).where("found = 2")
-    return either.join(complete, "namespace", "semi")
+def _pair_members(files: DataFrame) -> DataFrame:
+    return files.where(F.col("dataset").isin(BASE_STAGING, OUTPUT))
+
+
+def paired_namespaces(files: DataFrame) -> DataFrame:
+    """The namespaces that have both a base staging and an output file."""
+    has_both = F.bool_or(in_stage(STAGING)) & F.bool_or(in_stage(OUTPUT))
+    return _pair_members(files).groupBy("namespace").agg(has_both.alias("has_both")).where("has_both").drop("has_both")
+
+
+def paired_files(files: DataFrame) -> DataFrame:
+    """The base staging and the output file of each namespace that has both."""
+    return _pair_members(files).join(paired_namespaces(files), "namespace", "semi")
 
 
 def _records_and_a_blank() -> Column:

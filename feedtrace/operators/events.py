@@ -29,7 +29,8 @@ from feedtrace.functions.stages import (
     record_type_of,
 )
 from feedtrace.functions.text import or_default, stable_uuid
-from feedtrace.functions.times import utc_literal
+from feedtrace.functions.times import ceil_div, utc_literal
+from feedtrace.operators.skew import on_all_cores
 from feedtrace.operators.spec_model import in_stage
 from feedtrace.schemas import COLUMN_LINEAGE, DATASETS
 
@@ -70,15 +71,15 @@ def schema_facets(fields: DataFrame) -> DataFrame:
     return fields.groupBy("namespace", "dataset").agg(ordered_list(field, "ordinal").alias("fields"))
 
 
-def lineage_facets(edges: DataFrame) -> DataFrame:
+def lineage_facets(edges: DataFrame, *split_by: str) -> DataFrame:
     """One row per ``namespace`` and ``dataset`` with incoming edges, nested by field in ``column_lineage``."""
     input_field = record(namespace=F.col("namespace"), name=F.col("in_dataset"), field=F.col("in_field"))
-    transformation = ["transformation_type", "transformation_description"]
+    facet, transformation = ["namespace", "dataset", *split_by], ["transformation_type", "transformation_description"]
     return (
         edges.withColumnsRenamed({"out_dataset": "dataset", "out_field": "field"})
-        .groupBy("namespace", "dataset", "field", *transformation)
+        .groupBy(*facet, "field", *transformation)
         .agg(ordered_list(input_field, "pos").alias("input_fields"))
-        .groupBy("namespace", "dataset")
+        .groupBy(*facet)
         .agg(F.sort_array(F.collect_list(F.struct("field", "input_fields", *transformation))).alias("column_lineage"))
     )
 
@@ -157,22 +158,17 @@ def job_events(jobs: DataFrame, inputs: Column, outputs: Column, event_time: dat
 
 
 def build_events(jobs: DataFrame, fields: DataFrame, edges: DataFrame | None, event_time: datetime | None) -> DataFrame:
-    """One event per job. All of its datasets carry their schema, and the output its column lineage.
-
-    Any dataset that an edge comes from is added to the job's inputs, so an event never cites one it doesn't list.
-    """
+    """One event per job. All of its datasets carry their schema, and the output its column lineage."""
     job_key = ["namespace", "job_name", "producer", "output_dataset"]
+    jobs = on_all_cores(jobs, "namespace", "output_dataset")
     if edges is None:
         jobs = jobs.withColumn("column_lineage", F.lit(None).cast(COLUMN_LINEAGE))
     else:
         facets = lineage_facets(edges).withColumnRenamed("dataset", "output_dataset")
         jobs = jobs.join(facets, ["namespace", "output_dataset"], "left")
-    cited = F.coalesce(F.flatten("column_lineage.input_fields")["name"], F.array())
-    inputs = F.sort_array(F.array_union("input_datasets", cited))
     # The output goes first, so that one join and one aggregation serve both sides of the event.
-    sides = F.arrays_zip(
-        F.array_prepend(inputs, F.col("output_dataset")).alias("dataset"), F.array("column_lineage").alias("lineage")
-    )
+    names = F.array_prepend("input_datasets", F.col("output_dataset"))
+    sides = F.arrays_zip(names.alias("dataset"), F.array("column_lineage").alias("lineage"))
     mentions = (
         jobs.select(*job_key, F.posexplode(sides).alias("place", "side"))
         .select(*job_key, "place", "side.*")
@@ -183,6 +179,27 @@ def build_events(jobs: DataFrame, fields: DataFrame, edges: DataFrame | None, ev
     return job_events(nested, F.slice("datasets", 2, F.size("datasets")), F.slice("datasets", 1, 1), event_time)
 
 
+def edge_events(edges: DataFrame, producer: str, event_time: datetime | None, fields_per_event: int = 2000) -> DataFrame:
+    """Events that carry just the column lineage of each dataset, with the datasets that it cites as inputs.
+
+    A spec kept as a table can be of any length, so its edges are divided by the ``ordinal`` of their field, and a very
+    wide dataset gets several events that together hold them all.
+    """
+    parts = edges.withColumn("part", ceil_div(F.col("ordinal").cast("bigint"), fields_per_event))
+    later_part = F.nullif(F.col("part"), F.lit(1))
+    jobs = lineage_facets(parts, "part").withColumns(
+        {
+            "job_name": F.concat_ws("-", F.lit("Trace"), "dataset", later_part),
+            "producer": F.lit(producer),
+            "output_dataset": F.col("dataset"),
+        }
+    )
+    cited = F.sort_array(F.array_distinct(F.flatten("column_lineage.input_fields")["name"]))
+    inputs = F.transform(cited, lambda name: F.struct("namespace", name, F.lit(None), F.lit(None)))
+    outputs = F.array(F.struct("namespace", "dataset", F.lit(None), "column_lineage"))
+    return job_events(jobs, inputs, outputs, event_time)
+
+
 def _schema_only() -> Column:
     """A row of :func:`schema_facets` as a list of one dataset without column lineage."""
     return F.array(F.struct("namespace", "dataset", "fields", F.lit(None)))

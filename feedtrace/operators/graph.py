@@ -61,15 +61,18 @@ def _both_ends(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, other, leaves)")
 
 
+def walks_through(edges: DataFrame) -> DataFrame:
+    """The number of two-hop ``walks`` with each ``node`` in the middle."""
+    walks = F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS walks")
+    return _both_ends(edges).groupBy("node").agg(walks)
+
+
 def _doubled(strides: DataFrame, budget: int) -> Snapshot | None:
     """The walks of twice the length, unless a hub would make finding them cost more than ``budget`` rows.
 
     Further columns are flags, each of which holds for a pair of nodes if it holds all along some walk between them.
     """
-    leaves = F.col("leaves")
-    through_node = F.count_if(leaves).cast("double") * F.count_if(~leaves)
-    walks = _both_ends(strides).groupBy("node").agg(through_node.alias("walks")).agg(F.sum("walks")).first()[0]
-    if walks > budget:
+    if walks_through(strides).agg(F.sum("walks")).first()[0] > budget:
         return None
     flags = [name for name in strides.columns if name not in ("src", "dst")]
     joined = strides.alias("a").join(strides.alias("b"), F.col("a.dst") == F.col("b.src"))

@@ -21,6 +21,7 @@ from feedtrace.operators.event_log import (
 )
 from feedtrace.operators.events import NO_DESCRIPTION
 from feedtrace.operators.graph import FEWEST_HOPS, Measure, NodeIndex
+from feedtrace.operators.reach import reach_counts
 from feedtrace.operators.skew import lookup_join
 from feedtrace.operators.spec_edges import IDENTITY
 from feedtrace.workspace import materialize
@@ -94,17 +95,13 @@ def unused_columns(events: DataFrame, final_dataset: str = OUTPUT) -> DataFrame:
 def dataset_impact(events: DataFrame) -> DataFrame:
     """How many datasets and other namespaces lie downstream of each dataset, and how far away the farthest is."""
     index, edges = _dataset_graph(events)
-    seeds = index.nodes.select("node", F.col("node").alias("source"), F.lit(0).alias("hops"))
-    impact = (
-        index.decode(graph.spread(seeds, edges, hops=FEWEST_HOPS), "node", DATASET)
-        .groupBy("source")
-        .agg(
-            (F.count("*") - 1).alias("downstream_datasets"),
-            (F.count_distinct("namespace") - 1).alias("other_namespaces"),
-            F.max("hops").alias("max_hops"),
-        )
+    reached = reach_counts(index.nodes.select("node", F.col("namespace").alias("group")), edges)
+    return index.decode(reached, "source", DATASET).select(
+        *DATASET,
+        (F.col("nodes") - 1).alias("downstream_datasets"),
+        (F.col("groups") - 1).alias("other_namespaces"),
+        "max_hops",
     )
-    return index.decode(impact, "source", DATASET).select(*DATASET, *impact.columns[1:])
 
 
 def build_order(events: DataFrame) -> DataFrame:

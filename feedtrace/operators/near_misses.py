@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.text import strip
 from feedtrace.operators.spec_model import column_paths
+from feedtrace.workspace import materialize
 
 MAX_DISTANCE = 2
 _SEGMENTS = 5
@@ -63,9 +64,10 @@ def nearest_names(wanted: DataFrame, offered: DataFrame, scope: list[str]) -> Da
     """
     comparable = F.upper(strip(F.col("column_name")))
     probes = wanted.select(*scope, "column_name", comparable.alias("wanted"))
-    index = offered.groupBy(*scope, comparable.alias("offered")).agg(F.min("column_name").alias("suggestion"))
+    index = offered.select(*scope, F.col("column_name").alias("suggestion"), comparable.alias("offered"))
+    # Spark doesn't foresee how the signatures multiply the rows, and might broadcast far more than it means to.
     candidates = _signatures(probes, "wanted", [-1, 0, 1]).join(
-        _signatures(index, "offered", [0]), ["signature", *scope]
+        _signatures(index, "offered", [0]).hint("merge"), ["signature", *scope]
     )
     return (
         candidates.withColumn("distance", F.levenshtein("wanted", "offered", MAX_DISTANCE))
@@ -78,8 +80,8 @@ def nearest_names(wanted: DataFrame, offered: DataFrame, scope: list[str]) -> Da
 
 def near_miss_columns(spec: DataFrame) -> DataFrame:
     """For output columns that their source doesn't list, the source column that was probably meant."""
-    paths = column_paths(spec).where(F.col("has_intermediate"))
-    missing = paths.where(F.col("in_output") & ~F.col("in_source"))
-    return nearest_names(missing, paths.where(F.col("in_source")), ["namespace", "record_type"]).select(
-        "namespace", F.col("record_type").cast("int").alias("rec_type"), "column_name", "suggestion", "distance"
-    )
+    scope, in_source = ["namespace", "rec_type"], F.col("in_source")
+    paths = column_paths(spec).where(F.col("has_intermediate") & (F.col("in_output") | in_source))
+    rec_type = F.col("record_type").cast("int").alias("rec_type")
+    names = materialize(paths.select("namespace", rec_type, "column_name", in_source))
+    return nearest_names(names.where(~in_source), names.where(in_source), scope)

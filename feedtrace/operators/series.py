@@ -25,8 +25,8 @@ from feedtrace.functions.times import (
     utc_literal,
 )
 
-LABELS = ["cluster", "instance", "job", "name", "topic"]
-SERIES = ["metric", *LABELS]
+LABELS = ("cluster", "instance", "job", "name", "topic")
+SERIES = ("metric", *LABELS)
 
 SCRAPE_INTERVAL = timedelta(seconds=60)
 # How long a sample stands for its series when no newer one follows.
@@ -65,16 +65,16 @@ def _latest() -> Column:
     return F.max(F.struct("ts", "sample_id", "value")).alias("latest")
 
 
-def latest_samples(samples: DataFrame, *within: Column | str) -> DataFrame:
-    """The ``ts``, ``sample_id`` and ``value`` of the latest sample of each series, per ``within`` group.
+def latest_samples(samples: DataFrame, keys: Sequence[Column | str] = SERIES) -> DataFrame:
+    """The ``ts``, ``sample_id`` and ``value`` of the latest sample for each key, by default each series.
 
     Works on streams too, and partial results can be merged again.
     """
-    latest = samples.groupBy(*within, *SERIES).agg(_latest())
+    latest = samples.groupBy(*keys).agg(_latest())
     return latest.select(*latest.columns[:-1], "latest.*")
 
 
-def distinct_samples(samples: DataFrame, series: Sequence[str] = tuple(SERIES)) -> DataFrame:
+def distinct_samples(samples: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """One ``value`` per series and ``ts``."""
     return samples.groupBy(*series, "ts").agg(F.max_by("value", "sample_id").alias("value"))
 
@@ -100,7 +100,9 @@ def series_spans(samples: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprinted(samples: DataFrame, keep: Sequence[str], series: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def fingerprinted(
+    samples: DataFrame, keep: Sequence[str], series: Sequence[str] = SERIES
+) -> tuple[DataFrame, list[str]]:
     """Narrow the samples to the ``keep`` labels and return them with the columns that now identify a series.
 
     The other labels are most of a row and serve only to tell series apart, so a 128-bit hash stands in for them. Even
@@ -118,8 +120,8 @@ def _in_slice(key: Sequence[str], order: str) -> WindowSpec:
 
 def live_values(
     samples: DataFrame,
-    keep: Sequence[str] = tuple(SERIES),
-    series: Sequence[str] = tuple(SERIES),
+    keep: Sequence[str] = SERIES,
+    series: Sequence[str] = SERIES,
     step: timedelta = SCRAPE_INTERVAL,
     look_back: timedelta = LOOK_BACK,
 ) -> DataFrame:
@@ -133,7 +135,7 @@ def live_values(
     """
     step_micros = micros(step)
     steps_per_slice = max(_SLICE, look_back * 8, step) // step
-    narrow, key = _fingerprinted(samples, keep, series)
+    narrow, key = fingerprinted(samples, keep, series)
     first_step, expiry = F.col("first_step"), F.col("expiry")
     slices = F.sequence(floor_div(first_step, steps_per_slice), floor_div(expiry - 1, steps_per_slice))
     slice_start = F.col("slice") * steps_per_slice
@@ -157,7 +159,7 @@ def counter_increases(samples: DataFrame, keep: Sequence[str], max_gap: timedelt
 
     A counter that fell was reset, so all of its value is new. Rows also have the ``keep`` labels and the ``ts``.
     """
-    narrow, key = _fingerprinted(samples, keep, SERIES)
+    narrow, key = fingerprinted(samples, keep)
     ts, value, before = F.col("ts"), F.col("value"), F.col("before")
     slice_length = max(_SLICE, max_gap * 8)
     # Samples near the end of a slice also lead in the next one, where they only serve as predecessors.

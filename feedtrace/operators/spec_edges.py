@@ -21,7 +21,7 @@ from feedtrace.functions.stages import (
     name_for,
 )
 from feedtrace.functions.text import comma_items
-from feedtrace.operators.skew import lookup_join
+from feedtrace.operators.skew import lookup_join, on_all_cores
 from feedtrace.operators.spec_model import (
     column_paths,
     in_stage,
@@ -110,7 +110,8 @@ def output_edges_by_record_type(spec: DataFrame) -> DataFrame:
 def staging_matched_edges(spec: DataFrame) -> DataFrame:
     """Edges for output names found in staging: through the transpose if it has the name too, else directly.
 
-    ``is_fallback`` marks the direct edges that bypass an existing transpose.
+    ``is_fallback`` marks the direct edges that bypass an existing transpose, and ``ordinal`` is the name's first
+    position in the output spec.
     """
     record_type, in_transpose = F.col("record_type"), F.col("in_transpose")
     staging, transpose = name_for(STAGING, record_type), name_for(TRANSPOSE, record_type)
@@ -119,7 +120,8 @@ def staging_matched_edges(spec: DataFrame) -> DataFrame:
         _hop(staging, transpose, in_transpose),
         _hop(F.when(in_transpose, transpose).otherwise(staging), name_for(INTERMEDIATE, record_type), F.lit(True)),
     )
-    return _edges(hops, (F.col("has_transpose") & ~in_transpose).alias("is_fallback"))
+    is_fallback = F.col("has_transpose") & ~in_transpose
+    return _edges(hops, is_fallback.alias("is_fallback"), F.col("first_ordinal").alias("ordinal"))
 
 
 def base_edges(spec: DataFrame) -> DataFrame:
@@ -171,8 +173,12 @@ def _stage_candidates(spec: DataFrame) -> DataFrame:
 
 
 def all_stage_composite_edges(spec: DataFrame) -> DataFrame:
-    """Composite edges at every stage, naming all datasets of the stage before as possible sources."""
+    """Composite edges at every stage, naming all datasets of the stage before as possible sources.
+
+    ``ordinal`` is the position of the key in the spec that declares it.
+    """
     rows = named_rows(spec)
     keys = rows.where(is_key_row()).groupBy("namespace", "dataset", "column_name")
     hops = lookup_join(keys.agg(last_key(F.lit(True)).alias("key")), _stage_candidates(rows), ["namespace", "dataset"])
-    return _edges(hops.withColumn("in_dataset", F.explode("candidates")))
+    fanned_out = on_all_cores(hops, "namespace", "column_name").withColumn("in_dataset", F.explode("candidates"))
+    return _edges(fanned_out, F.col("key.ordinal"))

@@ -143,20 +143,13 @@ def stage_schema_diff(spec: DataFrame) -> DataFrame:
     )
 
 
-def _stage_tallies(spec: DataFrame) -> DataFrame:
-    """Partial counts per namespace and stage, with a row of zeros for every stage so that none goes missing."""
-    rows = (
-        named_rows(spec)
-        .select(
-            "namespace",
-            "dataset",
-            "ordinal",
-            "rec_type",
-            is_key_row().alias("is_key"),
-            has_join_condition().alias("has_condition"),
-        )
-        .distinct()
-    )
+def _counted_rows(spec: DataFrame) -> DataFrame:
+    flags = [is_key_row().alias("is_key"), has_join_condition().alias("has_condition")]
+    return named_rows(spec).select("namespace", "dataset", "ordinal", "rec_type", *flags)
+
+
+def _stage_tallies(spec: DataFrame, rows: DataFrame) -> DataFrame:
+    """Partial counts of ``rows`` per namespace and stage, with an empty one for every stage so that none is missed."""
     per_dataset = (
         with_intermediates(rows)
         .groupBy("namespace", "dataset")
@@ -184,8 +177,8 @@ def _stage_warning() -> Column:
 
 def stage_warnings(spec: DataFrame) -> DataFrame:
     """The stages that have no datasets, and the outputs without any join condition."""
-    stages = _stage_tallies(spec).groupBy("namespace", "stage").agg(_stage_warning().alias("warning"))
-    return stages.dropna(subset="warning")
+    stages = _stage_tallies(spec, _counted_rows(spec)).groupBy("namespace", "stage")
+    return stages.agg(_stage_warning().alias("warning")).dropna(subset="warning")
 
 
 def stage_summary(spec: DataFrame) -> DataFrame:
@@ -194,7 +187,7 @@ def stage_summary(spec: DataFrame) -> DataFrame:
         "namespace", stage_of(F.col("out_dataset")).alias("stage"), F.lit(1).alias("edge_count")
     )
     counts = [_total(name).alias(name) for name in ["dataset_count", "field_count", "key_count", "edge_count"]]
-    tallies = _stage_tallies(spec).unionByName(edges, allowMissingColumns=True)
+    tallies = _stage_tallies(spec, _counted_rows(spec).distinct()).unionByName(edges, allowMissingColumns=True)
     return tallies.groupBy("namespace", "stage").agg(*counts, _stage_warning().alias("warning"))
 
 

@@ -51,19 +51,22 @@ def labelled_columns(spec: DataFrame) -> DataFrame:
 def train(columns: DataFrame) -> DataFrame:
     """The model: the commonest ``family`` for each ``rank`` and ``clue``, ties going to the first by name."""
     return (
-        columns.select("declared_family", _clues(F.col("column_name")))
-        .groupBy("rank", "clue", "declared_family")
+        columns.groupBy("column_name", "declared_family")
         .count()
+        .select("declared_family", "count", _clues(F.col("column_name")))
+        .groupBy("rank", "clue", "declared_family")
+        .agg(F.sum("count").alias("count"))
         .groupBy("rank", "clue")
         .agg(F.min_by("declared_family", F.struct(-F.col("count"), "declared_family")).alias("family"))
     )
 
 
 def predict(columns: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_family`` to distinct rows. It depends on ``column_name`` alone."""
-    clues = lookup_join(columns.select("*", _clues(F.col("column_name"))), model, ["rank", "clue"], "left")
-    known_rank = F.when(F.col("family").isNotNull(), F.col("rank"))
-    return clues.groupBy(*columns.columns).agg(F.min_by("family", known_rank).alias("predicted_family"))
+    """Add ``predicted_family``. It depends on ``column_name`` alone, so each name is looked up once."""
+    clues = columns.select("column_name").distinct().select("column_name", _clues(F.col("column_name")))
+    known = lookup_join(clues, model, ["rank", "clue"])
+    predictions = known.groupBy("column_name").agg(F.min_by("family", "rank").alias("predicted_family"))
+    return lookup_join(columns, predictions, ["column_name"], "left").select(*columns.columns, "predicted_family")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

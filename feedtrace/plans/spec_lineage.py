@@ -6,6 +6,7 @@ default now), and its other results in subfolders beside it. A rerun replaces th
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,8 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.data_types import UNKNOWN_NOT_TEXT
 from feedtrace.functions.stages import BASE_INTERMEDIATE, BASE_STAGING, OUTPUT
-from feedtrace.operators import spec_edges
-from feedtrace.operators.data_files import paired_files
-from feedtrace.operators.events import build_events, declared_fields, described_fields, schema_events, stage_jobs
+from feedtrace.operators import events, spec_edges
+from feedtrace.operators.data_files import paired_files, paired_namespaces
 from feedtrace.operators.spec_model import named_rows, with_intermediates
 from feedtrace.operators.spec_reports import stage_warnings
 from feedtrace.sinks.files import protect_sources, write_events, write_parquet, write_report
@@ -46,8 +46,8 @@ def publish_lineage(spec_files: DataFrame, output_dir: str, event_time: datetime
     accepted = spec_files.join(rejected.select("namespace").distinct(), "namespace", "anti")
     spec = write_parquet(specs.long_spec_rows(accepted), f"{output_dir}/spec_rows")
     datasets = with_intermediates(spec)
-    events = build_events(stage_jobs(datasets), declared_fields(datasets), spec_edges.column_edges(spec), event_time)
-    return write_events(events, f"{output_dir}/events")
+    jobs, fields, edges = events.stage_jobs(datasets), events.declared_fields(datasets), spec_edges.column_edges(spec)
+    return write_events(events.build_events(jobs, fields, edges, event_time), f"{output_dir}/events")
 
 
 def publish_spec_folder(
@@ -65,18 +65,18 @@ def save_column_edges(spec: DataFrame, output_dir: str) -> DataFrame:
 
 def _publish_schemas(fields: DataFrame, output_dir: str, event_time: datetime | None) -> DataFrame:
     saved = write_parquet(fields, f"{output_dir}/fields")
-    write_events(schema_events(saved, event_time), f"{output_dir}/events")
+    write_events(events.schema_events(saved, event_time), f"{output_dir}/events")
     return saved.withColumnsRenamed({"name": "column_name", "type": "data_type"})
 
 
 def publish_described_schemas(spec_files: DataFrame, output_dir: str, event_time: datetime | None = None) -> DataFrame:
     """Publish the schema of each long file with a type and a description per column; returns the ``fields``."""
-    return _publish_schemas(described_fields(specs.long_spec_rows(spec_files)), output_dir, event_time)
+    return _publish_schemas(events.described_fields(specs.long_spec_rows(spec_files)), output_dir, event_time)
 
 
 def publish_wide_schemas(spec_files: DataFrame, output_dir: str, event_time: datetime | None = None) -> DataFrame:
     """Publish the typed schema of each wide file; returns the ``fields`` with their record types."""
-    fields = declared_fields(specs.wide_spec_rows(spec_files), UNKNOWN_NOT_TEXT, keep=["rec_type"])
+    fields = events.declared_fields(specs.wide_spec_rows(spec_files), UNKNOWN_NOT_TEXT, keep=["rec_type"])
     return _publish_schemas(fields, output_dir, event_time)
 
 
@@ -86,54 +86,49 @@ def publish_wide_dataset_lineage(
     """Publish which dataset feeds which according to the wide files, and return the saved events."""
     spec = write_parquet(specs.wide_spec_rows(spec_files), f"{output_dir}/spec_rows")
     datasets = with_intermediates(spec.fillna("", "column_name"), "rec_type_text")
-    events = build_events(stage_jobs(datasets), declared_fields(datasets, UNKNOWN_NOT_TEXT), None, event_time)
-    return write_events(events, f"{output_dir}/events")
+    jobs, fields = events.stage_jobs(datasets), events.declared_fields(datasets, UNKNOWN_NOT_TEXT)
+    return write_events(events.build_events(jobs, fields, None, event_time), f"{output_dir}/events")
 
 
-def _publish_edges(
-    datasets: DataFrame, fields: DataFrame, edges: DataFrame, output_dir: str, event_time: datetime | None
-) -> DataFrame:
-    """Save the ``edges`` and one event per dataset."""
+def _publish_edges(edges: DataFrame, producer: str, output_dir: str, event_time: datetime | None) -> DataFrame:
     saved = write_parquet(edges, f"{output_dir}/edges")
-    write_events(build_events(stage_jobs(datasets), fields, saved, event_time), f"{output_dir}/events")
-    return saved
+    write_events(events.edge_events(saved, producer, event_time), f"{output_dir}/events")
+    return saved.drop("ordinal")
 
 
 def publish_staging_matched_lineage(spec: DataFrame, output_dir: str, event_time: datetime | None = None) -> DataFrame:
     """Publish the lineage of the output columns found in staging; returns the ``edges``."""
-    datasets = with_intermediates(named_rows(spec))
-    edges = spec_edges.staging_matched_edges(spec)
-    return _publish_edges(datasets, declared_fields(datasets), edges, output_dir, event_time)
+    return _publish_edges(spec_edges.staging_matched_edges(spec), "staging-match", output_dir, event_time)
 
 
 def publish_composite_lineage(spec: DataFrame, output_dir: str, event_time: datetime | None = None) -> DataFrame:
     """Publish the composite keys of every stage; returns the ``edges``. Stages that give none go to ``warnings``."""
-    datasets = with_intermediates(named_rows(spec))
-    edges = spec_edges.all_stage_composite_edges(spec)
-    saved, _ = run_together(
+    edges, _ = run_together(
         spec.sparkSession,
-        lambda: _publish_edges(datasets, declared_fields(datasets), edges, output_dir, event_time),
+        lambda: _publish_edges(spec_edges.all_stage_composite_edges(spec), "composite-keys", output_dir, event_time),
         lambda: write_report(stage_warnings(spec), f"{output_dir}/warnings", "Stages without datasets or conditions"),
     )
-    return saved
+    return edges
 
 
-def _publish_base_lineage(files: DataFrame, spec: DataFrame, output_dir: str, event_time: datetime | None) -> DataFrame:
-    """Three events for each pair of ``files``, even if a spec has no rows."""
-    spec = write_parquet(spec, f"{output_dir}/spec_rows")
+def _publish_base_lineage(
+    files: DataFrame, read_rows: Callable[[DataFrame], DataFrame], output_dir: str, event_time: datetime | None
+) -> DataFrame:
+    """Three events for each namespace that has a base staging and an output file, even if they have no rows."""
+    spec = write_parquet(read_rows(paired_files(files)), f"{output_dir}/spec_rows")
+    edges = write_parquet(spec_edges.base_edges(spec), f"{output_dir}/edges")
     stages = F.explode(F.lit([BASE_STAGING, BASE_INTERMEDIATE, OUTPUT]))
-    datasets = files.select("namespace", stages.alias("dataset"))
-    fields = declared_fields(with_intermediates(spec))
-    return _publish_edges(datasets, fields, spec_edges.base_edges(spec), output_dir, event_time)
+    jobs = events.stage_jobs(paired_namespaces(files).withColumn("dataset", stages))
+    fields = events.declared_fields(with_intermediates(spec))
+    write_events(events.build_events(jobs, fields, edges, event_time), f"{output_dir}/events")
+    return edges
 
 
 def publish_base_lineage(spec_files: DataFrame, output_dir: str, event_time: datetime | None = None) -> DataFrame:
     """Publish the base record type's lineage, with composite keys, from long files; returns the ``edges``."""
-    files = paired_files(specs.long_files(spec_files))
-    return _publish_base_lineage(files, specs.long_spec_rows(files), output_dir, event_time)
+    return _publish_base_lineage(specs.long_files(spec_files), specs.long_spec_rows, output_dir, event_time)
 
 
 def publish_wide_base_lineage(spec_files: DataFrame, output_dir: str, event_time: datetime | None = None) -> DataFrame:
     """Publish the base record type's lineage from wide files; returns the ``edges``."""
-    files = paired_files(specs.wide_files(spec_files))
-    return _publish_base_lineage(files, specs.wide_spec_rows(files), output_dir, event_time)
+    return _publish_base_lineage(specs.wide_files(spec_files), specs.wide_spec_rows, output_dir, event_time)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.operators import data_files
+from feedtrace.operators.skew import on_all_cores
 from feedtrace.operators.transfer import compare_columns, transfer_columns
 from feedtrace.plans.run_log import Step, describe_dataset, step_events
 from feedtrace.sinks.files import protect_sources, write_csv, write_events, write_json, write_parquet
@@ -67,7 +68,7 @@ def transfer_file_pairs(files: DataFrame, output_dir: str) -> DataFrame:
     """
     pairs = data_files.compare_pairs(files)
     lines = materialize(data_files.transfer_pairs(pairs))
-    in_file_order = lines.repartition("namespace").sortWithinPartitions("namespace", "row_no").drop("row_no")
+    in_file_order = on_all_cores(lines, "namespace").sortWithinPartitions("namespace", "row_no").drop("row_no")
     writer = in_file_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("namespace").text(f"{output_dir}/data")
     transferred = lines.groupBy("namespace").agg(F.count_if(F.col("row_no") > 0).alias("rows_out"))

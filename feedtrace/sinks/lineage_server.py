@@ -89,9 +89,10 @@ def post_events(events: DataFrame, server: LineageServer, connections: int) -> D
                     receipts.append({"event_id": event["event_id"], **receipt})
                 yield pa.RecordBatch.from_pylist(receipts, schema)
 
-    outbox = events.select("event_id", "event_time", event_json().alias("event_json")).distinct()
     return (
-        outbox.repartition(connections, F.xxhash64("event_id"))
+        events.dropDuplicates(["event_id"])
+        .select("event_id", "event_time", event_json().alias("event_json"))
+        .repartition(connections, F.xxhash64("event_id"))
         .sortWithinPartitions("event_time", "event_id")
         .drop("event_time")
         .mapInArrow(post_batches, "event_id string, status_code int, response string, attempts int")

@@ -51,7 +51,7 @@ def _with_columns(keys: DataFrame) -> DataFrame:
 
 def document_keys(docs: DataFrame) -> DataFrame:
     """One row per document and key (``dataset_name``) with its ``columns``. A repeated key keeps its last value."""
-    keys = docs.where(is_json_object(F.col("body"))).select(
+    keys = docs.select(
         "doc_id", "slot", F.inline(last_per_key(json_members(F.col("body")), "key")).alias("dataset_name", "value")
     )
     return _with_columns(keys)
@@ -63,7 +63,7 @@ def merged_keys(docs: DataFrame) -> DataFrame:
     ``slot`` and ``columns`` are the winner's, ``overridden`` counts the other documents with that key, and
     ``first_mention`` orders the keys by where they first appear.
     """
-    mentions = docs.where(is_json_object(F.col("body"))).select(
+    mentions = docs.select(
         "namespace", "slot", "doc_id", F.posexplode(json_members(F.col("body"))).alias("position", "member")
     )
     mention = F.struct("slot", "doc_id", "position")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from feedtrace.functions.times import epoch_micros, floor_div, from_epoch_micros, micros, micros_between
 from feedtrace.operators.cardinality import active_counts
 from feedtrace.operators.panels import PRODUCE_REQUESTS, TOPIC_COUNTERS, TRAFFIC
-from feedtrace.operators.series import LOOK_BACK, SERIES, latest_samples, scrape_window, select_series
+from feedtrace.operators.series import LOOK_BACK, SERIES, fingerprinted, latest_samples, scrape_window, select_series
 from feedtrace.sinks.stored_table import StoredTable, UpsertTable
 from feedtrace.streaming.runner import RunningJob, start, start_stateful
 
@@ -29,16 +30,23 @@ def _with_minute(samples: DataFrame) -> DataFrame:
     return samples.withColumn("window_start", scrape_window("ts")["start"])
 
 
-def _panel_samples(samples: DataFrame, allowed_delay: timedelta) -> DataFrame:
-    counters = select_series(samples, {"metric": TOPIC_COUNTERS, "name": [*TRAFFIC.values(), PRODUCE_REQUESTS]})
-    is_shown = (F.col("name") == PRODUCE_REQUESTS) | (F.col("topic") != "")
-    return counters.where(is_shown & (F.col("received_at") <= F.col("ts") + F.lit(allowed_delay)))
+def _panel_samples(samples: DataFrame, allowed_delay: timedelta) -> tuple[DataFrame, list[str]]:
+    """The samples that count, and the columns that identify their series.
+
+    ``group_label`` is the broker for produce requests and the topic for traffic.
+    """
+    is_by_broker = F.col("name") == PRODUCE_REQUESTS
+    counters = (
+        select_series(samples, {"metric": TOPIC_COUNTERS, "name": [*TRAFFIC.values(), PRODUCE_REQUESTS]})
+        .where(is_by_broker | (F.col("topic") != ""))
+        .where(F.col("received_at") - F.col("ts") <= F.lit(allowed_delay))
+        .withColumn("group_label", F.when(is_by_broker, F.col("instance")).otherwise(F.col("topic")))
+    )
+    return fingerprinted(counters, keep=["name", "group_label"])
 
 
 def _panel_totals(latest: DataFrame, window: str) -> DataFrame:
-    """Sum the series of each window: produce requests by broker, and traffic by topic."""
-    label = F.when(F.col("name") == PRODUCE_REQUESTS, F.col("instance")).otherwise(F.col("topic"))
-    groups = latest.groupBy(window, "name", label.alias("group_label"))
+    groups = latest.groupBy(window, "name", "group_label")
     return groups.agg(F.sum("value").alias("total"), F.count("*").alias("series_count"))
 
 
@@ -50,12 +58,10 @@ def maintain_traffic_panel(
     ``contributions`` holds each series' latest value per interval, and the intervals that a batch touches are summed
     again from it. A sample is late by its own delay, so the result doesn't depend on the order of arrival.
     """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return latest_samples(rows, "window_start")
-
-    on_time = _with_minute(_panel_samples(samples, allowed_delay))
-    contributions = _minute_table(merge(on_time), f"{output_dir}/contributions", ["window_start", *SERIES])
+    counted, series = _panel_samples(samples, allowed_delay)
+    on_time, keys = _with_minute(counted), [*series, "window_start"]
+    merge = partial(latest_samples, keys=keys)
+    contributions = _minute_table(merge(on_time), f"{output_dir}/contributions", keys)
     panel = _minute_table(_panel_totals(on_time, "window_start"), f"{output_dir}/panel", _PANEL_KEY)
 
     def load_batch(batch: DataFrame, number: int) -> None:
@@ -73,10 +79,11 @@ def append_closed_panels(
     State is kept only for the open intervals. Samples must come in the order in which they were received; any that
     are behind the watermark are dropped and counted in the query's ``numRowsDroppedByWatermark``.
     """
+    counted, series = _panel_samples(samples, allowed_delay)
     # Watermarks need a timestamp with a zone.
-    timed = _panel_samples(samples, allowed_delay).withColumn("scraped", F.timestamp_micros(epoch_micros(F.col("ts"))))
+    timed = counted.withColumn("scraped", F.timestamp_micros(epoch_micros(F.col("ts"))))
     watermarked = timed.withWatermark("scraped", f"{allowed_delay.total_seconds():f} seconds")
-    totals = _panel_totals(latest_samples(watermarked, scrape_window("scraped")), "window")
+    totals = _panel_totals(latest_samples(watermarked, [*series, scrape_window("scraped")]), "window")
     closed = totals.select(from_epoch_micros(F.unix_micros("window.start")).alias("window_start"), *totals.columns[1:])
     panel = StoredTable(samples.sparkSession, f"{output_dir}/panel", closed.schema, _PANEL_KEY)
     return RunningJob([start_stateful(closed, panel, f"{output_dir}/checkpoint", every, "append")], panel)

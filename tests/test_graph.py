@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtrace.operators import graph
+from feedtrace.operators.reach import reach_counts
 from tests.support import assert_rows, rows_of
 
 _random = Random(17)
@@ -85,3 +86,16 @@ def test_connected_components(example):
 
 def test_strong_components(example):
     assert groups_of(graph.strong_components(example.edges)) == example.loops
+
+
+@pytest.mark.parametrize(
+    ("name", "hub_walks"), [("random", 0), ("random", 3), ("long cycle with tails", 1), ("hub too costly to double", 64)]
+)
+def test_reach_counts_do_not_depend_on_which_nodes_are_hubs(spark, name, hub_walks):
+    example = Example(spark, GRAPHS[name])
+    nodes = example.nodes.withColumn("group", F.expr("node div 4"))
+    expected = [
+        (source, len(found), len({node // 4 for node in found}), max(found.values()))
+        for source, found in example.reach.items()
+    ]
+    assert_rows(reach_counts(nodes, example.edges, hub_walks), expected)

@@ -18,7 +18,17 @@ from feedtrace.sources.specs import long_spec_rows, read_spec_folder
 from feedtrace.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import INTERMEDIATE, OUTPUT, STAGING, dig
-from tests.support import arrow_table, assert_rows, rows_of, saved_json, sql_rows, table_rows, write_files, write_rows
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    frame,
+    rows_of,
+    saved_json,
+    sql_rows,
+    table_rows,
+    write_files,
+    write_rows,
+)
 
 TRANSPOSE, OTHER_STAGING, OTHER_INTERMEDIATE = "9005-transpose", "Account-9005-Staging", "intermediate-9005-extract"
 
@@ -176,6 +186,18 @@ def test_saved_events_carry_exactly_the_returned_edges(spark, awkward_dir, tmp_p
     assert_rows(edges.drop("pos", "is_fallback"), saved_edges(tmp_path))
 
 
+def test_a_very_wide_dataset_is_published_in_several_events(spark, tmp_path):
+    rows = [
+        {"namespace": "wide", "dataset": dataset, "ordinal": ordinal, "column_name": f"C{ordinal}", "rec_type": 9000}
+        for dataset in (STAGING, OUTPUT)
+        for ordinal in range(1, 4501)
+    ]
+    edges = spec_lineage.publish_staging_matched_lineage(frame(spark, "spec_rows", rows), str(tmp_path))
+    sizes = {event["id"]: len(list(brute_force.document_edges(event))) for event in saved_json(tmp_path / "events")}
+    assert sorted(sizes.values()) == [500, 2000, 2000]
+    assert_rows(edges.drop("pos", "is_fallback"), saved_edges(tmp_path))
+
+
 def test_each_pair_of_specs_gets_three_events_even_without_rows(spark, tmp_path):
     bodies = {f"bare/{STAGING}.csv": "Column Name", f"bare/{OUTPUT}.csv": "Column_name", f"half/{OUTPUT}.csv": "Column Name"}
     files = read_spec_folder(spark, write_files(tmp_path / "specs", bodies))
