@@ -19,11 +19,11 @@ from feedtrace.schemas import TABLES
 from feedtrace.session import build_session
 from feedtrace.sinks.files import protect_sources, write_parquet
 from feedtrace.sinks.lineage_server import LineageServer
-from feedtrace.sources.csv_files import read_text_files
-from feedtrace.sources.events import read_events
+from feedtrace.sources.csv_files import read_csv, read_text_files
+from feedtrace.sources.events import read_bundle_files, read_events
 from feedtrace.sources.listings import list_landing_folders, read_feed_configs
 from feedtrace.sources.schema_docs import read_schema_docs
-from feedtrace.sources.specs import read_spec_folder
+from feedtrace.sources.specs import long_spec_rows, read_spec_folder
 from feedtrace.sources.streams import stream_table
 from feedtrace.streaming import metrics, topics
 from feedtrace.workspace import materialize
@@ -34,9 +34,11 @@ OPTIONS = {
     "tables": {"help": "folder of <table>.parquet inputs"},
     "output": {"help": "folder for the results"},
     "specs": {"help": "folder of <namespace>/<dataset>.csv mapping specs"},
+    "describe": {"help": "add the specs' details to the schemas", "action": "store_true"},
     "files": {"help": "folder of <namespace>/<dataset>.csv data files"},
     "documents": {"help": "JSON schema documents in merge order; a third one gives bare lists", "nargs": "+"},
     "namespace": {"help": "namespace of the datasets"},
+    "rec_type": {"help": "record type of the data", "type": int},
     "source_csv": {"help": "CSV file with a header"},
     "target_csv": {"help": "existing output as a CSV file with a header"},
     "config": {"help": "JSON file with a feed's arrival rules, or a folder of them"},
@@ -45,12 +47,13 @@ OPTIONS = {
     "records": {"help": "Parquet table of account records"},
     "samples": {"help": "Parquet folder of metric samples"},
     "events": {"help": "file or folder with one JSON lineage event per line"},
+    "bundles": {"help": "file or folder of JSON objects that map labels to lineage events"},
     "server": {"help": "URL of a lineage server"},
     "source": {"help": "Parquet folder of topic messages, or kafka://host:port"},
     "topic": {"help": "topic to consume"},
     "every": {"help": "keep running with this pause, such as '60 seconds', instead of stopping when caught up"},
 }
-_INPUT_PATHS = ["tables", "specs", "files", "source_csv", "target_csv", "config", "records", "samples", "events"]
+_INPUT_PATHS = "tables specs files source_csv target_csv config records samples events bundles".split()
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
@@ -62,9 +65,9 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
         result.show(truncate=60)
 
 
-def publish_lineage(spark: SparkSession, specs: str, output: str) -> None:
+def publish_lineage(spark: SparkSession, specs: str, output: str, describe: bool = False) -> None:
     """Turn long-layout mapping specs into lineage events with schemas and column lineage."""
-    spec_lineage.publish_spec_folder(spark, specs, output)
+    spec_lineage.publish_spec_folder(spark, specs, output, describe=describe)
 
 
 def publish_wide_lineage(spark: SparkSession, specs: str, output: str) -> None:
@@ -96,6 +99,12 @@ def transfer_columns(spark: SparkSession, source_csv: str, target_csv: str, outp
     transfers.transfer_csv_files(spark, source_csv, target_csv, output)
 
 
+def map_staging(spark: SparkSession, specs: str, namespace: str, rec_type: int, source_csv: str, output: str) -> None:
+    """Apply a spec's direct mappings and composite keys to staging data of any size, and report its drift."""
+    spec = materialize(long_spec_rows(read_spec_folder(spark, specs)))
+    transfers.map_staging_table(read_csv(spark, source_csv, infer_types=False), spec, namespace, rec_type, output)
+
+
 def check_arrivals(spark: SparkSession, config: str, store: str, output: str, today: date | None = None) -> None:
     """Check landed files by name and date, and release the complete dates, oldest first."""
     today = today or datetime.now(timezone.utc).date()
@@ -131,6 +140,11 @@ def upsert_accounts(spark: SparkSession, records: str, output: str) -> None:
     accounts.upsert_accounts(_account_records(spark, records), output)
 
 
+def load_bundles(spark: SparkSession, bundles: str, output: str) -> None:
+    """Validate saved bundles of events and merge the new ones into a table."""
+    event_log.load_bundles(read_bundle_files(spark, bundles), output)
+
+
 def upsert_catalog(spark: SparkSession, events: str, output: str) -> None:
     """Bring the catalogue of current dataset schemas up to date with saved events."""
     event_log.upsert_catalog(read_events(spark, events), output)
@@ -138,7 +152,8 @@ def upsert_catalog(spark: SparkSession, events: str, output: str) -> None:
 
 def deliver_events(spark: SparkSession, events: str, server: str, output: str) -> None:
     """Post saved events to a lineage server; a rerun posts only those that weren't accepted."""
-    event_log.deliver_events(read_events(spark, events), LineageServer(server), output).groupBy("accepted").count().show()
+    receipts = event_log.deliver_events(read_events(spark, events), LineageServer(server), output)
+    receipts.groupBy("accepted", "status_code").count().show()
 
 
 def replay_topic(spark: SparkSession, source: str, topic: str, output: str, every: str | None = None) -> None:
@@ -159,10 +174,12 @@ COMMANDS: list[Callable[..., None]] = [
     publish_documents,
     flatten_documents,
     transfer_columns,
+    map_staging,
     check_arrivals,
     gate_arrivals,
     build_extract,
     upsert_accounts,
+    load_bundles,
     upsert_catalog,
     deliver_events,
     replay_topic,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,15 +48,17 @@ def _dataset_document(dataset: Column) -> Column:
     return F.when(dataset.isNotNull(), record(namespace=dataset["namespace"], name=dataset["name"], facets=facets))
 
 
+@cache
+def _dataset_documents(side: str) -> Column:
+    return F.coalesce(F.transform(side, _dataset_document), F.array())
+
+
 def event_json(run_facets: Column | None = None) -> Column:
     """The event in the current row as one line of JSON, with ``run_facets`` attached to its run if given.
 
     Column lineage becomes an object keyed by field, so entries without a field are dropped and the last of
     repeated ones wins.
     """
-    datasets = {
-        side: F.coalesce(F.transform(F.col(side), _dataset_document), F.array()) for side in ["inputs", "outputs"]
-    }
     return F.to_json(
         record(
             eventType=F.col("event_type"),
@@ -63,7 +67,8 @@ def event_json(run_facets: Column | None = None) -> Column:
             id=F.col("event_id"),
             job=record(namespace=F.col("job_namespace"), name=F.col("job_name")),
             run=record(runId=F.col("run_id"), facets=F.lit(run_facets)),
-            **datasets,
+            inputs=_dataset_documents("inputs"),
+            outputs=_dataset_documents("outputs"),
         )
     )
 
@@ -89,8 +94,9 @@ def _dataset_row(document: Column) -> Column:
     return F.when(document.isNotNull(), dataset)
 
 
-def parse_event(text: Column) -> Column:
-    """A struct of the ``lineage_events`` columns. Absent members and an unreadable time are null."""
+@cache
+def parse_event(column: str) -> Column:
+    """A JSON column as a struct of the ``lineage_events`` columns. Absent members and an unreadable time are null."""
 
     def as_row(event: Column) -> Column:
         return record(
@@ -105,4 +111,4 @@ def parse_event(text: Column) -> Column:
             outputs=F.transform(event["outputs"], _dataset_row),
         )
 
-    return bind(parse_json(text, _EVENT), as_row)
+    return bind(parse_json(F.col(column), _EVENT), as_row)

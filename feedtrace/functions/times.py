@@ -41,6 +41,15 @@ def from_epoch_micros(count: Column) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * count
 
 
+def without_zone(instant: Column) -> Column:
+    """A timestamp with a zone as the zone-less UTC one."""
+    return from_epoch_micros(F.unix_micros(instant))
+
+
+def with_zone(timestamp: Column) -> Column:
+    return F.timestamp_micros(epoch_micros(timestamp))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division, rounded down also for negative numbers."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -240,9 +240,10 @@ def arrival_delays(configs: DataFrame, notices: DataFrame, today: date, rank_err
     midnight = parse_compact_date(F.col("file_date")).cast("timestamp_ntz")
     seconds = floor_div(micros_between(midnight, F.col("first_landed_at")), 1_000_000)
     quantiles = F.percentile_approx(seconds, list(_DELAY_QUANTILES.values()), round(1 / rank_error))
+    named_quantiles = [quantiles[index].alias(name) for index, name in enumerate(_DELAY_QUANTILES)]
     return (
         classify(feed_files(configs, notices))
         .where(F.col("is_calendar_date") & (F.col("file_date") <= compact_date(today)))
         .groupBy("convention")
-        .agg(F.count("*").alias("files"), *(quantiles[index].alias(name) for index, name in enumerate(_DELAY_QUANTILES)))
+        .agg(F.count("*").alias("files"), *named_quantiles)
     )

@@ -28,7 +28,7 @@ def bundled_events(bundles: DataFrame) -> DataFrame:
     )
     return (
         bundles.select("bundle_id", "saved_at", labelled)
-        .withColumn("event", computed_once(parse_event(F.col("text"))))
+        .withColumn("event", computed_once(parse_event("text")))
         .select(
             "event.event_id",
             "saved_at",

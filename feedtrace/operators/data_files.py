@@ -64,7 +64,7 @@ def preview(files: DataFrame, rows: int = 5) -> DataFrame:
 def inferred_types(files: DataFrame) -> DataFrame:
     """The pandas type (``int64``, ``float64``, ``bool`` or ``object``) that all cells of each column allow."""
     rows = data_rows(with_header(files), *_FILE, "header", records=_records_and_a_blank())
-    cell = empty_to_null(F.col("column.cells"))
+    name, cell = F.col("column.header"), empty_to_null(F.col("column.cells"))
     kind = (
         F.when(cell.isNull(), "missing")
         .when(matches_whole(cell, NUMBER), F.when(matches_whole(cell, r"[+-]?\d{1,18}"), "integer").otherwise("number"))
@@ -85,25 +85,29 @@ def inferred_types(files: DataFrame) -> DataFrame:
     )
     return (
         rows.select(*_FILE, F.posexplode(F.arrays_zip("header", "cells")).alias("index", "column"))
-        .where(F.col("column.header").isNotNull())
+        .where(name.isNotNull())
         .withColumn("kind", kind)
-        .groupBy(*_FILE, (F.col("index") + 1).alias("ordinal"), empty_to_null(F.col("column.header")).alias("column_name"))
+        .groupBy(*_FILE, (F.col("index") + 1).alias("ordinal"), empty_to_null(name).alias("column_name"))
         .agg(inferred.alias("inferred_type"))
     )
 
 
-def schema_drift(files: DataFrame, spec: DataFrame) -> DataFrame:
-    """For each dataset with both a spec and a file, which names are present, missing or undeclared."""
-    cells = with_header(files).select(*_FILE, F.posexplode("header").alias("index", "column_name"))
-    declared, actual = F.col("declared_ordinal"), F.col("file_ordinal")
-    names = (
-        named_rows(cells.unionByName(spec.select(*_FILE, "column_name", "ordinal"), allowMissingColumns=True))
+def compare_names(actual: DataFrame, spec: DataFrame) -> DataFrame:
+    """Class each name as present, missing or undeclared. ``actual`` has ``namespace, dataset, index, column_name``."""
+    declared, found = F.min("ordinal"), F.min("index") + 1
+    status = F.when(found.isNull(), "missing").when(declared.isNull(), "undeclared").otherwise("present")
+    return (
+        named_rows(actual.unionByName(spec.select(*_FILE, "column_name", "ordinal"), allowMissingColumns=True))
         .groupBy(*_FILE, "column_name")
-        .agg(F.min("ordinal").alias("declared_ordinal"), (F.min("index") + 1).alias("file_ordinal"))
+        .agg(declared.alias("declared_ordinal"), found.alias("file_ordinal"), status.alias("status"))
     )
+
+
+def schema_drift(files: DataFrame, spec: DataFrame) -> DataFrame:
+    """Compare the header and the spec of each dataset that has both."""
+    headers = with_header(files).select(*_FILE, F.posexplode("header").alias("index", "column_name"))
     comparable = files.where(has_header(F.col("body"))).select(*_FILE).join(spec.select(*_FILE).distinct(), _FILE)
-    status = F.when(actual.isNull(), "missing").when(declared.isNull(), "undeclared").otherwise("present")
-    return lookup_join(names, comparable, _FILE, "semi").withColumn("status", status)
+    return lookup_join(compare_names(headers, spec), comparable, _FILE, "semi")
 
 
 def _cells_of(files: DataFrame, columns: DataFrame, records: Column | None = None) -> DataFrame:
@@ -177,9 +181,10 @@ def declared_type_check(files: DataFrame, spec: DataFrame) -> DataFrame:
         .withColumn("rule", computed_once(cell_rule(F.col("declared_type"))))
         .where(F.col("rule.kind").isNotNull())
     )
+    is_bad = F.col("cell").isNotNull() & ~fits_rule(F.col("cell"), F.col("rule"))
     return (
         _cells_of(files, declared, _records_and_a_blank())
-        .withColumn("bad_row", F.when(F.col("cell").isNotNull() & ~fits_rule(F.col("cell"), F.col("rule")), F.col("row_no")))
+        .withColumn("bad_row", F.when(is_bad, F.col("row_no")))
         .groupBy(*_FILE, "column_name", "declared_type")
         .agg(
             F.count("cell").alias("checked"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import any_of, ordered_list, record, sorted_set
 from feedtrace.functions.data_types import UNKNOWN_EMPTY_FIELD, normal_type
+from feedtrace.functions.event_json import event_json
 from feedtrace.functions.stages import (
     BASE_INTERMEDIATE,
     BASE_STAGING,
@@ -37,6 +38,9 @@ from feedtrace.schemas import COLUMN_LINEAGE, DATASETS
 COMPLETE = "COMPLETE"
 NO_DESCRIPTION = "No description available"
 
+# How many fields an event with nothing but column lineage covers before the next one begins.
+FIELDS_PER_EVENT = 2000
+
 
 def as_fields(
     columns: DataFrame, column_type: Column, description: Column | None = None, keep: Sequence[str] = ()
@@ -58,11 +62,11 @@ def declared_fields(spec: DataFrame, blank_type: str = UNKNOWN_EMPTY_FIELD, keep
     return as_fields(spec, normal_type(F.col("data_type"), blank_type), keep=keep)
 
 
-def described_fields(spec: DataFrame) -> DataFrame:
+def described_fields(spec: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`declared_fields`, with the details that a spec file last gives for each name."""
     same_name = Window.partitionBy("namespace", "dataset", "column_name")
     description = or_default(F.max_by("details", "ordinal").over(same_name), NO_DESCRIPTION)
-    return as_fields(spec, normal_type(F.col("data_type"), UNKNOWN_EMPTY_FIELD), description)
+    return as_fields(spec, normal_type(F.col("data_type"), UNKNOWN_EMPTY_FIELD), description, keep)
 
 
 def schema_facets(fields: DataFrame) -> DataFrame:
@@ -160,7 +164,7 @@ def job_events(jobs: DataFrame, inputs: Column, outputs: Column, event_time: dat
 def build_events(jobs: DataFrame, fields: DataFrame, edges: DataFrame | None, event_time: datetime | None) -> DataFrame:
     """One event per job. All of its datasets carry their schema, and the output its column lineage."""
     job_key = ["namespace", "job_name", "producer", "output_dataset"]
-    jobs = on_all_cores(jobs, "namespace", "output_dataset")
+    jobs = on_all_cores(jobs, "output_dataset", "namespace")
     if edges is None:
         jobs = jobs.withColumn("column_lineage", F.lit(None).cast(COLUMN_LINEAGE))
     else:
@@ -179,13 +183,13 @@ def build_events(jobs: DataFrame, fields: DataFrame, edges: DataFrame | None, ev
     return job_events(nested, F.slice("datasets", 2, F.size("datasets")), F.slice("datasets", 1, 1), event_time)
 
 
-def edge_events(edges: DataFrame, producer: str, event_time: datetime | None, fields_per_event: int = 2000) -> DataFrame:
+def edge_events(edges: DataFrame, producer: str, event_time: datetime | None) -> DataFrame:
     """Events that carry just the column lineage of each dataset, with the datasets that it cites as inputs.
 
     A spec kept as a table can be of any length, so its edges are divided by the ``ordinal`` of their field, and a very
     wide dataset gets several events that together hold them all.
     """
-    parts = edges.withColumn("part", ceil_div(F.col("ordinal").cast("bigint"), fields_per_event))
+    parts = edges.withColumn("part", ceil_div(F.col("ordinal").cast("bigint"), FIELDS_PER_EVENT))
     later_part = F.nullif(F.col("part"), F.lit(1))
     jobs = lineage_facets(parts, "part").withColumns(
         {
@@ -249,6 +253,20 @@ def document_events(keys: DataFrame, output_fields: DataFrame, event_time: datet
     return job_events(extracts.unionByName(finals), F.col("inputs"), F.col("outputs"), event_time)
 
 
+def event_lines(events: DataFrame) -> DataFrame:
+    """The ``event_id``, ``event_time`` and ``event_json`` of each distinct event.
+
+    Events that were read from JSON keep their line as it is, with any facets that this library doesn't know. If they
+    lack an id, a digest of the line stands in.
+    """
+    if "event_json" in events.columns:
+        line = F.col("event_json")
+        events = events.withColumn("event_id", F.coalesce("event_id", stable_uuid(line)))
+    else:
+        line = event_json()
+    return events.dropDuplicates(["event_id"]).select("event_id", "event_time", line.alias("event_json"))
+
+
 def edge_count(column_lineage: Column) -> Column:
     return F.coalesce(F.array_size(F.flatten(column_lineage["input_fields"])), F.lit(0)).cast("bigint")
 

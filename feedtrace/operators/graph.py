@@ -112,6 +112,10 @@ def _propagate(
     A chain of a thousand datasets so takes ten passes. Where hubs make doubling too costly the stride stays as it
     is, and only the rows that changed are sent again. The result is the same either way.
     """
+
+    def advance(state: DataFrame, senders: DataFrame, strides: DataFrame, hops: int, covered: int) -> Snapshot:
+        return Snapshot(_advanced(state, senders, strides, hops, measures), unsettled=F.count_if(is_unsettled(covered)))
+
     spark = edges.sparkSession
     state, strides = run_together(
         spark, partial(Snapshot, seeds), partial(Snapshot, edges.where(F.col("src") != F.col("dst")))
@@ -123,11 +127,10 @@ def _propagate(
         if not strides.count:
             break
         senders = state.rows if is_new_stride else state.rows.where("changed")
-        advanced = _advanced(state.rows, senders, strides.rows, hops, measures)
         previous = state
         state, longer = run_together(
             spark,
-            partial(Snapshot, advanced, unsettled=F.count_if(is_unsettled(covered))),
+            partial(advance, state.rows, senders, strides.rows, hops, covered),
             partial(_doubled, strides.rows, budget) if is_new_stride else lambda: None,
         )
         previous.discard()

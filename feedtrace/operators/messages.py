@@ -55,6 +55,5 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
 
 def message_edges(messages: DataFrame) -> DataFrame:
     """The column edges of the completed events with an id among the payloads."""
-    payload = F.col("payload")
-    events = messages.where(is_json_object(payload)).select(F.inline(F.array(parse_event(payload))))
+    events = messages.where(is_json_object(F.col("payload"))).select(F.inline(F.array(parse_event("payload"))))
     return stated_column_edges(events.where(F.col("event_id") != "")).drop("event_time")

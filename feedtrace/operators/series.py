@@ -13,7 +13,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedtrace.functions.arrays import computed_once
 from feedtrace.functions.text import matches_whole
 from feedtrace.functions.times import (
     ceil_div,
@@ -81,9 +80,12 @@ def distinct_samples(samples: DataFrame, series: Sequence[str] = SERIES) -> Data
 
 def instant_vector(samples: DataFrame, at: datetime | None = None, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """Each series' latest finite sample in the look-back before ``at``, by default the time of the last scrape."""
-    moment = utc_literal(at) if at else samples.agg(F.max("ts")).scalar()
-    recent = samples.where((F.col("ts") > moment - F.lit(look_back)) & (F.col("ts") <= moment))
-    return latest_samples(select_series(recent)).drop("sample_id")
+    ts = F.col("ts")
+    if at:
+        is_recent = (ts > utc_literal(at - look_back)) & (ts <= utc_literal(at))
+    else:
+        is_recent = ts > samples.agg(F.max(ts) - F.lit(look_back)).scalar()
+    return latest_samples(select_series(samples.where(is_recent))).drop("sample_id")
 
 
 def series_spans(samples: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ COMPOSITE_KEY = "COMPOSITE_KEY"
 COMPOSITE_KEY_DESCRIPTION = "Composite key derived from "
 
 
-def _hop(in_dataset: Column | str | None, out_dataset: Column | str, copied: Column, key: Column | None = None) -> Column:
+def _hop(
+    in_dataset: Column | str | None, out_dataset: Column | str, copied: Column, key: Column | None = None
+) -> Column:
     """A step that a column takes if it is ``copied`` under its name or is declared by a ``key`` row."""
     key = F.lit(key).cast("struct<ordinal: int, join_condition: string>")
     return record(in_dataset=F.lit(in_dataset).cast("string"), out_dataset=F.lit(out_dataset), copied=copied, key=key)
@@ -179,6 +181,6 @@ def all_stage_composite_edges(spec: DataFrame) -> DataFrame:
     """
     rows = named_rows(spec)
     keys = rows.where(is_key_row()).groupBy("namespace", "dataset", "column_name")
-    hops = lookup_join(keys.agg(last_key(F.lit(True)).alias("key")), _stage_candidates(rows), ["namespace", "dataset"])
+    hops = lookup_join(keys.agg(last_key().alias("key")), _stage_candidates(rows), ["namespace", "dataset"])
     fanned_out = on_all_cores(hops, "namespace", "column_name").withColumn("in_dataset", F.explode("candidates"))
     return _edges(fanned_out, F.col("key.ordinal"))

@@ -42,9 +42,9 @@ def is_key_row() -> Column:
     return has_join_condition() & ~is_direct()
 
 
-def last_key(among: Column) -> Column:
-    """Aggregate: the ``ordinal`` and ``join_condition`` of the last key row among some rows."""
-    return F.max(F.when(among & is_key_row(), F.struct("ordinal", "join_condition")))
+def last_key(among: Column | bool = True) -> Column:
+    """Aggregate: the ``ordinal`` and ``join_condition`` of the last key row, by default among all rows."""
+    return F.max(F.when(is_key_row() & among, F.struct("ordinal", "join_condition")))
 
 
 def named_rows(spec: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedtrace.functions.event_json import event_json
 from feedtrace.operators.bundles import bundled_events, latest_copies
 from feedtrace.operators.event_log import DATASET, latest_versions, schema_versions
+from feedtrace.operators.events import event_lines
 from feedtrace.sinks.files import write_lines, write_report
-from feedtrace.sinks.lineage_server import LineageServer, post_events
+from feedtrace.sinks.lineage_server import RECEIPT, LineageServer, post_events
 from feedtrace.sinks.stored_table import UpsertTable
 from feedtrace.workspace import materialize
 
@@ -44,8 +45,9 @@ def upsert_catalog(events: DataFrame, output_dir: str) -> DataFrame:
 
 def export_events(events: DataFrame, output_dir: str) -> DataFrame:
     """Write each distinct event as a line of JSON to ``events``, and return the lines with their id and time."""
-    lines = write_lines(events.dropDuplicates(["event_id"]).select(event_json().alias("event_json")), f"{output_dir}/events")
-    return lines.select(F.json_tuple("event_json", "id", "eventTime").alias("event_id", "event_time_text"), "event_json")
+    lines = write_lines(event_lines(events).select("event_json"), f"{output_dir}/events")
+    members = F.json_tuple("event_json", "id", "eventTime").alias("event_id", "event_time_text")
+    return lines.select(members, "event_json")
 
 
 def deliver_events(events: DataFrame, server: LineageServer, output_dir: str, connections: int = 8) -> DataFrame:
@@ -53,10 +55,9 @@ def deliver_events(events: DataFrame, server: LineageServer, output_dir: str, co
 
     This run's failures are listed in ``failures``; the next run tries them again.
     """
-    schema = post_events(events, server, connections).schema
-    receipts = UpsertTable(events.sparkSession, f"{output_dir}/receipts", schema, ["event_id"])
+    receipts = UpsertTable(events.sparkSession, f"{output_dir}/receipts", StructType.fromDDL(RECEIPT), ["event_id"])
     load = receipts.next_load()
-    pending = events.join(receipts.read().where("accepted"), "event_id", "anti")
+    pending = event_lines(events).join(receipts.read().where("accepted"), "event_id", "anti")
     receipts.write(post_events(pending, server, connections), load)
     write_report(receipts.read_load(load).where("not accepted"), f"{output_dir}/failures", "Events not accepted")
     return receipts.read()

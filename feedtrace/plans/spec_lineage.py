@@ -16,11 +16,11 @@ from feedtrace.functions.data_types import UNKNOWN_NOT_TEXT
 from feedtrace.functions.stages import BASE_INTERMEDIATE, BASE_STAGING, OUTPUT
 from feedtrace.operators import events, spec_edges
 from feedtrace.operators.data_files import paired_files, paired_namespaces
-from feedtrace.operators.spec_model import named_rows, with_intermediates
+from feedtrace.operators.spec_model import with_intermediates
 from feedtrace.operators.spec_reports import stage_warnings
 from feedtrace.sinks.files import protect_sources, write_events, write_parquet, write_report
 from feedtrace.sources import specs
-from feedtrace.workspace import run_together
+from feedtrace.workspace import materialize, run_together
 
 
 def _report_rejected(spec_files: DataFrame, output_dir: str, subject: str) -> DataFrame:
@@ -36,26 +36,30 @@ def load_long_specs(spec_files: DataFrame, output_dir: str) -> DataFrame:
     return write_parquet(spec, f"{output_dir}/spec_rows")
 
 
-def publish_lineage(spec_files: DataFrame, output_dir: str, event_time: datetime | None = None) -> DataFrame:
-    """Publish the full lineage of the long files and return the saved events.
+def publish_lineage(
+    spec_files: DataFrame, output_dir: str, event_time: datetime | None = None, describe: bool = False
+) -> DataFrame:
+    """Publish the full lineage of the long files and return the saved events; ``describe`` adds column descriptions.
 
     Lineage from part of a namespace's specs would mislead, so a namespace with a file in ``rejected_files`` is
     dropped whole.
     """
     rejected = _report_rejected(spec_files, output_dir, "Rejected spec files, whose namespaces are dropped")
-    accepted = spec_files.join(rejected.select("namespace").distinct(), "namespace", "anti")
+    accepted = spec_files.join(rejected, "namespace", "anti")
     spec = write_parquet(specs.long_spec_rows(accepted), f"{output_dir}/spec_rows")
-    datasets = with_intermediates(spec)
-    jobs, fields, edges = events.stage_jobs(datasets), events.declared_fields(datasets), spec_edges.column_edges(spec)
+    as_fields = events.described_fields if describe else events.declared_fields
+    fields = with_intermediates(as_fields(spec, keep=["rec_type"]))
+    jobs, edges = events.stage_jobs(with_intermediates(spec)), spec_edges.column_edges(spec)
     return write_events(events.build_events(jobs, fields, edges, event_time), f"{output_dir}/events")
 
 
 def publish_spec_folder(
-    spark: SparkSession, spec_folder: str, output_dir: str, event_time: datetime | None = None
+    spark: SparkSession, spec_folder: str, output_dir: str, event_time: datetime | None = None, describe: bool = False
 ) -> DataFrame:
     """Run :func:`publish_lineage` on ``<spec_folder>/<namespace>/<dataset>.csv`` files."""
     protect_sources(spark, output_dir, [spec_folder])
-    return publish_lineage(specs.read_spec_folder(spark, spec_folder), output_dir, event_time)
+    files = materialize(specs.read_spec_folder(spark, spec_folder))
+    return publish_lineage(files, output_dir, event_time, describe)
 
 
 def save_column_edges(spec: DataFrame, output_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtrace.operators import data_files
+from feedtrace.functions.stages import INTERMEDIATE, STAGING
+from feedtrace.operators import data_files, table_mapping
 from feedtrace.operators.skew import on_all_cores
 from feedtrace.operators.transfer import compare_columns, transfer_columns
 from feedtrace.plans.run_log import Step, describe_dataset, step_events
-from feedtrace.sinks.files import protect_sources, write_csv, write_events, write_json, write_parquet
+from feedtrace.sinks.files import protect_sources, write_csv, write_events, write_json, write_parquet, write_report
 from feedtrace.sources.csv_files import data_records, read_csv
 from feedtrace.workspace import materialize, run_together
 
@@ -86,3 +87,16 @@ def transfer_file_pairs(files: DataFrame, output_dir: str) -> DataFrame:
 def map_direct_columns(files: DataFrame, spec: DataFrame, output_dir: str) -> DataFrame:
     """Save the directly mapped staging cells in ``mapped/rec_type=<type>``."""
     return write_parquet(data_files.apply_direct_mapping(files, spec), f"{output_dir}/mapped", ["rec_type"])
+
+
+def map_staging_table(table: DataFrame, spec: DataFrame, namespace: str, rec_type: int, output_dir: str) -> DataFrame:
+    """Save one large staging table as its intermediate, in a folder of that name, and return the rows.
+
+    Columns in which the table differs from its staging spec are listed in ``drift``.
+    """
+    mapped = table_mapping.map_table(table, spec, namespace, rec_type)
+    if not mapped.columns:
+        raise ValueError(f"The output spec of {namespace} maps no column of this table for record type {rec_type}.")
+    drift = table_mapping.table_drift(table, spec, namespace, STAGING.format(rec_type))
+    write_report(drift.where(F.col("status") != "present"), f"{output_dir}/drift", "Columns that differ from the spec")
+    return write_parquet(mapped, f"{output_dir}/{INTERMEDIATE.format(rec_type)}")

@@ -106,7 +106,6 @@ FROM due WHERE found < file_count
 # Every delay that the approximate quantiles summarise.
 EXACT_ARRIVAL_DELAYS = f"""
 WITH {_FILES}
-SELECT convention,
-       list(floor((epoch_us(first_landed_at) - epoch_us(try_strptime(file_date, '%Y%m%d'))) / 1000000)::BIGINT) AS delays
+SELECT convention, list(floor(epoch(first_landed_at - try_strptime(file_date, '%Y%m%d')))::BIGINT) AS delays
 FROM first_matches WHERE is_calendar_date AND file_date <= '20250331' GROUP BY ALL
 """

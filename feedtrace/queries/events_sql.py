@@ -91,9 +91,10 @@ WHERE version_no > 1 AND (change_kind <> 'retyped' OR old_type IS DISTINCT FROM
 
 IDENTITY_TYPE_CONFLICTS = f"""
 WITH {_LOG},
-known AS (SELECT node, {normal_type("type")} AS normal FROM current_columns WHERE normal NOT LIKE 'UNKNOWN%')
-SELECT {_EDGE}, i.normal AS in_type, o.normal AS out_type
-FROM edges JOIN known i ON i.node = src JOIN known o ON o.node = dst WHERE is_copy AND i.normal <> o.normal
+known AS (SELECT node, {normal_type("type")} AS normal FROM current_columns WHERE normal NOT LIKE 'UNKNOWN%'),
+copies AS MATERIALIZED (SELECT src, dst, normal AS in_type FROM edges JOIN known ON node = src WHERE is_copy)
+SELECT {_EDGE}, in_type, normal AS out_type
+FROM copies JOIN known ON node = dst WHERE in_type <> normal
 """
 
 COLUMN_ORIGINS = f"""

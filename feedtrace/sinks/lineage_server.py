@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from feedtrace.functions.event_json import event_json
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The client travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+RECEIPT = "event_id string, status_code int, response string, attempts int, accepted boolean"
+
 
 @dataclass(frozen=True)
 class LineageServer:
@@ -52,14 +54,15 @@ class LineageServer:
             return None, f"{type(error).__name__}: {error}"
 
     def post(self, connection: client.HTTPConnection, event: str, retry: bool) -> dict:
-        """Post one event and return ``status_code`` (null without an answer), ``response`` and ``attempts``."""
+        """Post one event and return its receipt. Without an answer, ``status_code`` is null."""
         attempts = 1
         status, response = self._post_once(connection, event)
         while retry and attempts < self.max_attempts and _may_pass(status):
             time.sleep(self.backoff_seconds * 2 ** (attempts - 1))
             attempts += 1
             status, response = self._post_once(connection, event)
-        return {"status_code": status, "response": response, "attempts": attempts}
+        accepted = status == HTTPStatus.CREATED
+        return {"status_code": status, "response": response, "attempts": attempts, "accepted": accepted}
 
 
 def _may_pass(status: int | None) -> bool:
@@ -67,17 +70,15 @@ def _may_pass(status: int | None) -> bool:
     return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
 
 
-def post_events(events: DataFrame, server: LineageServer, connections: int) -> DataFrame:
-    """One receipt per distinct event; ``accepted`` is true for status 201. No failure stops the rest.
+def post_events(lines: DataFrame, server: LineageServer, connections: int) -> DataFrame:
+    """One receipt per ``event_id, event_time, event_json`` row; ``accepted`` means 201. No failure stops the rest.
 
     Events are posted each time the result is computed, and again if a task is retried, so save it once and let the
     server recognise repeats by their id. ``connections`` limits how many requests are under way at a time.
     """
+    schema = to_arrow_schema(StructType.fromDDL(RECEIPT))
 
     def post_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(
-            {"event_id": pa.string(), "status_code": pa.int32(), "response": pa.string(), "attempts": pa.int32()}
-        )
         # While the server keeps failing, events get one attempt each instead of a series of waits.
         is_healthy = True
         with closing(server.connect()) as connection:
@@ -89,12 +90,5 @@ def post_events(events: DataFrame, server: LineageServer, connections: int) -> D
                     receipts.append({"event_id": event["event_id"], **receipt})
                 yield pa.RecordBatch.from_pylist(receipts, schema)
 
-    return (
-        events.dropDuplicates(["event_id"])
-        .select("event_id", "event_time", event_json().alias("event_json"))
-        .repartition(connections, F.xxhash64("event_id"))
-        .sortWithinPartitions("event_time", "event_id")
-        .drop("event_time")
-        .mapInArrow(post_batches, "event_id string, status_code int, response string, attempts int")
-        .withColumn("accepted", F.col("status_code").eqNullSafe(HTTPStatus.CREATED.value))
-    )
+    queues = lines.repartition(connections, F.xxhash64("event_id")).sortWithinPartitions("event_time", "event_id")
+    return queues.drop("event_time").mapInArrow(post_batches, RECEIPT)

@@ -9,7 +9,6 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedtrace.filesystem import Location
 from feedtrace.functions.arrays import computed_once
@@ -25,14 +24,14 @@ CSV_DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
-    """Read CSV with a header; without a ``schema`` the types are inferred.
+def read_csv(spark: SparkSession, path: str, infer_types: bool = True, multi_line: bool = True) -> DataFrame:
+    """Read CSV with a header, as text or with inferred types, which take an extra pass.
 
     Cells may hold line breaks, which keeps Spark from splitting a file. Pass ``multi_line=False`` for very large
     files without such cells.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, inferSchema=infer_types)
 
 
 def read_text_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:

@@ -6,9 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.functions.event_json import parse_event
+from feedtrace.functions.times import without_zone
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Read one event per line into the ``lineage_events`` columns, with the line itself as ``event_json``."""
     lines = spark.read.text(path).toDF("event_json")
-    return lines.select(F.inline(F.array(parse_event(F.col("event_json")))), "event_json")
+    return lines.select(F.inline(F.array(parse_event("event_json"))), "event_json")
+
+
+def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that each hold one ``{label: event}`` object, in the shape of the ``event_bundles`` table.
+
+    A file that is saved again under the same name counts as a new bundle.
+    """
+    saved_at = F.col("_metadata.file_modification_time")
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path", saved_at).alias("bundle_id"),
+        without_zone(saved_at).alias("saved_at"),
+        F.col("value").alias("body"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.filesystem import Location
-from feedtrace.functions.times import from_epoch_micros
+from feedtrace.functions.times import without_zone
 from feedtrace.schemas import TABLES
 
 KAFKA_SCHEME = "kafka://"
@@ -29,7 +29,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("offset_no"),
-        from_epoch_micros(F.unix_micros("timestamp")).alias("sent_at"),
+        without_zone(F.col("timestamp")).alias("sent_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
     )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.functions.times import epoch_micros, floor_div, from_epoch_micros, micros, micros_between
+from feedtrace.functions.times import epoch_micros, floor_div, micros, micros_between, with_zone, without_zone
 from feedtrace.operators.cardinality import active_counts
 from feedtrace.operators.panels import PRODUCE_REQUESTS, TOPIC_COUNTERS, TRAFFIC
 from feedtrace.operators.series import LOOK_BACK, SERIES, fingerprinted, latest_samples, scrape_window, select_series
@@ -74,17 +74,17 @@ def maintain_traffic_panel(
 def append_closed_panels(
     samples: DataFrame, output_dir: str, every: str | None = None, allowed_delay: timedelta = ALLOWED_DELAY
 ) -> RunningJob:
-    """Append each interval's traffic ``panel`` once, when the watermark has passed it, for readers that want no updates.
+    """Append each interval's traffic ``panel`` once the watermark has passed it, for readers that want no updates.
 
     State is kept only for the open intervals. Samples must come in the order in which they were received; any that
     are behind the watermark are dropped and counted in the query's ``numRowsDroppedByWatermark``.
     """
     counted, series = _panel_samples(samples, allowed_delay)
     # Watermarks need a timestamp with a zone.
-    timed = counted.withColumn("scraped", F.timestamp_micros(epoch_micros(F.col("ts"))))
+    timed = counted.withColumn("scraped", with_zone(F.col("ts")))
     watermarked = timed.withWatermark("scraped", f"{allowed_delay.total_seconds():f} seconds")
     totals = _panel_totals(latest_samples(watermarked, [*series, scrape_window("scraped")]), "window")
-    closed = totals.select(from_epoch_micros(F.unix_micros("window.start")).alias("window_start"), *totals.columns[1:])
+    closed = totals.select(without_zone(F.col("window.start")).alias("window_start"), *totals.columns[1:])
     panel = StoredTable(samples.sparkSession, f"{output_dir}/panel", closed.schema, _PANEL_KEY)
     return RunningJob([start_stateful(closed, panel, f"{output_dir}/checkpoint", every, "append")], panel)
 
@@ -109,7 +109,7 @@ def account_for_late_samples(
         "sample_id", "window_start", "cluster", micros_between(F.col("ts"), F.col("received_at")).alias("delay_micros")
     )
     lateness = _minute_table(summarise(delays), f"{output_dir}/lateness", ["window_start", "cluster"])
-    arrivals = StoredTable(samples.sparkSession, f"{output_dir}/arrivals", delays.schema, ["sample_id"], lateness.period)
+    arrivals = StoredTable(lateness.spark, f"{output_dir}/arrivals", delays.schema, ["sample_id"], lateness.period)
 
     def load_batch(batch: DataFrame, number: int) -> None:
         arrivals.insert_new(batch, number)

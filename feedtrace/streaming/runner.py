@@ -52,7 +52,9 @@ def start(
         return writer.foreachBatch(load_batch).start()
 
 
-def start_stateful(stream: DataFrame, table: StoredTable, checkpoint: str, every: str | None, mode: str) -> StreamingQuery:
+def start_stateful(
+    stream: DataFrame, table: StoredTable, checkpoint: str, every: str | None, mode: str
+) -> StreamingQuery:
     """Store what a stateful stream emits."""
 
     def store(batch: DataFrame, number: int) -> None:

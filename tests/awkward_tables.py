@@ -18,13 +18,16 @@ from random import Random
 from tests.brute_force import event_document
 from tests.support import write_rows
 
-NAMES = ["A", "B", "C", "a", " A", "value", "x.y", "q`r", "É区", "E区", "c,d", 'say "hi"', "LONG_NAME", "LNG_NAME_", "", None]
+NAMES = ["A", "B", "C", "a", " A", "value", "x.y", "q`r", "É区", "E区", "c,d", 'say "hi"']
+NAMES += ["LONG_NAME", "LNG_NAME_", "", None]
 TYPES = ["int", " Bigint\t", "\xa0date", "DATETIME", "varchar2(3)", "char", "decimal(9, 2)", "blob", "\u2003", "", None]
 MAPPINGS = ["Direct Mapping"] * 5 + ["direct mapping", "Direct Mapping ", "Composite Key", "", None]
 CONDITIONS = [None] * 6 + ["", " ", "A", "A, B", "A,,B", "\tB\xa0,value,B", "missing,"]
 DETAILS = [None, "", " ", "plain", "two\r\nlines", 'back\\slash, "quoted"\n']
-CELLS = ["", "7", "-011", "10", " 10.5 ", "1e2", ".5", "TRUE", "false", "2024-02-29", "2023-02-29", "0000-01-01", "abcd"]
-TEXTS = ["plain", " padded ", "0042", 'a "b", c', "back\\slash", "x\ny", "x\r\ny", "x\r", "#1", "É😀", "\\", '"', "", None]
+CELLS = ["", "7", "-011", "10", " 10.5 ", "1e2", ".5", "TRUE", "false"]
+CELLS += ["2024-02-29", "2023-02-29", "0000-01-01", "abcd"]
+TEXTS = ["plain", " padded ", "0042", 'a "b", c', "back\\slash", "x\ny", "x\r\ny", "x\r"]
+TEXTS += ["#1", "É😀", "\\", '"', "", None]
 STAGINGS = [f"Account-{record_type}-Staging" for record_type in (9000, 9004, 9005)]
 DATASETS = [*STAGINGS, "9000-transpose", "9005-transpose", "9019-transpose", "output-extract"]
 NAMESPACES = [f"team {number}" for number in range(38)] + ["é/=%", "Team 1"]
@@ -37,6 +40,10 @@ def _some(random: Random, items: list, share: float = 0.8) -> list:
     return [item for item in items if random.random() < share]
 
 
+def _moment(random: Random, **offsets: list[int]) -> datetime:
+    return START + timedelta(**{unit: random.choice(choices) for unit, choices in offsets.items()})
+
+
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
     return rows + _some(random, rows, 0.15)
 
@@ -127,8 +134,9 @@ def _schema_docs(random: Random) -> Iterator[dict]:
     for doc_id, (namespace, slot) in enumerate(_some(random, list(product(NAMESPACES, [1, 2, 3])))):
         keys = random.choices(["r1", "R1", "r.2", "ä 3", 'q"4', "", "output-extract"], k=random.randint(0, 5))
         values = [columns() if slot == 3 else random.choice([{"columns": columns()}] * 4 + [{}, None]) for _ in keys]
-        members = [f"{json.dumps(k, ensure_ascii=random.random() < 0.5)}: {json.dumps(v)}" for k, v in zip(keys, values)]
-        yield dict(doc_id=doc_id, namespace=namespace, slot=slot, body=_maybe_broken(random, f"{{{','.join(members)}}}"))
+        quoted_keys = [json.dumps(key, ensure_ascii=random.random() < 0.5) for key in keys]
+        members = ",".join(f"{key}: {json.dumps(value)}" for key, value in zip(quoted_keys, values))
+        yield dict(doc_id=doc_id, namespace=namespace, slot=slot, body=_maybe_broken(random, "{" + members + "}"))
 
 
 def _event(random: Random, event_id: str) -> dict:
@@ -169,7 +177,7 @@ def _event(random: Random, event_id: str) -> dict:
     return {
         "event_id": event_id,
         "event_type": random.choice(["COMPLETE"] * 12 + ["START", "complete", "", None]),
-        "event_time": START + timedelta(minutes=random.choice([0, 20, 21, 30, 200]), microseconds=random.choice([0, 50])),
+        "event_time": _moment(random, minutes=[0, 20, 21, 30, 200], microseconds=[0, 50]),
         "producer": random.choice(TEXTS),
         "job_namespace": random.choice(["jobs"] * 9 + [""]),
         "job_name": random.choice(["load", "Load", "éxport"]),
@@ -204,8 +212,8 @@ def _landing_configs(random: Random) -> Iterator[dict]:
     ]
     prefixes = ["in/", "in/", "in/deep/", "in", "a+b. c/", "é😀/", "", "unused/", "in/One"]
     for feed_id, (bucket, prefix) in enumerate(product(["busy", "quiet", "rare", "none"], prefixes)):
-        chosen = random.sample(conventions, random.choice([0, 2, 4, 4]))
-        yield dict(feed_id=feed_id, bucket=bucket, prefix=prefix, file_count=random.randrange(4), naming_conventions=chosen)
+        chosen, file_count = random.sample(conventions, random.choice([0, 2, 4, 4])), random.randrange(4)
+        yield dict(feed_id=feed_id, bucket=bucket, prefix=prefix, file_count=file_count, naming_conventions=chosen)
 
 
 def _landed_files(random: Random) -> list[dict]:
@@ -220,7 +228,7 @@ def _landed_files(random: Random) -> list[dict]:
             "bucket": random.choices(["busy", "quiet", "rare", "other"], [80, 12, 2, 6])[0],
             "file_key": random.choice(["in/", "in/in/", "in/deep/", "in", "a+b. c/", "é😀/", ""]) + random.choice(names),
             "size_bytes": random.choice([None, 0, 5, 9]),
-            "landed_at": START + timedelta(hours=random.choice([-50, 0, 1, 30]), microseconds=random.choice([0, 7])),
+            "landed_at": _moment(random, hours=[-50, 0, 1, 30], microseconds=[0, 7]),
         }
 
     return _with_copies(random, [notice(notice_id) for notice_id in range(400)])
@@ -230,7 +238,8 @@ def _metric_samples(random: Random) -> list[dict]:
     counters = ["MessagesInPerSec", "BytesInPerSec", "BytesOutPerSec", "TotalProduceRequestsPerSec", None]
     kinds = [("kafka_server_BrokerTopicMetrics_Count", name) for name in counters]
     kinds += [("up", None), ("up", ""), ("kafka_server_ReplicaManager_Value", "OfflineReplicaCount")]
-    kinds += [("kafka_server_brokertopicmetrics_messagesin_total", None), ("kafka_controller_", ""), ("x_kafka_controller_y", "")]
+    kinds += [("kafka_server_brokertopicmetrics_messagesin_total", None)]
+    kinds += [("kafka_controller_", ""), ("x_kafka_controller_y", "")]
     moments = [timedelta(), timedelta(), timedelta(microseconds=1), timedelta(seconds=30), timedelta(microseconds=-1)]
     delays = [timedelta(seconds=1)] * 5 + [timedelta(minutes=10), timedelta(minutes=10, microseconds=1)]
 
@@ -255,7 +264,8 @@ def _metric_samples(random: Random) -> list[dict]:
 
 def _topic_messages(random: Random) -> list[dict]:
     def sample() -> dict:
-        labels = {label: random.choice(["x", "É", "", None, 5, {"a": "b"}]) for label in _some(random, ["job", "topic"])}
+        values = ["x", "É", "", None, 5, {"a": "b"}]
+        labels = {label: random.choice(values) for label in _some(random, ["job", "topic"])}
         members = {
             "metric": random.choice(["up"] * 9 + ["", 5, None, ["up"]]),
             "labels": random.choice([labels] * 6 + [None, "text", [labels]]),

@@ -258,7 +258,8 @@ def file_pair_transfer(tables_dir: str) -> Iterator[tuple]:
         inputs, outputs = ([name for name in dict.fromkeys(file.header) if name] for file in (source, target))
         common = [name for name in inputs if name in outputs]
         only = ([name for name in names if name not in common] for names in (inputs, outputs))
-        yield source.namespace, common, *only, "value" in common, len(source.rows), len(transferred_rows(source, common))
+        counts = len(source.rows), len(transferred_rows(source, common))
+        yield source.namespace, common, *only, "value" in common, *counts
 
 
 def union_staging_files(tables_dir: str) -> Iterator[tuple]:

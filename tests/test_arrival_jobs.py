@@ -51,7 +51,8 @@ def test_the_listing_has_no_page_limit_and_includes_empty_and_hidden_files(spark
 
 
 def test_complete_dates_are_released_oldest_first(spark, tmp_path, caplog):
-    names = [*delivery("20250330"), *delivery("20250228"), *delivery("20250401"), "Cards_9000_20250315.txt", "notes.txt"]
+    names = [*delivery("20250330"), *delivery("20250228"), *delivery("20250401")]
+    names += ["Cards_9000_20250315.txt", "notes.txt"]
     deliveries = release_complete_dates(*landed(spark, tmp_path, names), date(2025, 3, 31), str(tmp_path / "out"))
     assert_rows(
         deliveries.select("file_date", "status", "process_order"),

@@ -7,11 +7,11 @@ import json
 import pytest
 
 from feedtrace.cli import main
-from tests.support import saved_json, write_files
+from tests.support import assert_rows, saved_json, write_files
 
 INPUTS = {
     "long/team/Account-9000-Staging.csv": "Column Name,Data Type\nACCT,int\n",
-    "long/team/output-extract.csv": "Column Name,Rec_type\nACCT,9000\n",
+    "long/team/output-extract.csv": "Column Name,Rec_type,Mapping\nACCT,9000,Direct Mapping\n",
     "wide/team/Account-9000-Staging.csv": "ACCT\nint\n",
     "wide/team/output-extract.csv": "ACCT\n9000\nint\n",
     "data/team/Account-9000-Staging.csv": "ACCT,value\n1,20\n2,5\n",
@@ -64,6 +64,11 @@ def test_jobs_save_their_results(run, tmp_path, line, saved, count):
     ("line", "table"),
     [
         ("query --name file_preview --tables {tables}", "file_preview"),
+        (
+            "map-staging --specs {inputs}/long --namespace team --rec-type 9000"
+            " --source-csv {inputs}/data/team/Account-9000-Staging.csv",
+            "intermediate-9000-extract",
+        ),
         ("replay-topic --source {tables}/topic_messages.parquet --topic ledger-postings", "messages"),
         ("traffic-panel --samples {tables}/metric_samples.parquet", "panel"),
     ],
@@ -79,6 +84,13 @@ def test_published_events_feed_the_catalog(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/current/catalog")).count() == 3
 
 
+def test_a_saved_bundle_can_be_loaded(spark, run, tmp_path):
+    run("publish-inferred-lineage --files {inputs}/data --output {out}/inferred")
+    run("load-bundles --bundles {out}/inferred/bundles --output {out}/loaded")
+    labels = spark.read.parquet(str(tmp_path / "out/loaded/events")).select("label")
+    assert_rows(labels, [("input_lineage",), ("output_lineage",)])
+
+
 def test_the_gate_ends_with_its_message(run, tmp_path, capsys):
     line = "gate-arrivals --config {inputs}/feed.json --store {inputs}/store"
     run(line)

@@ -7,12 +7,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from feedtrace.operators.events import event_lines
 from feedtrace.plans import event_log
 from feedtrace.queries import events_sql
 from feedtrace.sinks.files import write_events
+from feedtrace.sources.events import read_events
 from feedtrace.sources.tables import read_table
 from tests import brute_force
-from tests.support import Stop, assert_rows, rows_of, saved_json, sql_rows, stop_before_commit, table_rows
+from tests.support import Stop, assert_rows, rows_of, saved_json, sql_rows, stop_before_commit, table_rows, write_files
 
 
 def essentials(value):
@@ -37,6 +39,12 @@ def test_events_survive_being_read_and_written_again(spark, awkward_dir, tmp_pat
     assert_rows(write_events(first, str(tmp_path / "second")), rows_of(first))
 
 
+def test_saved_lines_are_passed_on_unchanged_even_without_an_id(spark, tmp_path):
+    lines = ['{"id": "a", "run": {"facets": {"custom": 1}}}', '{"job": {"name": "x"}}', '{"job": {"name": "y"}}']
+    folder = write_files(tmp_path, {"events.json": "\n".join(lines * 2)})
+    assert_rows(event_lines(read_events(spark, folder)).select("event_json"), [(line,) for line in lines])
+
+
 def test_bundles_can_be_loaded_in_any_order_and_again(spark, awkward_dir, tmp_path):
     bundles = read_table(spark, awkward_dir, "event_bundles")
     event_log.load_bundles(bundles.where("bundle_id >= 30"), str(tmp_path))

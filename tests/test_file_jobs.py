@@ -11,7 +11,7 @@ from feedtrace.plans import data_lineage, transfers
 from feedtrace.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import OUTPUT, STAGING
-from tests.support import assert_rows, rows_of, saved_json, table_rows, write_files
+from tests.support import assert_rows, frame, rows_of, saved_json, table_rows, write_files
 
 
 def field_types(dataset: dict) -> list[tuple]:
@@ -74,6 +74,28 @@ def test_mapped_cells_are_saved_by_record_type(spark, awkward_dir, tmp_path):
     assert {path.name for path in tmp_path.glob("mapped/*/")} == {f"rec_type={kind}" for kind in (9000, 9004, 9005)}
 
 
+def test_a_spec_is_applied_to_a_typed_table(spark, tmp_path):
+    rows = [
+        (STAGING, "a.b", None, None, None),
+        (STAGING, "gone", None, None, None),
+        (OUTPUT, "key", 9000, None, "id, a.b"),
+        (OUTPUT, "id", 9000, "Direct Mapping", "ignored"),
+        (OUTPUT, "gone", 9000, "Direct Mapping", None),
+        (OUTPUT, "a.b", 9004, "Direct Mapping", None),
+        (OUTPUT, "broken", 9000, "Key", "id,ID"),
+    ]
+    names = ["dataset", "column_name", "rec_type", "mapping", "join_condition"]
+    numbered = [{"namespace": "n", "ordinal": index, **dict(zip(names, row))} for index, row in enumerate(rows)]
+    spec = frame(spark, "spec_rows", numbered * 2)
+    table = spark.createDataFrame([(1, "x"), (2, None)], "id int, `a.b` string")
+    mapped = transfers.map_staging_table(table, spec, "n", 9000, str(tmp_path))
+    assert_rows(mapped, [{"key": "1|x", "id": 1, "broken": None}, {"key": "2|", "id": 2, "broken": None}])
+    drift = {row["column_name"]: row["status"] for row in saved_json(tmp_path / "drift")}
+    assert drift == {"gone": "missing", "id": "undeclared"}
+    with pytest.raises(ValueError, match="maps no column"):
+        transfers.map_staging_table(table, spec, "other", 9000, str(tmp_path))
+
+
 def test_inferred_schemas_are_saved_as_one_bundle_per_namespace(spark, awkward_dir, tmp_path):
     columns = data_lineage.publish_inferred_schemas(read_table(spark, awkward_dir, "data_files"), str(tmp_path))
     saved = []
@@ -91,7 +113,8 @@ def test_document_events_carry_types_and_unreadable_documents_are_reported(spark
     docs, files = (read_table(spark, awkward_dir, name) for name in ["schema_docs", "data_files"])
     data_lineage.publish_document_lineage(docs, files, str(tmp_path))
     mentions = brute_force.key_mentions(awkward_dir)
-    outputs = {file.namespace: file for file in brute_force.csv_files(awkward_dir, "data_files") if file.dataset == OUTPUT}
+    parsed = brute_force.csv_files(awkward_dir, "data_files")
+    outputs = {file.namespace: file for file in parsed if file.dataset == OUTPUT}
     for event in saved_json(tmp_path / "events"):
         (dataset,) = event["outputs"]
         if event["producer"] == "json-source":
@@ -114,7 +137,8 @@ def test_a_rerun_of_the_schema_export_replaces_both_folders(spark, awkward_dir,
 
 
 def test_the_run_log_shows_only_what_was_really_read(spark, awkward_dir, tmp_path):
-    touched = rows_of(data_lineage.trace_flat_schema_export(read_table(spark, awkward_dir, "schema_docs"), str(tmp_path)))
+    docs = read_table(spark, awkward_dir, "schema_docs")
+    touched = rows_of(data_lineage.trace_flat_schema_export(docs, str(tmp_path)))
     events = saved_json(tmp_path / "run_log")
     flat = ["doc_id", "dataset_name", "ordinal", "column_name", "column_type"]
     logged = [

@@ -117,7 +117,8 @@ def test_cells_are_compared_as_exact_numbers(evaluate):
 
 
 def test_times_are_exact_in_the_hour_that_the_session_zone_skips(evaluate):
-    moments = [datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 2, 0, 0, 120_000), datetime(1969, 12, 31, 23, 59, 58, 1)]
+    moments = [datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 2, 0, 0, 120_000)]
+    moments.append(datetime(1969, 12, 31, 23, 59, 58, 1))
     texts = [moment.isoformat(timespec="microseconds") + "Z" for moment in moments]
     counts = [(moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in moments]
     assert evaluate(times.iso_instant, moments) == texts

@@ -20,8 +20,8 @@ GRAPHS = {
     "no edges": [(0, 0)],
     "long chain": list(pairwise(_random.sample(range(300), 300))),
     "long cycle with tails": [(node, (node + 1) % 70) for node in range(70)] + [(70, 3), (40, 71), (71, 72)],
-    "chain of loops": [edge for node in range(0, 40, 2) for edge in [(node, node + 1), (node + 1, node), (node, node + 2)]],
-    "hub too costly to double": [(n, 0) for n in range(1, 90)] + [(0, n) for n in range(90, 180)] + [(90, 91), (91, 92)],
+    "chain of loops": [edge for n in range(0, 40, 2) for edge in [(n, n + 1), (n + 1, n), (n, n + 2)]],
+    "costly hub": [(n, 0) for n in range(1, 90)] + [(0, n) for n in range(90, 180)] + [(90, 91), (91, 92)],
     "random": [(_random.randrange(150), _random.randrange(150)) for _ in range(210)],
 }
 
@@ -40,7 +40,8 @@ def distances(edges: list[tuple], source: int) -> dict[int, int]:
 
 
 def groups_of(labelled) -> set[frozenset]:
-    return {frozenset(row["nodes"]) for row in rows_of(labelled.groupBy("label").agg(F.collect_list("node").alias("nodes")))}
+    groups = labelled.groupBy("label").agg(F.collect_list("node").alias("nodes"))
+    return {frozenset(row["nodes"]) for row in rows_of(groups)}
 
 
 class Example:
@@ -89,7 +90,7 @@ def test_strong_components(example):
 
 
 @pytest.mark.parametrize(
-    ("name", "hub_walks"), [("random", 0), ("random", 3), ("long cycle with tails", 1), ("hub too costly to double", 64)]
+    ("name", "hub_walks"), [("random", 0), ("random", 3), ("long cycle with tails", 1), ("costly hub", 64)]
 )
 def test_reach_counts_do_not_depend_on_which_nodes_are_hubs(spark, name, hub_walks):
     example = Example(spark, GRAPHS[name])

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedtrace.operators import cardinality, series
 from feedtrace.queries import arrivals, arrivals_sql, metrics, metrics_sql
@@ -93,10 +92,11 @@ def test_estimates_are_close_to_the_true_counts(spark, tables_dir, query, sql):
 
 
 def test_estimates_stay_close_for_large_counts(spark):
-    samples = spark.range(600_000).selectExpr(
-        "'up' metric", "'c' cluster", "string(id % 3000) instance", "'j' job", "string(null) name", "string(id % 70000) topic"
+    samples = spark.sql(
+        "SELECT 'up' metric, 'c' cluster, string(id % 3000) instance, 'j' job, string(null) name,"
+        " string(id % 70000) topic, 0 ts FROM range(600000)"
     )
-    (row,) = rows_of(cardinality.series_cardinality(samples.withColumn("ts", F.lit(0))))
+    (row,) = rows_of(cardinality.series_cardinality(samples))
     estimates = [row["approx_series"], row["approx_topics"], row["approx_instances"]]
     assert estimates == pytest.approx([210_000, 70_000, 3000], rel=0.05)
 

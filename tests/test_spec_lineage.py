@@ -60,7 +60,8 @@ def saved_edges(folder: Path) -> list[tuple]:
         inputs = [dataset["name"] for dataset in event["inputs"]]
         for (_, in_dataset, in_field), target, entry in brute_force.document_edges(event):
             assert in_dataset in inputs
-            edges.append((*target, in_dataset, in_field, entry["transformationType"], entry["transformationDescription"]))
+            transformation = entry["transformationType"], entry["transformationDescription"]
+            edges.append((*target, in_dataset, in_field, *transformation))
     return edges
 
 
@@ -108,12 +109,27 @@ def test_a_spec_folder_becomes_events_and_a_rerun_replaces_them(spark, spec_fold
     }
     assert schema_of(saved[INTERMEDIATE]["outputs"][0]) == [("ACCT", "INT"), ("KEY", "TEXT")]
     assert schema_of(saved[INTERMEDIATE]["inputs"][0]) == [("ACCT", "BIGINT"), ("UNUSED", "UNKNOWN (empty field)")]
-    rejected = saved_json(output / "rejected_files")
-    assert [(file["namespace"], file["dataset"], file["reason"]) for file in rejected] == [("broken", OUTPUT, "no_header")]
+    (rejected,) = saved_json(output / "rejected_files")
+    assert (rejected["namespace"], rejected["dataset"], rejected["reason"]) == ("broken", OUTPUT, "no_header")
     assert "namespaces are dropped: 1" in caplog.text
 
     assert stated_column_edges(events).count() == 13
-    assert_rows(dangling_inputs(events).select("dataset", "field"), [(INTERMEDIATE, "TIER"), (OTHER_INTERMEDIATE, "ACCT")])
+    dangling = dangling_inputs(events).select("dataset", "field")
+    assert_rows(dangling, [(INTERMEDIATE, "TIER"), (OTHER_INTERMEDIATE, "ACCT")])
+
+
+def test_full_lineage_can_carry_descriptions(spark, tmp_path):
+    body = "Column Name,Rec_type,Details\nA,9000,first\nB,9000,\nA,9004,last\n"
+    folder = write_files(tmp_path / "specs", {f"team/{OUTPUT}.csv": body})
+    events = outline(spec_lineage.publish_spec_folder(spark, folder, str(tmp_path / "out"), describe=True))
+    assert_rows(
+        events.selectExpr("output_dataset", "outputs[0].fields.description"),
+        [
+            (OUTPUT, ["last", "No description available", "last"]),
+            (INTERMEDIATE, ["last", "No description available"]),
+            ("intermediate-9004-extract", ["last"]),
+        ],
+    )
 
 
 def test_the_output_may_not_overlap_the_specs(spark, spec_folder):
@@ -199,7 +215,7 @@ def test_a_very_wide_dataset_is_published_in_several_events(spark, tmp_path):
 
 
 def test_each_pair_of_specs_gets_three_events_even_without_rows(spark, tmp_path):
-    bodies = {f"bare/{STAGING}.csv": "Column Name", f"bare/{OUTPUT}.csv": "Column_name", f"half/{OUTPUT}.csv": "Column Name"}
+    bodies = dict.fromkeys([f"bare/{STAGING}.csv", f"bare/{OUTPUT}.csv", f"half/{OUTPUT}.csv"], "Column Name")
     files = read_spec_folder(spark, write_files(tmp_path / "specs", bodies))
     assert spec_lineage.publish_base_lineage(files, str(tmp_path / "out")).isEmpty()
     events = saved_json(tmp_path / "out/events")

@@ -65,7 +65,8 @@ def test_sample_ingestion(spark, awkward_dir, bumpy_run, tmp_path):
 def test_lineage_edges(spark, awkward_dir, bumpy_run, tmp_path):
     result = bumpy_run("topic_messages", partial(topics.ingest_lineage_edges, spark, topic="lineage-events"))
     assert_rows(result, brute_force.stream_lineage_edges(awkward_dir))
-    unreadable = [key for key, event in brute_force.topic_payloads(awkward_dir, "lineage-events").items() if event is None]
+    payloads = brute_force.topic_payloads(awkward_dir, "lineage-events")
+    unreadable = [position for position, event in payloads.items() if event is None]
     assert_rows(spark.read.parquet(str(tmp_path / "out/rejected")).select("partition_no", "offset_no"), unreadable)
 
 
@@ -81,7 +82,8 @@ def test_late_samples(spark, awkward_dir, bumpy_run):
 
 def test_instant_vector(spark, awkward_dir, bumpy_run):
     vector = bumpy_run("metric_samples", on_samples(spark, metrics.maintain_instant_vector))
-    assert_rows(vector.withColumn("is_live", metrics.is_live(vector)), sql_rows(awkward_dir, metrics_sql.LATEST_SAMPLES))
+    expected = sql_rows(awkward_dir, metrics_sql.LATEST_SAMPLES)
+    assert_rows(vector.withColumn("is_live", metrics.is_live(vector)), expected)
 
 
 def test_active_counts(spark, awkward_dir, bumpy_run):
@@ -93,7 +95,8 @@ def test_arrival_watch(spark, awkward_dir, bumpy_run, tmp_path):
     configs = read_table(spark, awkward_dir, "landing_configs")
 
     def start(source: str, output_dir: str):
-        return arrivals.watch_arrivals(configs, stream_table(spark, source, "landed_files"), date(2025, 3, 31), output_dir)
+        notices = stream_table(spark, source, "landed_files")
+        return arrivals.watch_arrivals(configs, notices, date(2025, 3, 31), output_dir)
 
     assert_rows(bumpy_run("landed_files", start), sql_rows(awkward_dir, arrivals_sql.DELIVERY_COUNTS))
     files = sql_rows(awkward_dir, arrivals_sql.CLASSIFIED_FILES)

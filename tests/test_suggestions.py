@@ -84,7 +84,8 @@ def test_held_out_columns_do_not_train_the_model(spark, tmp_path):
     columns = [(1, "OPEN_DT", "date"), (2, "A_CD", "char"), (3, "B_CD", "char"), (4, "close dt 2", " ")]
     columns += [(5, "X_IMG", "blob"), (10, "X_IMG", "blob"), (15, "X_IMG", "blob")]
     suggestions = suggest_types(spec_of(spark, columns), str(tmp_path))
-    assert_rows(suggestions.select("ordinal", "predicted_family"), [(4, "DATE"), (5, "CHAR"), (10, "CHAR"), (15, "CHAR")])
+    expected = [(4, "DATE"), (5, "CHAR"), (10, "CHAR"), (15, "CHAR")]
+    assert_rows(suggestions.select("ordinal", "predicted_family"), expected)
 
 
 def test_nothing_is_suggested_without_training_columns(spark, tmp_path):
