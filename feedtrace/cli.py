@@ -6,12 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.functions.stages import OUTPUT
+from feedtrace.functions.times import utc_now
 from feedtrace.operators.arrivals import classify, dated_outcome, feed_files
 from feedtrace.plans import accounts, arrivals, data_lineage, event_log, spec_lineage, transfers
 from feedtrace.queries.catalog import QUERIES
@@ -107,7 +108,7 @@ def map_staging(spark: SparkSession, specs: str, namespace: str, rec_type: int,
 
 def check_arrivals(spark: SparkSession, config: str, store: str, output: str, today: date | None = None) -> None:
     """Check landed files by name and date, and release the complete dates, oldest first."""
-    today = today or datetime.now(timezone.utc).date()
+    today = today or utc_now().date()
     configs = read_feed_configs(spark, config)
     listing = materialize(list_landing_folders(configs, store))
     arrivals.release_complete_dates(configs, listing, today, output)

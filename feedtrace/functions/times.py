@@ -18,6 +18,10 @@ _MICROSECOND = "interval '0.000001' second"
 _ISO_INSTANT = r"((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)Z"
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 

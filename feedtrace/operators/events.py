@@ -11,7 +11,7 @@ more of them than one event has to carry.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from feedtrace.functions.stages import (
     record_type_of,
 )
 from feedtrace.functions.text import or_default, stable_uuid
-from feedtrace.functions.times import ceil_div, utc_literal
+from feedtrace.functions.times import ceil_div, utc_literal, utc_now
 from feedtrace.operators.skew import on_all_cores
 from feedtrace.operators.spec_model import in_stage
 from feedtrace.schemas import COLUMN_LINEAGE, DATASETS
@@ -146,7 +146,7 @@ def job_events(jobs: DataFrame, inputs: Column, outputs: Column, event_time: dat
 
     Ids derive from the job and the time, so a retried task repeats them.
     """
-    time = utc_literal(event_time or datetime.now(timezone.utc))
+    time = utc_literal(event_time or utc_now())
     identity = [F.col("namespace"), F.col("job_name"), F.col("output_dataset"), time.cast("string")]
     return jobs.select(
         stable_uuid(F.lit("event"), *identity).alias("event_id"),

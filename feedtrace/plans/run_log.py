@@ -6,7 +6,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from feedtrace.functions.arrays import record
 from feedtrace.functions.event_json import event_json
+from feedtrace.functions.times import utc_now
 from feedtrace.operators.events import job_events
 from feedtrace.schemas import DATASETS
 from feedtrace.sinks.files import write_lines
@@ -68,7 +69,7 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, namespace: str, job_name: str, event_time: datetime | None = None):
         self.spark, self.namespace, self.job_name = spark, namespace, job_name
-        self.event_time = event_time or datetime.now(timezone.utc)
+        self.event_time = event_time or utc_now()
         self.parent_run_id = str(uuid.uuid4())
         self.steps: list[Step] = []
 

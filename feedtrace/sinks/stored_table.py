@@ -32,9 +32,11 @@ class _Load(NamedTuple):
 class StoredTable:
     """A table with one row per key. New keys are added; known keys are never changed.
 
+    The object sees the loads that were finished when it was made, and its own.
+
     ``period`` is an optional integer expression that is the same for all rows of a key, such as a time. Markers
-    record its range, and new rows are then compared only with the loads that could hold their keys, which keeps the
-    cost of a load independent of the table's history.
+    record its range, and new rows are then compared only with the loads that could hold their keys, however long the
+    table's history is.
     """
 
     def __init__(
@@ -42,11 +44,12 @@ class StoredTable:
     ):
         self.spark, self.folder, self.schema, self.keys = spark, folder, schema, list(keys)
         self.period = period
+        markers = Location(spark, f"{folder}/_loads").child_names()
+        self._finished = sorted(_Load(*map(int, marker.split("_"))) for marker in markers)
 
     def _loads(self, before: int | None = None) -> list[_Load]:
-        markers = Location(self.spark, f"{self.folder}/_loads").child_names()
-        loads = sorted(_Load(*map(int, marker.split("_"))) for marker in markers)
-        loads = [load for load in loads if before is None or load.number < before]
+        """The loads that make up the table, oldest first."""
+        loads = [load for load in self._finished if before is None or load.number < before]
         start = max((load.number for load in loads if load.first < load.number), default=0)
         return [load for load in loads if load.number >= start]
 
@@ -99,8 +102,9 @@ class StoredTable:
         totals = [total.alias(name) for name, total in self._span_totals().items()]
         measured = rows.select(*self.schema.names).observe(span, *totals)
         measured.write.mode("overwrite").parquet(f"{self.folder}/load={number}")
-        marker = "_".join(map(str, _Load(number, first, **span.get)))
-        Location(self.spark, f"{self.folder}/_loads/{marker}").touch()
+        load = _Load(number, first, **span.get)
+        Location(self.spark, f"{self.folder}/_loads/{'_'.join(map(str, load))}").touch()
+        self._finished.append(load)
 
     def write(self, rows: DataFrame, number: int, sources: DataFrame | None = None) -> None:
         """Store rows with distinct keys as a load, unless that load is already finished.

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtrace.functions.times import utc_now
 from feedtrace.operators.arrivals import classify, delivery_status, feed_files, has_status, naming_errors
 from feedtrace.sinks.stored_table import StoredTable, UpsertTable
 from feedtrace.streaming.runner import RunningJob, start
@@ -31,18 +32,21 @@ def _count_deliveries(files: DataFrame) -> DataFrame:
 
 
 def watch_arrivals(
-    configs: DataFrame, notices: DataFrame, today: date, output_dir: str, every: str | None = None
+    configs: DataFrame, notices: DataFrame, today: date | None, output_dir: str, every: str | None = None
 ) -> RunningJob:
     """Keep the count and status of each feed and date in ``deliveries``, from a stream of notices.
 
     ``files`` holds each dated file once, however often it is announced, and the dates that a batch touches are
     counted again from it. So a late extra file undoes ``complete``. Badly named files are added to
     ``naming_errors`` as they arrive.
+
+    A file dated after ``today`` isn't counted unless it is announced again later. For a job that keeps running, pass
+    ``None`` to judge each batch by the UTC date on which it is processed.
     """
     spark = notices.sparkSession
 
     def classified(batch: DataFrame) -> DataFrame:
-        files = classify(feed_files(configs, batch), today)
+        files = classify(feed_files(configs, batch), today or utc_now().date())
         return files.select(*_FILE, "file_name", "status", "file_date", "file_count", "last_landed_at")
 
     shape, day = classified(notices), F.col("file_date").cast("bigint")

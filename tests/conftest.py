@@ -43,7 +43,7 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="session", params=["sample", "awkward"])
 def tables_dir(request: pytest.FixtureRequest, data_dir: Path, awkward_dir: str) -> str:
     """The sample tables, then small tables full of nulls, repeats, ties and broken text."""
     return str(data_dir / "sf0.01") if request.param == "sample" else awkward_dir

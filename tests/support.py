@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from itertools import count
 from pathlib import Path
@@ -14,6 +15,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,17 +76,30 @@ def _comparable(value: Any) -> Any:
     return float(f"{value:.12g}") if isinstance(value, float) else value
 
 
-def assert_rows(result: DataFrame, expected: Iterable[dict | tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[dict | tuple]) -> None:
     """The same rows, in any order. Expected rows given as dicts must also have the result's column names."""
-    expected = list(expected)
+    table, expected = result.toArrow() if isinstance(result, DataFrame) else result, list(expected)
     if expected and isinstance(expected[0], dict):
-        assert result.columns == list(expected[0])
-    found, wanted = Counter(map(_comparable, rows_of(result))), Counter(map(_comparable, expected))
+        assert table.column_names == list(expected[0])
+    found, wanted = Counter(map(_comparable, table.to_pylist())), Counter(map(_comparable, expected))
     surplus, missing = list((found - wanted).elements()), list((wanted - found).elements())
     if surplus or missing:
         raise AssertionError(f"{len(surplus)} surplus rows {surplus[:3]}, {len(missing)} missing rows {missing[:3]}")
 
 
+@contextmanager
+def selected_queries(request: pytest.FixtureRequest, spark: SparkSession, tables_dir: str) -> Iterator[dict]:
+    """Start the ``query`` of each of a module's selected tests and give a future of its rows.
+
+    On small tables a query mostly waits for planning, so running a few at a time takes a fraction of the time.
+    """
+    items = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in items)
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda query: query(spark, tables_dir).toArrow(), query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

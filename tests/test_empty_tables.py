@@ -6,20 +6,21 @@ import pytest
 
 from feedtrace.queries.catalog import QUERIES
 from feedtrace.schemas import TABLES
-from tests.support import rows_of, write_rows
+from tests.support import selected_queries, write_rows
 
 # These describe columns rather than rows.
 ROWS_WITHOUT_INPUT = {"identity_check": 4, "runtime_lineage_capture": 18}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
+def results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLES:
         write_rows(folder / f"{name}.parquet" / "part-0.parquet", name, [])
-    return str(folder)
+    with selected_queries(request, spark, str(folder)) as running:
+        yield running
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(rows_of(QUERIES[name](spark, empty_dir))) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("query", QUERIES.values())
+def test_query_runs_on_empty_tables(results, query):
+    assert len(results[query].result()) == ROWS_WITHOUT_INPUT.get(query.__name__, 0)

@@ -20,7 +20,7 @@ from feedtrace.queries import (
     topics_sql,
 )
 from tests import brute_force
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, selected_queries, sql_rows
 
 STATED_IN_SQL = {
     specs.column_edges: specs_sql.COLUMN_EDGES,
@@ -107,15 +107,21 @@ STATED_IN_PYTHON = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    with selected_queries(request, spark, tables_dir) as running:
+        yield running
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_equals_its_sql(spark, tables_dir, query):
+def test_query_equals_its_sql(results, tables_dir, query):
     expected = sql_rows(tables_dir, STATED_IN_SQL[query])
     assert expected
-    assert_rows(query(spark, tables_dir), expected)
+    assert_rows(results[query].result(), expected)
 
 
 @pytest.mark.parametrize("query", STATED_IN_PYTHON)
-def test_query_equals_brute_force(spark, tables_dir, query):
+def test_query_equals_brute_force(results, tables_dir, query):
     expected = list(STATED_IN_PYTHON[query](tables_dir))
     assert expected
-    assert_rows(query(spark, tables_dir), expected)
+    assert_rows(results[query].result(), expected)

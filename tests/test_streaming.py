@@ -126,6 +126,8 @@ def test_closed_panels_are_appended_once_and_samples_behind_the_watermark_are_co
     assert_rows(panel.select("window_start", "total"), [(start, 2.0), (start + timedelta(minutes=12), 3.0)])
     states = [state for progress in job.queries[0].recentProgress for state in progress.stateOperators]
     assert sum(state.numRowsDroppedByWatermark for state in states) == 1
+    assert all("rocksdbPutCount" in state.customMetrics for state in states)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_job_can_keep_running(spark, tmp_path):
