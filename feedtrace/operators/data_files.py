@@ -16,7 +16,7 @@ from feedtrace.functions.data_types import NUMBER, cell_rule, fits_rule, normal_
 from feedtrace.functions.stages import BASE_STAGING, OUTPUT, STAGING, name_for
 from feedtrace.functions.text import comma_items, empty_to_null, matches_whole
 from feedtrace.operators.skew import lookup_join
-from feedtrace.operators.spec_model import in_stage, is_direct, is_key_row, named_rows
+from feedtrace.operators.spec_model import composite_keys, in_stage, is_direct, named_rows
 from feedtrace.operators.transfer import FILTER_COLUMN, FILTER_THRESHOLD
 from feedtrace.sources.csv_files import data_records, data_rows, with_header
 
@@ -145,13 +145,11 @@ def apply_composite_keys(files: DataFrame, spec: DataFrame, separator: str = KEY
 
     A key with a field that is empty or that the file lacks has no value.
     """
+    declared = record(column_name=F.col("column_name"), fields=comma_items(F.col("join_condition")))
     keys = (
-        _applied_to_staging(spec)
-        .where(is_key_row())
-        .groupBy(*_FILE, "rec_type", "column_name")
-        .agg(comma_items(F.max_by("join_condition", "ordinal")).alias("fields"))
+        composite_keys(_applied_to_staging(spec), "rec_type")
         .groupBy(*_FILE, "rec_type")
-        .agg(F.collect_list(F.struct("column_name", "fields")).alias("keys"))
+        .agg(F.collect_list(declared).alias("keys"))
     )
 
     def resolve(key: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -60,17 +61,15 @@ def select_series(
     return selected
 
 
-def _latest() -> Column:
-    return F.max(F.struct("ts", "sample_id", "value")).alias("latest")
-
-
 def latest_samples(samples: DataFrame, keys: Sequence[Column | str] = SERIES) -> DataFrame:
     """The ``ts``, ``sample_id`` and ``value`` of the latest sample for each key, by default each series.
 
     Works on streams too, and partial results can be merged again.
     """
-    latest = samples.groupBy(*keys).agg(_latest())
-    return latest.select(*latest.columns[:-1], "latest.*")
+    # Time and id make one exact number. Comparing a struct of the two would force Spark to sort every sample.
+    recency = epoch_micros(F.col("ts")) * F.lit(Decimal(2**64)) + F.col("sample_id")
+    latest = [F.max_by(name, "recency").alias(name) for name in ["sample_id", "value"]]
+    return samples.withColumn("recency", recency).groupBy(*keys).agg(F.max("ts").alias("ts"), *latest)
 
 
 def distinct_samples(samples: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
@@ -138,16 +137,14 @@ def live_values(
     step_micros = micros(step)
     steps_per_slice = max(_SLICE, look_back * 8, step) // step
     narrow, key = fingerprinted(samples, keep, series)
-    first_step, expiry = F.col("first_step"), F.col("expiry")
+    scraped, first_step, expiry = epoch_micros(F.col("ts")), F.col("first_step"), F.col("expiry")
     slices = F.sequence(floor_div(first_step, steps_per_slice), floor_div(expiry - 1, steps_per_slice))
     slice_start = F.col("slice") * steps_per_slice
     replaced = F.lead(first_step).over(_in_slice(key, "first_step"))
     return (
-        narrow.withColumn("ts", epoch_micros(F.col("ts")))
-        .groupBy(*key, ceil_div(F.col("ts"), step_micros).alias("first_step"))
-        .agg(_latest())
-        .withColumn("expiry", ceil_div(F.col("latest.ts") + micros(look_back), step_micros))
-        .select(*key, first_step, expiry, "latest.value", F.explode(slices).alias("slice"))
+        latest_samples(narrow.withColumn("first_step", ceil_div(scraped, step_micros)), [*key, "first_step"])
+        .withColumn("expiry", ceil_div(scraped + micros(look_back), step_micros))
+        .select(*key, first_step, expiry, "value", F.explode(slices).alias("slice"))
         .withColumn("start", F.greatest(first_step, slice_start))
         .withColumn("end", F.least(replaced, expiry, slice_start + steps_per_slice))
         .where(F.col("start") < F.col("end"))

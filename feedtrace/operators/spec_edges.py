@@ -19,15 +19,16 @@ from feedtrace.functions.stages import (
     STAGING,
     TRANSPOSE,
     name_for,
+    record_type_of,
 )
 from feedtrace.functions.text import comma_items
 from feedtrace.operators.skew import lookup_join, on_all_cores
 from feedtrace.operators.spec_model import (
     column_paths,
+    composite_keys,
     in_stage,
     intermediates,
     is_key_row,
-    last_key,
     named_rows,
     record_flows,
 )
@@ -40,21 +41,27 @@ COMPOSITE_KEY_DESCRIPTION = "Composite key derived from "
 
 
 def _hop(
-    in_dataset: Column | str | None, out_dataset: Column | str, copied: Column, key: Column | None = None
+    in_dataset: Column | str | None, out_dataset: Column | str, matches: Column | bool, is_key: Column | bool = False
 ) -> Column:
-    """A step that a column takes if it is ``copied`` under its name or is declared by a ``key`` row."""
-    key = F.lit(key).cast("struct<ordinal: int, join_condition: string>")
-    return record(in_dataset=F.lit(in_dataset).cast("string"), out_dataset=F.lit(out_dataset), copied=copied, key=key)
+    """A step between two datasets, whether a name ``matches`` across it, and whether it ``is_key`` at the far end."""
+    ends = {"in_dataset": F.lit(in_dataset).cast("string"), "out_dataset": F.lit(out_dataset)}
+    return record(**ends, matches=F.lit(matches), is_key=F.lit(is_key))
 
 
-def _taken(columns: DataFrame, *hops: Column) -> DataFrame:
-    """One row for each hop that a column takes."""
-    return columns.select("*", F.inline(F.array(*hops))).where(F.col("copied") | F.col("key").isNotNull())
+def _per_hop(names: DataFrame, *hops: Column) -> DataFrame:
+    return names.select("*", F.inline(F.array(*hops)))
 
 
-def _edges(hops: DataFrame, *extra: Column) -> DataFrame:
-    """One identity edge per hop without a key, and one composite edge per field of a key."""
-    condition = F.col("key.join_condition")
+def _with_keys(copies: DataFrame, keys: DataFrame, in_dataset: Column) -> DataFrame:
+    """The hops on which names are copied, and one from ``in_dataset`` for each composite key."""
+    key_hops = keys.select("namespace", "column_name", in_dataset, "dataset", "join_condition")
+    copy_hops = copies.select("namespace", "column_name", "in_dataset", "out_dataset")
+    return copy_hops.withColumn("join_condition", F.lit(None)).union(key_hops)
+
+
+def _edges(hops: DataFrame, *extra: Column | str) -> DataFrame:
+    """One identity edge per hop without a ``join_condition``, and one composite edge per field of a condition."""
+    condition = F.col("join_condition")
     is_copy = condition.isNull()
     in_fields = F.when(is_copy, F.array("column_name")).otherwise(comma_items(condition))
     key_description = F.concat(F.lit(COMPOSITE_KEY_DESCRIPTION), F.replace(condition, F.lit(","), F.lit(", ")))
@@ -79,21 +86,25 @@ def _reaches_output() -> Column:
 def column_edges(spec: DataFrame) -> DataFrame:
     """All edges: names matched from stage to stage, and every intermediate as a source of the output."""
     record_type = F.col("record_type")
-    hops = _taken(
+    staging, transpose = name_for(STAGING, record_type), name_for(TRANSPOSE, record_type)
+    hops = _per_hop(
         column_paths(spec),
-        _hop(
-            name_for(STAGING, record_type),
-            name_for(TRANSPOSE, record_type),
-            F.col("in_staging") & F.col("in_transpose"),
-            F.col("transpose_key"),
-        ),
+        _hop(staging, transpose, F.col("in_staging") & F.col("in_transpose"), F.col("is_transpose_key")),
         _hop(F.col("source"), name_for(INTERMEDIATE, record_type), F.col("in_source") & F.col("in_output")),
-        _hop(None, OUTPUT, _reaches_output(), F.col("output_key")),
+        _hop(None, OUTPUT, _reaches_output(), F.col("is_output_key")),
     )
-    # An output name may be listed under several record types; its last key row decides for all of them.
-    merged = hops.groupBy("namespace", "out_dataset", "column_name", "in_dataset").agg(F.max("key").alias("key"))
+    # An output name may be listed under several record types; a key under any of them replaces its copies.
+    copies = (
+        hops.where("matches OR is_key")
+        .groupBy("namespace", "column_name", "in_dataset", "out_dataset")
+        .agg(F.bool_or("is_key").alias("is_key"))
+        .where("NOT is_key")
+    )
+    keys = composite_keys(spec.where(in_stage(TRANSPOSE) | in_stage(OUTPUT)))
+    all_hops = _with_keys(copies, keys, name_for(STAGING, record_type_of(F.col("dataset"))))
+    # Hops into the output have no input yet, and get one per intermediate.
     feeders = intermediates(named_rows(spec)).withColumn("out_dataset", F.lit(OUTPUT))
-    fed = lookup_join(merged, feeders, ["namespace", "out_dataset"], "left")
+    fed = lookup_join(all_hops, feeders, ["namespace", "out_dataset"], "left")
     return _edges(fed.withColumn("in_dataset", F.coalesce("in_dataset", "intermediate")).dropna(subset="in_dataset"))
 
 
@@ -117,13 +128,14 @@ def staging_matched_edges(spec: DataFrame) -> DataFrame:
     """
     record_type, in_transpose = F.col("record_type"), F.col("in_transpose")
     staging, transpose = name_for(STAGING, record_type), name_for(TRANSPOSE, record_type)
-    hops = _taken(
+    hops = _per_hop(
         column_paths(spec).where(F.col("in_staging") & F.col("in_output")),
         _hop(staging, transpose, in_transpose),
-        _hop(F.when(in_transpose, transpose).otherwise(staging), name_for(INTERMEDIATE, record_type), F.lit(True)),
+        _hop(F.when(in_transpose, transpose).otherwise(staging), name_for(INTERMEDIATE, record_type), True),
     )
+    copies = hops.where("matches").withColumn("join_condition", F.lit(None).cast("string"))
     is_fallback = F.col("has_transpose") & ~in_transpose
-    return _edges(hops, is_fallback.alias("is_fallback"), F.col("first_ordinal").alias("ordinal"))
+    return _edges(copies, is_fallback.alias("is_fallback"), F.col("first_ordinal").alias("ordinal"))
 
 
 def base_edges(spec: DataFrame) -> DataFrame:
@@ -134,16 +146,16 @@ def base_edges(spec: DataFrame) -> DataFrame:
         .agg(
             any_of(F.col("dataset") == BASE_STAGING).alias("in_staging"),
             any_of(in_stage(OUTPUT) & (F.col("rec_type") == int(BASE_RECORD_TYPE))).alias("is_base"),
-            last_key(in_stage(OUTPUT)).alias("output_key"),
+            any_of(in_stage(OUTPUT) & is_key_row()).alias("is_output_key"),
         )
     )
-    return _edges(
-        _taken(
-            names,
-            _hop(BASE_STAGING, BASE_INTERMEDIATE, F.col("in_staging") & F.col("is_base")),
-            _hop(BASE_INTERMEDIATE, OUTPUT, F.col("is_base"), F.col("output_key")),
-        )
+    hops = _per_hop(
+        names,
+        _hop(BASE_STAGING, BASE_INTERMEDIATE, F.col("in_staging") & F.col("is_base")),
+        _hop(BASE_INTERMEDIATE, OUTPUT, F.col("is_base"), F.col("is_output_key")),
     )
+    keys = composite_keys(spec.where(in_stage(OUTPUT)))
+    return _edges(_with_keys(hops.where("matches AND NOT is_key"), keys, F.lit(BASE_INTERMEDIATE)))
 
 
 def _stage_candidates(spec: DataFrame) -> DataFrame:
@@ -179,8 +191,6 @@ def all_stage_composite_edges(spec: DataFrame) -> DataFrame:
 
     ``ordinal`` is the position of the key in the spec that declares it.
     """
-    rows = named_rows(spec)
-    keys = rows.where(is_key_row()).groupBy("namespace", "dataset", "column_name")
-    hops = lookup_join(keys.agg(last_key().alias("key")), _stage_candidates(rows), ["namespace", "dataset"])
+    hops = lookup_join(composite_keys(spec), _stage_candidates(named_rows(spec)), ["namespace", "dataset"])
     fanned_out = on_all_cores(hops, "namespace", "column_name").withColumn("in_dataset", F.explode("candidates"))
-    return _edges(fanned_out, F.col("key.ordinal"))
+    return _edges(fanned_out, "ordinal")

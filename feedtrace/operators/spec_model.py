@@ -42,11 +42,6 @@ def is_key_row() -> Column:
     return has_join_condition() & ~is_direct()
 
 
-def last_key(among: Column | bool = True) -> Column:
-    """Aggregate: the ``ordinal`` and ``join_condition`` of the last key row, by default among all rows."""
-    return F.max(F.when(is_key_row() & among, F.struct("ordinal", "join_condition")))
-
-
 def named_rows(spec: DataFrame) -> DataFrame:
     """The rows that can take part in lineage: those with a name."""
     return spec.where(F.col("column_name") != "")
@@ -65,6 +60,12 @@ def with_intermediates(spec: DataFrame, record_type: str = "rec_type") -> DataFr
     return spec.withColumn("dataset", F.explode(F.array("dataset", intermediate))).where(F.col("dataset").isNotNull())
 
 
+def composite_keys(spec: DataFrame, *scope: str) -> DataFrame:
+    """The ``ordinal`` and ``join_condition`` of the last key row of each name in a dataset, or in a finer ``scope``."""
+    names = named_rows(spec).where(is_key_row()).groupBy("namespace", "dataset", *scope, "column_name")
+    return names.agg(F.max("ordinal").alias("ordinal"), F.max_by("join_condition", "ordinal").alias("join_condition"))
+
+
 def intermediates(spec: DataFrame) -> DataFrame:
     """One row per ``namespace`` and ``intermediate``."""
     record_types = spec.where(in_stage(OUTPUT) & F.col("rec_type").isNotNull()).select("namespace", "rec_type")
@@ -99,8 +100,8 @@ def column_paths(spec: DataFrame) -> DataFrame:
         any_of(output).alias("in_output"),
         any_of(output & is_direct()).alias("is_direct"),
         F.min(F.when(output, ordinal)).alias("first_ordinal"),
-        last_key(transpose).alias("transpose_key"),
-        last_key(output).alias("output_key"),
+        any_of(transpose & is_key_row()).alias("is_transpose_key"),
+        any_of(output & is_key_row()).alias("is_output_key"),
         F.max_by("data_type", F.when(staging, ordinal)).alias("staging_type"),
         F.max_by("data_type", F.when(transpose, ordinal)).alias("transpose_type"),
         F.max_by("data_type", F.when(output, ordinal)).alias("output_type"),

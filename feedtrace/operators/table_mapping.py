@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedtrace.functions.stages import OUTPUT
 from feedtrace.functions.text import column_named, comma_items
 from feedtrace.operators.data_files import KEY_SEPARATOR, compare_names
-from feedtrace.operators.spec_model import in_stage, is_direct, is_key_row, last_key, named_rows
+from feedtrace.operators.spec_model import in_stage, is_direct, is_key_row, named_rows
 
 
 def _key_value(table: DataFrame, fields: list[str], separator: str) -> Column:
@@ -29,16 +29,17 @@ def map_table(
 
     A direct column that the table lacks is left out, and a key with a field that it lacks is null.
     """
+    last_condition = F.max_by("join_condition", F.when(is_key_row(), F.col("ordinal")))
     columns = (
         named_rows(spec)
         .where((F.col("namespace") == namespace) & in_stage(OUTPUT) & (F.col("rec_type") == rec_type))
         .where(is_direct() | is_key_row())
         .groupBy("column_name")
-        .agg(F.min("ordinal"), comma_items(last_key()["join_condition"]))
+        .agg(F.min("ordinal").alias("position"), comma_items(last_condition))
     )
     projection = [
         _key_value(table, fields, separator).alias(name) if fields else column_named(name)
-        for name, _, fields in sorted(columns.collect(), key=lambda row: row[1])
+        for name, _, fields in sorted(columns.collect(), key=lambda column: column.position)
         if fields or name in table.columns
     ]
     return table.select(*projection)
