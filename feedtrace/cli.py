@@ -100,6 +100,11 @@ def transfer_columns(spark: SparkSession, source_csv: str, target_csv: str, outp
     transfers.transfer_csv_files(spark, source_csv, target_csv, output)
 
 
+def transfer_pairs(spark: SparkSession, files: str, output: str) -> None:
+    """Do what transfer-columns does for the staging and output file of every namespace."""
+    transfers.transfer_file_pairs(read_text_files(spark, files, "csv"), output, as_files=True)
+
+
 def map_staging(spark: SparkSession, specs: str, namespace: str, rec_type: int, source_csv: str, output: str) -> None:
     """Apply a spec's direct mappings and composite keys to staging data of any size, and report its drift."""
     spec = materialize(long_spec_rows(read_spec_folder(spark, specs)))
@@ -175,6 +180,7 @@ COMMANDS: list[Callable[..., None]] = [
     publish_documents,
     flatten_documents,
     transfer_columns,
+    transfer_pairs,
     map_staging,
     check_arrivals,
     gate_arrivals,

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtrace.functions.arrays import bind, computed_once, record
+from feedtrace.functions.arrays import computed_once, record
 from feedtrace.functions.text import whole_match_group
 from feedtrace.functions.times import compact_date, floor_div, micros_between, parse_compact_date
 from feedtrace.operators.skew import lookup_join
@@ -26,6 +26,7 @@ SUCCESS_CODE = 200
 PARTIAL_SUCCESS_CODE = 206
 
 _RECORD_TYPE_GROUP, _DATE_GROUP = 1, 2
+_USUAL_CONVENTIONS = 6
 _DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
@@ -75,6 +76,21 @@ def feed_listing(configs: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def _dates_by_convention(name: Column) -> Column:
+    """The date that each of the feed's conventions finds in a name; empty or null where it finds none.
+
+    An expression remembers only the last pattern that it compiled. The first conventions get an expression each, so
+    that over a run of one feed's files they are compiled once; any further ones share one.
+    """
+
+    def date_in(pattern: Column) -> Column:
+        return whole_match_group(name, pattern, _DATE_GROUP)
+
+    patterns = F.col("naming_conventions.pattern")
+    leading = F.array(*(date_in(F.get(patterns, index)) for index in range(_USUAL_CONVENTIONS)))
+    return F.concat(leading, F.transform(F.slice(patterns, _USUAL_CONVENTIONS + 1, F.size(patterns)), date_in))
+
+
 def classify(files: DataFrame, today: date = date.max) -> DataFrame:
     """Try each feed file's conventions in order against its whole name.
 
@@ -83,19 +99,19 @@ def classify(files: DataFrame, today: date = date.max) -> DataFrame:
     ``file_date``.
     """
     name, match = F.col("file_name"), F.col("match")
-    latest = compact_date(today)
 
-    def attempt(convention: Column, index: Column) -> Column:
-        return record(index=index, date=whole_match_group(name, convention["pattern"], _DATE_GROUP))
+    def rank(found: Column, index: Column) -> Column:
+        return F.when(found != "", record(is_future=found > compact_date(today), index=index, date=found))
 
-    def choose(matches: Column) -> Column:
-        return F.coalesce(F.get(F.filter(matches, lambda item: item["date"] <= latest), 0), F.get(matches, 0))
-
-    matches = F.filter(F.transform("naming_conventions", attempt), lambda item: item["date"] != "")
+    matched = (
+        files.sortWithinPartitions("feed_id")
+        .withColumn("dates", _dates_by_convention(name))
+        .withColumn("match", computed_once(F.array_min(F.transform("dates", rank))))
+    )
     convention = F.get("naming_conventions", match["index"])
-    return files.withColumn("match", computed_once(bind(matches, choose))).select(
+    return matched.select(
         *files.columns,
-        F.when(match.isNull(), "bad_name").when(match["date"] <= latest, "dated").otherwise("future").alias("status"),
+        F.when(match.isNull(), "bad_name").when(match["is_future"], "future").otherwise("dated").alias("status"),
         convention["name"].alias("convention"),
         match["index"].alias("convention_no"),
         whole_match_group(name, convention["pattern"], _RECORD_TYPE_GROUP).alias("rec_type"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import computed_once, last_per_key, record, sorted_set
-from feedtrace.functions.csv_text import cell_at, has_header, join_cells, last_index
+from feedtrace.functions.csv_text import cell_at, has_header, join_cells, last_index, split_cells
 from feedtrace.functions.data_types import NUMBER, cell_rule, fits_rule, normal_type, number_above
 from feedtrace.functions.stages import BASE_STAGING, OUTPUT, STAGING, name_for
 from feedtrace.functions.text import comma_items, empty_to_null, matches_whole
@@ -110,19 +110,20 @@ def schema_drift(files: DataFrame, spec: DataFrame) -> DataFrame:
     return lookup_join(compare_names(headers, spec), comparable, _FILE, "semi")
 
 
-def _cells_of(files: DataFrame, columns: DataFrame, records: Column | None = None) -> DataFrame:
-    """Add ``row_no`` and ``cell`` for each data row to the wanted ``namespace, dataset, column_name`` rows.
+def _located(columns: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace ``namespace`` and ``dataset`` by the ``file_id`` and ``index`` at which each ``column_name`` is found.
 
     Names that a file lacks are left out, and a repeated header means its last column.
     """
     indexed = F.transform("header", lambda name, index: record(column_name=name, index=index))
     headers = with_header(files).select("file_id", *_FILE, F.inline(last_per_key(indexed, "column_name")))
-    details = [name for name in columns.columns if name not in _FILE]
-    wanted = (
-        headers.join(columns, [*_FILE, "column_name"])
-        .groupBy("file_id")
-        .agg(F.collect_list(F.struct("index", *details)).alias("wanted"))
-    )
+    # Spark would size the headers by the compressed files that they come from, and broadcast far too many.
+    return lookup_join(columns, headers.hint("merge"), [*_FILE, "column_name"]).drop(*_FILE)
+
+
+def _cells_of(files: DataFrame, located: DataFrame, records: Column | None = None) -> DataFrame:
+    """One row per located column and data row, with the file's ``namespace``, ``dataset``, ``row_no`` and ``cell``."""
+    wanted = located.groupBy("file_id").agg(F.collect_list(F.struct(*located.drop("file_id").columns)).alias("wanted"))
     rows = data_rows(files.join(wanted, "file_id"), *_FILE, "wanted", records=records)
     picked = F.arrays_zip("wanted", _pick("wanted.index").alias("cell"))
     return rows.select(*_FILE, "row_no", F.inline(picked)).select(*_FILE, "row_no", "wanted.*", "cell").drop("index")
@@ -136,7 +137,8 @@ def _applied_to_staging(spec: DataFrame) -> DataFrame:
 def apply_direct_mapping(files: DataFrame, spec: DataFrame) -> DataFrame:
     """The staging cells of the directly mapped columns, unchanged."""
     direct = _applied_to_staging(spec).where(is_direct()).select(*_FILE, "column_name", "rec_type").distinct()
-    cells = _cells_of(files.where(in_stage(STAGING)), direct)
+    staging = files.where(in_stage(STAGING))
+    cells = _cells_of(staging, _located(direct, staging))
     return cells.select("namespace", "rec_type", "row_no", "column_name", "cell")
 
 
@@ -173,8 +175,8 @@ def apply_composite_keys(files: DataFrame, spec: DataFrame, separator: str = KEY
 def declared_type_check(files: DataFrame, spec: DataFrame) -> DataFrame:
     """For each column whose declared type can be checked, how many of its cells don't fit."""
     declared = (
-        named_rows(spec)
-        .groupBy(*_FILE, "column_name")
+        _located(named_rows(spec), files)
+        .groupBy("file_id", "index", "column_name")
         .agg(normal_type(F.max_by("data_type", "ordinal")).alias("declared_type"))
         .withColumn("rule", computed_once(cell_rule(F.col("declared_type"))))
         .where(F.col("rule.kind").isNotNull())
@@ -218,19 +220,35 @@ def compare_pairs(files: DataFrame, source: str = BASE_STAGING, target: str = OU
 
 
 def transfer_pairs(pairs: DataFrame) -> DataFrame:
-    """The lines of each pair's transferred CSV file: ``namespace, row_no, line``, the header being row 0.
+    """Replace each pair's ``body`` by the CSV text of its common columns, and count ``rows_in`` and ``rows_out``.
 
-    Rows pass the value filter where it applies, and keep the common columns. Pairs without any give nothing.
+    Rows must pass the value filter where it applies. A pair without common columns transfers nothing and has no body.
     """
-    header = F.col("header")
-    sharing = pairs.where(F.size("common_columns") > 0)
-    rows = data_rows(
-        sharing,
-        "namespace",
-        F.transform("common_columns", lambda name: last_index(header, name)).alias("indexes"),
-        F.when(F.col("filtered"), last_index(header, FILTER_COLUMN)).alias("filter_index"),
+    header, common, filter_index, lines = map(F.col, ["header", "common_columns", "filter_index", "lines"])
+    has_common = F.size(common) > 0
+
+    def passes(cells: Column) -> Column:
+        return has_common & (filter_index.isNull() | number_above(cell_at(cells, filter_index), FILTER_THRESHOLD))
+
+    def line_of(cells: Column) -> Column:
+        return F.when(passes(cells), join_cells(F.transform("indexes", lambda index: F.get(cells, index))))
+
+    positions = {
+        "indexes": F.transform(common, lambda name: last_index(header, name)),
+        "filter_index": F.when(F.col("filtered"), last_index(header, FILTER_COLUMN)),
+    }
+    transferred = F.transform(F.transform(data_records(F.col("body")), split_cells), line_of)
+    return (
+        pairs.withColumns(positions)
+        .withColumn("lines", computed_once(transferred))
+        .select(
+            "namespace",
+            common,
+            "input_only",
+            "output_only",
+            "filtered",
+            F.size(lines).cast("bigint").alias("rows_in"),
+            F.size(F.array_compact(lines)).cast("bigint").alias("rows_out"),
+            F.when(has_common, F.concat_ws("\n", join_cells(common), lines, F.lit(""))).alias("body"),
+        )
     )
-    filter_index = F.col("filter_index")
-    kept = rows.where(filter_index.isNull() | number_above(cell_at(F.col("cells"), filter_index), FILTER_THRESHOLD))
-    headers = sharing.select("namespace", F.lit(0).alias("row_no"), join_cells(F.col("common_columns")).alias("line"))
-    return headers.union(kept.select("namespace", "row_no", join_cells(_pick("indexes"))))

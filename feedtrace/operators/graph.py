@@ -25,11 +25,11 @@ _POINTER_STEPS = 3
 
 
 class NodeIndex:
-    """Ids for the distinct rows of ``names``. They rise with the names, so the least id is the first name."""
+    """Ids for the distinct rows of ``names``. If ``ordered``, they rise with the names, which costs a sort."""
 
-    def __init__(self, names: DataFrame):
-        ordered = names.distinct().orderBy(*names.columns)
-        self.nodes = materialize(ordered.withColumn("node", F.monotonically_increasing_id()))
+    def __init__(self, names: DataFrame, ordered: bool):
+        distinct = names.distinct().orderBy(*names.columns) if ordered else names.distinct()
+        self.nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     def encode(self, rows: DataFrame, names: Sequence[str], node: str) -> DataFrame:
         """Replace the ``names`` columns by the id ``node``, dropping rows that aren't in the index."""

@@ -31,17 +31,17 @@ def _prefixed(prefix: str, names: list[str]) -> list[str]:
     return [f"{prefix}_{name}" for name in names]
 
 
-def _dataset_graph(events: DataFrame) -> tuple[NodeIndex, DataFrame]:
-    index = NodeIndex(mentioned_datasets(events))
+def _dataset_graph(events: DataFrame, ordered: bool = False) -> tuple[NodeIndex, DataFrame]:
+    index = NodeIndex(mentioned_datasets(events), ordered)
     edges = stated_dataset_edges(events).select(*IN_DATASET, *OUT_DATASET).distinct()
     return index, index.encode(index.encode(edges, IN_DATASET, "src"), OUT_DATASET, "dst")
 
 
-def _column_graph(events: DataFrame) -> tuple[NodeIndex, DataFrame]:
+def _column_graph(events: DataFrame, ordered: bool = False) -> tuple[NodeIndex, DataFrame]:
     """The columns that have edges, and the edges with ``is_copy`` for those ever stated as an identity."""
     stated = stated_column_edges(events).groupBy(*IN_COLUMN, *OUT_COLUMN)
     edges = materialize(stated.agg(F.bool_or(F.col("transformation_type") == IDENTITY).alias("is_copy")))
-    index = NodeIndex(edges.select(*IN_COLUMN).union(edges.select(*OUT_COLUMN)).toDF(*COLUMN))
+    index = NodeIndex(edges.select(*IN_COLUMN).union(edges.select(*OUT_COLUMN)).toDF(*COLUMN), ordered)
     return index, index.encode(index.encode(edges, IN_COLUMN, "src"), OUT_COLUMN, "dst")
 
 
@@ -63,7 +63,7 @@ def column_origins(events: DataFrame) -> DataFrame:
 
 def inherited_descriptions(events: DataFrame) -> DataFrame:
     """Give each undescribed column the description of the nearest column that it is an unchanged copy of."""
-    index, edges = _column_graph(events)
+    index, edges = _column_graph(events, ordered=True)
     has_text = ~F.col("description").isin("", NO_DESCRIPTION)
     described = materialize(index.nodes.join(current_columns(events).where(has_text).drop("type"), COLUMN))
     seeds = described.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("nearest"))
@@ -112,7 +112,7 @@ def build_order(events: DataFrame) -> DataFrame:
 
 
 def _named_groups(index: NodeIndex, labelled: DataFrame, kind: str, *extra: str) -> DataFrame:
-    """Each labelled dataset with the name of its group's first member and the group's size."""
+    """Each labelled dataset with the name of its group's first member and its size, from an ordered index."""
     first = _prefixed(kind, DATASET)
     named = index.decode(index.decode(graph.describe_groups(labelled), "node", DATASET), "first", first)
     return named.select(*DATASET, *first, F.col("size").alias(f"{kind}_size"), *extra)
@@ -120,13 +120,13 @@ def _named_groups(index: NodeIndex, labelled: DataFrame, kind: str, *extra: str)
 
 def components(events: DataFrame) -> DataFrame:
     """Group the datasets into graphs that have no edge to one another."""
-    index, edges = _dataset_graph(events)
+    index, edges = _dataset_graph(events, ordered=True)
     return _named_groups(index, graph.connected_components(index.nodes, edges), "component")
 
 
 def cycles(events: DataFrame) -> DataFrame:
     """The datasets that feed back into themselves, grouped by loop; ``feeds_itself`` if in a single hop."""
-    index, edges = _dataset_graph(events)
+    index, edges = _dataset_graph(events, ordered=True)
     edges = materialize(edges)
     self_feeding = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), "dst")
     labelled = (

@@ -100,7 +100,7 @@ def column_edges(spec: DataFrame) -> DataFrame:
         .agg(F.bool_or("is_key").alias("is_key"))
         .where("NOT is_key")
     )
-    keys = composite_keys(spec.where(in_stage(TRANSPOSE) | in_stage(OUTPUT)))
+    keys = on_all_cores(composite_keys(spec.where(in_stage(TRANSPOSE) | in_stage(OUTPUT))), "namespace", "column_name")
     all_hops = _with_keys(copies, keys, name_for(STAGING, record_type_of(F.col("dataset"))))
     # Hops into the output have no input yet, and get one per intermediate.
     feeders = intermediates(named_rows(spec)).withColumn("out_dataset", F.lit(OUTPUT))

@@ -193,18 +193,19 @@ def stage_summary(spec: DataFrame) -> DataFrame:
 
 def composite_key_audit(spec: DataFrame) -> DataFrame:
     """Look up each field of each composite key in the datasets that feed the key's own."""
-    rows = named_rows(spec)
+    rows, lookup = named_rows(spec), ["namespace", "dataset", "key_field"]
     key_fields = _mapped_rows(rows.where(is_key_row())).select(
         "*", F.posexplode(comma_items(F.col("join_condition"))).alias("index", "key_field")
     )
     consumer = F.when(in_stage(STAGING), name_for(TRANSPOSE, record_type_of(F.col("dataset")))).otherwise(OUTPUT)
-    offered = (
+    listed = (
         with_intermediates(rows)
         .where(in_stage(STAGING) | in_stage(INTERMEDIATE))
-        .groupBy("namespace", consumer.alias("consumer"), F.col("column_name").alias("key_field"))
-        .agg(sorted_set("dataset").alias("declared_in"))
-        .withColumnRenamed("consumer", "dataset")
+        .select("namespace", consumer, "column_name", "dataset")
+        .toDF(*lookup, "candidate")
     )
+    wanted = lookup_join(listed, key_fields.select(*lookup).distinct(), lookup, "semi")
+    offered = wanted.groupBy(*lookup).agg(sorted_set("candidate").alias("declared_in"))
     declared_in = F.coalesce("declared_in", F.array())
     status = (
         F.when(F.col("key_field") == "", "empty")
@@ -212,7 +213,7 @@ def composite_key_audit(spec: DataFrame) -> DataFrame:
         .when(F.size(declared_in) == 1, "ok")
         .otherwise("ambiguous")
     )
-    return lookup_join(key_fields, offered, ["namespace", "dataset", "key_field"], "left").select(
+    return lookup_join(key_fields, offered, lookup, "left").select(
         "namespace",
         "dataset",
         "ordinal",

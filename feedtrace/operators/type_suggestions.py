@@ -33,18 +33,18 @@ def _clues(name: Column) -> Column:
 
 def labelled_columns(spec: DataFrame) -> DataFrame:
     """The distinct named spec rows with their ``declared_family`` (null if blank) and ``is_training``."""
-    normal = normal_type(F.col("data_type"))
+    normal = F.col("normal")
     return (
         named_rows(spec)
-        .select(
-            "namespace",
-            "dataset",
-            "ordinal",
-            "column_name",
-            F.when(normal.isNotNull(), F.coalesce(type_family(normal), F.lit(OTHER_FAMILY))).alias("declared_family"),
-            (normal.isNotNull() & (F.col("ordinal") % HOLD_OUT_EVERY != 0)).alias("is_training"),
-        )
+        .select("namespace", "dataset", "ordinal", "column_name", normal_type(F.col("data_type")).alias("normal"))
         .distinct()
+        .withColumns(
+            {
+                "declared_family": F.when(normal.isNotNull(), F.coalesce(type_family(normal), F.lit(OTHER_FAMILY))),
+                "is_training": normal.isNotNull() & (F.col("ordinal") % HOLD_OUT_EVERY != 0),
+            }
+        )
+        .drop("normal")
     )
 
 

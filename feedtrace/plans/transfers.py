@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.stages import INTERMEDIATE, STAGING
 from feedtrace.operators import data_files, table_mapping
-from feedtrace.operators.skew import on_all_cores
 from feedtrace.operators.transfer import compare_columns, transfer_columns
 from feedtrace.plans.run_log import Step, describe_dataset, step_events
 from feedtrace.sinks.files import protect_sources, write_csv, write_events, write_json, write_parquet, write_report
-from feedtrace.sources.csv_files import data_records, read_csv
-from feedtrace.workspace import materialize, run_together
+from feedtrace.sources.csv_files import read_csv
+from feedtrace.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -62,26 +61,19 @@ def transfer_csv_files(spark: SparkSession, source_csv: str, target_csv: str, ou
     return transfer_common_columns(source, target, output_dir, (source_csv, target_csv))
 
 
-def transfer_file_pairs(files: DataFrame, output_dir: str) -> DataFrame:
+def transfer_file_pairs(files: DataFrame, output_dir: str, as_files: bool = False) -> DataFrame:
     """Transfer the common columns of each namespace's staging and output file, and return a summary per pair.
 
-    Each pair with common columns gets one CSV file, with its own header, in ``data/namespace=<namespace>``.
+    ``pairs`` keeps each resulting CSV file the way that the sources are kept, as the ``body`` of a row, which spares
+    the file system millions of small files. ``as_files`` also writes each to ``files/namespace=<namespace>``.
     """
-    pairs = data_files.compare_pairs(files)
-    lines = materialize(data_files.transfer_pairs(pairs))
-    in_file_order = on_all_cores(lines, "namespace").sortWithinPartitions("namespace", "row_no").drop("row_no")
-    writer = in_file_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("namespace").text(f"{output_dir}/data")
-    transferred = lines.groupBy("namespace").agg(F.count_if(F.col("row_no") > 0).alias("rows_out"))
-    summary = pairs.select(
-        "namespace",
-        "common_columns",
-        "input_only",
-        "output_only",
-        "filtered",
-        F.size(data_records(F.col("body"))).cast("bigint").alias("rows_in"),
-    )
-    return summary.join(transferred, "namespace", "left").fillna(0)
+    pairs = write_parquet(data_files.transfer_pairs(data_files.compare_pairs(files)), f"{output_dir}/pairs")
+    if as_files:
+        # The text writer ends each value with a line break of its own.
+        bodies = pairs.dropna(subset="body").select("namespace", F.left("body", F.length("body") - 1))
+        writer = bodies.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("namespace").text(f"{output_dir}/files")
+    return pairs.drop("body")
 
 
 def map_direct_columns(files: DataFrame, spec: DataFrame, output_dir: str) -> DataFrame:

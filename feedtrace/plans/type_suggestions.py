@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from feedtrace.operators.type_suggestions import accuracy, labelled_columns, predict, train
 from feedtrace.sinks.files import write_json, write_parquet
+from feedtrace.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
 def suggest_types(spec: DataFrame, output_dir: str) -> DataFrame:
     """Save and return ``suggestions`` for the untyped and the held-out columns; ``accuracy`` scores the latter."""
-    columns = labelled_columns(spec)
+    columns = materialize(labelled_columns(spec))
     model = train(columns.where("is_training"))
     suggestions = write_parquet(
         predict(columns.where("not is_training").drop("is_training"), model), f"{output_dir}/suggestions"

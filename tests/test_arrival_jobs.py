@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from feedtrace.operators.arrivals import feed_listing
+from feedtrace.operators.arrivals import classify, feed_files, feed_listing
 from feedtrace.plans.arrivals import ArrivalError, release_complete_dates, require_complete_folder
 from feedtrace.sources.listings import list_landing_folders, read_feed_configs
-from tests.support import assert_rows, saved_json, write_files
+from tests.support import assert_rows, frame, saved_json, write_files
 
 CONFIG = {
     "file_count": 2,
@@ -50,6 +50,15 @@ def test_the_listing_has_no_page_limit_and_includes_empty_and_hidden_files(spark
     assert_rows(listing.select("file_name", "size_bytes", "upload_count"), [(name, 0, 1) for name in names])
 
 
+def test_every_convention_is_tried_however_many_a_feed_has(spark):
+    conventions = [{"name": f"C{number}", "pattern": rf"C{number}_(\d{{4}})_(\d{{8}})"} for number in range(12)]
+    configs = frame(spark, "landing_configs", [{"bucket": "b", "prefix": "in/", "naming_conventions": conventions}])
+    notices = frame(spark, "landed_files", [{"bucket": "b", "file_key": f"in/C{n}_9000_20250330"} for n in range(13)])
+    classified = classify(feed_files(configs, notices))
+    expected = [(f"C{number}", number, "9000") for number in range(12)] + [(None, None, None)]
+    assert_rows(classified.select("convention", "convention_no", "rec_type"), expected)
+
+
 def test_complete_dates_are_released_oldest_first(spark, tmp_path, caplog):
     names = [*delivery("20250330"), *delivery("20250228"), *delivery("20250401")]
     names += ["Cards_9000_20250315.txt", "notes.txt"]

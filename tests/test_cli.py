@@ -69,6 +69,7 @@ def test_jobs_save_their_results(run, tmp_path, line, saved, count):
             " --source-csv {inputs}/data/team/Account-9000-Staging.csv",
             "intermediate-9000-extract",
         ),
+        ("transfer-pairs --files {inputs}/data", "pairs"),
         ("replay-topic --source {tables}/topic_messages.parquet --topic ledger-postings", "messages"),
         ("traffic-panel --samples {tables}/metric_samples.parquet", "panel"),
     ],

@@ -54,11 +54,13 @@ def test_a_transfer_never_replaces_a_source(spark, tmp_path):
 
 
 def test_each_pair_is_stored_as_csv_with_its_own_header(spark, awkward_dir, tmp_path):
-    transfers.transfer_file_pairs(read_table(spark, awkward_dir, "data_files"), str(tmp_path))
-    stored = [
-        (unquote(path.parent.name.removeprefix("namespace=")), brute_force.parse_csv(path.read_bytes().decode()))
-        for path in tmp_path.glob("data/*/part-*")
+    transfers.transfer_file_pairs(read_table(spark, awkward_dir, "data_files"), str(tmp_path), as_files=True)
+    texts = [
+        (unquote(path.parent.name.removeprefix("namespace=")), path.read_bytes().decode())
+        for path in tmp_path.glob("files/*/part-*")
     ]
+    assert_rows(spark.read.parquet(str(tmp_path / "pairs")).select("namespace", "body").dropna(), texts)
+    stored = [(namespace, brute_force.parse_csv(text)) for namespace, text in texts]
     common = {namespace: columns for namespace, columns, *_ in brute_force.file_pair_transfer(awkward_dir) if columns}
     expected = [
         (file.namespace, [common[file.namespace], *brute_force.transferred_rows(file, common[file.namespace])])
