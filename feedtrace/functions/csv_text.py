@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedtrace.functions.arrays import last_per_key, record
 from feedtrace.functions.text import empty_to_null
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -56,6 +57,18 @@ def last_index(header: Column, name: Column | str) -> Column:
     return (F.size(header) - F.nullif(from_end, F.lit(0))).cast("int")
 
 
+def index_by_name(header: Column) -> Column:
+    """A map from each name in the header to its :func:`last_index`."""
+    indexed = F.transform(header, lambda name, index: record(name=name, index=index))
+    return F.map_from_entries(last_per_key(indexed, "name"))
+
+
+def last_indexes(header: Column, names: Column) -> Column:
+    """The :func:`last_index` of each of many distinct names, matched by hashing instead of a search per name."""
+    both = F.map_zip_with(index_by_name(names), index_by_name(header), lambda _, at, index: record(at=at, index=index))
+    return F.sort_array(F.filter(F.map_values(both), lambda found: found["at"].isNotNull()))["index"]
+
+
 def cell_at(cells: Column, index: Column | int) -> Column:
     """The cell at a zero-based index; null if it is empty or the row is too short."""
     return empty_to_null(F.get(cells, index))

@@ -10,8 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtrace.functions.arrays import computed_once, last_per_key, record, sorted_set
-from feedtrace.functions.csv_text import cell_at, has_header, join_cells, last_index, split_cells
+from feedtrace.functions.arrays import computed_once, record, sorted_set
+from feedtrace.functions.csv_text import (
+    cell_at,
+    has_header,
+    index_by_name,
+    join_cells,
+    last_index,
+    last_indexes,
+    split_cells,
+)
 from feedtrace.functions.data_types import NUMBER, cell_rule, fits_rule, normal_type, number_above
 from feedtrace.functions.stages import BASE_STAGING, OUTPUT, STAGING, name_for
 from feedtrace.functions.text import comma_items, empty_to_null, matches_whole
@@ -115,8 +123,8 @@ def _located(columns: DataFrame, files: DataFrame) -> DataFrame:
 
     Names that a file lacks are left out, and a repeated header means its last column.
     """
-    indexed = F.transform("header", lambda name, index: record(column_name=name, index=index))
-    headers = with_header(files).select("file_id", *_FILE, F.inline(last_per_key(indexed, "column_name")))
+    indexes = F.explode(index_by_name(F.col("header"))).alias("column_name", "index")
+    headers = with_header(files).select("file_id", *_FILE, indexes)
     # Spark would size the headers by the compressed files that they come from, and broadcast far too many.
     return lookup_join(columns, headers.hint("merge"), [*_FILE, "column_name"]).drop(*_FILE)
 
@@ -155,7 +163,7 @@ def apply_composite_keys(files: DataFrame, spec: DataFrame, separator: str = KEY
     )
 
     def resolve(key: Column) -> Column:
-        indexes = F.transform(key["fields"], lambda field: last_index(F.col("header"), empty_to_null(field)))
+        indexes = F.transform(key["fields"], lambda field: F.try_element_at("index_of", empty_to_null(field)))
         return record(column_name=key["column_name"], indexes=indexes)
 
     def evaluate(key: Column) -> Column:
@@ -163,7 +171,8 @@ def apply_composite_keys(files: DataFrame, spec: DataFrame, separator: str = KEY
         value = F.when(is_resolved, F.array_join(_pick(key["indexes"]), separator, ""))
         return record(column_name=key["column_name"], key_value=value)
 
-    keyed_files = with_header(files.where(in_stage(STAGING)).join(keys, _FILE))
+    staging = with_header(files.where(in_stage(STAGING)).join(keys, _FILE))
+    keyed_files = staging.withColumn("index_of", computed_once(index_by_name(F.col("header"))))
     rows = data_rows(keyed_files, "namespace", "rec_type", F.transform("keys", resolve).alias("keys"))
     key = ["namespace", "rec_type", "column_name"]
     # A window never spans more than one file's rows.
@@ -199,7 +208,7 @@ def union_by_name(files: DataFrame) -> DataFrame:
     names = with_header(files).select("namespace", F.explode("header").alias("name")).where(F.col("name") != "")
     combined = names.groupBy("namespace").agg(sorted_set("name").alias("names"))
     aligned = with_header(lookup_join(files, combined, ["namespace"], "left"))
-    indexes = F.transform(F.coalesce("names", F.array()), lambda name: last_index(F.col("header"), name))
+    indexes = last_indexes(F.col("header"), F.coalesce("names", F.array()))
     return data_rows(aligned, *_FILE, indexes.alias("indexes")).select(
         *_FILE, "row_no", F.size("indexes").alias("column_count"), _pick("indexes").alias("cells")
     )
@@ -234,7 +243,7 @@ def transfer_pairs(pairs: DataFrame) -> DataFrame:
         return F.when(passes(cells), join_cells(F.transform("indexes", lambda index: F.get(cells, index))))
 
     positions = {
-        "indexes": F.transform(common, lambda name: last_index(header, name)),
+        "indexes": last_indexes(header, common),
         "filter_index": F.when(F.col("filtered"), last_index(header, FILTER_COLUMN)),
     }
     transferred = F.transform(F.transform(data_records(F.col("body")), split_cells), line_of)

@@ -48,7 +48,7 @@ def stated_column_edges(events: DataFrame) -> DataFrame:
 
 def stated_dataset_edges(events: DataFrame) -> DataFrame:
     """One row for each input and output of each event."""
-    inputs, outputs = (F.array_distinct(members(side, "namespace", "name")) for side in ["inputs", "outputs"])
+    inputs, outputs = (members(side, "namespace", "name") for side in ["inputs", "outputs"])
     event = ["event_id", "event_time", "job_name"]
     return (
         completed(events)

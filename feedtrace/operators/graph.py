@@ -6,10 +6,11 @@ stay short and a lost executor costs at most the pass under way. Nothing is coll
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from operator import or_
+from itertools import accumulate
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from feedtrace.operators.skew import lookup_join
 from feedtrace.workspace import Snapshot, materialize, run_together
 
-# Strides are doubled only while that takes at most this many joined rows per original edge.
-_DOUBLING_BUDGET = 16
+# Doubling the strides may take this many joined rows per original edge.
+_DOUBLING_BUDGET = 8
 
 # How far pointers are followed when nodes are merged. More steps mean fewer passes; the result is the same.
 _POINTER_STEPS = 3
@@ -44,16 +45,19 @@ class NodeIndex:
 class Measure:
     """A value that travels along edges.
 
-    ``best`` is the aggregate that chooses among the values arriving at a node. ``extend`` gives the value after a
-    given number of further hops; without it the value travels unchanged.
+    ``best`` is the aggregate that chooses among the values arriving at a node. ``weight`` is a SQL expression for what
+    one edge contributes, and ``extend`` applies a weight to a value or to the weight of the walk before it. Without
+    these two the value travels unchanged.
     """
 
     best: Callable[[Column], Column]
-    extend: Callable[[Column, int], Column] | None = None
+    weight: str | None = None
+    extend: Callable[[Column, Column], Column] | None = None
 
 
-FEWEST_HOPS = Measure(F.min, lambda hops, further: hops + further)
-_MOST_HOPS = Measure(F.max, lambda hops, further: hops + further)
+FEWEST_HOPS = Measure(F.min, "1", add)
+# Walks around a cycle grow without end. Their lengths are never used, but they must not overflow.
+_MOST_HOPS = Measure(F.max, "1", lambda hops, further: F.coalesce(F.try_add(hops, further), hops))
 
 
 def _both_ends(edges: DataFrame) -> DataFrame:
@@ -62,86 +66,91 @@ def _both_ends(edges: DataFrame) -> DataFrame:
 
 
 def walks_through(edges: DataFrame) -> DataFrame:
-    """The number of two-hop ``walks`` with each ``node`` in the middle."""
+    """The number of two-hop ``walks`` with each ``node`` in the middle, and whether it ``is_fed`` by any edge."""
     walks = F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS walks")
-    return _both_ends(edges).groupBy("node").agg(walks)
+    return _both_ends(edges).groupBy("node").agg(walks, F.expr("count_if(NOT leaves) > 0 AS is_fed"))
 
 
-def _doubled(strides: DataFrame, budget: int) -> Snapshot | None:
-    """The walks of twice the length, unless a hub would make finding them cost more than ``budget`` rows.
+class _Strides:
+    """Edges that each stand for a walk, with that walk's weights in ``<measure>_weight``.
 
-    Further columns are flags, each of which holds for a pair of nodes if it holds all along some walk between them.
+    Doubling joins them two by two, so a chain of a thousand datasets is crossed in ten passes. Joining through a hub
+    would pair all of its inputs with all of its outputs. The costliest nodes are therefore left out until the rest fit
+    a budget, and the strides that start at them stay as they are.
     """
-    if walks_through(strides).agg(F.sum("walks")).first()[0] > budget:
-        return None
-    flags = [name for name in strides.columns if name not in ("src", "dst")]
-    joined = strides.alias("a").join(strides.alias("b"), F.col("a.dst") == F.col("b.src"))
-    pairs = joined.select("a.src", "b.dst", *((F.col(f"a.{flag}") & F.col(f"b.{flag}")).alias(flag) for flag in flags))
-    if not flags:
-        return Snapshot(pairs.distinct())
-    return Snapshot(pairs.groupBy("src", "dst").agg(*(F.bool_or(flag).alias(flag) for flag in flags)))
-
-
-def _advanced(
-    state: DataFrame, senders: DataFrame, strides: DataFrame, hops: int, measures: Mapping[str, Measure]
-) -> DataFrame:
-    """The state after ``senders`` have passed their values one stride on; ``changed`` marks the rows that gained."""
+
+    def __init__(self, rows: DataFrame, weighted: Mapping[str, Measure], budget: int | None = None):
+        self.stored, self._weighted = Snapshot(rows), weighted
+        self._budget = budget or _DOUBLING_BUDGET * self.stored.count
+        # One row per power of two.
+        by_size = walks_through(self.stored.rows).groupBy(F.expr("ceil(log2(walks + 1))"))
+        sizes = sorted(by_size.agg(F.sum("walks"), F.max("walks"), F.count_if("is_fed")).collect())
+        costs = accumulate(total for _, total, _, _ in sizes)
+        affordable = [most for (_, _, most, _), cost in zip(sizes, costs) if cost <= self._budget]
+        self._hub_walks = None if len(affordable) == len(sizes) else max(affordable, default=0)
+        self.fed_nodes = sum(fed for *_, fed in sizes)
+
+    @classmethod
+    def of(cls, edges: DataFrame, measures: Mapping[str, Measure]) -> _Strides:
+        weighted = {f"{name}_weight": measure for name, measure in measures.items() if measure.weight}
+        weights = [f"{measure.weight} AS {name}" for name, measure in weighted.items()]
+        return cls(edges.where("src <> dst").selectExpr("src", "dst", *weights), weighted)
+
+    def doubled(self) -> _Strides:
+        """Strides that make up any walk of these, apart from at most its first."""
+        rows = onward = self.stored.rows
+        if self._hub_walks is not None:
+            hubs = walks_through(rows).where(F.col("walks") > self._hub_walks).select(F.col("node").alias("src"))
+            onward = lookup_join(rows, hubs, ["src"], "anti")
+        weights = [measure.extend(F.col(f"a.{name}"), F.col(f"b.{name}")) for name, measure in self._weighted.items()]
+        joined = rows.alias("a").join(onward.alias("b"), F.expr("a.dst = b.src"))
+        walks = joined.select("a.src", "b.dst", *weights).toDF(*rows.columns)
+        if self._hub_walks is not None:
+            walks = walks.unionByName(lookup_join(rows, hubs, ["src"], "semi"))
+        best = [measure.best(F.col(name)).alias(name) for name, measure in self._weighted.items()]
+        distinct = walks.groupBy("src", "dst").agg(*best) if best else walks.distinct()
+        return _Strides(distinct, self._weighted, self._budget)
+
+    def fed(self) -> DataFrame:
+        return self.stored.rows.select(F.col("dst").alias("node")).distinct()
+
+
+def _advance(state: DataFrame, strides: DataFrame, measures: Mapping[str, Measure]) -> Snapshot:
+    """The state after every value has been passed one stride on, with the number of rows that ``changed``."""
     tags = [name for name in state.columns if name not in {"node", "changed", *measures}]
     carried = [
-        (measure.extend(F.col(name), hops) if measure.extend else F.col(name)).alias(name)
+        (measure.extend(F.col(name), F.col(f"{name}_weight")) if measure.weight else F.col(name)).alias(name)
         for name, measure in measures.items()
     ]
-    arrivals = senders.join(strides, F.col("node") == F.col("src")).select(F.col("dst").alias("node"), *tags, *carried)
+    arrivals = state.join(strides, F.expr("node = src")).select(F.col("dst").alias("node"), *tags, *carried)
     best = {name: measure.best(F.col(name)) for name, measure in measures.items()}
     held = {name: measure.best(F.when(F.col("is_held"), F.col(name))) for name, measure in measures.items()}
     changed = reduce(or_, (~best[name].eqNullSafe(held[name]) for name in measures))
-    return (
+    advanced = (
         state.withColumn("is_held", F.lit(True))
         .unionByName(arrivals, allowMissingColumns=True)
         .groupBy("node", *tags)
         .agg(*(value.alias(name) for name, value in best.items()), changed.alias("changed"))
     )
+    return Snapshot(advanced, changed=F.count_if("changed"))
 
 
-def _propagate(
-    seeds: DataFrame, edges: DataFrame, measures: Mapping[str, Measure], is_unsettled: Callable[[int], Column]
-) -> tuple[DataFrame, int]:
-    """Spread values until no row ``is_unsettled``; returns them with the length of the walks covered.
+def _passes(
+    seeds: DataFrame, edges: DataFrame, measures: Mapping[str, Measure]
+) -> Iterator[tuple[Snapshot, _Strides, bool]]:
+    """After each pass: the state, the strides still to follow, and whether these feed as many nodes as before.
 
-    After covering all walks shorter than n, one join with the walks of exactly n hops covers those shorter than 2n.
-    A chain of a thousand datasets so takes ten passes. Where hubs make doubling too costly the stride stays as it
-    is, and only the rows that changed are sent again. The result is the same either way.
+    Following the strides from the state always gives the same as following the edges from the seeds.
     """
-
-    def advance(state: DataFrame, senders: DataFrame, strides: DataFrame, hops: int, covered: int) -> Snapshot:
-        return Snapshot(_advanced(state, senders, strides, hops, measures), unsettled=F.count_if(is_unsettled(covered)))
-
     spark = edges.sparkSession
-    state, strides = run_together(
-        spark, partial(Snapshot, seeds), partial(Snapshot, edges.where(F.col("src") != F.col("dst")))
-    )
-    budget = _DOUBLING_BUDGET * strides.count
-    hops, covered, is_new_stride = 1, 0, True
+    state, strides = run_together(spark, partial(Snapshot, seeds), partial(_Strides.of, edges, measures))
     while True:
-        covered += hops
-        if not strides.count:
-            break
-        senders = state.rows if is_new_stride else state.rows.where("changed")
-        previous = state
-        state, longer = run_together(
-            spark,
-            partial(advance, state.rows, senders, strides.rows, hops, covered),
-            partial(_doubled, strides.rows, budget) if is_new_stride else lambda: None,
-        )
-        previous.discard()
-        is_new_stride = longer is not None
-        if is_new_stride:
-            strides.discard()
-            strides, hops = longer, hops * 2
-        if not state.totals["unsettled"]:
-            break
-    strides.discard()
-    return state.rows.drop("changed"), covered
+        advance = partial(_advance, state.rows, strides.stored.rows, measures)
+        advanced, doubled = run_together(spark, advance, strides.doubled)
+        state.discard()
+        strides.stored.discard()
+        yield advanced, doubled, doubled.fed_nodes == strides.fed_nodes
+        state, strides = advanced, doubled
 
 
 def spread(seeds: DataFrame, edges: DataFrame, **measures: Measure) -> DataFrame:
@@ -150,19 +159,32 @@ def spread(seeds: DataFrame, edges: DataFrame, **measures: Measure) -> DataFrame
     ``seeds`` has ``node`` and a starting value per measure. Any other column is a tag that travels along, and each
     tag gets results of its own.
     """
-    return _propagate(seeds, edges, measures, lambda covered: F.col("changed"))[0]
+    for state, strides, _ in _passes(seeds, edges, measures):
+        if not state.totals["changed"] or not strides.fed_nodes:
+            strides.stored.discard()
+            return state.rows.drop("changed")
 
 
 def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``level`` of each node: the length of the longest walk into it, or null if a cycle makes that endless.
 
-    Finite levels have no gaps. So once no node is just one short of the length covered, those that are at that length
-    will never stop rising.
+    A node that no stride feeds any more has its final level. Once a pass frees no further node, each of the rest is
+    fed by another of them, so all of them lie on or behind a cycle.
     """
-    level = F.col("level")
     seeds = nodes.select("node", F.lit(0).alias("level"))
-    reached, covered = _propagate(seeds, edges, {"level": _MOST_HOPS}, lambda covered: level == covered - 1)
-    return reached.select("node", F.when(level < covered, level).alias("level"))
+    for state, strides, is_steady in _passes(seeds, edges, {"level": _MOST_HOPS}):
+        if is_steady or not strides.fed_nodes:
+            marked = state.rows.join(strides.fed().withColumn("is_endless", F.lit(True)), "node", "left")
+            return marked.select("node", F.when(F.col("is_endless").isNull(), F.col("level")).alias("level"))
+
+
+def _behind_cycles(edges: DataFrame) -> DataFrame:
+    """The nodes whose level is endless."""
+    before = _Strides.of(edges, {})
+    while 0 < (after := before.doubled()).fed_nodes < before.fed_nodes:
+        before.stored.discard()
+        before = after
+    return after.fed()
 
 
 def _with_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -207,36 +229,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return reduce(followed_by, [*reversed(renamings), nodes.select("node", F.col("node").alias("label"))])
 
 
-def _with_mirror(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_mirror(edges: DataFrame) -> DataFrame:
     """Add a reversed copy of the graph on the ids ``-1 - node``, so that one run covers both directions."""
-    mirrored_nodes = nodes.withColumn("node", F.explode(F.array("node", -1 - F.col("node"))))
-    return mirrored_nodes, edges.select("src", "dst").union(edges.select(-1 - F.col("dst"), -1 - F.col("src")))
+    return edges.selectExpr("stack(2, src, dst, -1 - dst, -1 - src) AS (src, dst)")
 
 
 def _without_mirror(values: DataFrame, name: str) -> DataFrame:
     """One row per original node, with its value ``forward`` and its mirror's value ``backward``."""
     node = F.col("node")
-    return values.groupBy(F.greatest(node, -1 - node).alias("node")).agg(
-        F.max(F.when(node >= 0, F.col(name))).alias("forward"), F.max(F.when(node < 0, F.col(name))).alias("backward")
-    )
+    forward, backward = F.max(F.when(node >= 0, F.col(name))), F.max(F.when(node < 0, F.col(name)))
+    return values.groupBy(F.greatest(node, -1 - node)).agg(forward, backward).toDF("node", "forward", "backward")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each node on a cycle of two or more, the same for nodes that reach one another.
 
     Only nodes with endless walks both into and out of them can be on a cycle. Each of those learns the least hash
-    among its ancestors and among its descendants. Where the two agree, it lies on a cycle with that hash's node.
-    Edges between nodes that learnt different pairs are on no cycle, and the search repeats on what remains.
+    among its ancestors and among its descendants. Where the two agree, it lies on a cycle with that hash's node, as no
+    two ids have the same hash. Edges between nodes that learnt different pairs are on no cycle, and the search repeats
+    on what remains.
     """
     forward, backward = F.col("forward"), F.col("backward")
-    ends = _both_ends(edges).select("node").distinct()
-    endless = _without_mirror(levels(*_with_mirror(ends, edges)), "level").where(forward.isNull() & backward.isNull())
-    inner = _with_ends(edges.where(F.col("src") != F.col("dst")), endless.select("node", F.lit(True)))
+    endless = _without_mirror(_behind_cycles(_with_mirror(edges)), "node").dropna()
+    inner = _with_ends(edges.where("src <> dst"), endless.select("node", "forward"))
     remaining = Snapshot(inner.select("src", "dst"))
     found = [remaining.rows.toDF("node", "label").limit(0)]
     while remaining.count:
-        nodes = _both_ends(remaining.rows).select("node").distinct()
-        seeds, both_ways = _with_mirror(nodes.withColumn("least", F.xxhash64("node")), remaining.rows)
+        both_ways = _with_mirror(remaining.rows)
+        nodes = _both_ends(both_ways).select("node").distinct()
+        seeds = nodes.withColumn("least", F.expr("xxhash64(greatest(node, -1 - node))"))
         least = materialize(_without_mirror(spread(seeds, both_ways, least=Measure(F.min)), "least"))
         found.append(least.where(forward == backward).select("node", "forward"))
         undecided = least.where(forward != backward).select("node", F.struct(forward, backward))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def column_origins(events: DataFrame) -> DataFrame:
     edges = materialize(edges)
     origins = edges.select(F.col("src").alias("node")).subtract(edges.select("dst"))
     seeds = origins.withColumns({"origin": F.col("node"), "hops": F.lit(0), "unmodified": F.lit(True)})
-    only_copied = Measure(F.bool_or, lambda unmodified, _: unmodified & F.col("is_copy"))
+    only_copied = Measure(F.bool_or, "is_copy", and_)
     reached = graph.spread(seeds, edges, hops=FEWEST_HOPS, unmodified=only_copied).where("hops > 0")
     origin = _prefixed("origin", COLUMN)
     named = index.decode(index.decode(reached, "node", COLUMN), "origin", origin)
@@ -67,8 +69,8 @@ def inherited_descriptions(events: DataFrame) -> DataFrame:
     has_text = ~F.col("description").isin("", NO_DESCRIPTION)
     described = materialize(index.nodes.join(current_columns(events).where(has_text).drop("type"), COLUMN))
     seeds = described.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("nearest"))
-    nearest = Measure(F.min, lambda found, further: found.withField("hops", found["hops"] + further))
-    reached = graph.spread(seeds, edges.where("is_copy").drop("is_copy"), nearest=nearest)
+    nearest = Measure(F.min, "struct(1 AS hops)", lambda way, on: way.withField("hops", way["hops"] + on["hops"]))
+    reached = graph.spread(seeds, edges.where("is_copy"), nearest=nearest)
     heirs = index.decode(reached.select("node", "nearest.*").where("hops > 0"), "node", COLUMN)
     source = _prefixed("source", COLUMN)
     sources = described.toDF(*source, "source", "description")

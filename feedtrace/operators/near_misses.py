@@ -1,21 +1,23 @@
 """Suggestions for output columns that exact name matching misses.
 
-Comparing every missing name with every name of its source would be quadratic. Instead each source name is cut
-into segments. Two edits touch at most two of them, so a name within that distance repeats all the other segments,
-at almost the same place. An equi-join on "the name without two segments" therefore finds every such pair, and
-only those candidates are measured.
+Names are compared only within buckets that have few wanted or few offered names, so the work stays linear. A crowded
+bucket is split without losing a match: each offered name is cut into five segments, of which two edits touch at most
+two, so a name that close repeats the other three at almost the same place. The names that agree outside the same two
+segments form a new bucket, and if that is crowded too, the text of those two segments is split in turn.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.functions.text import strip
+from feedtrace.operators.skew import lookup_join
 from feedtrace.operators.spec_model import column_paths
-from feedtrace.workspace import materialize
+from feedtrace.workspace import Snapshot, materialize
 
 MAX_DISTANCE = 2
 _SEGMENTS = 5
@@ -33,45 +35,68 @@ def _cuts(growths: list[int]) -> Column:
         for early in growths
         for late in growths
     }
-    rows = ", ".join(f"struct{cut}" for cut in sorted(cuts))
-    return F.inline(F.expr(f"array({rows})")).alias("first", "second", "early_growth", "growth")
+    structs = ", ".join(f"struct{cut}" for cut in sorted(cuts))
+    return F.expr(f"array({structs})")
 
 
-def _signatures(names: DataFrame, text: str, growths: list[int]) -> DataFrame:
-    """Add one ``signature`` per cut: a hash of the source name's length and what is left around the two gaps."""
-    name, first, second = F.col(text), F.col("first"), F.col("second")
-    source_length = F.length(name) - F.col("growth")
+def _split(names: DataFrame) -> DataFrame:
+    """Move each name to one ``bucket`` per cut of its ``rest``; the new rest is the text in the two gaps."""
+    rest, first, second = F.col("rest"), F.col("first"), F.col("second")
+    offered_length = F.length(rest) - F.col("growth")
 
     def start(segment: Column) -> Column:
-        return (source_length * segment / _SEGMENTS).cast("int")
-
-    signature = F.xxhash64(
-        source_length,
-        first,
-        second,
-        F.left(name, start(first)),
-        name.substr(start(first + 1) + F.col("early_growth") + 1, start(second) - start(first + 1)),
-        F.right(name, source_length - start(second + 1)),
+        return (offered_length * segment / _SEGMENTS).cast("int")
+
+    def part(begin: Column, end: Column) -> Column:
+        return rest.substr(begin + 1, end - begin)
+
+    head_end, tail_start = start(first), start(second + 1) + F.col("growth")
+    is_one_gap = second == first + 1
+    middle_start = F.when(is_one_gap, tail_start).otherwise(start(first + 1) + F.col("early_growth"))
+    middle_end = middle_start + start(second) - start(first + 1)
+    kept = [F.left(rest, head_end), part(middle_start, middle_end), part(tail_start, F.length(rest))]
+    cuts = F.when(F.col("is_offered"), _cuts([0])).otherwise(_cuts([-1, 0, 1]))
+    return (
+        names.select("*", F.inline(cuts).alias("first", "second", "early_growth", "growth"))
+        .where((offered_length >= 0) & (head_end <= middle_start) & (middle_end <= tail_start))
+        .withColumns(
+            {
+                "bucket": F.xxhash64("bucket", offered_length, first, second, *kept),
+                "rest": F.concat(part(head_end, middle_start), part(middle_end, tail_start)),
+            }
+        )
+        .select(*names.columns)
+        .distinct()
     )
-    cut = names.select("*", _cuts(growths)).where(source_length >= 0)
-    return cut.select(*names.columns, signature.alias("signature"))
 
 
-def nearest_names(wanted: DataFrame, offered: DataFrame, scope: list[str]) -> DataFrame:
-    """For each wanted ``column_name``, the closest offered one with the same ``scope``, up to two edits away.
+def _measured(names: DataFrame, bucket: list[str]) -> DataFrame:
+    """The wanted and offered names that share a bucket and are close enough."""
+    wanted = names.where("NOT is_offered").select(*bucket, "column_name", "text")
+    offered = names.where("is_offered").select(*bucket, "column_name", "text").toDF(*bucket, "suggestion", "other")
+    distance = F.levenshtein("text", "other", MAX_DISTANCE)
+    return wanted.join(offered, bucket).withColumn("distance", distance).where("distance >= 0")
 
-    Case and padding don't count as edits. Ties go to the smallest ``suggestion``.
+
+def nearest_names(names: DataFrame, scope: list[str], bucket_size: int = 128) -> DataFrame:
+    """For each ``column_name``, the closest with the same ``scope`` that ``is_offered``, up to two edits away.
+
+    Case and padding don't count as edits, and ties go to the smallest ``suggestion``. A bucket is crowded if both of
+    its sides exceed ``bucket_size``; the result doesn't depend on that number.
     """
-    comparable = F.upper(strip(F.col("column_name")))
-    probes = wanted.select(*scope, "column_name", comparable.alias("wanted"))
-    index = offered.select(*scope, F.col("column_name").alias("suggestion"), comparable.alias("offered"))
-    # Spark doesn't foresee how the signatures multiply the rows, and might broadcast far more than it means to.
-    candidates = _signatures(probes, "wanted", [-1, 0, 1]).join(
-        _signatures(index, "offered", [0]).hint("merge"), ["signature", *scope]
-    )
+    bucket, is_offered, text = ["bucket", *scope], F.col("is_offered"), F.upper(strip(F.col("column_name")))
+    can_be_split = F.max(F.when(is_offered, F.length("rest"))) > MAX_DISTANCE
+    is_crowded = (F.least(F.count_if(is_offered), F.count_if(~is_offered)) > bucket_size) & can_be_split
+    names, matches = names.withColumns({"text": text, "rest": text, "bucket": F.lit(0)}), []
+    while True:
+        names = materialize(names)
+        crowded = Snapshot(names.groupBy(*bucket).agg(is_crowded.alias("is_crowded")).where("is_crowded"))
+        if not crowded.count:
+            break
+        matches.append(_measured(lookup_join(names, crowded.rows, bucket, "anti"), bucket))
+        names = _split(lookup_join(names, crowded.rows, bucket, "semi"))
     return (
-        candidates.withColumn("distance", F.levenshtein("wanted", "offered", MAX_DISTANCE))
-        .where(F.col("distance") >= 0)
+        reduce(DataFrame.union, matches, _measured(names, bucket))
         .groupBy(*scope, "column_name")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
         .select(*scope, "column_name", "best.suggestion", "best.distance")
@@ -80,8 +105,6 @@ def nearest_names(wanted: DataFrame, offered: DataFrame, scope: list[str]) -> Da
 
 def near_miss_columns(spec: DataFrame) -> DataFrame:
     """For output columns that their source doesn't list, the source column that was probably meant."""
-    scope, in_source = ["namespace", "rec_type"], F.col("in_source")
-    paths = column_paths(spec).where(F.col("has_intermediate") & (F.col("in_output") | in_source))
-    rec_type = F.col("record_type").cast("int").alias("rec_type")
-    names = materialize(paths.select("namespace", rec_type, "column_name", in_source))
-    return nearest_names(names.where(~in_source), names.where(in_source), scope)
+    paths = column_paths(spec).where("has_intermediate AND (in_output OR in_source)")
+    names = paths.selectExpr("namespace", "int(record_type) AS rec_type", "column_name", "in_source AS is_offered")
+    return nearest_names(names, ["namespace", "rec_type"])

@@ -6,6 +6,7 @@ from collections import defaultdict
 from functools import cache
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,12 +17,19 @@ from tests.support import assert_rows, rows_of
 
 _random = Random(17)
 
+
+def hub(centre: int, width: int) -> list[tuple]:
+    """The ``width`` nodes before the centre feed it, and it feeds as many after it."""
+    return [edge for n in range(1, width + 1) for edge in [(centre - n, centre), (centre, centre + n)]]
+
+
 GRAPHS = {
     "no edges": [(0, 0)],
     "long chain": list(pairwise(_random.sample(range(300), 300))),
     "long cycle with tails": [(node, (node + 1) % 70) for node in range(70)] + [(70, 3), (40, 71), (71, 72)],
     "chain of loops": [edge for n in range(0, 40, 2) for edge in [(n, n + 1), (n + 1, n), (n, n + 2)]],
-    "costly hub": [(n, 0) for n in range(1, 90)] + [(0, n) for n in range(90, 180)] + [(90, 91), (91, 92)],
+    "costly hub": [*hub(60, 60), *pairwise(range(120, 220))],
+    "loop through hubs": [*hub(60, 60), *hub(180, 60), *hub(300, 60), (359, 121)],
     "random": [(_random.randrange(150), _random.randrange(150)) for _ in range(210)],
 }
 
@@ -68,6 +76,14 @@ def test_fewest_hops(example):
     assert_rows(graph.spread(seeds, example.edges, hops=graph.FEWEST_HOPS), expected)
 
 
+def test_a_hub_does_not_slow_the_search_along_a_long_chain(spark):
+    edges = spark.createDataFrame([*hub(500, 500), *pairwise(range(1000, 1500))], "src long, dst long")
+    with patch.object(graph, "_advance", wraps=graph._advance) as advance:
+        reached = graph.spread(spark.sql("SELECT 0L node, 0 hops"), edges, hops=graph.FEWEST_HOPS)
+    assert reached.agg(F.max("hops")).first()[0] == 501
+    assert advance.call_count <= 12
+
+
 def test_levels(example):
     blocked = {node for loop in example.loops for node in example.reach[min(loop)]}
 

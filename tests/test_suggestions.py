@@ -22,7 +22,8 @@ def edit_distance(left: str, right: str) -> int:
     return row[-1]
 
 
-def test_no_name_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("bucket_size", [0, 128])
+def test_no_name_within_two_edits_is_missed_however_often_buckets_are_split(spark, bucket_size):
     random = Random(11)
 
     def edited(name: str) -> str:
@@ -34,8 +35,9 @@ def test_no_name_within_two_edits_is_missed(spark):
     offered = [(scope, "".join(random.choices("ABCDEF区", k=random.randrange(24)))) for scope in range(6000)]
     wanted = [(scope, edited(name)) for scope, name in offered]
     pairs = [(scope, name, source, edit_distance(name, source)) for (scope, name), (_, source) in zip(wanted, offered)]
-    frames = (spark.createDataFrame(names, "scope int, column_name string") for names in (wanted, offered))
-    assert_rows(nearest_names(*frames, ["scope"]), [pair for pair in pairs if pair[-1] <= 2])
+    rows = [(*name, False) for name in wanted] + [(*name, True) for name in offered]
+    names = spark.createDataFrame(rows, "scope int, column_name string, is_offered boolean")
+    assert_rows(nearest_names(names, ["scope"], bucket_size), [pair for pair in pairs if pair[-1] <= 2])
 
 
 def family_of(declared: str | None) -> str | None:
