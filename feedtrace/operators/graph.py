@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins and aggregations, for graphs of any depth.
+"""Graph searches as repeated joins and aggregations, for graphs of any depth.
 
 Nodes are long integers and ``edges`` has ``src`` and ``dst``. Every pass is written to the shared folder, so plans
 stay short and a lost executor costs at most the pass under way. Nothing is collected but a few counts per pass.
@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import accumulate
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedtrace.operators.skew import lookup_join
@@ -20,9 +20,8 @@ from feedtrace.workspace import Snapshot, materialize, run_together
 
 # Doubling the strides may take this many joined rows per original edge.
 _DOUBLING_BUDGET = 8
-
-# How far pointers are followed when nodes are merged. More steps mean fewer passes; the result is the same.
-_POINTER_STEPS = 3
+# A join of this size is cheap in any graph.
+_FREE_ROWS = 250_000
 
 
 class NodeIndex:
@@ -60,7 +59,7 @@ FEWEST_HOPS = Measure(F.min, "1", add)
 _MOST_HOPS = Measure(F.max, "1", lambda hops, further: F.coalesce(F.try_add(hops, further), hops))
 
 
-def _both_ends(edges: DataFrame) -> DataFrame:
+def both_ends(edges: DataFrame) -> DataFrame:
     """Each edge seen from either end: ``node``, the ``other`` end, and whether it ``leaves`` the node."""
     return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, other, leaves)")
 
@@ -68,7 +67,7 @@ def _both_ends(edges: DataFrame) -> DataFrame:
 def walks_through(edges: DataFrame) -> DataFrame:
     """The number of two-hop ``walks`` with each ``node`` in the middle, and whether it ``is_fed`` by any edge."""
     walks = F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS walks")
-    return _both_ends(edges).groupBy("node").agg(walks, F.expr("count_if(NOT leaves) > 0 AS is_fed"))
+    return both_ends(edges).groupBy("node").agg(walks, F.expr("count_if(NOT leaves) > 0 AS is_fed"))
 
 
 class _Strides:
@@ -81,14 +80,29 @@ class _Strides:
 
     def __init__(self, rows: DataFrame, weighted: Mapping[str, Measure], budget: int | None = None):
         self.stored, self._weighted = Snapshot(rows), weighted
-        self._budget = budget or _DOUBLING_BUDGET * self.stored.count
-        # One row per power of two.
+        self._budget = budget or max(_DOUBLING_BUDGET * self.stored.count, _FREE_ROWS)
+
+    @cached_property
+    def _node_sizes(self) -> list[Row]:
+        """The nodes summed up by the number of walks through them, one row per power of two."""
         by_size = walks_through(self.stored.rows).groupBy(F.expr("ceil(log2(walks + 1))"))
-        sizes = sorted(by_size.agg(F.sum("walks"), F.max("walks"), F.count_if("is_fed")).collect())
-        costs = accumulate(total for _, total, _, _ in sizes)
-        affordable = [most for (_, _, most, _), cost in zip(sizes, costs) if cost <= self._budget]
-        self._hub_walks = None if len(affordable) == len(sizes) else max(affordable, default=0)
-        self.fed_nodes = sum(fed for *_, fed in sizes)
+        totals = ["sum(walks) AS cost", "max(walks) AS most", "count_if(is_fed) AS fed"]
+        return sorted(by_size.agg(*map(F.expr, totals)).collect())
+
+    @property
+    def fed_nodes(self) -> int:
+        return sum(size.fed for size in self._node_sizes)
+
+    def _hubs(self) -> DataFrame | None:
+        """The nodes that don't fit the budget, as ``src``, if there are any."""
+        if self.stored.count**2 <= self._budget:
+            return None
+        costs = accumulate(size.cost for size in self._node_sizes)
+        affordable = [size.most for size, cost in zip(self._node_sizes, costs) if cost <= self._budget]
+        if len(affordable) == len(self._node_sizes):
+            return None
+        is_hub = F.col("walks") > max(affordable, default=0)
+        return walks_through(self.stored.rows).where(is_hub).selectExpr("node AS src")
 
     @classmethod
     def of(cls, edges: DataFrame, measures: Mapping[str, Measure]) -> _Strides:
@@ -98,14 +112,12 @@ class _Strides:
 
     def doubled(self) -> _Strides:
         """Strides that make up any walk of these, apart from at most its first."""
-        rows = onward = self.stored.rows
-        if self._hub_walks is not None:
-            hubs = walks_through(rows).where(F.col("walks") > self._hub_walks).select(F.col("node").alias("src"))
-            onward = lookup_join(rows, hubs, ["src"], "anti")
+        rows, hubs = self.stored.rows, self._hubs()
+        onward = rows if hubs is None else lookup_join(rows, hubs, ["src"], "anti")
         weights = [measure.extend(F.col(f"a.{name}"), F.col(f"b.{name}")) for name, measure in self._weighted.items()]
         joined = rows.alias("a").join(onward.alias("b"), F.expr("a.dst = b.src"))
         walks = joined.select("a.src", "b.dst", *weights).toDF(*rows.columns)
-        if self._hub_walks is not None:
+        if hubs is not None:
             walks = walks.unionByName(lookup_join(rows, hubs, ["src"], "semi"))
         best = [measure.best(F.col(name)).alias(name) for name, measure in self._weighted.items()]
         distinct = walks.groupBy("src", "dst").agg(*best) if best else walks.distinct()
@@ -135,10 +147,8 @@ def _advance(state: DataFrame, strides: DataFrame, measures: Mapping[str, Measur
     return Snapshot(advanced, changed=F.count_if("changed"))
 
 
-def _passes(
-    seeds: DataFrame, edges: DataFrame, measures: Mapping[str, Measure]
-) -> Iterator[tuple[Snapshot, _Strides, bool]]:
-    """After each pass: the state, the strides still to follow, and whether these feed as many nodes as before.
+def _passes(seeds: DataFrame, edges: DataFrame, measures: Mapping[str, Measure]) -> Iterator[tuple[Snapshot, _Strides]]:
+    """The state and the strides still to follow after each pass. Both are discarded by the next one.
 
     Following the strides from the state always gives the same as following the edges from the seeds.
     """
@@ -149,8 +159,8 @@ def _passes(
         advanced, doubled = run_together(spark, advance, strides.doubled)
         state.discard()
         strides.stored.discard()
-        yield advanced, doubled, doubled.fed_nodes == strides.fed_nodes
         state, strides = advanced, doubled
+        yield state, strides
 
 
 def spread(seeds: DataFrame, edges: DataFrame, **measures: Measure) -> DataFrame:
@@ -159,8 +169,8 @@ def spread(seeds: DataFrame, edges: DataFrame, **measures: Measure) -> DataFrame
     ``seeds`` has ``node`` and a starting value per measure. Any other column is a tag that travels along, and each
     tag gets results of its own.
     """
-    for state, strides, _ in _passes(seeds, edges, measures):
-        if not state.totals["changed"] or not strides.fed_nodes:
+    for state, strides in _passes(seeds, edges, measures):
+        if not state.totals["changed"] or not strides.stored.count:
             strides.stored.discard()
             return state.rows.drop("changed")
 
@@ -171,104 +181,18 @@ def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     A node that no stride feeds any more has its final level. Once a pass frees no further node, each of the rest is
     fed by another of them, so all of them lie on or behind a cycle.
     """
-    seeds = nodes.select("node", F.lit(0).alias("level"))
-    for state, strides, is_steady in _passes(seeds, edges, {"level": _MOST_HOPS}):
-        if is_steady or not strides.fed_nodes:
+    seeds, fed_before = nodes.select("node", F.lit(0).alias("level")), None
+    for state, strides in _passes(seeds, edges, {"level": _MOST_HOPS}):
+        if strides.fed_nodes in (0, fed_before):
             marked = state.rows.join(strides.fed().withColumn("is_endless", F.lit(True)), "node", "left")
             return marked.select("node", F.when(F.col("is_endless").isNull(), F.col("level")).alias("level"))
+        fed_before = strides.fed_nodes
 
 
-def _behind_cycles(edges: DataFrame) -> DataFrame:
-    """The nodes whose level is endless."""
+def behind_cycles(edges: DataFrame) -> DataFrame:
+    """The nodes that lie on a cycle or can be reached from one."""
     before = _Strides.of(edges, {})
     while 0 < (after := before.doubled()).fed_nodes < before.fed_nodes:
         before.stored.discard()
         before = after
     return after.fed()
-
-
-def _with_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from ``node, label`` rows, dropping edges with an unlabelled end."""
-    return edges.join(labels.toDF("src", "src_label"), "src").join(labels.toDF("dst", "dst_label"), "dst")
-
-
-def _merged_names(edges: DataFrame, seed: int) -> DataFrame:
-    """A new name (``label``) for each node, taken from nearby in its component and shared with other nodes.
-
-    Each node points at its neighbour with the least hash. Following the pointers soon ends in two nodes that point
-    at each other, and the lesser of the last two nodes visited is the name.
-    """
-    nearest = F.min_by("other", F.xxhash64(F.lit(seed), "other"))
-    pointers = materialize(_both_ends(edges).groupBy("node").agg(nearest.alias("next")))
-    walk = pointers
-    for _ in range(_POINTER_STEPS):
-        walk = walk.select("node", F.col("next").alias("last")).join(pointers.toDF("last", "next"), "last")
-    return materialize(walk.select("node", F.least("last", "next").alias("label")))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """A ``label`` for each node that is the same exactly within a component, direction ignored.
-
-    Each pass merges neighbouring nodes, in the manner of Borůvka's algorithm with random weights, and keeps the edges
-    between the merged nodes. The graph shrinks by a constant factor per pass, whatever its diameter.
-    """
-    renamings = []
-    remaining = Snapshot(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
-    while remaining.count:
-        renamings.append(_merged_names(remaining.rows, seed=len(renamings)))
-        ends = _with_ends(remaining.rows, renamings[-1]).where(F.col("src_label") != F.col("dst_label"))
-        contracted = ends.select(F.least("src_label", "dst_label"), F.greatest("src_label", "dst_label"))
-        previous, remaining = remaining, Snapshot(contracted.toDF("src", "dst").distinct())
-        previous.discard()
-
-    def followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("label", "final"), "label", "left")
-        return joined.select("node", F.coalesce("final", "label").alias("label"))
-
-    # Starting from the last, smallest renaming keeps all these joins together linear in the size of the graph.
-    return reduce(followed_by, [*reversed(renamings), nodes.select("node", F.col("node").alias("label"))])
-
-
-def _with_mirror(edges: DataFrame) -> DataFrame:
-    """Add a reversed copy of the graph on the ids ``-1 - node``, so that one run covers both directions."""
-    return edges.selectExpr("stack(2, src, dst, -1 - dst, -1 - src) AS (src, dst)")
-
-
-def _without_mirror(values: DataFrame, name: str) -> DataFrame:
-    """One row per original node, with its value ``forward`` and its mirror's value ``backward``."""
-    node = F.col("node")
-    forward, backward = F.max(F.when(node >= 0, F.col(name))), F.max(F.when(node < 0, F.col(name)))
-    return values.groupBy(F.greatest(node, -1 - node)).agg(forward, backward).toDF("node", "forward", "backward")
-
-
-def strong_components(edges: DataFrame) -> DataFrame:
-    """A ``label`` for each node on a cycle of two or more, the same for nodes that reach one another.
-
-    Only nodes with endless walks both into and out of them can be on a cycle. Each of those learns the least hash
-    among its ancestors and among its descendants. Where the two agree, it lies on a cycle with that hash's node, as no
-    two ids have the same hash. Edges between nodes that learnt different pairs are on no cycle, and the search repeats
-    on what remains.
-    """
-    forward, backward = F.col("forward"), F.col("backward")
-    endless = _without_mirror(_behind_cycles(_with_mirror(edges)), "node").dropna()
-    inner = _with_ends(edges.where("src <> dst"), endless.select("node", "forward"))
-    remaining = Snapshot(inner.select("src", "dst"))
-    found = [remaining.rows.toDF("node", "label").limit(0)]
-    while remaining.count:
-        both_ways = _with_mirror(remaining.rows)
-        nodes = _both_ends(both_ways).select("node").distinct()
-        seeds = nodes.withColumn("least", F.expr("xxhash64(greatest(node, -1 - node))"))
-        least = materialize(_without_mirror(spread(seeds, both_ways, least=Measure(F.min)), "least"))
-        found.append(least.where(forward == backward).select("node", "forward"))
-        undecided = least.where(forward != backward).select("node", F.struct(forward, backward))
-        alike = _with_ends(remaining.rows, undecided).where(F.col("src_label") == F.col("dst_label"))
-        remaining = Snapshot(alike.select("src", "dst"))
-    labelled = reduce(DataFrame.union, found)
-    return lookup_join(labelled, labelled.groupBy("label").count().where("count > 1"), ["label"], "semi")
-
-
-def describe_groups(labelled: DataFrame) -> DataFrame:
-    """Replace each node's ``label`` by the ``first`` node and the ``size`` of its group."""
-    stored = materialize(labelled)
-    groups = stored.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    return lookup_join(stored, groups, ["label"]).drop("label")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.functions.stages import OUTPUT
-from feedtrace.operators import graph
+from feedtrace.operators.components import connected_components, describe_groups, strong_components
 from feedtrace.operators.event_log import (
     COLUMN,
     DATASET,
@@ -22,7 +22,7 @@ from feedtrace.operators.event_log import (
     stated_dataset_edges,
 )
 from feedtrace.operators.events import NO_DESCRIPTION
-from feedtrace.operators.graph import FEWEST_HOPS, Measure, NodeIndex
+from feedtrace.operators.graph import FEWEST_HOPS, Measure, NodeIndex, levels, spread
 from feedtrace.operators.reach import reach_counts
 from feedtrace.operators.skew import lookup_join
 from feedtrace.operators.spec_edges import IDENTITY
@@ -57,7 +57,7 @@ def column_origins(events: DataFrame) -> DataFrame:
     origins = edges.select(F.col("src").alias("node")).subtract(edges.select("dst"))
     seeds = origins.withColumns({"origin": F.col("node"), "hops": F.lit(0), "unmodified": F.lit(True)})
     only_copied = Measure(F.bool_or, "is_copy", and_)
-    reached = graph.spread(seeds, edges, hops=FEWEST_HOPS, unmodified=only_copied).where("hops > 0")
+    reached = spread(seeds, edges, hops=FEWEST_HOPS, unmodified=only_copied).where("hops > 0")
     origin = _prefixed("origin", COLUMN)
     named = index.decode(index.decode(reached, "node", COLUMN), "origin", origin)
     return named.select(*COLUMN, *origin, "hops", "unmodified")
@@ -70,7 +70,7 @@ def inherited_descriptions(events: DataFrame) -> DataFrame:
     described = materialize(index.nodes.join(current_columns(events).where(has_text).drop("type"), COLUMN))
     seeds = described.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("nearest"))
     nearest = Measure(F.min, "struct(1 AS hops)", lambda way, on: way.withField("hops", way["hops"] + on["hops"]))
-    reached = graph.spread(seeds, edges.where("is_copy"), nearest=nearest)
+    reached = spread(seeds, edges.where("is_copy"), nearest=nearest)
     heirs = index.decode(reached.select("node", "nearest.*").where("hops > 0"), "node", COLUMN)
     source = _prefixed("source", COLUMN)
     sources = described.toDF(*source, "source", "description")
@@ -83,7 +83,7 @@ def unused_columns(events: DataFrame, final_dataset: str = OUTPUT) -> DataFrame:
     edges = materialize(edges.select("src", "dst"))
     is_final = F.col("dataset") == final_dataset
     seeds = index.nodes.where(is_final).select("node", F.lit(True).alias("is_used"))
-    used = graph.spread(seeds, edges.toDF("dst", "src"), is_used=Measure(F.bool_or))
+    used = spread(seeds, edges.toDF("dst", "src"), is_used=Measure(F.bool_or))
     read = edges.select(F.col("src").alias("node")).distinct().join(used, "node", "left").fillna(False)
     return (
         current_columns(events)
@@ -109,21 +109,21 @@ def dataset_impact(events: DataFrame) -> DataFrame:
 def build_order(events: DataFrame) -> DataFrame:
     """The level at which each dataset can be rebuilt after all its inputs; ``blocked`` if a cycle is in the way."""
     index, edges = _dataset_graph(events)
-    named = index.decode(graph.levels(index.nodes, edges), "node", DATASET)
+    named = index.decode(levels(index.nodes, edges), "node", DATASET)
     return named.select(*DATASET, F.col("level").alias("build_level"), F.col("level").isNull().alias("blocked"))
 
 
 def _named_groups(index: NodeIndex, labelled: DataFrame, kind: str, *extra: str) -> DataFrame:
     """Each labelled dataset with the name of its group's first member and its size, from an ordered index."""
     first = _prefixed(kind, DATASET)
-    named = index.decode(index.decode(graph.describe_groups(labelled), "node", DATASET), "first", first)
+    named = index.decode(index.decode(describe_groups(labelled), "node", DATASET), "first", first)
     return named.select(*DATASET, *first, F.col("size").alias(f"{kind}_size"), *extra)
 
 
 def components(events: DataFrame) -> DataFrame:
     """Group the datasets into graphs that have no edge to one another."""
     index, edges = _dataset_graph(events, ordered=True)
-    return _named_groups(index, graph.connected_components(index.nodes, edges), "component")
+    return _named_groups(index, connected_components(index.nodes, edges), "component")
 
 
 def cycles(events: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def cycles(events: DataFrame) -> DataFrame:
     edges = materialize(edges)
     self_feeding = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), "dst")
     labelled = (
-        graph.strong_components(edges)
+        strong_components(edges)
         .join(self_feeding, "node", "full")
         .select(
             "node",

@@ -11,7 +11,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from feedtrace.operators import graph
+from feedtrace.operators import components, graph
 from feedtrace.operators.reach import reach_counts
 from tests.support import assert_rows, rows_of
 
@@ -23,14 +23,26 @@ def hub(centre: int, width: int) -> list[tuple]:
     return [edge for n in range(1, width + 1) for edge in [(centre - n, centre), (centre, centre + n)]]
 
 
+def side_by_side(*shapes: list[tuple]) -> list[tuple]:
+    """One graph that holds each shape on nodes of its own."""
+    edges, offset = [], 0
+    for shape in shapes:
+        edges += [(start + offset, end + offset) for start, end in shape]
+        offset += max(map(max, shape)) + 1
+    return edges
+
+
+LONG_CHAIN = list(pairwise(_random.sample(range(300), 300)))
+HUB_BEFORE_A_CHAIN = [*hub(100, 100), *pairwise(range(200, 300))]
+LONG_CYCLE_WITH_TAILS = [(node, (node + 1) % 70) for node in range(70)] + [(70, 3), (40, 71), (71, 72)]
+CHAIN_OF_LOOPS = [edge for n in range(0, 40, 2) for edge in [(n, n + 1), (n + 1, n), (n, n + 2)]]
+LOOP_THROUGH_HUBS = [*hub(100, 100), *hub(300, 100), *hub(500, 100), (599, 201)]
+RANDOM = [(_random.randrange(150), _random.randrange(150)) for _ in range(210)]
+
 GRAPHS = {
     "no edges": [(0, 0)],
-    "long chain": list(pairwise(_random.sample(range(300), 300))),
-    "long cycle with tails": [(node, (node + 1) % 70) for node in range(70)] + [(70, 3), (40, 71), (71, 72)],
-    "chain of loops": [edge for n in range(0, 40, 2) for edge in [(n, n + 1), (n + 1, n), (n, n + 2)]],
-    "costly hub": [*hub(60, 60), *pairwise(range(120, 220))],
-    "loop through hubs": [*hub(60, 60), *hub(180, 60), *hub(300, 60), (359, 121)],
-    "random": [(_random.randrange(150), _random.randrange(150)) for _ in range(210)],
+    "acyclic": side_by_side(LONG_CHAIN, HUB_BEFORE_A_CHAIN),
+    "cyclic": side_by_side(LONG_CYCLE_WITH_TAILS, CHAIN_OF_LOOPS, LOOP_THROUGH_HUBS, RANDOM),
 }
 
 
@@ -65,6 +77,12 @@ class Example:
         self.loops = {loop for loop in mutual if len(loop) > 1}
 
 
+@pytest.fixture(autouse=True)
+def small_hubs_are_costly(monkeypatch):
+    """Make these small graphs take the way around hubs that large ones take."""
+    monkeypatch.setattr(graph, "_FREE_ROWS", 1)
+
+
 @pytest.fixture(params=GRAPHS)
 def example(request, spark) -> Example:
     return Example(spark, GRAPHS[request.param])
@@ -98,16 +116,14 @@ def test_levels(example):
 def test_connected_components(example):
     undirected = example.pairs + [(end, start) for start, end in example.pairs]
     expected = {frozenset(distances(undirected, node)) for node in example.ids}
-    assert groups_of(graph.connected_components(example.nodes, example.edges)) == expected
+    assert groups_of(components.connected_components(example.nodes, example.edges)) == expected
 
 
 def test_strong_components(example):
-    assert groups_of(graph.strong_components(example.edges)) == example.loops
+    assert groups_of(components.strong_components(example.edges)) == example.loops
 
 
-@pytest.mark.parametrize(
-    ("name", "hub_walks"), [("random", 0), ("random", 3), ("long cycle with tails", 1), ("costly hub", 64)]
-)
+@pytest.mark.parametrize(("name", "hub_walks"), [("cyclic", 0), ("cyclic", 3), ("acyclic", 64)])
 def test_reach_counts_do_not_depend_on_which_nodes_are_hubs(spark, name, hub_walks):
     example = Example(spark, GRAPHS[name])
     nodes = example.nodes.withColumn("group", F.expr("node div 4"))
