@@ -183,7 +183,7 @@ def dated_outcome(configs: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def strict_check(configs: DataFrame, notices: DataFrame) -> DataFrame:
-    """Judge each feed's folder as a whole: first the number of files, then their names. Dates play no part."""
+    """Check each feed's folder as a whole: first the number of files, then their names. Dates play no part."""
     per_feed = (
         classify(feed_files(configs, notices))
         .groupBy("feed_id")

@@ -5,15 +5,12 @@ A collection is a DataFrame with one row per file and the file's text in ``body`
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtrace.filesystem import Location
 from feedtrace.functions.arrays import computed_once
 from feedtrace.functions.csv_text import has_header, header_of, split_cells, split_records
-from feedtrace.sources.listings import list_files
 
 # RFC 4180: quotes are doubled, a backslash is ordinary, and padding is content.
 CSV_DIALECT = {
@@ -34,19 +31,21 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = True, multi_lin
     return reader.csv(path, inferSchema=infer_types)
 
 
+def _plain_path(uri: str) -> Column:
+    """A file's URI without its scheme and its percent escapes. A plus sign in a path is just that."""
+    escaped = F.replace(F.regexp_replace(uri, r"\A[^/]*/+", ""), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("path")
+
+
 def read_text_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Read ``<namespace>/<dataset>.<extension>`` files below a folder as ``file_id, namespace, dataset, body``.
 
-    Empty files are included. Spark's file readers skip them, but an empty spec is something to report.
+    Empty files are included. Spark lists them but reads no row from them, and an empty spec is something to report.
     """
-    root = Location(spark, folder).uri()
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    listing = list_files(spark.createDataFrame([(quote(root, safe=":/"), "")], "root string, folder string"))
-    empty = listing.where((F.col("size_bytes") == 0) & F.col("file_key").endswith(f".{extension}"))
-    files = texts.select(path.alias("path"), F.col("value").alias("body")).union(
-        empty.select(F.concat(F.lit(f"{root}/"), "file_key"), F.lit(""))
-    )
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
+    bodies = texts.select(_plain_path("_metadata.file_path"), F.col("value").alias("body"))
+    files = listed.select(_plain_path("uri")).join(bodies, "path", "left")
     parts = rf"([^/]+)/([^/]+)\.{extension}\z"
     return files.select(
         F.xxhash64("path").alias("file_id"),

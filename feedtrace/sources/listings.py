@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,7 +50,7 @@ def list_landing_folders(configs: DataFrame, store: str) -> DataFrame:
 
     ``store`` is what precedes a bucket name: ``s3://``, say, or a mounted folder such as ``/mnt/landing/``.
     """
-    store = store if store.endswith("/") else f"{store}/"
+    store = (store if "://" in store else os.path.abspath(store)).removesuffix("/") + "/"
     folders = configs.select(
         F.concat(F.lit(store), "bucket").alias("root"), F.regexp_replace("prefix", r"[^/]+\z", "").alias("folder")
     )

@@ -52,7 +52,7 @@ def check_long_files(spec_files: DataFrame) -> DataFrame:
     """Tell for each long file whether it can be loaded.
 
     Adds ``status``, ``row_count``, ``bad_rows`` and ``first_bad_row`` (rows whose record type isn't a number) and
-    ``absent_headers``. Each file is judged within its own row, so there is no shuffle.
+    ``absent_headers``. Each file is checked within its own row, so there is no shuffle.
     """
     body, header, rows = F.col("body"), F.col("header"), F.col("rows")
 

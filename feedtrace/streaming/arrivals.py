@@ -41,7 +41,7 @@ def watch_arrivals(
     ``naming_errors`` as they arrive.
 
     A file dated after ``today`` isn't counted unless it is announced again later. For a job that keeps running, pass
-    ``None`` to judge each batch by the UTC date on which it is processed.
+    ``None`` to check each batch against the UTC date on which it is processed.
     """
     spark = notices.sparkSession
 

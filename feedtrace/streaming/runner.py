@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtrace.session import STATE_STORE_SETTINGS, default_settings
+from feedtrace.session import temporary_settings
 from feedtrace.sinks.stored_table import StoredTable
 
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -33,6 +46,19 @@ class RunningJob:
             query.stop()
 
 
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session for the moment in which a starting query copies it."""
+    with _starting:
+        settings = {key: spark.conf.get(key, default) for key, default in STATE_STORE_SETTINGS.items()}
+        if spark.sparkContext.master.startswith("local"):
+            # Each partition has a store of its own to commit. On one machine, more than one per core only costs time.
+            key = "spark.sql.shuffle.partitions"
+            settings[key] = str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))
+        with temporary_settings(spark, settings):
+            yield
+
+
 def start(
     stream: DataFrame,
     load_batch: Callable[[DataFrame, int], None],
@@ -48,7 +74,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    with default_settings(stream.sparkSession, STATE_STORE_SETTINGS):
+    with _stream_settings(stream.sparkSession):
         return writer.foreachBatch(load_batch).start()
 
 

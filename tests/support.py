@@ -100,21 +100,6 @@ def selected_queries(request: pytest.FixtureRequest, spark: SparkSession, tables
         pool.shutdown(cancel_futures=True)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stop(Exception):
     """The job was cut off."""
 

@@ -7,12 +7,15 @@ import json
 import sys
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from http.client import HTTPConnection
 
 import pytest
 from pyspark import cloudpickle
 
+from feedtrace import cli
 from feedtrace.plans.event_log import deliver_events
+from feedtrace.sinks.files import write_events
 from feedtrace.sinks.lineage_server import LineageServer
 from tests.support import assert_rows, frame, saved_json
 
@@ -80,6 +83,13 @@ def test_failures_are_reported_and_only_they_are_sent_again(spark, tmp_path, cap
     assert_rows(receipts.select("event_id", "accepted"), [(name, True) for name in "abcdef"])
 
 
+def test_saved_events_are_delivered_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "LineageServer", partial(ScriptedServer, script={"a": [201], "b": [422]}))
+    write_events(events_of(spark, "ab"), f"{tmp_path}/events")
+    cli.main(f"deliver-events --events {tmp_path}/events --server http://x.invalid --output {tmp_path}/sent".split())
+    assert [(row["event_id"], row["status_code"]) for row in saved_json(tmp_path / "sent/failures")] == [("b", 422)]
+
+
 def test_a_server_needs_an_http_url():
     with pytest.raises(ValueError, match="http or https"):
         LineageServer("lineage.invalid:5000")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from feedtrace.operators.skew import lookup_join, with_position, with_previous
 from feedtrace.queries import accounts, arrivals, events, files, metrics, specs
+from feedtrace.session import temporary_settings
 from feedtrace.workspace import materialize, shared_folder
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of
 
 # Makes small tables look large: nothing is broadcast, and a few kilobytes count as a hot partition.
 LARGE_TABLES = {
@@ -33,7 +34,7 @@ def plan_of(result) -> str:
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key, and many of those one value."""
-    with settings(spark, LARGE_TABLES):
+    with temporary_settings(spark, LARGE_TABLES):
         yield spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 997) key", "id % 7 div 5 value")
 
 
@@ -71,7 +72,7 @@ def test_previous_values_equal_a_window_over_the_whole_group(skewed):
     ],
 )
 def test_plans_need_no_broadcast_no_product_and_no_python(spark, awkward_dir, query):
-    with settings(spark, LARGE_TABLES):
+    with temporary_settings(spark, LARGE_TABLES):
         assert not re.search("Broadcast|Cartesian|Python|InArrow", plan_of(query(spark, awkward_dir)))
 
 
@@ -87,7 +88,7 @@ def test_plans_need_no_broadcast_no_product_and_no_python(spark, awkward_dir, qu
     ],
 )
 def test_filters_and_column_lists_reach_the_scan(spark, awkward_dir, query, pushed, unread):
-    with settings(spark, LARGE_TABLES):
+    with temporary_settings(spark, LARGE_TABLES):
         ((filters, schema),) = re.findall(r"PushedFilters: (.*), ReadSchema: (.*)", plan_of(query(spark, awkward_dir)))
     assert pushed in filters
     assert unread not in schema
