@@ -8,18 +8,28 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.filesystem import Location
+from feedtrace.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a finished action's shuffle files stay on disk until the next garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scratch_snapshots: ContextVar[list[Snapshot] | None] = ContextVar("scratch_snapshots", default=None)
+_Arguments = ParamSpec("_Arguments")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session without one gets a temporary folder instead."""
@@ -54,6 +64,25 @@ class Snapshot:
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
         self.totals = observation.get
         self.count = self.totals["count"]
+        self._is_kept = False
+        self._join_scratch()
+
+    def _join_scratch(self) -> None:
+        if (made := _scratch_snapshots.get()) is not None:
+            made.append(self)
+
+    def keep(self) -> DataFrame:
+        """Let ``rows`` outlive the :func:`scratch_space` that they were made in, and return them."""
+        self._is_kept = True
+        return self.rows
+
+    def leave_scratch(self) -> None:
+        """Free the folder, or hand it to the enclosing scratch space if it is to be kept."""
+        if self._is_kept:
+            self._is_kept = False
+            self._join_scratch()
+        else:
+            self.discard()
 
     def discard(self) -> None:
         """Free the folder that this snapshot made. ``rows`` can't be read afterwards."""
@@ -65,8 +94,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Snapshot(rows).rows
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free the working data of a block: shuffle files after each action, and at its end the snapshots not kept."""
+    made: list[Snapshot] = []
+    token = _scratch_snapshots.set(made)
+    try:
+        with temporary_settings(spark, _FREE_SHUFFLE_FILES):
+            yield
+    finally:
+        _scratch_snapshots.reset(token)
+        for snapshot in made:
+            snapshot.leave_scratch()
+
+
+def stored_result(step: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a step, whose first argument is a DataFrame, store its result and free all its other working data."""
+
+    @wraps(step)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        with scratch_space(next(iter((*args, *kwargs.values()))).sparkSession):
+            return Snapshot(step(*args, **kwargs)).keep()
+
+    return run
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
