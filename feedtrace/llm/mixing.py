@@ -107,7 +107,7 @@ def plan_mix(
     max_epochs: int = 1,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of ``budget_share`` times all words of ``docs``, in which no document occurs over ``max_epochs`` times.
+    """Plan a mix of ``budget_share`` times all words of ``docs``, taking no document over ``max_epochs`` times.
 
     ``weights`` maps each ``source`` to its weight (others get none), or is a list dealt in turn to the sources in code
     point order. Documents are taken whole; the one that crosses the budget is taken if half of it fits. Words are

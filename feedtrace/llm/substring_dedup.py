@@ -169,8 +169,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, anchors_per_bloc
     """Remove every word covered by ``window`` consecutive words that a document with a smaller id also has.
 
     Each row comes back as ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept words joined by one space) and
-    ``removed`` (spans of word positions from 0, end excluded). ASCII white space separates words, and windows are judged
-    on the input. ``anchors_per_block`` trades the sketch's size against needless work; results don't depend on it.
+    ``removed`` (spans of word positions from 0, end excluded). ASCII white space separates words, and windows are
+    judged on the input. ``anchors_per_block`` trades the sketch's size against needless work, and changes no result.
 
     A null text has no words. Repeats within a document stay. Rows that share an id take nothing from each other, and a
     row with a null id neither loses words nor makes others lose any.

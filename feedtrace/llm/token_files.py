@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,12 @@ _SEGMENT_IDS = 2**20
 _SEGMENTS_PER_TASK = 16
 
 
+def _open_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI as Hadoop writes it, which is unescaped and has its own name for S3."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 @lru_cache(maxsize=1)
 def _encoder(file: TokenizerFile, id_type: np.dtype) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to packed ids. A worker keeps its latest one, and so its cache, from task to task."""
@@ -119,7 +126,7 @@ def _write_ranges(ordered: DataFrame, uri: str, id_type: np.dtype, lengths: np.n
         if (first := next(parts, None)) is None:
             return
         code, name = CanonicalCode(lengths), f"tokens-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.huff"
-        store, path = FileSystem.from_uri(uri)
+        store, path = _open_store(uri)
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{name}") as out:
             offset = out.write(struct.pack(_FILE_HEADER, _MAGIC, len(lengths), block_size) + lengths.tobytes())
@@ -165,7 +172,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = Location(spark, folder).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = FileSystem.from_uri(uri)
+        store, path = _open_store(uri)
         for name, entries in groupby((entry for batch in batches for entry in batch.to_pylist()), itemgetter("file")):
             with store.open_input_file(f"{path}/{name}") as source:
                 header = source.read(struct.calcsize(_FILE_HEADER))
