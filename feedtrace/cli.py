@@ -102,7 +102,7 @@ def transfer_columns(spark: SparkSession, source_csv: str, target_csv: str, outp
 
 def transfer_pairs(spark: SparkSession, files: str, output: str) -> None:
     """Do what transfer-columns does for the staging and output file of every namespace."""
-    transfers.transfer_file_pairs(read_text_files(spark, files, "csv"), output, as_files=True)
+    transfers.transfer_file_pairs(read_text_files(spark, files, "csv"), output)
 
 
 def map_staging(spark: SparkSession, specs: str, namespace: str, rec_type: int, source_csv: str, output: str) -> None:

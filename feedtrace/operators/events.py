@@ -30,17 +30,13 @@ from feedtrace.functions.stages import (
     record_type_of,
 )
 from feedtrace.functions.text import or_default, stable_uuid
-from feedtrace.functions.times import ceil_div, utc_literal, utc_now
-from feedtrace.operators.skew import on_all_cores
+from feedtrace.functions.times import utc_literal, utc_now
 from feedtrace.operators.spec_model import in_stage
 from feedtrace.schemas import COLUMN_LINEAGE, DATASETS
 
 COMPLETE = "COMPLETE"
 NO_DESCRIPTION = "No description available"
 
-# How many fields an event with nothing but column lineage covers before the next one begins.
-FIELDS_PER_EVENT = 2000
-
 
 def as_fields(
     columns: DataFrame, column_type: Column, description: Column | None = None, keep: Sequence[str] = ()
@@ -75,10 +71,10 @@ def schema_facets(fields: DataFrame) -> DataFrame:
     return fields.groupBy("namespace", "dataset").agg(ordered_list(field, "ordinal").alias("fields"))
 
 
-def lineage_facets(edges: DataFrame, *split_by: str) -> DataFrame:
+def lineage_facets(edges: DataFrame) -> DataFrame:
     """One row per ``namespace`` and ``dataset`` with incoming edges, nested by field in ``column_lineage``."""
     input_field = record(namespace=F.col("namespace"), name=F.col("in_dataset"), field=F.col("in_field"))
-    facet, transformation = ["namespace", "dataset", *split_by], ["transformation_type", "transformation_description"]
+    facet, transformation = ["namespace", "dataset"], ["transformation_type", "transformation_description"]
     return (
         edges.withColumnsRenamed({"out_dataset": "dataset", "out_field": "field"})
         .groupBy(*facet, "field", *transformation)
@@ -164,7 +160,6 @@ def job_events(jobs: DataFrame, inputs: Column, outputs: Column, event_time: dat
 def build_events(jobs: DataFrame, fields: DataFrame, edges: DataFrame | None, event_time: datetime | None) -> DataFrame:
     """One event per job. All of its datasets carry their schema, and the output its column lineage."""
     job_key = ["namespace", "job_name", "producer", "output_dataset"]
-    jobs = on_all_cores(jobs, "output_dataset", "namespace")
     if edges is None:
         jobs = jobs.withColumn("column_lineage", F.lit(None).cast(COLUMN_LINEAGE))
     else:
@@ -179,21 +174,16 @@ def build_events(jobs: DataFrame, fields: DataFrame, edges: DataFrame | None, ev
         .join(schema_facets(fields), ["namespace", "dataset"], "left")
     )
     dataset = F.struct("namespace", "dataset", "fields", "lineage")
-    nested = mentions.groupBy(*job_key).agg(ordered_list(dataset, "place").alias("datasets"))
+    in_order = F.sort_array(F.collect_list(record(place=F.col("place"), dataset=dataset)))["dataset"]
+    nested = mentions.groupBy(*job_key).agg(in_order.alias("datasets"))
     return job_events(nested, F.slice("datasets", 2, F.size("datasets")), F.slice("datasets", 1, 1), event_time)
 
 
 def edge_events(edges: DataFrame, producer: str, event_time: datetime | None) -> DataFrame:
-    """Events that carry just the column lineage of each dataset, with the datasets that it cites as inputs.
-
-    A spec kept as a table can be of any length, so its edges are divided by the ``ordinal`` of their field, and a very
-    wide dataset gets several events that together hold them all.
-    """
-    parts = edges.withColumn("part", ceil_div(F.col("ordinal").cast("bigint"), FIELDS_PER_EVENT))
-    later_part = F.nullif(F.col("part"), F.lit(1))
-    jobs = lineage_facets(parts, "part").withColumns(
+    """One event per dataset that carries just its column lineage, with the datasets that it cites as inputs."""
+    jobs = lineage_facets(edges).withColumns(
         {
-            "job_name": F.concat_ws("-", F.lit("Trace"), "dataset", later_part),
+            "job_name": F.concat(F.lit("Trace-"), "dataset"),
             "producer": F.lit(producer),
             "output_dataset": F.col("dataset"),
         }

@@ -25,14 +25,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("key_hash")
 
 
-def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by ``keys`` to every core, before work that is far larger than the rows themselves.
-
-    Spark sizes tasks by input bytes and would otherwise give such work to one or two of them.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 without passing a whole group through one task.
 

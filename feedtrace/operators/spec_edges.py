@@ -22,7 +22,7 @@ from feedtrace.functions.stages import (
     record_type_of,
 )
 from feedtrace.functions.text import comma_items
-from feedtrace.operators.skew import lookup_join, on_all_cores
+from feedtrace.operators.skew import lookup_join
 from feedtrace.operators.spec_model import (
     column_paths,
     composite_keys,
@@ -100,7 +100,7 @@ def column_edges(spec: DataFrame) -> DataFrame:
         .agg(F.bool_or("is_key").alias("is_key"))
         .where("NOT is_key")
     )
-    keys = on_all_cores(composite_keys(spec.where(in_stage(TRANSPOSE) | in_stage(OUTPUT))), "namespace", "column_name")
+    keys = composite_keys(spec.where(in_stage(TRANSPOSE) | in_stage(OUTPUT)))
     all_hops = _with_keys(copies, keys, name_for(STAGING, record_type_of(F.col("dataset"))))
     # Hops into the output have no input yet, and get one per intermediate.
     feeders = intermediates(named_rows(spec)).withColumn("out_dataset", F.lit(OUTPUT))
@@ -123,8 +123,7 @@ def output_edges_by_record_type(spec: DataFrame) -> DataFrame:
 def staging_matched_edges(spec: DataFrame) -> DataFrame:
     """Edges for output names found in staging: through the transpose if it has the name too, else directly.
 
-    ``is_fallback`` marks the direct edges that bypass an existing transpose, and ``ordinal`` is the name's first
-    position in the output spec.
+    ``is_fallback`` marks the direct edges that bypass an existing transpose.
     """
     record_type, in_transpose = F.col("record_type"), F.col("in_transpose")
     staging, transpose = name_for(STAGING, record_type), name_for(TRANSPOSE, record_type)
@@ -135,7 +134,7 @@ def staging_matched_edges(spec: DataFrame) -> DataFrame:
     )
     copies = hops.where("matches").withColumn("join_condition", F.lit(None).cast("string"))
     is_fallback = F.col("has_transpose") & ~in_transpose
-    return _edges(copies, is_fallback.alias("is_fallback"), F.col("first_ordinal").alias("ordinal"))
+    return _edges(copies, is_fallback.alias("is_fallback"))
 
 
 def base_edges(spec: DataFrame) -> DataFrame:
@@ -187,10 +186,8 @@ def _stage_candidates(spec: DataFrame) -> DataFrame:
 
 
 def all_stage_composite_edges(spec: DataFrame) -> DataFrame:
-    """Composite edges at every stage, naming all datasets of the stage before as possible sources.
-
-    ``ordinal`` is the position of the key in the spec that declares it.
-    """
+    """Composite edges at every stage, naming all datasets of the stage before as possible sources."""
     hops = lookup_join(composite_keys(spec), _stage_candidates(named_rows(spec)), ["namespace", "dataset"])
-    fanned_out = on_all_cores(hops, "namespace", "column_name").withColumn("in_dataset", F.explode("candidates"))
-    return _edges(fanned_out, "ordinal")
+    # The join leaves a namespace's keys together, and the fan-out multiplies them.
+    balanced = hops.hint("rebalance", "namespace", "column_name")
+    return _edges(balanced.withColumn("in_dataset", F.explode("candidates")))

@@ -61,18 +61,17 @@ def transfer_csv_files(spark: SparkSession, source_csv: str, target_csv: str, ou
     return transfer_common_columns(source, target, output_dir, (source_csv, target_csv))
 
 
-def transfer_file_pairs(files: DataFrame, output_dir: str, as_files: bool = False) -> DataFrame:
+def transfer_file_pairs(files: DataFrame, output_dir: str) -> DataFrame:
     """Transfer the common columns of each namespace's staging and output file, and return a summary per pair.
 
-    ``pairs`` keeps each resulting CSV file the way that the sources are kept, as the ``body`` of a row, which spares
-    the file system millions of small files. ``as_files`` also writes each to ``files/namespace=<namespace>``.
+    Each pair's rows are written as CSV to ``files/namespace=<namespace>``. ``pairs`` holds the summaries, each with the
+    same CSV text as its ``body``, for readers that want one table rather than many small files.
     """
     pairs = write_parquet(data_files.transfer_pairs(data_files.compare_pairs(files)), f"{output_dir}/pairs")
-    if as_files:
-        # The text writer ends each value with a line break of its own.
-        bodies = pairs.dropna(subset="body").select("namespace", F.left("body", F.length("body") - 1))
-        writer = bodies.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("namespace").text(f"{output_dir}/files")
+    # The text writer ends each value with a line break of its own.
+    bodies = pairs.dropna(subset="body").select("namespace", F.left("body", F.length("body") - 1))
+    writer = bodies.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("namespace").text(f"{output_dir}/files")
     return pairs.drop("body")
 
 

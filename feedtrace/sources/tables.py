@@ -9,11 +9,6 @@ from feedtrace.schemas import TABLES
 # Tables whose rows are whole files, which cost far more to parse than to read.
 _DOCUMENT_TABLES = {"spec_files", "data_files", "schema_docs", "event_bundles"}
 
-# Parquet splits only between row groups, which writers usually close at this size.
-_ROW_GROUP_BYTES = 128 * 2**20
-# Below this size, parsing takes less time than a shuffle does.
-_WORTH_SPREADING_BYTES = 2**19
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
@@ -22,11 +17,7 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares the job that would infer one.
 
-    A table of documents with too few row groups to occupy all cores is dealt out to them. A large one isn't shuffled.
+    Documents compress so well that one split of their table can hold most of the work, so they are rebalanced.
     """
     table = spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
-    if name not in _DOCUMENT_TABLES:
-        return table
-    size, cores = table._jdf.queryExecution().analyzed().stats().sizeInBytes(), spark.sparkContext.defaultParallelism
-    is_poorly_split = _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores, table.columns[0]) if is_poorly_split else table
+    return table.hint("rebalance") if name in _DOCUMENT_TABLES else table

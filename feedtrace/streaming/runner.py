@@ -51,10 +51,6 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Adjust the session for the moment in which a starting query copies it."""
     with _starting:
         settings = {key: spark.conf.get(key, default) for key, default in STATE_STORE_SETTINGS.items()}
-        if spark.sparkContext.master.startswith("local"):
-            # Each partition has a store of its own to commit. On one machine, more than one per core only costs time.
-            key = "spark.sql.shuffle.partitions"
-            settings[key] = str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))
         with temporary_settings(spark, settings):
             yield
 

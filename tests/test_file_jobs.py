@@ -8,6 +8,7 @@ from urllib.parse import unquote
 import pytest
 
 from feedtrace.plans import data_lineage, transfers
+from feedtrace.queries import files as file_queries
 from feedtrace.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import OUTPUT, STAGING
@@ -53,8 +54,9 @@ def test_a_transfer_never_replaces_a_source(spark, tmp_path):
     assert (tmp_path / "out/data/old.csv").exists()
 
 
-def test_each_pair_is_stored_as_csv_with_its_own_header(spark, awkward_dir, tmp_path):
-    transfers.transfer_file_pairs(read_table(spark, awkward_dir, "data_files"), str(tmp_path), as_files=True)
+def test_the_query_stores_each_pair_as_csv_with_its_own_header(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_queries, "new_folder", lambda *_: str(tmp_path))
+    file_queries.file_pair_transfer(spark, awkward_dir)
     texts = [
         (unquote(path.parent.name.removeprefix("namespace=")), path.read_bytes().decode())
         for path in tmp_path.glob("files/*/part-*")

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedtrace.operators import spec_edges
+from feedtrace.operators.events import build_events, declared_fields, stage_jobs
 from feedtrace.operators.skew import lookup_join, with_position, with_previous
 from feedtrace.queries import accounts, arrivals, events, files, metrics, specs
 from feedtrace.session import temporary_settings
+from feedtrace.sources.tables import read_table
 from feedtrace.workspace import materialize, shared_folder
 from tests.support import assert_rows, rows_of
 
@@ -94,6 +97,13 @@ def test_filters_and_column_lists_reach_the_scan(spark, awkward_dir, query, push
     assert unread not in schema
 
 
+def test_no_lineage_plan_pins_its_number_of_tasks(spark, data_dir):
+    spec, documents = (read_table(spark, str(data_dir / "sf0.1"), name) for name in ("spec_rows", "spec_files"))
+    built = build_events(stage_jobs(spec), declared_fields(spec), spec_edges.column_edges(spec), None)
+    for result in (built, spec_edges.all_stage_composite_edges(spec), documents):
+        assert "REPARTITION_BY_NUM" not in plan_of(result)
+
+
 def test_working_data_goes_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 

@@ -202,15 +202,17 @@ def test_saved_events_carry_exactly_the_returned_edges(spark, awkward_dir, tmp_p
     assert_rows(edges.drop("pos", "is_fallback"), saved_edges(tmp_path))
 
 
-def test_a_very_wide_dataset_is_published_in_several_events(spark, tmp_path):
+@pytest.mark.parametrize("ordinals", [range(1, 4501), [0, 1, 2001]])
+def test_a_dataset_gets_one_event_however_wide_it_is(spark, tmp_path, ordinals):
     rows = [
         {"namespace": "wide", "dataset": dataset, "ordinal": ordinal, "column_name": f"C{ordinal}", "rec_type": 9000}
         for dataset in (STAGING, OUTPUT)
-        for ordinal in range(1, 4501)
+        for ordinal in ordinals
     ]
     edges = spec_lineage.publish_staging_matched_lineage(frame(spark, "spec_rows", rows), str(tmp_path))
-    sizes = {event["id"]: len(list(brute_force.document_edges(event))) for event in saved_json(tmp_path / "events")}
-    assert sorted(sizes.values()) == [500, 2000, 2000]
+    (event,) = saved_json(tmp_path / "events")
+    assert event["job"]["name"] == f"Trace-{INTERMEDIATE}"
+    assert len(list(brute_force.document_edges(event))) == len(ordinals)
     assert_rows(edges.drop("pos", "is_fallback"), saved_edges(tmp_path))
 
 
