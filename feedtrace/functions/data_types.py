@@ -62,11 +62,21 @@ def fits_rule(cell: Column, rule: Column) -> Column:
     )
 
 
+def _is_just_above(number: Column, threshold: int) -> Column:
+    """Whether a number whose nearest double is ``threshold`` lies above it, told by its significant digits.
+
+    Those of a number slightly farther from zero continue the threshold's digits, and those of a nearer one don't.
+    """
+    digits = F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+    own_digits = str(abs(threshold)).strip("0")
+    if threshold < 0:
+        return ~digits.startswith(own_digits)
+    return digits.startswith(own_digits) & (digits != own_digits) & ~number.startswith("-")
+
+
 def number_above(cell: Column, threshold: int) -> Column:
     """Whether the cell, apart from surrounding spaces, is a number greater than ``threshold``."""
     text = F.trim(cell)
     rounded = text.try_cast("double")
-    # Digits beyond a double's precision decide only when it rounds to the threshold itself.
-    exact = text.try_cast(f"decimal(38,{38 - len(str(abs(threshold)))})")
-    is_above = F.when(rounded == threshold, exact > threshold).otherwise(rounded > threshold)
+    is_above = F.when(rounded == threshold, _is_just_above(text, threshold)).otherwise(rounded > threshold)
     return F.when(matches_whole(text, NUMBER), is_above).otherwise(False)

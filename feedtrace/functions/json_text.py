@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A name that no text can know, and so none can forge.
+_CLOSING_MEMBER = f"closed_{uuid.uuid4().hex}"
 
 
 def parse_json(text: Column, schema: str) -> Column:
@@ -19,14 +23,14 @@ def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object; never null.
 
     ``from_json`` alone ignores whatever follows the first value and keeps parts of broken input. Here the text
-    is put in an envelope, whose closing member is reached only if all of the text is well-formed.
+    is put in a list before a closing object, which becomes the second item only if all of the text is one value.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit("["), text, F.lit(f',{{"{_CLOSING_MEMBER}":true}}]'))
 
-    def holds_one_object(parsed: Column) -> Column:
-        return parsed["closed"] & (F.size(parsed["items"]) == 1) & F.get(parsed["items"], 0).isNotNull()
+    def holds_one_object(items: Column) -> Column:
+        return F.get(items, 0).isNotNull() & F.get(items, 1)[_CLOSING_MEMBER]
 
-    return bind(parse_json(envelope, "items array<struct<>>, closed boolean"), holds_one_object).eqNullSafe(True)
+    return bind(parse_json(envelope, f"array<struct<{_CLOSING_MEMBER}: boolean>>"), holds_one_object).eqNullSafe(True)
 
 
 def json_members(text: Column) -> Column:

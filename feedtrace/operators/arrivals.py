@@ -91,17 +91,18 @@ def _dates_by_convention(name: Column) -> Column:
     return F.concat(leading, F.transform(F.slice(patterns, _USUAL_CONVENTIONS + 1, F.size(patterns)), date_in))
 
 
-def classify(files: DataFrame, today: date = date.max) -> DataFrame:
+def classify(files: DataFrame, today: date | None = None) -> DataFrame:
     """Try each feed file's conventions in order against its whole name.
 
     ``status`` is ``dated`` for the first match whose date isn't after ``today``, else ``future`` for the first
     match, else ``bad_name``. The match gives ``convention``, its place ``convention_no``, ``rec_type`` and
-    ``file_date``.
+    ``file_date``. Without ``today`` no date is in the future, so the first match wins.
     """
     name, match = F.col("file_name"), F.col("match")
 
     def rank(found: Column, index: Column) -> Column:
-        return F.when(found != "", record(is_future=found > compact_date(today), index=index, date=found))
+        is_future = found > compact_date(today) if today else F.lit(False)
+        return F.when(found != "", record(is_future=is_future, index=index, date=found))
 
     matched = (
         files.sortWithinPartitions("feed_id")

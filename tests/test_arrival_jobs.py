@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from feedtrace.operators.arrivals import classify, feed_files, feed_listing
+from feedtrace.operators.arrivals import arrival_delays, classify, feed_files, feed_listing, yesterday_check
 from feedtrace.plans.arrivals import ArrivalError, release_complete_dates, require_complete_folder
 from feedtrace.sources.listings import list_landing_folders, read_feed_configs
 from tests.support import assert_rows, frame, saved_json, write_files
@@ -59,6 +59,17 @@ def test_every_convention_is_tried_however_many_a_feed_has(spark):
     assert_rows(classified.select("convention", "convention_no", "rec_type"), expected)
 
 
+def test_the_first_convention_decides_even_if_its_date_is_beyond_the_calendar(spark):
+    patterns = [r"A_(\d{4})_(\d{8})_\d{8}", r"A_(\d{4})_\d{8}_(\d{8})"]
+    conventions = [{"name": pattern, "pattern": pattern} for pattern in patterns]
+    feed = {"feed_id": 1, "bucket": "b", "prefix": "in/", "file_count": 1, "naming_conventions": conventions}
+    configs = frame(spark, "landing_configs", [feed])
+    notices = frame(spark, "landed_files", [{"bucket": "b", "file_key": "in/A_9000_99999999_20250330"}])
+    checked = yesterday_check(configs, notices, date(2025, 3, 31))
+    assert_rows(checked.select("yesterday_files", "invalid_dates", "passed"), [(0, 1, False)])
+    assert_rows(arrival_delays(configs, notices, date(2025, 3, 31)), [])
+
+
 def test_complete_dates_are_released_oldest_first(spark, tmp_path, caplog):
     names = [*delivery("20250330"), *delivery("20250228"), *delivery("20250401")]
     names += ["Cards_9000_20250315.txt", "notes.txt"]

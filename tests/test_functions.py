@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 from random import Random
 
 import pyarrow as pa
@@ -82,6 +83,12 @@ def test_only_complete_json_objects_pass(evaluate):
     assert evaluate(json_text.is_json_object, texts) == [brute_force.json_object(item) is not None for item in texts]
 
 
+def test_text_cannot_close_the_envelope_that_checks_it(evaluate):
+    sample = '{"metric":"m","ts":1,"value":1}'
+    endings = ['],"x":[1', '],"items":[{}', '],"closed":true}', "]", "] [{}", ",{}", ',{"closed":true}]', ',{"x":[1']
+    assert not any(evaluate(json_text.is_json_object, [sample + ending for ending in endings] + ['""', "1", "[{}]"]))
+
+
 def test_last_per_key_drops_null_keys_and_earlier_repeats(evaluate):
     items = [{"key": "b", "n": 1}, {"key": None, "n": 2}, None, {"key": "a", "n": 3}, {"key": "b", "n": 0}]
     kept, nothing, missing = evaluate(lambda value: arrays.last_per_key(value, "key"), [items, [], None])
@@ -116,6 +123,14 @@ def test_cells_are_compared_as_exact_numbers(evaluate):
     assert results == [True] * len(above) + [False] * len(others)
 
 
+@pytest.mark.parametrize("threshold", [10, 25, 0, -10])
+def test_any_number_of_digits_decides_at_the_threshold(evaluate, threshold):
+    tails = ["", ".", "." + "0" * 40, "." + "0" * 40 + "1", "." + "9" * 400, "0" * 50 + "1e-51", "e-999"]
+    cells = [f"{sign}{whole}{tail}" for sign in ("", "+0", "-") for whole in (0, 9, 10, 24, 25) for tail in tails]
+    results = evaluate(lambda cell: data_types.number_above(cell, threshold), cells)
+    assert results == [Decimal(cell) > threshold for cell in cells]
+
+
 def test_times_are_exact_in_the_hour_that_the_session_zone_skips(evaluate):
     moments = [datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 2, 0, 0, 120_000)]
     moments.append(datetime(1969, 12, 31, 23, 59, 58, 1))
