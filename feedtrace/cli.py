@@ -53,6 +53,7 @@ OPTIONS = {
     "source": {"help": "Parquet folder of topic messages, or kafka://host:port"},
     "topic": {"help": "topic to consume"},
     "every": {"help": "keep running with this pause, such as '60 seconds', instead of stopping when caught up"},
+    "batch_size": {"help": "most bytes of files, or messages from Kafka, in one micro-batch", "type": int},
 }
 _INPUT_PATHS = "tables specs files source_csv target_csv config records samples events bundles".split()
 
@@ -162,14 +163,18 @@ def deliver_events(spark: SparkSession, events: str, server: str, output: str) -
     receipts.groupBy("accepted", "status_code").count().show()
 
 
-def replay_topic(spark: SparkSession, source: str, topic: str, output: str, every: str | None = None) -> None:
+def replay_topic(
+    spark: SparkSession, source: str, topic: str, output: str, every: str | None = None, batch_size: int | None = None
+) -> None:
     """Land every message of a topic exactly once."""
-    topics.replay_topic(spark, source, topic, output, every).result()
+    topics.replay_topic(spark, source, topic, output, every, batch_size=batch_size).result()
 
 
-def traffic_panel(spark: SparkSession, samples: str, output: str, every: str | None = None) -> None:
+def traffic_panel(
+    spark: SparkSession, samples: str, output: str, every: str | None = None, batch_size: int | None = None
+) -> None:
     """Keep the traffic panels up to date from a growing folder of metric samples."""
-    metrics.maintain_traffic_panel(stream_table(spark, samples, "metric_samples"), output, every).result()
+    metrics.maintain_traffic_panel(stream_table(spark, samples, "metric_samples", batch_size), output, every).result()
 
 
 COMMANDS: list[Callable[..., None]] = [

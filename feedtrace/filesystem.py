@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,5 +35,13 @@ class Location:
         """Create an empty file."""
         self._fs.create(self._path, True).close()
 
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def delete(self) -> None:
         self._fs.delete(self._path, True)

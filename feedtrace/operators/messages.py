@@ -49,11 +49,28 @@ def parse_samples(messages: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_messages(messages: DataFrame) -> DataFrame:
-    return messages.where(~is_json_object(F.col("payload")))
+def event_sightings(messages: DataFrame) -> DataFrame:
+    """What can be new about each message, as rows with a ``kind`` and a ``digest`` that repeats when the thing does.
+
+    An event with an id gives a ``payload`` row and an ``id`` row, both with its ``event_id``; only the first keeps the
+    payload. A message that isn't a JSON object gives an ``unreadable`` row, identified by its position.
+    """
+    payload, kind, event_id = F.col("payload"), F.col("kind"), F.col("event_id")
+    stated_id = F.when(is_json_object(payload), F.coalesce(parse_json(payload, "id string")["id"], F.lit("")))
+    position = F.concat_ws(":", "partition_no", "offset_no")
+    identities = F.when(event_id.isNull(), F.create_map(F.lit("unreadable"), position)).when(
+        event_id != "", F.create_map(F.lit("payload"), payload, F.lit("id"), event_id)
+    )
+    digest = F.unhex(F.sha2(F.concat_ws(":", kind, "identity"), 256))
+    return (
+        messages.withColumn("event_id", computed_once(stated_id))
+        .select("*", F.explode(identities).alias("kind", "identity"))
+        .withColumns({"digest": digest, "payload": F.when(kind != "id", payload)})
+        .drop("identity")
+    )
 
 
 def message_edges(messages: DataFrame) -> DataFrame:
-    """The column edges of the completed events with an id among the payloads."""
-    events = messages.where(is_json_object(F.col("payload"))).select(F.inline(F.array(parse_event("payload"))))
+    """The column edges of the completed events with an id, from messages whose payloads are JSON objects."""
+    events = messages.select(F.inline(F.array(parse_event("payload"))))
     return stated_column_edges(events.where(F.col("event_id") != "")).drop("event_time")

@@ -59,5 +59,5 @@ def deliver_events(events: DataFrame, server: LineageServer, output_dir: str, co
     load = receipts.next_load()
     pending = event_lines(events).join(receipts.read().where("accepted"), "event_id", "anti")
     receipts.write(post_events(pending, server, connections), load)
-    write_report(receipts.read_load(load).where("not accepted"), f"{output_dir}/failures", "Events not accepted")
+    write_report(receipts.read_latest().where("not accepted"), f"{output_dir}/failures", "Events not accepted")
     return receipts.read()

@@ -1,12 +1,17 @@
-"""Parquet tables that grow load by load, for jobs that must be able to stop and resume.
+"""Parquet tables that grow load by load, for jobs that must be able to stop, resume and run for years.
 
-A load goes to ``<folder>/load=N`` and counts only once its marker is in ``<folder>/_loads``. So a load that stops
-midway leaves the table as it was, and repeating a finished one changes nothing. Streams use their batch ids as
-load numbers. A table has one writer at a time, and nothing is ever deleted from it.
+A load goes to ``<folder>/load=N``, divided into buckets, and counts only once its marker is in ``<folder>/_loads``. So
+a load that stops midway leaves the table as it was, and repeating a finished one changes nothing. Streams use their
+batch ids as load numbers.
+
+An index lists the few parts that make up each bucket. When a bucket has too many, or has gone quiet, the load also
+writes them merged to ``<folder>/_merged/load=N``. Neither a load nor a read thus costs more as loads pile up. A table
+has one writer at a time, and no rows are ever deleted from it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,18 +20,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtrace.filesystem import Location
+from feedtrace.functions.times import floor_div
 from feedtrace.workspace import Snapshot
 
-Span = tuple[int, int]
+_BUCKET = "period_bucket"
+# Markers are filed by the thousand, so that finding the latest takes two short listings.
+_MARKERS_PER_FOLDER = 1000
+# The index is written to so many files in turn, and the marker names the one that is complete.
+_INDEX_FILES = 8
+
+
+class _Part(NamedTuple):
+    """Rows of one bucket, written by ``load`` and merged from ``loads`` loads."""
+
+    load: int
+    loads: int
+
+
+class _Extent(NamedTuple):
+    """The buckets that some rows fall into, and their lowest and highest period."""
+
+    buckets: list[int]
+    low: int | None
+    high: int | None
+
 
+_Parts = dict[int, list[_Part]]
 
-class _Load(NamedTuple):
-    """A finished load, as its marker names it: it replaces the loads from ``first`` on and spans ``low..high``."""
 
-    number: int
-    first: int
-    low: int
-    high: int
+class _Index(NamedTuple):
+    """A table after the ``latest`` load: that load's ``extent``, and each bucket's ``parts``, oldest first."""
+
+    latest: int
+    file_no: int
+    extent: _Extent
+    parts: _Parts
+
+
+def _read_index(spark: SparkSession, folder: str) -> _Index:
+    for group in sorted(map(int, Location(spark, f"{folder}/_loads").child_names()), reverse=True):
+        if markers := Location(spark, f"{folder}/_loads/{group}").child_names():
+            latest, file_no = max(tuple(map(int, marker.split("-"))) for marker in markers)
+            saved = json.loads(Location(spark, f"{folder}/_index/{file_no}.json").read_text())
+            parts = {int(bucket): [_Part(*part) for part in own] for bucket, own in saved["parts"].items()}
+            return _Index(latest, file_no, _Extent(*saved["extent"]), parts)
+    return _Index(-1, -1, _Extent([], None, None), {})
+
+
+def _commit_index(spark: SparkSession, folder: str, index: _Index) -> None:
+    Location(spark, f"{folder}/_index/{index.file_no}.json").write_text(json.dumps(index._asdict()))
+    Location(spark, f"{folder}/_loads/{index.latest // _MARKERS_PER_FOLDER}/{index.latest}-{index.file_no}").touch()
+
+
+def hash_period(column: str, buckets: int = 16) -> Column:
+    """A ``period`` for rows that have no time of their own."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
 
 
 class StoredTable:
@@ -34,135 +82,155 @@ class StoredTable:
 
     The object sees the loads that were finished when it was made, and its own.
 
-    ``period`` is an optional integer expression that is the same for all rows of a key, such as a time. Markers
-    record its range, and new rows are then compared only with the loads that could hold their keys, however long the
-    table's history is.
+    ``period`` is an optional integer expression that is the same for all rows of a key, such as a time, and each
+    ``bucket_size`` periods make a bucket. New rows are compared only with the buckets that they fall into, so a stray
+    old row costs one more bucket rather than all history since.
     """
 
+    # The most parts that a bucket has. One that so many loads have left alone is merged into a single part.
+    max_parts = 16
+
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], period: Column | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        period: Column | None = None,
+        bucket_size: int = 1,
     ):
         self.spark, self.folder, self.schema, self.keys = spark, folder, schema, list(keys)
-        self.period = period
-        markers = Location(spark, f"{folder}/_loads").child_names()
-        self._finished = sorted(_Load(*map(int, marker.split("_"))) for marker in markers)
-
-    def _loads(self, before: int | None = None) -> list[_Load]:
-        """The loads that make up the table, oldest first."""
-        loads = [load for load in self._finished if before is None or load.number < before]
-        start = max((load.number for load in loads if load.first < load.number), default=0)
-        return [load for load in loads if load.number >= start]
-
-    def _scan(self, folder: str, schema: StructType, numbers: list[int]) -> DataFrame:
-        """The rows of some loads, with their ``load`` number."""
-        reader = self.spark.read.schema(StructType(list(schema)).add("load", "long")).option("basePath", folder)
-        if numbers:
-            return reader.parquet(*(f"{folder}/load={number}" for number in numbers))
+        self._period = F.zeroifnull(F.lit(period).cast("long"))
+        self._bucket = floor_div(self._period, bucket_size)
+        self._index = _read_index(spark, folder)
+
+    def _scan(self, parts: _Parts) -> DataFrame:
+        """The rows of some parts, with their ``load`` number."""
+        paths: dict[str, list[str]] = {}
+        for bucket, own in parts.items():
+            for part in own:
+                base = self.folder if part.loads == 1 else f"{self.folder}/_merged"
+                paths.setdefault(base, []).append(f"{base}/load={part.load}/{_BUCKET}={bucket}")
+        schema = StructType(list(self.schema)).add("load", "long").add(_BUCKET, "long")
+        rows = self._no_rows(schema)
+        for base, own in paths.items():
+            rows = rows.union(self.spark.read.schema(schema).option("basePath", base).parquet(*own))
+        return rows.drop(_BUCKET)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(0).select(*columns, F.col("id").alias("load")).limit(0)
+        return self.spark.range(0).select(*columns).limit(0)
 
-    def _span_totals(self) -> dict[str, Column]:
-        period = F.lit(0) if self.period is None else self.period
-        return {"low": F.coalesce(F.min(period), F.lit(0)), "high": F.coalesce(F.max(period), F.lit(0))}
+    def _current(self, parts: _Parts) -> DataFrame:
+        return self._scan(parts).drop("load")
 
-    def _current(self, numbers: list[int]) -> DataFrame:
-        return self._scan(self.folder, self.schema, numbers).drop("load")
+    def _extent_totals(self) -> list[Column]:
+        totals = F.collect_set(self._bucket), F.min(self._period), F.max(self._period)
+        return [total.alias(name) for total, name in zip(totals, _Extent._fields)]
+
+    def _read_extent(self, extent: _Extent) -> DataFrame:
+        rows = self._current({bucket: self._index.parts.get(bucket, []) for bucket in extent.buckets})
+        return rows.where(self._period.between(extent.low, extent.high))
 
     def next_load(self) -> int:
-        return max((load.number + 1 for load in self._loads()), default=0)
+        return self._index.latest + 1
 
-    def read(self, before: int | None = None, span: Span | None = None) -> DataFrame:
-        """The table as it was ``before`` a load, by default as it is, or just its rows in a ``span`` of periods."""
-        loads = self._loads(before)
-        if span is None or self.period is None:
-            return self._current([load.number for load in loads])
-        low, high = span
-        overlapping = [load.number for load in loads if load.low <= high and load.high >= low]
-        return self._current(overlapping).where(self.period.between(low, high))
+    def read(self) -> DataFrame:
+        return self._current(self._index.parts)
 
-    def read_load(self, number: int) -> DataFrame:
-        return self._current([number])
+    def read_latest(self) -> DataFrame:
+        """The rows of the latest load."""
+        return self._current({bucket: [_Part(self._index.latest, 1)] for bucket in self._index.extent.buckets})
 
-    def read_groups_of(self, number: int, group: Sequence[str]) -> DataFrame:
+    def read_latest_groups(self, group: Sequence[str]) -> DataFrame:
         """All rows of the groups that the latest load touched. A group must lie within one period."""
-        *earlier, load = self._loads(number + 1)
-        if not earlier:
-            return self.read_load(number)
-        touched = self.read_load(number).select(*group).distinct()
-        return self.read(number + 1, (load.low, load.high)).join(touched, list(group), "semi")
+        latest, _, extent, parts = self._index
+        if all(parts[bucket] == [_Part(latest, 1)] for bucket in extent.buckets):
+            return self.read_latest()
+        return self._read_extent(extent).join(self.read_latest().select(*group).distinct(), list(group), "semi")
+
+    def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that equal one of ``rows`` in ``columns`` and period. ``rows`` are computed twice."""
+        if not self._index.parts:
+            return self.read()
+        return self._read_extent(_Extent(*rows.agg(*self._extent_totals()).first())).join(rows, list(columns), "semi")
 
     def read_sources(self, schema: StructType) -> DataFrame:
         """The ``sources`` that the finished loads recorded."""
-        return self._scan(f"{self.folder}/_sources", schema, list(range(self.next_load()))).drop("load")
+        if not self.next_load():
+            return self._no_rows(schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add("load", "long"))
+        return reader.parquet(f"{self.folder}/_sources").where(F.col("load") < self.next_load()).drop("load")
 
-    def _commit(self, rows: DataFrame, number: int, first: int, sources: DataFrame | None) -> None:
-        if sources is not None:
-            sources.write.mode("overwrite").parquet(f"{self.folder}/_sources/load={number}")
-        span = Observation()
-        totals = [total.alias(name) for name, total in self._span_totals().items()]
-        measured = rows.select(*self.schema.names).observe(span, *totals)
-        measured.write.mode("overwrite").parquet(f"{self.folder}/load={number}")
-        load = _Load(number, first, **span.get)
-        Location(self.spark, f"{self.folder}/_loads/{'_'.join(map(str, load))}").touch()
-        self._finished.append(load)
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.withColumn(_BUCKET, self._bucket).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=_BUCKET)
+
+    def _due_for_merging(self, parts: list[_Part], number: int) -> list[_Part]:
+        """The newest parts of a bucket that load ``number`` should merge.
+
+        A busy bucket's older part is taken in only when the newer ones have caught up with it, so a row is rewritten a
+        logarithmic number of times.
+        """
+        if len(parts) <= self.max_parts:
+            return parts if len(parts) > 1 and number - parts[-1].load >= self.max_parts else []
+        start = len(parts) - 2
+        while start and parts[start - 1].loads <= sum(part.loads for part in parts[start:]):
+            start -= 1
+        return parts[start:]
+
+    def _compact(self, parts: _Parts, number: int) -> _Parts:
+        """Merge what is due, and return the parts that the buckets then have."""
+        due = {bucket: run for bucket, own in parts.items() if (run := self._due_for_merging(own, number))}
+        if due:
+            rows = self._current(due).withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+            self._save(rows, f"{self.folder}/_merged/load={number}")
+        merged = {bucket: _Part(number, sum(part.loads for part in run)) for bucket, run in due.items()}
+        return parts | {bucket: [*parts[bucket][: -len(run)], merged[bucket]] for bucket, run in due.items()}
 
     def write(self, rows: DataFrame, number: int, sources: DataFrame | None = None) -> None:
         """Store rows with distinct keys as a load, unless that load is already finished.
 
         ``sources`` names what the rows came from, such as dates, and is committed together with them.
         """
-        if number >= self.next_load():
-            self._commit(rows, number, number, sources)
-
-    def _with_stored(self, rows: DataFrame, number: int) -> tuple[Snapshot, DataFrame]:
-        """The rows computed once, and the stored rows with the same keys."""
-        incoming = Snapshot(rows, **self._span_totals())
-        stored = self.read(number, (incoming.totals["low"], incoming.totals["high"]))
-        return incoming, stored.join(incoming.rows, self.keys, "semi")
+        if number < self.next_load():
+            return
+        if sources is not None:
+            sources.write.mode("overwrite").parquet(f"{self.folder}/_sources/load={number}")
+        observation = Observation()
+        measured = rows.select(*self.schema.names).observe(observation, *self._extent_totals())
+        self._save(measured, f"{self.folder}/load={number}")
+        extent, parts = _Extent(**observation.get), self._index.parts
+        parts = parts | {bucket: [*parts.get(bucket, []), _Part(number, 1)] for bucket in extent.buckets}
+        index = _Index(number, (self._index.file_no + 1) % _INDEX_FILES, extent, self._compact(parts, number))
+        _commit_index(self.spark, self.folder, index)
+        self._index = index
 
     def insert_new(self, rows: DataFrame, number: int) -> None:
         """Load the rows whose keys aren't stored yet. Rows with equal keys must be copies."""
-        if not self._loads(number):
+        if not self._index.parts:
             self.write(rows.distinct(), number)
             return
-        incoming, known = self._with_stored(rows.distinct(), number)
-        self.write(incoming.rows.join(known, self.keys, "anti"), number)
-        incoming.discard()
+        with Snapshot(rows.distinct()) as incoming:
+            self.write(incoming.join(self.read_matching(incoming, self.keys), self.keys, "anti"), number)
 
 
 class UpsertTable(StoredTable):
-    """A stored table in which a later load replaces the rows with its keys.
-
-    Loads hold only the rows they change. Without a ``period``, every ``max_loads``-th holds the whole table instead,
-    so that readers never have to combine more loads than that; the folders before it are then no longer read.
-    """
-
-    max_loads = 32
+    """A stored table in which a later load replaces the rows with its keys. Loads hold only the rows they change."""
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _current(self, parts: _Parts) -> DataFrame:
+        if all(len(own) < 2 for own in parts.values()):
+            return super()._current(parts)
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        newest = rows.groupBy(*self.keys).agg(F.max_by(values, "load").alias("values"))
+        newest = self._scan(parts).groupBy(*self.keys).agg(F.max_by(values, "load").alias("values"))
         return newest.select(*self.keys, "values.*").select(*self.schema.names)
 
-    def _current(self, numbers: list[int]) -> DataFrame:
-        if len(numbers) < 2:
-            return super()._current(numbers)
-        return self._newest(self._scan(self.folder, self.schema, numbers))
-
-    def _commit(self, rows: DataFrame, number: int, first: int, sources: DataFrame | None) -> None:
-        earlier = [load.number for load in self._loads(number)]
-        if self.period is None and len(earlier) >= self.max_loads:
-            stored = self._scan(self.folder, self.schema, earlier)
-            rows, first = self._newest(stored.unionByName(rows.withColumn("load", F.lit(number)))), 0
-        super()._commit(rows, number, first, sources)
-
     def upsert(
         self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], number: int, sources: DataFrame | None = None
     ) -> None:
         """Load ``rows`` merged with the stored ones. ``merge`` reduces to one row per key and can be repeated."""
-        if not self._loads(number):
+        if not self._index.parts:
             self.write(merge(rows), number, sources)
             return
-        incoming, known = self._with_stored(merge(rows), number)
-        self.write(merge(known.unionByName(incoming.rows)), number, sources)
-        incoming.discard()
+        with Snapshot(merge(rows)) as incoming:
+            self.write(merge(self.read_matching(incoming, self.keys).unionByName(incoming)), number, sources)

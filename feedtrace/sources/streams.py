@@ -11,12 +11,20 @@ from feedtrace.schemas import TABLES
 
 KAFKA_SCHEME = "kafka://"
 
+# A backlog is taken in micro-batches of at most this size, so that a stop loses the work of only one.
+BATCH_BYTES = 2**32
+BATCH_MESSAGES = 10_000_000
 
-def stream_table(spark: SparkSession, path: str, name: str, **options: str | int) -> DataFrame:
+
+def stream_table(
+    spark: SparkSession, path: str, name: str, batch_size: int | None = None, **options: str | int
+) -> DataFrame:
     """Follow a Parquet folder, or replay one file, that has the schema of the named table.
 
-    ``options`` go to Spark's file source, for instance ``maxFilesPerTrigger``.
+    A micro-batch holds up to ``batch_size`` bytes, but at least one file. ``options`` go to Spark's file source.
     """
+    if "maxFilesPerTrigger" not in options:
+        options = {"maxBytesPerTrigger": batch_size or BATCH_BYTES, **options}
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -35,13 +43,16 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_topic(spark: SparkSession, source: str, topic: str, **options: str | int) -> DataFrame:
+def stream_topic(
+    spark: SparkSession, source: str, topic: str, batch_size: int | None = None, **options: str | int
+) -> DataFrame:
     """The messages of one topic.
 
     ``source`` is the path of a ``topic_messages`` table, or ``kafka://host:port[,host:port]``, which needs Spark's
-    Kafka connector on the class path.
+    Kafka connector on the class path. ``batch_size`` counts bytes for the first and messages for the second.
     """
     if not source.startswith(KAFKA_SCHEME):
-        return stream_table(spark, source, "topic_messages", **options).where(F.col("topic") == topic)
+        return stream_table(spark, source, "topic_messages", batch_size, **options).where(F.col("topic") == topic)
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", source.removeprefix(KAFKA_SCHEME))
-    return kafka_messages(reader.options(subscribe=topic, startingOffsets="earliest").options(**options).load())
+    defaults = {"subscribe": topic, "startingOffsets": "earliest", "maxOffsetsPerTrigger": batch_size or BATCH_MESSAGES}
+    return kafka_messages(reader.options(**defaults | options).load())

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.functions.times import utc_now
+from feedtrace.functions.times import parse_compact_date, utc_now
 from feedtrace.operators.arrivals import classify, delivery_status, feed_files, has_status, naming_errors
-from feedtrace.sinks.stored_table import StoredTable, UpsertTable
+from feedtrace.sinks.stored_table import StoredTable, UpsertTable, hash_period
 from feedtrace.streaming.runner import RunningJob, start
 from feedtrace.workspace import Snapshot, run_together
 
@@ -31,6 +31,12 @@ def _count_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def _dated_table(rows: DataFrame, folder: str, keys: list[str]) -> UpsertTable:
+    """A table with a bucket for each week of ``file_date``. Dates that aren't in the calendar all share one."""
+    day = F.unix_date(parse_compact_date(F.col("file_date")))
+    return UpsertTable(rows.sparkSession, folder, rows.schema, keys, day, bucket_size=7)
+
+
 def watch_arrivals(
     configs: DataFrame, notices: DataFrame, today: date | None, output_dir: str, every: str | None = None
 ) -> RunningJob:
@@ -49,19 +55,18 @@ def watch_arrivals(
         files = classify(feed_files(configs, batch), today or utc_now().date())
         return files.select(*_FILE, "file_name", "status", "file_date", "file_count", "last_landed_at")
 
-    shape, day = classified(notices), F.col("file_date").cast("bigint")
-    files = UpsertTable(spark, f"{output_dir}/files", _merge_files(shape).schema, _FILE, day)
-    deliveries = UpsertTable(spark, f"{output_dir}/deliveries", _count_deliveries(shape).schema, _DELIVERY, day)
-    errors = StoredTable(spark, f"{output_dir}/naming_errors", naming_errors(shape).schema, _FILE)
+    shape = classified(notices)
+    files = _dated_table(_merge_files(shape), f"{output_dir}/files", _FILE)
+    deliveries = _dated_table(_count_deliveries(shape), f"{output_dir}/deliveries", _DELIVERY)
+    by_feed = hash_period("feed_id")
+    errors = StoredTable(spark, f"{output_dir}/naming_errors", naming_errors(shape).schema, _FILE, by_feed)
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        arrived = Snapshot(classified(batch))
-
         def count_dates() -> None:
-            files.upsert(arrived.rows.where(has_status("dated")), _merge_files, number)
-            deliveries.write(_count_deliveries(files.read_groups_of(number, _DELIVERY)), number)
+            files.upsert(arrived.where(has_status("dated")), _merge_files, number)
+            deliveries.write(_count_deliveries(files.read_latest_groups(_DELIVERY)), number)
 
-        run_together(batch.sparkSession, count_dates, lambda: errors.insert_new(naming_errors(arrived.rows), number))
-        arrived.discard()
+        with Snapshot(classified(batch)) as arrived:
+            run_together(batch.sparkSession, count_dates, lambda: errors.insert_new(naming_errors(arrived), number))
 
     return RunningJob([start(notices, load_batch, f"{output_dir}/checkpoint", every)], deliveries)

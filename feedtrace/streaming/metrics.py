@@ -21,9 +21,10 @@ ALLOWED_DELAY = timedelta(minutes=10)
 _PANEL_KEY = ["window_start", "name", "group_label"]
 
 
-def _minute_table(rows: DataFrame, folder: str, keys: list[str]) -> UpsertTable:
-    """A table whose loads are looked up by the minutes that they cover."""
-    return UpsertTable(rows.sparkSession, folder, rows.schema, keys, period=epoch_micros(F.col("window_start")))
+def _minute_table(rows: DataFrame, folder: str, keys: list[str], kind: type[StoredTable] = UpsertTable) -> StoredTable:
+    """A table of rows that belong to a minute, with a bucket for each hour."""
+    minute = epoch_micros(F.col("window_start"))
+    return kind(rows.sparkSession, folder, rows.schema, keys, minute, bucket_size=micros(timedelta(hours=1)))
 
 
 def _with_minute(samples: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def maintain_traffic_panel(
 
     def load_batch(batch: DataFrame, number: int) -> None:
         contributions.upsert(batch, merge, number)
-        panel.write(_panel_totals(contributions.read_groups_of(number, ["window_start"]), "window_start"), number)
+        panel.write(_panel_totals(contributions.read_latest_groups(["window_start"]), "window_start"), number)
 
     return RunningJob([start(on_time, load_batch, f"{output_dir}/checkpoint", every)], panel)
 
@@ -85,7 +86,7 @@ def append_closed_panels(
     watermarked = timed.withWatermark("scraped", f"{allowed_delay.total_seconds():f} seconds")
     totals = _panel_totals(latest_samples(watermarked, [*series, scrape_window("scraped")]), "window")
     closed = totals.select(without_zone(F.col("window.start")).alias("window_start"), *totals.columns[1:])
-    panel = StoredTable(samples.sparkSession, f"{output_dir}/panel", closed.schema, _PANEL_KEY)
+    panel = _minute_table(closed, f"{output_dir}/panel", _PANEL_KEY, StoredTable)
     return RunningJob([start_stateful(closed, panel, f"{output_dir}/checkpoint", every, "append")], panel)
 
 
@@ -109,11 +110,11 @@ def account_for_late_samples(
         "sample_id", "window_start", "cluster", micros_between(F.col("ts"), F.col("received_at")).alias("delay_micros")
     )
     lateness = _minute_table(summarise(delays), f"{output_dir}/lateness", ["window_start", "cluster"])
-    arrivals = StoredTable(lateness.spark, f"{output_dir}/arrivals", delays.schema, ["sample_id"], lateness.period)
+    arrivals = _minute_table(delays, f"{output_dir}/arrivals", ["sample_id"], StoredTable)
 
     def load_batch(batch: DataFrame, number: int) -> None:
         arrivals.insert_new(batch, number)
-        lateness.write(summarise(arrivals.read_groups_of(number, lateness.keys)), number)
+        lateness.write(summarise(arrivals.read_latest_groups(lateness.keys)), number)
 
     return RunningJob([start(delays, load_batch, f"{output_dir}/checkpoint", every)], lateness)
 
@@ -136,5 +137,5 @@ def is_live(vector: DataFrame, look_back: timedelta = LOOK_BACK) -> Column:
 def maintain_active_counts(samples: DataFrame, output_dir: str, every: str | None = None) -> RunningJob:
     """Keep each minute's estimated clusters, topics and series in ``counts``. The state is three sketches a minute."""
     counts = active_counts(samples)
-    table = UpsertTable(samples.sparkSession, f"{output_dir}/counts", counts.schema, ["window_start"])
+    table = _minute_table(counts, f"{output_dir}/counts", ["window_start"])
     return RunningJob([start_stateful(counts, table, f"{output_dir}/checkpoint", every, "update")], table)

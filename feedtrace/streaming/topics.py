@@ -5,25 +5,27 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtrace.functions.times import epoch_micros
-from feedtrace.operators.messages import message_edges, parse_samples, unreadable_messages
-from feedtrace.sinks.stored_table import StoredTable
+from feedtrace.functions.times import epoch_micros, micros
+from feedtrace.operators.messages import event_sightings, message_edges, parse_samples
+from feedtrace.sinks.stored_table import StoredTable, hash_period
 from feedtrace.sources.streams import stream_topic
-from feedtrace.streaming.runner import RunningJob, start, start_stateful
+from feedtrace.streaming.runner import RunningJob, start
 from feedtrace.workspace import Snapshot, run_together
 
 
 def _message_table(rows: DataFrame, folder: str) -> StoredTable:
     """A table with one row per message.
 
-    A redelivered message keeps its ``sent_at``, so it is looked for only in the loads from around that time. That
+    A redelivered message keeps its ``sent_at``, so it is looked for only in the bucket of that hour. That
     finds a repeat of any age, which a watermark would not, and needs no state that grows with the topic.
     """
-    sent = epoch_micros(F.col("sent_at"))
-    return StoredTable(rows.sparkSession, folder, rows.schema, ["partition_no", "offset_no"], period=sent)
+    sent, hour = epoch_micros(F.col("sent_at")), micros(timedelta(hours=1))
+    return StoredTable(rows.sparkSession, folder, rows.schema, ["partition_no", "offset_no"], sent, hour)
 
 
 def replay_topic(
@@ -52,13 +54,12 @@ def ingest_samples(
     rejected = _message_table(_invalid_samples(parsed), f"{output_dir}/rejected")
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        once = Snapshot(batch)
-        run_together(
-            batch.sparkSession,
-            lambda: samples.insert_new(_valid_samples(once.rows), number),
-            lambda: rejected.insert_new(_invalid_samples(once.rows), number),
-        )
-        once.discard()
+        with Snapshot(batch) as once:
+            run_together(
+                batch.sparkSession,
+                lambda: samples.insert_new(_valid_samples(once), number),
+                lambda: rejected.insert_new(_invalid_samples(once), number),
+            )
 
     return RunningJob([start(parsed, load_batch, f"{output_dir}/checkpoint", every)], samples)
 
@@ -69,16 +70,25 @@ def ingest_lineage_edges(
     """Append the column edges of a topic's JSON events to ``edges``; unreadable payloads go to ``rejected``.
 
     An event can be resent at any later time under a new offset, so neither a watermark nor a time range can bound
-    the search for repeats. The state store, which lives on disk, serves as an index of one digest per edge.
+    the search for repeats. The state store, which lives on disk, keeps two digests per event: that of its payload
+    stops a resend before it is taken apart, and that of its id tells a new event from a corrected one. Only for the
+    latter are stored edges looked up.
     """
     messages = stream_topic(spark, source, topic, **options).drop("topic")
-    edges, unreadable = message_edges(messages), unreadable_messages(messages)
-    table = StoredTable(spark, f"{output_dir}/edges", edges.schema, edges.columns)
-    rejected = _message_table(unreadable, f"{output_dir}/rejected")
-    digest = F.unhex(F.sha2(F.to_json(F.array(*edges.columns)), 256))
-    new_edges = edges.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    queries = [
-        start_stateful(new_edges, table, f"{output_dir}/checkpoint/edges", every, "append"),
-        start(unreadable, rejected.insert_new, f"{output_dir}/checkpoint/rejected", every),
-    ]
-    return RunningJob(queries, table)
+    schema = message_edges(messages).schema
+    table = StoredTable(spark, f"{output_dir}/edges", schema, schema.names, hash_period("event_id"))
+    rejected = _message_table(messages, f"{output_dir}/rejected")
+
+    def load_batch(batch: DataFrame, number: int) -> None:
+        def add_edges() -> None:
+            payloads = new.where("kind = 'payload'")
+            corrected = payloads.join(new.where("kind = 'id'"), "event_id", "anti").select("event_id")
+            edges = message_edges(payloads).join(table.read_matching(corrected, ["event_id"]), schema.names, "anti")
+            table.write(edges.distinct(), number)
+
+        with Snapshot(batch) as new:
+            unreadable = new.where("kind = 'unreadable'")
+            run_together(batch.sparkSession, add_edges, lambda: rejected.write(unreadable, number))
+
+    first_sightings = event_sightings(messages).dropDuplicates(["digest"])
+    return RunningJob([start(first_sightings, load_batch, f"{output_dir}/checkpoint", every)], table)

@@ -52,7 +52,7 @@ class Snapshot:
     """A DataFrame computed once and kept in the shared folder.
 
     ``rows`` reads it back and ``count`` is its length. ``totals`` holds further aggregates, which are taken
-    during the write and so cost no second pass.
+    during the write and so cost no second pass. A ``with`` block gets the rows and frees them at its end.
     """
 
     def __init__(self, rows: DataFrame, **totals: Column):
@@ -67,6 +67,12 @@ class Snapshot:
         self._is_kept = False
         self._join_scratch()
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     def _join_scratch(self) -> None:
         if (made := _scratch_snapshots.get()) is not None:
             made.append(self)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import re
+from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,8 +20,12 @@ def add_up(rows):
     return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
 
-def loads_read(rows) -> set[str]:
-    return {Path(path).parent.name for path in rows.inputFiles()}
+def parts_read(rows) -> dict[int, set[int]]:
+    """The loads whose folders are opened, by bucket."""
+    parts = defaultdict(set)
+    for load, bucket in re.findall(r"load=(\d+)/period_bucket=(-?\d+)", " ".join(rows.inputFiles())):
+        parts[int(bucket)].add(int(load))
+    return parts
 
 
 def test_a_load_counts_once_and_only_when_it_is_finished(spark, tmp_path):
@@ -32,23 +38,41 @@ def test_a_load_counts_once_and_only_when_it_is_finished(spark, tmp_path):
     for _ in range(2):
         table.upsert(spark.createDataFrame([(1, 10), (3, None)], SCHEMA), add_up, 1)
     assert_rows(table.read(), [(1, 13), (2, 5), (3, None)])
-    assert_rows(table.read_load(1), [(1, 13), (3, None)])
+    assert_rows(table.read_latest(), [(1, 13), (3, None)])
 
 
-def test_readers_combine_a_bounded_number_of_loads(spark, tmp_path):
+def test_readers_combine_a_bounded_number_of_parts(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"])
-    table.max_loads = 3
+    table.max_parts = 3
     for number in range(5):
         table.write(spark.createDataFrame([(-1, number), (number, 1)], SCHEMA), number)
     assert_rows(table.read(), [(-1, 4), *((number, 1) for number in range(5))])
-    assert loads_read(table.read()) == {"load=3", "load=4"}
+    assert parts_read(table.read()) == {0: {3, 4}}
 
 
-def test_only_loads_from_the_same_periods_are_searched(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], period=F.col("key"))
+def test_only_the_buckets_of_the_new_rows_are_searched(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], F.col("key"), bucket_size=10)
     for number, keys in enumerate([[-5, 1, 1], [10, 12], [], [20, 21], [11, 12]]):
         table.insert_new(spark.createDataFrame([(key, 0) for key in keys], SCHEMA), number)
     expected = [(key,) for key in [-5, 1, 10, 11, 12, 20, 21]]
     assert_rows(table.read().select("key"), expected)
     assert_rows(spark.read.parquet(str(tmp_path)).select("key"), expected)
-    assert loads_read(table.read(span=(11, 15))) == {"load=1", "load=4"}
+    found = table.read_matching(spark.sql("VALUES (-5L), (11L), (15L) AS wanted(key)"), ["key"])
+    assert_rows(found, [(-5, 0), (11, 0)])
+    assert parts_read(found) == {-1: {0}, 1: {1, 4}}
+
+
+def test_stray_old_rows_make_neither_loads_nor_reads_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "max_parts", 3)
+    reopen = partial(UpsertTable, spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], F.col("key"), 3)
+    numbers = range(993, 1005)
+    for number in numbers:
+        batch = spark.sql(f"VALUES (0L, 1L), ({number}L, 1L) AS batch(key, total)")
+        assert set(parts_read(reopen().read_matching(batch, ["key"]))) <= {0, number // 3}
+        if number == 996:
+            with stop_before_commit(), pytest.raises(Stop):
+                reopen().upsert(batch, add_up, number)
+        reopen().upsert(batch, add_up, number)
+    assert_rows(reopen().read(), [(0, len(numbers)), *((number, 1) for number in numbers)])
+    sizes = {bucket: len(loads) for bucket, loads in parts_read(reopen().read()).items()}
+    assert sizes.pop(0) <= 3 and sizes == {331: 1, 332: 1, 333: 1, 334: 3}

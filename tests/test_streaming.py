@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -70,6 +71,33 @@ def test_lineage_edges(spark, awkward_dir, bumpy_run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out/rejected")).select("partition_no", "offset_no"), unreadable)
 
 
+def test_resent_and_corrected_events_add_only_new_edges_at_two_digests_each(spark, tmp_path):
+    def message(offset: int, fields: range) -> dict:
+        lineage = {f"f{n}": {"inputFields": [{"namespace": "n", "name": "in", "field": "x"}]} for n in fields}
+        outputs = [{"namespace": "n", "name": "out", "facets": {"columnLineage": {"fields": lineage}}}]
+        payload = json.dumps({"id": "e", "eventType": "COMPLETE", "outputs": outputs})
+        return {"topic": "t", "partition_no": 0, "offset_no": offset, "payload": payload}
+
+    new_state = []
+    for offset, fields in enumerate([range(50), range(50), range(40, 60)]):
+        write_rows(tmp_path / f"source/{offset}.parquet", "topic_messages", [message(offset, fields)])
+        job = topics.ingest_lineage_edges(spark, str(tmp_path / "source"), "t", str(tmp_path / "out"))
+        edges, (query,) = job.result(), job.queries
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 1
+        new_state.append(sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress))
+    assert_rows(edges.select("out_field"), [(f"f{n}",) for n in range(60)])
+    assert new_state == [2, 0, 1]
+
+
+def test_a_backlog_is_consumed_whole_in_several_batches(spark, awkward_dir, tmp_path):
+    rows = table_rows(awkward_dir, "topic_messages")
+    for number in range(3):
+        write_rows(tmp_path / f"source/{number}.parquet", "topic_messages", rows[number::3])
+    job = topics.replay_topic(spark, str(tmp_path / "source"), "ledger-postings", str(tmp_path / "out"), batch_size=1)
+    assert_rows(job.result(), sql_rows(awkward_dir, topics_sql.REPLAYED_MESSAGES))
+    assert job.table.next_load() == 3
+
+
 def test_traffic_panel(spark, awkward_dir, bumpy_run):
     result = bumpy_run("metric_samples", on_samples(spark, metrics.maintain_traffic_panel))
     assert_rows(result, sql_rows(awkward_dir, metrics_sql.TRAFFIC_PANEL))
