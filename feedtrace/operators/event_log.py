@@ -1,4 +1,4 @@
-"""What a log of lineage events says about datasets and columns. Only completed runs count.
+"""What a log of lineage events says about runs, datasets and columns. Only completed runs give lineage.
 
 A dataset is ``(namespace, dataset)`` and a column ``(namespace, dataset, field)``. Events may be redelivered and
 may arrive in any order.
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import computed_once, last_per_key, members, record, sorted_set
 from feedtrace.functions.data_types import normal_type
+from feedtrace.functions.times import floor_div, micros_between
 from feedtrace.operators.events import COMPLETE
 from feedtrace.operators.skew import lookup_join, with_previous
 from feedtrace.operators.spec_edges import IDENTITY
@@ -21,6 +22,9 @@ IN_DATASET, OUT_DATASET = ([f"{side}_{name}" for name in DATASET] for side in ["
 IN_COLUMN, OUT_COLUMN = ([f"{side}_{name}" for name in COLUMN] for side in ["in", "out"])
 
 UNKNOWN_TRANSFORMATION = "UNKNOWN"
+# The event types that begin and end a run.
+START = "START"
+CLOSING_TYPES = [COMPLETE, "FAIL", "ABORT"]
 
 
 def completed(events: DataFrame) -> DataFrame:
@@ -46,19 +50,34 @@ def stated_column_edges(events: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_sides(events: DataFrame) -> DataFrame:
+    """Each completed event once, with just the full names among its ``inputs`` and ``outputs``."""
+
+    def names(side: str) -> Column:
+        datasets = members(side, "namespace", "name")
+        named = F.filter(datasets, lambda dataset: dataset["namespace"].isNotNull() & dataset["name"].isNotNull())
+        return F.array_distinct(named).alias(side)
+
+    return completed(events).select("event_id", "event_time", "job_name", names("inputs"), names("outputs")).distinct()
+
+
 def stated_dataset_edges(events: DataFrame) -> DataFrame:
-    """One row for each input and output of each event."""
-    inputs, outputs = (members(side, "namespace", "name") for side in ["inputs", "outputs"])
+    """One row for each input and output of each event. Repeats are dropped before the two sides are multiplied."""
     event = ["event_id", "event_time", "job_name"]
     return (
-        completed(events)
-        .select(*event, inputs.alias("inputs"), outputs.alias("outputs"))
+        _distinct_sides(events)
         .select(*event, F.inline("inputs").alias(*IN_DATASET), "outputs")
         .select(*event, *IN_DATASET, F.inline("outputs").alias(*OUT_DATASET))
-        .dropna(subset=IN_DATASET + OUT_DATASET)
     )
 
 
+def spanning_dataset_edges(events: DataFrame) -> DataFrame:
+    """Edges that connect the same datasets as the stated ones, direction aside: a star around each first output."""
+    linking = _distinct_sides(events).where("size(inputs) > 0 AND size(outputs) > 0")
+    spokes = linking.select(F.inline(F.concat("inputs", "outputs")), F.get("outputs", 0).alias("centre"))
+    return spokes.select("namespace", "name", "centre.*").toDF(*IN_DATASET, *OUT_DATASET)
+
+
 def mentioned_datasets(events: DataFrame) -> DataFrame:
     """One row each time that a dataset is among an event's inputs or outputs."""
     datasets = F.concat(*(F.coalesce(members(side, "namespace", "name"), F.array()) for side in ["inputs", "outputs"]))
@@ -77,7 +96,7 @@ def column_edge_history(events: DataFrame) -> DataFrame:
 
 def dataset_edge_history(events: DataFrame) -> DataFrame:
     """Which dataset feeds which, through which jobs, how often and when."""
-    edges = stated_dataset_edges(events).distinct().groupBy(*IN_DATASET, *OUT_DATASET)
+    edges = stated_dataset_edges(events).groupBy(*IN_DATASET, *OUT_DATASET)
     return edges.agg(F.count("*").alias("event_count"), sorted_set("job_name").alias("job_names"), *_sightings())
 
 
@@ -182,3 +201,35 @@ def identity_type_conflicts(events: DataFrame) -> DataFrame:
     edges = lookup_join(identity_edges(events), known.toDF(*IN_COLUMN, "in_type"), IN_COLUMN)
     edges = lookup_join(edges, known.toDF(*OUT_COLUMN, "out_type"), OUT_COLUMN)
     return edges.where(F.col("in_type") != F.col("out_type")).select(*IN_COLUMN, *OUT_COLUMN, "in_type", "out_type")
+
+
+def job_runs(events: DataFrame) -> DataFrame:
+    """One row per run, from events of all types: its state and times, and whether it ``is_latest`` of its job.
+
+    The latest closing event gives the state; without one a run is ``RUNNING`` if it has started, else ``UNKNOWN``.
+    A job's latest run is the one last heard of. Ties go to the greater event or run id.
+    """
+    job, kind, time = ["job_namespace", "job_name"], F.col("event_type"), F.col("event_time")
+    runs = (
+        events.dropna(subset="run_id")
+        .select(*job, "run_id", "event_id", kind, time)
+        .distinct()
+        .groupBy(*job, "run_id")
+        .agg(
+            F.min(F.when(kind == START, time)).alias("started_at"),
+            F.max(F.when(kind.isin(CLOSING_TYPES), F.struct(time, "event_id", kind))).alias("closing"),
+            F.count("*").alias("event_count"),
+        )
+    )
+    latest = events.dropna(subset="run_id").groupBy(*job).agg(F.max(F.struct(time, "run_id"))["run_id"].alias("latest"))
+    started, ended = F.col("started_at"), F.col("closing.event_time")
+    return lookup_join(runs, latest, job).select(
+        *job,
+        "run_id",
+        F.coalesce("closing.event_type", F.when(started.isNotNull(), "RUNNING"), F.lit("UNKNOWN")).alias("state"),
+        started,
+        ended.alias("ended_at"),
+        floor_div(micros_between(started, ended), 1000).alias("duration_ms"),
+        "event_count",
+        (F.col("run_id") == F.col("latest")).alias("is_latest"),
+    )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import accumulate
 from operator import add, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from feedtrace.workspace import Snapshot, materialize, run_together
 _DOUBLING_BUDGET = 8
 # A join of this size is cheap in any graph.
 _FREE_ROWS = 250_000
+# Final values are set aside each time that the strides have become this many times fewer.
+_THINNED_OUT = 4
 
 
 class NodeIndex:
@@ -95,8 +98,6 @@ class _Strides:
 
     def _hubs(self) -> DataFrame | None:
         """The nodes that don't fit the budget, as ``src``, if there are any."""
-        if self.stored.count**2 <= self._budget:
-            return None
         costs = accumulate(size.cost for size in self._node_sizes)
         affordable = [size.most for size, cost in zip(self._node_sizes, costs) if cost <= self._budget]
         if len(affordable) == len(self._node_sizes):
@@ -110,8 +111,10 @@ class _Strides:
         weights = [f"{measure.weight} AS {name}" for name, measure in weighted.items()]
         return cls(edges.where("src <> dst").selectExpr("src", "dst", *weights), weighted)
 
-    def doubled(self) -> _Strides:
-        """Strides that make up any walk of these, apart from at most its first."""
+    def doubled(self) -> _Strides | None:
+        """Strides that make up any walk of these, apart from at most its first; none if no two of these join."""
+        if not any(size.cost for size in self._node_sizes):
+            return None
         rows, hubs = self.stored.rows, self._hubs()
         onward = rows if hubs is None else lookup_join(rows, hubs, ["src"], "anti")
         weights = [measure.extend(F.col(f"a.{name}"), F.col(f"b.{name}")) for name, measure in self._weighted.items()]
@@ -129,7 +132,7 @@ class _Strides:
 
 def _advance(state: DataFrame, strides: DataFrame, measures: Mapping[str, Measure]) -> Snapshot:
     """The state after every value has been passed one stride on, with the number of rows that ``changed``."""
-    tags = [name for name in state.columns if name not in {"node", "changed", *measures}]
+    tags = [name for name in state.columns if name not in {"node", *measures}]
     carried = [
         (measure.extend(F.col(name), F.col(f"{name}_weight")) if measure.weight else F.col(name)).alias(name)
         for name, measure in measures.items()
@@ -147,20 +150,36 @@ def _advance(state: DataFrame, strides: DataFrame, measures: Mapping[str, Measur
     return Snapshot(advanced, changed=F.count_if("changed"))
 
 
-def _passes(seeds: DataFrame, edges: DataFrame, measures: Mapping[str, Measure]) -> Iterator[tuple[Snapshot, _Strides]]:
-    """The state and the strides still to follow after each pass. Both are discarded by the next one.
+class _Pass(NamedTuple):
+    """All values so far, whether the pass ``changed`` any, and the ``strides`` still to follow, if there are any."""
+
+    values: DataFrame
+    changed: bool
+    strides: _Strides | None
+
+
+def _passes(seeds: DataFrame, edges: DataFrame, measures: Mapping[str, Measure]) -> Iterator[_Pass]:
+    """The passes of a search. Following a pass's strides from its values equals following the edges from the seeds.
 
-    Following the strides from the state always gives the same as following the edges from the seeds.
+    Values at nodes that no stride touches any more are final. Whenever the strides have thinned out to a fraction, such
+    values are set aside, so that one deep chain doesn't make every pass rewrite all of a shallow graph.
     """
-    spark = edges.sparkSession
-    state, strides = run_together(spark, partial(Snapshot, seeds), partial(_Strides.of, edges, measures))
-    while True:
-        advance = partial(_advance, state.rows, strides.stored.rows, measures)
-        advanced, doubled = run_together(spark, advance, strides.doubled)
-        state.discard()
-        strides.stored.discard()
-        state, strides = advanced, doubled
-        yield state, strides
+    strides = _Strides.of(edges, measures)
+    state, settled, spent, strides_at_last_cut = seeds, [], [], strides.stored.count
+    while strides:
+        stored = strides.stored
+        if stored.count * _THINNED_OUT < strides_at_last_cut:
+            touched = both_ends(stored.rows).select("node").distinct()
+            settled.append(state.join(touched, "node", "anti"))
+            state, spent, strides_at_last_cut = state.join(touched, "node", "semi"), [], stored.count
+        else:
+            spent.append(stored)
+        advance = partial(_advance, state, stored.rows, measures)
+        advanced, strides = run_together(edges.sparkSession, advance, strides.doubled)
+        for snapshot in spent:
+            snapshot.discard()
+        state, spent = advanced.rows.drop("changed"), [advanced]
+        yield _Pass(reduce(DataFrame.unionByName, settled, state), bool(advanced.totals["changed"]), strides)
 
 
 def spread(seeds: DataFrame, edges: DataFrame, **measures: Measure) -> DataFrame:
@@ -169,10 +188,7 @@ def spread(seeds: DataFrame, edges: DataFrame, **measures: Measure) -> DataFrame
     ``seeds`` has ``node`` and a starting value per measure. Any other column is a tag that travels along, and each
     tag gets results of its own.
     """
-    for state, strides in _passes(seeds, edges, measures):
-        if not state.totals["changed"] or not strides.stored.count:
-            strides.stored.discard()
-            return state.rows.drop("changed")
+    return next(values for values, changed, strides in _passes(seeds, edges, measures) if not (changed and strides))
 
 
 def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -182,9 +198,11 @@ def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     fed by another of them, so all of them lie on or behind a cycle.
     """
     seeds, fed_before = nodes.select("node", F.lit(0).alias("level")), None
-    for state, strides in _passes(seeds, edges, {"level": _MOST_HOPS}):
-        if strides.fed_nodes in (0, fed_before):
-            marked = state.rows.join(strides.fed().withColumn("is_endless", F.lit(True)), "node", "left")
+    for values, _, strides in _passes(seeds, edges, {"level": _MOST_HOPS}):
+        if not strides:
+            return values
+        if strides.fed_nodes == fed_before:
+            marked = values.join(strides.fed().withColumn("is_endless", F.lit(True)), "node", "left")
             return marked.select("node", F.when(F.col("is_endless").isNull(), F.col("level")).alias("level"))
         fed_before = strides.fed_nodes
 
@@ -192,7 +210,7 @@ def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def behind_cycles(edges: DataFrame) -> DataFrame:
     """The nodes that lie on a cycle or can be reached from one."""
     before = _Strides.of(edges, {})
-    while 0 < (after := before.doubled()).fed_nodes < before.fed_nodes:
+    while (after := before.doubled()) and after.fed_nodes < before.fed_nodes:
         before.stored.discard()
         before = after
-    return after.fed()
+    return after.fed() if after else before.fed().limit(0)

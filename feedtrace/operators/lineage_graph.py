@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from operator import and_
 
 from pyspark.sql import DataFrame
@@ -18,24 +19,28 @@ from feedtrace.operators.event_log import (
     OUT_DATASET,
     current_columns,
     mentioned_datasets,
+    spanning_dataset_edges,
     stated_column_edges,
     stated_dataset_edges,
+    written_datasets,
 )
 from feedtrace.operators.events import NO_DESCRIPTION
 from feedtrace.operators.graph import FEWEST_HOPS, Measure, NodeIndex, levels, spread
 from feedtrace.operators.reach import reach_counts
 from feedtrace.operators.skew import lookup_join
 from feedtrace.operators.spec_edges import IDENTITY
-from feedtrace.workspace import materialize
+from feedtrace.workspace import materialize, stored_result
 
 
 def _prefixed(prefix: str, names: list[str]) -> list[str]:
     return [f"{prefix}_{name}" for name in names]
 
 
-def _dataset_graph(events: DataFrame, ordered: bool = False) -> tuple[NodeIndex, DataFrame]:
+def _dataset_graph(
+    events: DataFrame, ordered: bool = False, edges_of: Callable[[DataFrame], DataFrame] = stated_dataset_edges
+) -> tuple[NodeIndex, DataFrame]:
     index = NodeIndex(mentioned_datasets(events), ordered)
-    edges = stated_dataset_edges(events).select(*IN_DATASET, *OUT_DATASET).distinct()
+    edges = edges_of(events).select(*IN_DATASET, *OUT_DATASET).distinct()
     return index, index.encode(index.encode(edges, IN_DATASET, "src"), OUT_DATASET, "dst")
 
 
@@ -47,6 +52,7 @@ def _column_graph(events: DataFrame, ordered: bool = False) -> tuple[NodeIndex,
     return index, index.encode(index.encode(edges, IN_COLUMN, "src"), OUT_COLUMN, "dst")
 
 
+@stored_result
 def column_origins(events: DataFrame) -> DataFrame:
     """For each column, the columns without inputs that it derives from.
 
@@ -63,6 +69,7 @@ def column_origins(events: DataFrame) -> DataFrame:
     return named.select(*COLUMN, *origin, "hops", "unmodified")
 
 
+@stored_result
 def inherited_descriptions(events: DataFrame) -> DataFrame:
     """Give each undescribed column the description of the nearest column that it is an unchanged copy of."""
     index, edges = _column_graph(events, ordered=True)
@@ -77,6 +84,7 @@ def inherited_descriptions(events: DataFrame) -> DataFrame:
     return lookup_join(heirs, sources, ["source"]).select(*COLUMN, "description", *source, "hops")
 
 
+@stored_result
 def unused_columns(events: DataFrame, final_dataset: str = OUTPUT) -> DataFrame:
     """Current columns from which no path leads into a final dataset; ``has_consumers`` if anything reads them."""
     index, edges = _column_graph(events)
@@ -94,6 +102,7 @@ def unused_columns(events: DataFrame, final_dataset: str = OUTPUT) -> DataFrame:
     )
 
 
+@stored_result
 def dataset_impact(events: DataFrame) -> DataFrame:
     """How many datasets and other namespaces lie downstream of each dataset, and how far away the farthest is."""
     index, edges = _dataset_graph(events)
@@ -106,6 +115,25 @@ def dataset_impact(events: DataFrame) -> DataFrame:
     )
 
 
+@stored_result
+def stale_datasets(events: DataFrame) -> DataFrame:
+    """The datasets last written before something upstream of them was, each with the latest such cause.
+
+    Of causes written at the same time, the first by name is given. Only the best cause so far travels along the edges,
+    so the state is one row per dataset however deep the graph is.
+    """
+    index, edges = _dataset_graph(events, ordered=True)
+    last_written = written_datasets(events).groupBy(*DATASET).agg(F.max("event_time").alias("built_at"))
+    built = materialize(index.encode(last_written, DATASET, "node"))
+    seeds = built.selectExpr("node", "struct(built_at, -node AS rank) AS latest")
+    stale = spread(seeds, edges, latest=Measure(F.max)).join(built, "node").where("latest.built_at > built_at")
+    causes = stale.selectExpr("node", "built_at", "-latest.rank AS cause", "latest.built_at AS cause_built_at")
+    cause = _prefixed("cause", DATASET)
+    named = index.decode(index.decode(causes, "node", DATASET), "cause", cause)
+    return named.select(*DATASET, "built_at", *cause, "cause_built_at")
+
+
+@stored_result
 def build_order(events: DataFrame) -> DataFrame:
     """The level at which each dataset can be rebuilt after all its inputs; ``blocked`` if a cycle is in the way."""
     index, edges = _dataset_graph(events)
@@ -120,12 +148,14 @@ def _named_groups(index: NodeIndex, labelled: DataFrame, kind: str, *extra: str)
     return named.select(*DATASET, *first, F.col("size").alias(f"{kind}_size"), *extra)
 
 
+@stored_result
 def components(events: DataFrame) -> DataFrame:
     """Group the datasets into graphs that have no edge to one another."""
-    index, edges = _dataset_graph(events, ordered=True)
+    index, edges = _dataset_graph(events, ordered=True, edges_of=spanning_dataset_edges)
     return _named_groups(index, connected_components(index.nodes, edges), "component")
 
 
+@stored_result
 def cycles(events: DataFrame) -> DataFrame:
     """The datasets that feed back into themselves, grouped by loop; ``feeds_itself`` if in a single hop."""
     index, edges = _dataset_graph(events, ordered=True)

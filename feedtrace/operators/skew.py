@@ -25,24 +25,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("key_hash")
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1 without passing a whole group through one task.
+def with_running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
+    """Add each named amount summed over a group's rows up to this one, without passing a group through one task.
 
-    The rows are cut into sorted ranges of similar size. Each range is numbered by itself and shifted by the
-    number of the group's rows in earlier ranges. The cut is stored, so both passes see the same one.
+    The rows are cut into sorted ranges of similar size. Each range is summed by itself and shifted by the group's
+    totals in earlier ranges. The cut is stored, so both passes see the same one.
     """
     ranges = materialize(rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id()))
     range_key = [*group, "range_no"]
-    running = Window.partitionBy(*group).orderBy("range_no")
-    offsets = (
-        ranges.groupBy(*range_key)
-        .count()
-        .select(*range_key, (F.sum("count").over(running) - F.col("count")).alias("rows_before"))
-    )
-    numbered = ranges.withColumn("in_range", F.row_number().over(Window.partitionBy(*range_key).orderBy(*order)))
-    return numbered.join(offsets, range_key).select(
-        *rows.columns, (F.col("rows_before") + F.col("in_range")).alias(name)
-    )
+    earlier = Window.partitionBy(*group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ranges.groupBy(*range_key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    shifts = totals.select(*range_key, *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts))
+    running = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    return ranges.join(shifts, range_key).withColumns(running).select(*rows.columns, *amounts)
+
+
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1."""
+    return with_running_totals(rows, group, order, **{name: F.lit(1)})
 
 
 def with_previous(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import cache
-from itertools import pairwise
+from itertools import count, islice, pairwise
 from random import Random
 from unittest.mock import patch
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.operators import components, graph
 from feedtrace.operators.reach import reach_counts
+from feedtrace.workspace import Snapshot
 from tests.support import assert_rows, rows_of
 
 _random = Random(17)
@@ -132,3 +133,45 @@ def test_reach_counts_do_not_depend_on_which_nodes_are_hubs(spark, name, hub_wal
         for source, found in example.reach.items()
     ]
     assert_rows(reach_counts(nodes, example.edges, hub_walks), expected)
+
+
+def stored_rows(monkeypatch) -> list[int]:
+    """A list that gets the length of every snapshot made from now on."""
+    counts, store = [], Snapshot.__init__
+
+    def store_and_count(snapshot, rows, **totals):
+        store(snapshot, rows, **totals)
+        counts.append(snapshot.count)
+
+    monkeypatch.setattr(Snapshot, "__init__", store_and_count)
+    return counts
+
+
+def test_reach_counts_on_a_random_graph_whose_edges_are_chains(spark):
+    random, fresh = Random(3), count(40)
+    ends = [(random.randrange(40), random.randrange(40)) for _ in range(55)]
+    example = Example(spark, [e for a, b in ends for e in pairwise([a, *islice(fresh, random.randrange(7)), b])])
+    expected = [
+        (source, len(found), len({node * node % 61 for node in found}), max(found.values()))
+        for source, found in example.reach.items()
+    ]
+    assert_rows(reach_counts(example.nodes.withColumn("group", F.expr("node * node % 61")), example.edges, 4), expected)
+
+
+def test_reach_counts_store_linear_rows_for_a_long_chain_and_a_long_cycle(spark, monkeypatch):
+    size, counts = 2000, stored_rows(monkeypatch)
+    nodes = spark.range(2 * size).selectExpr("id AS node", "id div 10 AS group")
+    pairs = [*pairwise(range(size)), *pairwise([*range(size, 2 * size), size])]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    chain = [(node, size - node, size // 10 - node // 10, size - 1 - node) for node in range(size)]
+    cycle = [(node, size, size // 10, size - 1) for node in range(size, 2 * size)]
+    assert_rows(reach_counts(nodes, edges), chain + cycle)
+    assert max(counts) <= 2 * size and sum(counts) <= 60 * size
+
+
+def test_a_deep_chain_does_not_make_every_pass_rewrite_a_shallow_graph(spark, monkeypatch):
+    edges = spark.range(5000).selectExpr("id src", "if(id < 100, id + 1, -id) dst")
+    counts = stored_rows(monkeypatch)
+    seeds = edges.where("src = 0 OR src > 100").selectExpr("src node", "0 hops")
+    assert graph.spread(seeds, edges, hops=graph.FEWEST_HOPS).agg(F.count("*"), F.max("hops")).first() == (9900, 101)
+    assert sum(rows > 1000 for rows in counts) == 2
