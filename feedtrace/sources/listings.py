@@ -4,45 +4,71 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedtrace.functions.arrays import record
+from feedtrace.operators.skew import lookup_join
+from feedtrace.workspace import Snapshot, stored_result
 
 _CONFIG = "file_count int, s3_path string, naming_conventions map<string, string>"
+_ENTRY = "root string, folder string, file_key string, size_bytes bigint, modified_at timestamp_ntz"
+_ENTRIES_PER_BATCH = 1000
 
 
-def list_files(folders: DataFrame) -> DataFrame:
-    """List everything below each ``root`` + ``folder``, on the executors and without opening a file.
-
-    ``root`` is an absolute path or a URI, and ``folder`` is empty or ends in ``/``. The result has ``root``,
-    ``file_key`` (relative to the root), ``size_bytes`` and ``modified_at``. Empty and hidden files, which Spark's
-    file sources pass over, are listed like any other; a missing folder has no files.
-    """
+def _entries(folders: DataFrame) -> DataFrame:
+    """What lies directly in each ``root`` + ``folder``. The ``file_key`` of a subfolder ends in ``/``."""
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for root, folder in zip(batch["root"].to_pylist(), batch["folder"].to_pylist()):
-                store, base = fs.FileSystem.from_uri(root)
-                base = base.rstrip("/") + "/"
-                entries = store.get_file_info(fs.FileSelector(base + folder, allow_not_found=True, recursive=True))
-                files = [entry for entry in entries if entry.is_file]
-                yield pa.record_batch(
-                    {
-                        "root": pa.array([root] * len(files), pa.string()),
-                        "file_key": pa.array([file.path.removeprefix(base) for file in files], pa.string()),
-                        "size_bytes": pa.array([file.size for file in files], pa.int64()),
-                        "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
-                    }
-                )
-
-    tasks = folders.sparkSession.sparkContext.defaultParallelism
-    return folders.repartition(tasks).mapInArrow(
-        list_batches, "root string, file_key string, size_bytes bigint, modified_at timestamp_ntz"
-    )
+        for place in (place for batch in batches for place in batch.to_pylist()):
+            store, base = fs.FileSystem.from_uri(place["root"])
+            base = base.rstrip("/") + "/"
+            entries = (
+                {
+                    **place,
+                    "file_key": entry.path.removeprefix(base) + ("" if entry.is_file else "/"),
+                    "size_bytes": entry.size,
+                    "modified_at": entry.mtime_ns and entry.mtime_ns // 1000,
+                }
+                for entry in store.get_file_info(fs.FileSelector(base + place["folder"], allow_not_found=True))
+                if entry.type in (fs.FileType.File, fs.FileType.Directory)
+            )
+            while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+    schema = to_arrow_schema(StructType.fromDDL(_ENTRY))
+    distinct = Snapshot(folders.select("root", "folder").distinct())
+    # A folder's name says nothing of the work that it holds, so adaptive execution mustn't size these tasks.
+    tasks = min(distinct.count, int(folders.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return distinct.rows.repartition(tasks or 1).mapInArrow(list_batches, _ENTRY)
+
+
+@stored_result
+def list_files(prefixes: DataFrame) -> DataFrame:
+    """List the files below each ``root`` whose key starts with ``prefix``, on the executors and without opening any.
+
+    ``root`` is an absolute path or a URI. The result has ``root``, ``file_key`` (relative to the root), ``size_bytes``
+    and ``modified_at``. The tree is walked level by level, each level's folders spread over the tasks, and only into
+    folders that have the prefix. Empty and hidden files, which Spark's file sources pass over, are listed like any
+    other; a missing folder has no files.
+    """
+    starts = prefixes.withColumn("folder", F.regexp_replace("prefix", r"[^/]+\z", ""))
+    lengths = starts.select("root", "folder", F.length("prefix").alias("length")).distinct()
+    cuts = lookup_join(_entries(starts), lengths, ["root", "folder"]).withColumn("prefix", F.left("file_key", "length"))
+    is_folder = F.col("file_key").endswith("/")
+    levels = [Snapshot(lookup_join(cuts, prefixes, ["root", "prefix"], "semi"), folders=F.count_if(is_folder))]
+    while levels[-1].totals["folders"]:
+        subfolders = levels[-1].rows.where(is_folder).withColumn("folder", F.col("file_key"))
+        levels.append(Snapshot(_entries(subfolders), folders=F.count_if(is_folder)))
+    files = (level.rows.where(~is_folder).select("root", "file_key", "size_bytes", "modified_at") for level in levels)
+    return reduce(DataFrame.union, files).dropDuplicates(["root", "file_key"])
 
 
 def list_landing_folders(configs: DataFrame, store: str) -> DataFrame:
@@ -51,10 +77,7 @@ def list_landing_folders(configs: DataFrame, store: str) -> DataFrame:
     ``store`` is what precedes a bucket name: ``s3://``, say, or a mounted folder such as ``/mnt/landing/``.
     """
     store = (store if "://" in store else os.path.abspath(store)).removesuffix("/") + "/"
-    folders = configs.select(
-        F.concat(F.lit(store), "bucket").alias("root"), F.regexp_replace("prefix", r"[^/]+\z", "").alias("folder")
-    )
-    return list_files(folders.distinct()).select(
+    return list_files(configs.select(F.concat(F.lit(store), "bucket").alias("root"), "prefix")).select(
         F.xxhash64("root", "file_key", "modified_at").alias("notice_id"),
         F.substr("root", F.lit(len(store) + 1)).alias("bucket"),
         "file_key",

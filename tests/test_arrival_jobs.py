@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from feedtrace.operators.arrivals import arrival_delays, classify, feed_files, feed_listing, yesterday_check
 from feedtrace.plans.arrivals import ArrivalError, release_complete_dates, require_complete_folder
+from feedtrace.sources import listings
 from feedtrace.sources.listings import list_landing_folders, read_feed_configs
 from tests.support import assert_rows, frame, saved_json, write_files
 
@@ -50,6 +52,23 @@ def test_the_listing_has_no_page_limit_and_includes_empty_and_hidden_files(spark
     assert_rows(listing.select("file_name", "size_bytes", "upload_count"), [(name, 0, 1) for name in names])
 
 
+def test_a_tree_is_listed_by_several_tasks_and_only_where_it_has_the_prefix(spark, tmp_path, monkeypatch):
+    wanted = ["in/feed.txt", *(f"in/feed-{month}/{day}/file" for month in range(3) for day in range(4))]
+    root = write_files(tmp_path, dict.fromkeys([*wanted, "in/other/deep/file", "in/fee", "out/feed/file"], ""))
+    walked, entries = [], listings._entries
+
+    def record_walk(folders):
+        listed = entries(folders)
+        walked.append(dict(listed.select("folder", F.spark_partition_id()).collect()))
+        return listed
+
+    monkeypatch.setattr(listings, "_entries", record_walk)
+    prefixes = spark.createDataFrame([(root, "in/feed"), (root, "in/feed-1"), (root, "gone/")], ["root", "prefix"])
+    assert_rows(listings.list_files(prefixes).select("file_key"), [(key,) for key in wanted])
+    assert [len(level) for level in walked] == [1, 3, 12]
+    assert len(set(walked[-1].values())) > 1
+
+
 def test_every_convention_is_tried_however_many_a_feed_has(spark):
     conventions = [{"name": f"C{number}", "pattern": rf"C{number}_(\d{{4}})_(\d{{8}})"} for number in range(12)]
     configs = frame(spark, "landing_configs", [{"bucket": "b", "prefix": "in/", "naming_conventions": conventions}])
