@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from feedtrace.functions.stages import INTERMEDIATE, OUTPUT
 from feedtrace.operators import extract
 from feedtrace.operators.extract import ACCOUNTS, ExtractColumn, ExtractLayout
-from feedtrace.operators.spec_edges import COMPOSITE_KEY, COMPOSITE_KEY_DESCRIPTION, IDENTITY, IDENTITY_DESCRIPTION
-from feedtrace.plans.run_log import Step, describe_dataset, step_events
+from feedtrace.operators.spec_edges import COMPOSITE_KEY, COMPOSITE_KEY_DESCRIPTION
+from feedtrace.plans.run_log import Step, describe_dataset, describe_lineage, step_events
 from feedtrace.sinks.files import write_events, write_parquet, write_report
 from feedtrace.sinks.stored_table import UpsertTable
-from feedtrace.workspace import materialize, run_together
+from feedtrace.workspace import Snapshot, run_together
 
 _NAMESPACE = "account-extract"
 _FEED = "account-feed"
 
+_lineage = partial(describe_lineage, _NAMESPACE)
+
 
 def route_feed(records: DataFrame, output_dir: str, layout: ExtractLayout = ACCOUNTS) -> DataFrame:
     """Split the feed in one pass into ``staging/destination=<dataset>`` folders, and summarise what was written."""
@@ -28,17 +30,6 @@ def route_feed(records: DataFrame, output_dir: str, layout: ExtractLayout = ACCO
     return extract.routing_summary(routed, layout)
 
 
-def _lineage(
-    field: str, dataset: str, sources: Sequence[str], kind: str = IDENTITY, description: str = IDENTITY_DESCRIPTION
-) -> dict:
-    return {
-        "field": field,
-        "input_fields": [{"namespace": _NAMESPACE, "name": dataset, "field": source} for source in sources],
-        "transformation_type": kind,
-        "transformation_description": description,
-    }
-
-
 def _feed_lineage(column: ExtractColumn) -> dict:
     if column.code is None:
         return _lineage(column.name, _FEED, [column.source])
@@ -90,24 +81,24 @@ def build_extract(
     return output
 
 
-def upsert_accounts(records: DataFrame, output_dir: str, dates_per_load: int = 366) -> DataFrame:
+def upsert_accounts(records: DataFrame, output_dir: str, dates_per_load: int = 1) -> DataFrame:
     """Apply the complete deliveries that are new to the table in ``accounts``, oldest first, and return the table.
 
     Each load commits up to ``dates_per_load`` dates together with the record that they were applied, so a stopped
-    run continues after its last finished load. Incomplete dates are listed in ``incomplete_dates`` and are picked
-    up by the first run that finds them complete.
+    run continues after its last finished load; more dates a load make a long backfill faster. Incomplete dates are
+    listed in ``incomplete_dates`` and are picked up by the first run that finds them complete.
     """
     table = UpsertTable(
         records.sparkSession, f"{output_dir}/accounts", extract.account_states(records).schema, ACCOUNTS.keys
     )
-    dates = materialize(extract.delivery_dates(records))
     is_complete = F.size("missing_types") == 0
-    write_report(dates.where(~is_complete), f"{output_dir}/incomplete_dates", "Incomplete deliveries")
-    complete = dates.where(is_complete).select("file_date")
-    # One value per calendar day, however many records there are.
-    pending = sorted(row.file_date for row in complete.subtract(table.read_sources(complete.schema)).collect())
-    for start in range(0, len(pending), dates_per_load):
-        is_due = F.col("file_date").isin(pending[start : start + dates_per_load])
-        states = extract.account_states(records.where(is_due))
-        table.upsert(states, extract.merge_account_states, table.next_load(), sources=complete.where(is_due))
+    with Snapshot(extract.delivery_dates(records)) as dates:
+        write_report(dates.where(~is_complete), f"{output_dir}/incomplete_dates", "Incomplete deliveries")
+        complete = dates.where(is_complete).select("file_date")
+        # One value per calendar day, however many records there are.
+        pending = sorted(row.file_date for row in complete.subtract(table.read_sources(complete.schema)).collect())
+        for start in range(0, len(pending), dates_per_load):
+            is_due = F.col("file_date").isin(pending[start : start + dates_per_load])
+            states = extract.account_states(records.where(is_due))
+            table.upsert(states, extract.merge_account_states, table.next_load(), sources=complete.where(is_due))
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.operators import arrivals
 from feedtrace.sinks.files import write_json, write_parquet, write_report
-from feedtrace.workspace import materialize, run_together
+from feedtrace.workspace import Snapshot, run_together
 
 
 class ArrivalError(Exception):
@@ -23,7 +23,7 @@ def release_complete_dates(configs: DataFrame, notices: DataFrame, today: date,
     that follow no convention. Files dated after ``today`` and dates with a wrong count wait for a later run.
     """
     files = arrivals.classify(arrivals.feed_files(configs, notices), today)
-    classified = materialize(files.select("feed_id", "file_count", "file_key", "file_name", "status", "file_date"))
+    files = files.select("feed_id", "file_count", "file_key", "file_name", "status", "file_date")
 
     def release() -> DataFrame:
         deliveries = write_parquet(arrivals.deliveries(classified), f"{output_dir}/deliveries")
@@ -31,11 +31,11 @@ def release_complete_dates(configs: DataFrame, notices: DataFrame, today: date,
         write_json(complete.select("feed_id", "process_order", "file_date", "file_names"), f"{output_dir}/released")
         return deliveries
 
-    errors = arrivals.naming_errors(classified)
-    deliveries, _ = run_together(
-        configs.sparkSession, release, lambda: write_report(errors, f"{output_dir}/naming_errors", "Badly named files")
-    )
-    return deliveries
+    def report() -> None:
+        write_report(arrivals.naming_errors(classified), f"{output_dir}/naming_errors", "Badly named files")
+
+    with Snapshot(files) as classified:
+        return run_together(configs.sparkSession, release, report)[0]
 
 
 def require_complete_folder(configs: DataFrame, notices: DataFrame, feed_id: int) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -16,6 +16,7 @@ from feedtrace.functions.arrays import record
 from feedtrace.functions.event_json import event_json
 from feedtrace.functions.times import utc_now
 from feedtrace.operators.events import job_events
+from feedtrace.operators.spec_edges import IDENTITY, IDENTITY_DESCRIPTION
 from feedtrace.schemas import DATASETS
 from feedtrace.sinks.files import write_lines
 
@@ -38,6 +39,23 @@ def describe_dataset(namespace: str, name: str, schema: StructType, column_linea
     return {"namespace": namespace, "name": name, "fields": fields, "column_lineage": column_lineage}
 
 
+def describe_lineage(
+    namespace: str,
+    field: str,
+    dataset: str,
+    sources: Sequence[str],
+    kind: str = IDENTITY,
+    description: str = IDENTITY_DESCRIPTION,
+) -> dict:
+    """The column lineage entry that derives ``field`` from the ``sources`` columns of ``dataset``."""
+    return {
+        "field": field,
+        "input_fields": [{"namespace": namespace, "name": dataset, "field": source} for source in sources],
+        "transformation_type": kind,
+        "transformation_description": description,
+    }
+
+
 def _step_rows(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
     schema = f"array<struct<job_name: string, inputs: {DATASETS}, outputs: {DATASETS}, rows_written: bigint>>"
     listed = F.from_json(F.lit(json.dumps([asdict(step) for step in steps])), schema)
@@ -52,16 +70,18 @@ def step_events(spark: SparkSession, namespace: str, steps: Sequence[Step], even
     return job_events(jobs, F.col("inputs"), F.col("outputs"), event_time)
 
 
-def scanned_files(rows: DataFrame) -> list[tuple[str, StructType]]:
-    """The locations that computing ``rows`` reads, each with the columns left after Spark has pruned its plan."""
+def scans(rows: DataFrame) -> Iterator[tuple[str, StructType]]:
+    """What computing ``rows`` reads, each with the columns left after Spark has pruned its plan.
+
+    Files are named by their location. Any other source is reported too, as ``unlocated:`` and Spark's name for it.
+    """
     to_list = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-    leaves = to_list(rows._jdf.queryExecution().sparkPlan().collectLeaves())
-    return [
-        (location.toString(), StructType.fromJson(json.loads(leaf.requiredSchema().json())))
-        for leaf in leaves
-        if leaf.getClass().getSimpleName() == "FileSourceScanExec"
-        for location in to_list(leaf.relation().location().rootPaths())
-    ]
+    for leaf in to_list(rows._jdf.queryExecution().sparkPlan().collectLeaves()):
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+            names, columns = map(str, to_list(leaf.relation().location().rootPaths())), leaf.requiredSchema()
+        else:
+            names, columns = [f"unlocated:{leaf.nodeName().strip()}"], leaf.schema()
+        yield from ((name, StructType.fromJson(json.loads(columns.json()))) for name in names)
 
 
 class RunLog:
@@ -80,7 +100,7 @@ class RunLog:
             observation = Observation()
             saved = write(rows.observe(observation, F.count("*").alias("count")), folder)
             inputs, outputs = (
-                [describe_dataset(self.namespace, *scan) for scan in scanned_files(side)] for side in (rows, saved)
+                [describe_dataset(self.namespace, *scan) for scan in scans(side)] for side in (rows, saved)
             )
             self.steps.append(Step(f"{self.job_name}.{len(self.steps) + 1}", inputs, outputs, observation.get["count"]))
             return saved

@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame
 
 from feedtrace.operators.type_suggestions import accuracy, labelled_columns, predict, train
 from feedtrace.sinks.files import write_json, write_parquet
-from feedtrace.workspace import materialize
+from feedtrace.workspace import Snapshot
 
 log = logging.getLogger(__name__)
 
 
 def suggest_types(spec: DataFrame, output_dir: str) -> DataFrame:
     """Save and return ``suggestions`` for the untyped and the held-out columns; ``accuracy`` scores the latter."""
-    columns = materialize(labelled_columns(spec))
-    model = train(columns.where("is_training"))
-    suggestions = write_parquet(
-        predict(columns.where("not is_training").drop("is_training"), model), f"{output_dir}/suggestions"
-    )
+    with Snapshot(labelled_columns(spec)) as columns:
+        predicted = predict(columns.where("not is_training").drop("is_training"), train(columns.where("is_training")))
+        suggestions = write_parquet(predicted, f"{output_dir}/suggestions")
     score = write_json(accuracy(suggestions), f"{output_dir}/accuracy").first()
     log.info("Accuracy on %d held-out columns: %s", score.held_out, score.accuracy)
     return suggestions

@@ -44,11 +44,11 @@ def test_the_extract_saves_each_dataset_with_its_lineage(spark, records, tmp_pat
 
 def test_a_stopped_load_resumes_and_a_repeat_changes_nothing(records, awkward_dir, tmp_path):
     with stop_before_commit(after=2), pytest.raises(Stop):
-        accounts.upsert_accounts(records, str(tmp_path), dates_per_load=1)
+        accounts.upsert_accounts(records, str(tmp_path))
     so_far = accounts.upsert_accounts(records.limit(0), str(tmp_path))
     assert str(so_far.agg(F.max("last_date")).first()[0]) == "2025-03-02"
     expected = sql_rows(awkward_dir, accounts_sql.CURRENT_ACCOUNTS)
-    assert_rows(accounts.upsert_accounts(records, str(tmp_path)), expected)
+    assert_rows(accounts.upsert_accounts(records, str(tmp_path), dates_per_load=7), expected)
     assert_rows(accounts.upsert_accounts(records, str(tmp_path)), expected)
     assert saved_json(tmp_path / "incomplete_dates") == [{"file_date": "2025-03-03", "missing_types": [9004]}]
 

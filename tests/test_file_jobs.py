@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 import pytest
 
-from feedtrace.plans import data_lineage, transfers
+from feedtrace.plans import data_lineage, run_log, transfers
 from feedtrace.queries import files as file_queries
 from feedtrace.sources.tables import read_table
 from tests import brute_force
@@ -161,3 +161,7 @@ def test_the_run_log_shows_only_what_was_really_read(spark, awkward_dir, tmp_pat
     parents = {event["run"]["facets"]["parent"]["run"]["runId"] for event in events}
     assert parents == {row["parent_run_id"] for row in touched}
     assert len({event["run"]["runId"] for event in events} | parents) == 3
+
+
+def test_the_run_log_reports_sources_that_are_not_files(spark):
+    assert [(name, columns.names) for name, columns in run_log.scans(spark.range(3))] == [("unlocated:Range", ["id"])]
