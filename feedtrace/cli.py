@@ -27,7 +27,7 @@ from feedtrace.sources.schema_docs import read_schema_docs
 from feedtrace.sources.specs import long_spec_rows, read_spec_folder
 from feedtrace.sources.streams import stream_table
 from feedtrace.streaming import metrics, topics
-from feedtrace.workspace import materialize
+from feedtrace.workspace import materialize, scratch_space
 
 # The options of the commands. Each command takes those that its function has as parameters.
 OPTIONS = {
@@ -45,7 +45,7 @@ OPTIONS = {
     "config": {"help": "JSON file with a feed's arrival rules, or a folder of them"},
     "store": {"help": "what precedes a bucket name, such as s3:// or /mnt/landing"},
     "today": {"help": "yyyy-MM-dd, by default the current UTC date", "type": date.fromisoformat},
-    "records": {"help": "Parquet table of account records"},
+    "records": {"help": "Parquet table of records with a rec_type column"},
     "samples": {"help": "Parquet folder of metric samples"},
     "events": {"help": "file or folder with one JSON lineage event per line"},
     "bundles": {"help": "file or folder of JSON objects that map labels to lineage events"},
@@ -58,6 +58,10 @@ OPTIONS = {
 _INPUT_PATHS = "tables specs files source_csv target_csv config records samples events bundles".split()
 
 
+def _show_outcome(receipts: DataFrame) -> None:
+    receipts.groupBy("accepted", "status_code").count().show()
+
+
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
     """Run any query on a folder of tables; show its first rows, or save all of them as Parquet."""
     result = QUERIES[name](spark, tables)
@@ -67,9 +71,15 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
         result.show(truncate=60)
 
 
-def publish_lineage(spark: SparkSession, specs: str, output: str, describe: bool = False) -> None:
-    """Turn long-layout mapping specs into lineage events with schemas and column lineage."""
-    spec_lineage.publish_spec_folder(spark, specs, output, describe=describe)
+def publish_lineage(
+    spark: SparkSession, specs: str, output: str, describe: bool = False, server: str | None = None
+) -> None:
+    """Turn long-layout mapping specs into lineage events and bundles, and post the events if a server is given."""
+    if server:
+        files = read_spec_folder(spark, specs)
+        _show_outcome(spec_lineage.publish_and_deliver(files, LineageServer(server), output, describe=describe))
+    else:
+        spec_lineage.publish_spec_folder(spark, specs, output, describe=describe)
 
 
 def publish_wide_lineage(spark: SparkSession, specs: str, output: str) -> None:
@@ -85,10 +95,11 @@ def publish_inferred_lineage(spark: SparkSession, files: str, output: str) -> No
 
 
 def publish_documents(spark: SparkSession, namespace: str, documents: list[str], target_csv: str, output: str) -> None:
-    """Turn JSON schema documents and the output's CSV file into lineage events."""
+    """Turn JSON schema documents and the output's CSV file into lineage events and bundles."""
     target = spark.read.text(target_csv, wholetext=True).toDF("body")
     files = target.withColumns({"namespace": F.lit(namespace), "dataset": F.lit(OUTPUT)})
-    data_lineage.publish_document_lineage(read_schema_docs(spark, namespace, documents), files, output)
+    published = data_lineage.publish_document_lineage(read_schema_docs(spark, namespace, documents), files, output)
+    data_lineage.bundle_document_lineage(published, output)
 
 
 def flatten_documents(spark: SparkSession, documents: list[str], output: str) -> None:
@@ -112,6 +123,12 @@ def map_staging(spark: SparkSession, specs: str, namespace: str, rec_type: int,
     transfers.map_staging_table(read_csv(spark, source_csv, infer_types=False), spec, namespace, rec_type, output)
 
 
+def apply_spec(spark: SparkSession, specs: str, namespace: str, records: str, output: str) -> None:
+    """Split a typed table of mixed record types into a spec's intermediates, and record their lineage."""
+    spec = long_spec_rows(read_spec_folder(spark, specs))
+    transfers.apply_spec(spark.read.parquet(records), spec, namespace, output, table_name=records)
+
+
 def check_arrivals(spark: SparkSession, config: str, store: str, output: str, today: date | None = None) -> None:
     """Check landed files by name and date, and release the complete dates, oldest first."""
     today = today or utc_now().date()
@@ -159,8 +176,7 @@ def upsert_catalog(spark: SparkSession, events: str, output: str) -> None:
 
 def deliver_events(spark: SparkSession, events: str, server: str, output: str) -> None:
     """Post saved events to a lineage server; a rerun posts only those that weren't accepted."""
-    receipts = event_log.deliver_events(read_events(spark, events), LineageServer(server), output)
-    receipts.groupBy("accepted", "status_code").count().show()
+    _show_outcome(event_log.deliver_events(read_events(spark, events), LineageServer(server), output))
 
 
 def replay_topic(
@@ -187,6 +203,7 @@ COMMANDS: list[Callable[..., None]] = [
     transfer_columns,
     transfer_pairs,
     map_staging,
+    apply_spec,
     check_arrivals,
     gate_arrivals,
     build_extract,
@@ -228,4 +245,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.get("output"):
         inputs = [options[name] for name in _INPUT_PATHS if name in options]
         protect_sources(spark, options["output"], inputs + options.get("documents", []))
-    command(spark, **options)
+    with scratch_space(spark):
+        command(spark, **options)

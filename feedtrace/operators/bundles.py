@@ -8,9 +8,41 @@ from pyspark.sql import functions as F
 from feedtrace.functions.arrays import computed_once, record
 from feedtrace.functions.event_json import parse_event
 from feedtrace.functions.json_text import json_members
+from feedtrace.functions.stages import INTERMEDIATE, OUTPUT, STAGING, is_stage, name_for, record_type_of
+from feedtrace.operators.events import DOCUMENT_OUTPUT_JOB
 
 _REQUIRED_TEXT = ["event_id", "event_type", "job_namespace", "job_name"]
-_DETAILS = ["event_type", "event_time", "producer", "job_namespace", "job_name", "run_id"]
+_DETAILS = ["event_type", "event_time", "producer", "job_namespace", "job_name", "run_id", "inputs", "outputs"]
+
+# The labels of events in a bundle, by the dataset that they write; {} stands for the record type.
+OUTPUT_LABEL = "Final Output"
+STAGING_LABEL = "Account-Staging-{}"
+INTERMEDIATE_LABEL = "Intermediate-{}"
+FIXED_LABELS = {OUTPUT: OUTPUT_LABEL, STAGING.format(9004): "9004-Account-Staging"}
+
+
+def label_spec_events(outlined: DataFrame) -> DataFrame:
+    """Add the ``label`` of each event made from specs. A transpose is labelled by its own name."""
+    dataset = F.col("output_dataset")
+    label = F.coalesce(
+        *(F.when(dataset == name, label) for name, label in FIXED_LABELS.items()),
+        F.when(is_stage(dataset, STAGING), name_for(STAGING_LABEL, record_type_of(dataset))),
+        F.when(is_stage(dataset, INTERMEDIATE), name_for(INTERMEDIATE_LABEL, record_type_of(dataset))),
+        dataset,
+    )
+    return outlined.withColumn("label", label)
+
+
+def label_document_events(outlined: DataFrame) -> DataFrame:
+    """Add the ``label`` of each event made from schema documents: its key, or for the output the usual one.
+
+    The output's event displaces that of a key which happens to have its label.
+    """
+    is_output = F.col("job_name") == DOCUMENT_OUTPUT_JOB
+    labelled = outlined.withColumn("label", F.when(is_output, OUTPUT_LABEL).otherwise(F.col("output_dataset")))
+    outputs, others, is_rival = labelled.where(is_output), labelled.where(~is_output), F.col("label") == OUTPUT_LABEL
+    unopposed = others.where(is_rival).join(outputs, "namespace", "anti")
+    return outputs.unionByName(others.where(~is_rival)).unionByName(unopposed)
 
 
 def bundled_events(bundles: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ from feedtrace.schemas import COLUMN_LINEAGE, DATASETS
 
 COMPLETE = "COMPLETE"
 NO_DESCRIPTION = "No description available"
+DOCUMENT_OUTPUT_JOB = "Transform-to-Output"
+
+# The columns that :func:`outline` adds.
+OUTLINE = ["namespace", "output_dataset", "input_datasets", "field_names", "field_count", "edge_count"]
 
 
 def as_fields(
@@ -233,7 +237,7 @@ def document_events(keys: DataFrame, output_fields: DataFrame, event_time: datet
         .join(schema_facets(output_fields), "namespace")
         .select(
             "namespace",
-            F.lit("Transform-to-Output").alias("job_name"),
+            F.lit(DOCUMENT_OUTPUT_JOB).alias("job_name"),
             F.lit("transform-to-output").alias("producer"),
             F.col("dataset").alias("output_dataset"),
             "inputs",
@@ -244,7 +248,7 @@ def document_events(keys: DataFrame, output_fields: DataFrame, event_time: datet
 
 
 def event_lines(events: DataFrame) -> DataFrame:
-    """The ``event_id``, ``event_time`` and ``event_json`` of each distinct event.
+    """The ``event_id``, ``event_type``, ``event_time``, ``run_id`` and ``event_json`` of each distinct event.
 
     Events that were read from JSON keep their line as it is, with any facets that this library doesn't know. If they
     lack an id, a digest of the line stands in.
@@ -254,13 +258,27 @@ def event_lines(events: DataFrame) -> DataFrame:
         events = events.withColumn("event_id", F.coalesce("event_id", stable_uuid(line)))
     else:
         line = event_json()
-    return events.dropDuplicates(["event_id"]).select("event_id", "event_time", line.alias("event_json"))
+    distinct = events.dropDuplicates(["event_id"])
+    return distinct.select("event_id", "event_type", "event_time", "run_id", line.alias("event_json"))
 
 
 def edge_count(column_lineage: Column) -> Column:
     return F.coalesce(F.array_size(F.flatten(column_lineage["input_fields"])), F.lit(0)).cast("bigint")
 
 
+def sorted_edges(column_lineage: Column) -> Column:
+    """A facet as a flat list of ``out_field, in_dataset, in_field, transformation_type``, ascending; never null."""
+
+    def edges_into(entry: Column) -> Column:
+        def edge(source: Column) -> Column:
+            ends = {"out_field": entry["field"], "in_dataset": source["name"], "in_field": source["field"]}
+            return record(**ends, transformation_type=entry["transformation_type"])
+
+        return F.coalesce(F.transform(entry["input_fields"], edge), F.array())
+
+    return F.coalesce(F.sort_array(F.flatten(F.transform(column_lineage, edges_into))), F.array())
+
+
 def outline(events: DataFrame) -> DataFrame:
     """Add the names and counts that sum up an event with a single output."""
     output = F.get("outputs", 0)

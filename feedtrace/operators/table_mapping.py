@@ -2,45 +2,60 @@
 
 :mod:`feedtrace.operators.data_files` does the same for many small files at once. Here the table has a single schema,
 so the spec becomes a projection: there is no shuffle, types are kept, and unmapped columns aren't even read. Only the
-spec of that one table is collected, and it is no larger than the schema that it defines.
+spec of that one table is collected, and it is no larger than the schemas that it defines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.functions.stages import OUTPUT
-from feedtrace.functions.text import column_named, comma_items
+from feedtrace.functions.text import WHITE_SPACE, column_named
 from feedtrace.operators.data_files import KEY_SEPARATOR, compare_names
 from feedtrace.operators.spec_model import in_stage, is_direct, is_key_row, named_rows
 
+# The columns of one record type in order: the join condition of a composite key, or None for a direct column.
+ColumnMapping = Mapping[str, str | None]
+
+
+def column_mappings(spec: DataFrame, namespace: str) -> dict[int, ColumnMapping]:
+    """The direct columns and composite keys that a namespace's output spec gives each record type."""
+    last_condition = F.max_by("join_condition", F.when(is_key_row(), F.col("ordinal")))
+    columns = (
+        named_rows(spec)
+        .where((F.col("namespace") == namespace) & in_stage(OUTPUT) & F.col("rec_type").isNotNull())
+        .where(is_direct() | is_key_row())
+        .groupBy("rec_type", "column_name")
+        .agg(F.min("ordinal").alias("position"), last_condition)
+    )
+    mappings: dict[int, dict[str, str | None]] = {}
+    for rec_type, name, _, condition in sorted(columns.collect(), key=lambda column: column.position):
+        mappings.setdefault(rec_type, {})[name] = condition
+    return mappings
+
+
+def key_fields(condition: str) -> list[str]:
+    return [field.strip(WHITE_SPACE) for field in condition.split(",")]
 
-def _key_value(table: DataFrame, fields: list[str], separator: str) -> Column:
+
+def _key_value(table: DataFrame, fields: Sequence[str], separator: str) -> Column:
     if not set(fields) <= set(table.columns):
         return F.lit(None).cast("string")
     return F.array_join(F.array(*(column_named(field).cast("string") for field in fields)), separator, "")
 
 
-def map_table(
-    table: DataFrame, spec: DataFrame, namespace: str, rec_type: int, separator: str = KEY_SEPARATOR
-) -> DataFrame:
-    """The record type's directly mapped columns and composite keys, in the order of the output spec.
+def map_table(table: DataFrame, mapping: ColumnMapping, separator: str = KEY_SEPARATOR) -> DataFrame:
+    """The directly mapped columns and composite keys of a table.
 
     A direct column that the table lacks is left out, and a key with a field that it lacks is null.
     """
-    last_condition = F.max_by("join_condition", F.when(is_key_row(), F.col("ordinal")))
-    columns = (
-        named_rows(spec)
-        .where((F.col("namespace") == namespace) & in_stage(OUTPUT) & (F.col("rec_type") == rec_type))
-        .where(is_direct() | is_key_row())
-        .groupBy("column_name")
-        .agg(F.min("ordinal").alias("position"), comma_items(last_condition))
-    )
     projection = [
-        _key_value(table, fields, separator).alias(name) if fields else column_named(name)
-        for name, _, fields in sorted(columns.collect(), key=lambda column: column.position)
-        if fields or name in table.columns
+        _key_value(table, key_fields(condition), separator).alias(name) if condition else column_named(name)
+        for name, condition in mapping.items()
+        if condition or name in table.columns
     ]
     return table.select(*projection)
 

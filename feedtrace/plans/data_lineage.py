@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.functions.csv_text import has_header
+from feedtrace.functions.event_json import event_json
 from feedtrace.functions.stages import BASE_STAGING, OUTPUT
+from feedtrace.operators.bundles import label_document_events
 from feedtrace.operators.data_files import inferred_types, paired_files
-from feedtrace.operators.events import as_fields, build_events, document_events, job
+from feedtrace.operators.events import as_fields, build_events, document_events, job, outline
+from feedtrace.plans.event_log import publish_events
 from feedtrace.plans.run_log import RunLog
-from feedtrace.sinks.files import write_bundles, write_events, write_json, write_parquet, write_report
+from feedtrace.sinks.files import write_bundles, write_json, write_parquet, write_report
 from feedtrace.sources.schema_docs import BARE_LIST_SLOT, document_keys, flatten_keys, merged_keys, unreadable_docs
 from feedtrace.workspace import run_together
 
@@ -33,7 +36,8 @@ def publish_inferred_schemas(files: DataFrame, output_dir: str, event_time: date
     )
     events = build_events(jobs, as_fields(columns, F.col("inferred_type")), None, event_time)
     label = F.when(F.col("job_name") == OUTPUT, "output_lineage").otherwise("input_lineage")
-    write_bundles(events, label, f"{output_dir}/bundles")
+    labelled = outline(events).withColumns({"label": label, "event_json": event_json()})
+    write_bundles(labelled, f"{output_dir}/bundles")
     return columns
 
 
@@ -49,12 +53,17 @@ def publish_document_lineage(
     unreadable = unreadable_docs(docs).drop("body")
     saved, _ = run_together(
         docs.sparkSession,
-        lambda: write_events(events, f"{output_dir}/events"),
+        lambda: publish_events(events, output_dir),
         lambda: write_report(unreadable, f"{output_dir}/unreadable_documents", "Unreadable schema documents"),
     )
     return saved
 
 
+def bundle_document_lineage(published: DataFrame, output_dir: str) -> None:
+    """Save the events of :func:`publish_document_lineage` in ``bundles``, one labelled bundle per namespace."""
+    write_bundles(label_document_events(published), f"{output_dir}/bundles")
+
+
 def export_flat_schemas(
     docs: DataFrame, output_dir: str, write: Callable[[DataFrame, str], DataFrame] = write_json
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that load, catalogue, export and deliver lineage events.
+"""Jobs that publish, load, catalogue, export and deliver lineage events.
 
 The loading jobs keep a table in ``output_dir`` from run to run. Any of them can be stopped and run again.
 """
@@ -9,32 +9,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedtrace.functions.event_json import event_json, parse_event
 from feedtrace.operators.bundles import bundled_events, latest_copies
-from feedtrace.operators.event_log import DATASET, latest_versions, schema_versions
-from feedtrace.operators.events import event_lines
-from feedtrace.sinks.files import write_lines, write_report
+from feedtrace.operators.event_log import DATASET, START, job_runs, latest_versions, schema_versions
+from feedtrace.operators.events import OUTLINE, event_lines, outline
+from feedtrace.sinks.files import write_lines, write_parquet, write_report
 from feedtrace.sinks.lineage_server import RECEIPT, LineageServer, post_events
 from feedtrace.sinks.stored_table import UpsertTable
-from feedtrace.workspace import materialize
+from feedtrace.workspace import Snapshot
+
+
+def publish_events(events: DataFrame, output_dir: str) -> DataFrame:
+    """Save events that have one output each as JSON lines in ``events``, and as a searchable table in ``outlines``.
+
+    They come back with their outline and their line as ``event_json``. The JSON is parsed again only for a reader that
+    asks for more than the table holds.
+    """
+    outlined = outline(events).select("event_id", "job_name", "producer", *OUTLINE, event_json().alias("event_json"))
+    stored = write_parquet(outlined, f"{output_dir}/outlines")
+    write_lines(stored.select("event_json"), f"{output_dir}/events")
+    columns = [name if name in stored.columns else f"event.{name}" for name in events.columns]
+    return stored.withColumn("event", parse_event("event_json")).select(*columns, *OUTLINE, "event_json")
 
 
 def load_bundles(bundles: DataFrame, output_dir: str) -> DataFrame:
     """Merge the bundles not loaded before into the table in ``events``, by event id, and return the table.
 
-    Unreadable bundles and invalid events are listed in ``rejected``, by load.
+    Events are stored whole, so the table can feed the catalogue and the graph queries. Unreadable bundles and invalid
+    events are listed in ``rejected``, by load.
     """
     schema = bundled_events(bundles).drop("problem").schema
     table = UpsertTable(bundles.sparkSession, f"{output_dir}/events", schema, ["event_id"])
     load = table.next_load()
     new = bundles.join(table.read_sources(bundles.select("bundle_id").schema), "bundle_id", "anti")
-    events = materialize(bundled_events(new))
-    rejected = events.dropna(subset="problem").select("bundle_id", "label", "event_id", "problem")
-    write_report(rejected, f"{output_dir}/rejected/load={load}", "Unreadable bundles and invalid events")
-    valid = events.where(F.col("problem").isNull()).drop("problem")
-    table.upsert(valid, latest_copies, load, sources=new.select("bundle_id"))
+    with Snapshot(bundled_events(new)) as events:
+        rejected = events.dropna(subset="problem").select("bundle_id", "label", "event_id", "problem")
+        write_report(rejected, f"{output_dir}/rejected/load={load}", "Unreadable bundles and invalid events")
+        valid = events.where(F.col("problem").isNull()).drop("problem")
+        table.upsert(valid, latest_copies, load, sources=new.select("bundle_id"))
     return table.read()
 
 
+def save_run_history(events: DataFrame, output_dir: str) -> DataFrame:
+    """Fold the events into one row per job run, save that table in ``runs`` and return it."""
+    return write_parquet(job_runs(events), f"{output_dir}/runs")
+
+
 def upsert_catalog(events: DataFrame, output_dir: str) -> DataFrame:
     """Bring the ``catalog`` of current schemas up to date with some events, in any order, and return it."""
     versions = schema_versions(events)
@@ -53,11 +73,14 @@ def export_events(events: DataFrame, output_dir: str) -> DataFrame:
 def deliver_events(events: DataFrame, server: LineageServer, output_dir: str, connections: int = 8) -> DataFrame:
     """Post the events that the server hasn't accepted yet, and return the ``receipts`` of all runs.
 
-    This run's failures are listed in ``failures``; the next run tries them again.
+    The events of a job's run go over one connection in time order, a start before anything else of its moment. The
+    failures of this delivery are listed in ``failures``; the next one tries them again.
     """
     receipts = UpsertTable(events.sparkSession, f"{output_dir}/receipts", StructType.fromDDL(RECEIPT), ["event_id"])
     load = receipts.next_load()
     pending = event_lines(events).join(receipts.read().where("accepted"), "event_id", "anti")
-    receipts.write(post_events(pending, server, connections), load)
+    place = F.struct("event_time", ~F.col("event_type").eqNullSafe(START))
+    queued = pending.withColumns({"queue": F.coalesce("run_id", "event_id"), "place": place})
+    receipts.write(post_events(queued, server, connections), load)
     write_report(receipts.read_latest().where("not accepted"), f"{output_dir}/failures", "Events not accepted")
     return receipts.read()

@@ -9,31 +9,40 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtrace.functions.data_types import UNKNOWN_NOT_TEXT
-from feedtrace.functions.stages import BASE_INTERMEDIATE, BASE_STAGING, OUTPUT
+from feedtrace.functions.stages import BASE_INTERMEDIATE, BASE_STAGING, OUTPUT, STAGES, stage_of
 from feedtrace.operators import events, spec_edges
+from feedtrace.operators.bundles import label_spec_events
 from feedtrace.operators.data_files import paired_files, paired_namespaces
 from feedtrace.operators.spec_model import with_intermediates
 from feedtrace.operators.spec_reports import stage_warnings
-from feedtrace.sinks.files import protect_sources, write_events, write_parquet, write_report
+from feedtrace.plans.event_log import publish_events
+from feedtrace.sinks.files import protect_sources, write_bundles, write_events, write_parquet, write_report
+from feedtrace.sinks.lineage_server import LineageServer, post_events
 from feedtrace.sources import specs
-from feedtrace.workspace import materialize, run_together
+from feedtrace.workspace import Snapshot, run_together
 
 
-def _report_rejected(spec_files: DataFrame, output_dir: str, subject: str) -> DataFrame:
-    rejected = specs.check_long_files(spec_files).where(~F.col("status").isin(specs.LOADABLE_STATUSES))
-    findings = rejected.select("file_id", "namespace", "dataset", F.col("status").alias("reason"), "first_bad_row")
-    return write_report(findings, f"{output_dir}/rejected_files", subject)
+def _load_checked(spec_files: DataFrame, output_dir: str, unit: str, subject: str) -> DataFrame:
+    """Save ``spec_rows``, less each ``unit`` (file id or namespace) that has a file in ``rejected_files``."""
+    with Snapshot(specs.checked_long_rows(spec_files)) as rows:
+        faults = rows.dropna(subset="problem")
+        rejected = faults.groupBy("file_id", "namespace", "dataset", F.col("problem").alias("reason"))
+        rejected = rejected.agg(F.min("ordinal").alias("first_bad_row"))
+        accepted = rows.dropna(subset="ordinal").join(rejected, unit, "anti").drop("file_id", "problem")
+        return run_together(
+            spec_files.sparkSession,
+            lambda: write_parquet(accepted, f"{output_dir}/spec_rows"),
+            lambda: write_report(rejected, f"{output_dir}/rejected_files", subject),
+        )[0]
 
 
 def load_long_specs(spec_files: DataFrame, output_dir: str) -> DataFrame:
     """Load the long files into ``spec_rows``. Files that can't be loaded are listed in ``rejected_files``."""
-    rejected = _report_rejected(spec_files, output_dir, "Rejected spec files")
-    spec = specs.long_spec_rows(spec_files.join(rejected, "file_id", "anti"))
-    return write_parquet(spec, f"{output_dir}/spec_rows")
+    return _load_checked(spec_files, output_dir, "file_id", "Rejected spec files")
 
 
 def publish_lineage(
@@ -44,22 +53,54 @@ def publish_lineage(
     Lineage from part of a namespace's specs would mislead, so a namespace with a file in ``rejected_files`` is
     dropped whole.
     """
-    rejected = _report_rejected(spec_files, output_dir, "Rejected spec files, whose namespaces are dropped")
-    accepted = spec_files.join(rejected, "namespace", "anti")
-    spec = write_parquet(specs.long_spec_rows(accepted), f"{output_dir}/spec_rows")
+    spec = _load_checked(spec_files, output_dir, "namespace", "Rejected spec files, whose namespaces are dropped")
     as_fields = events.described_fields if describe else events.declared_fields
     fields = with_intermediates(as_fields(spec, keep=["rec_type"]))
     jobs, edges = events.stage_jobs(with_intermediates(spec)), spec_edges.column_edges(spec)
-    return write_events(events.build_events(jobs, fields, edges, event_time), f"{output_dir}/events")
+    return publish_events(events.build_events(jobs, fields, edges, event_time), output_dir)
+
+
+def bundle_lineage(published: DataFrame, output_dir: str) -> None:
+    """Save the events of :func:`publish_lineage` in ``bundles``, one labelled bundle per namespace."""
+    write_bundles(label_spec_events(published), f"{output_dir}/bundles")
 
 
 def publish_spec_folder(
     spark: SparkSession, spec_folder: str, output_dir: str, event_time: datetime | None = None, describe: bool = False
 ) -> DataFrame:
-    """Run :func:`publish_lineage` on ``<spec_folder>/<namespace>/<dataset>.csv`` files."""
+    """Publish and bundle the lineage of ``<spec_folder>/<namespace>/<dataset>.csv`` files."""
     protect_sources(spark, output_dir, [spec_folder])
-    files = materialize(specs.read_spec_folder(spark, spec_folder))
-    return publish_lineage(files, output_dir, event_time, describe)
+    published = publish_lineage(specs.read_spec_folder(spark, spec_folder), output_dir, event_time, describe)
+    bundle_lineage(published, output_dir)
+    return published
+
+
+def publish_and_deliver(
+    spec_files: DataFrame,
+    server: LineageServer,
+    output_dir: str,
+    event_time: datetime | None = None,
+    describe: bool = False,
+    connections: int = 8,
+) -> DataFrame:
+    """Publish and bundle the lineage of the long files, post those same events, and return the ``receipts``.
+
+    A namespace's events are sent stage by stage over one connection, so each follows those that write its inputs.
+    Events that aren't accepted are listed in ``failures`` and hold back no other.
+    """
+    published = publish_lineage(spec_files, output_dir, event_time, describe)
+    bundle_lineage(published, output_dir)
+    stage = F.array_position(F.lit(list(STAGES)), stage_of(F.col("output_dataset")))
+    place = F.struct(stage.alias("stage"), "output_dataset")
+    queued = label_spec_events(published).withColumns({"queue": F.col("namespace"), "place": place})
+    send_order = F.row_number().over(Window.partitionBy("queue").orderBy("place")).alias("send_order")
+    described = ["event_id", "namespace", "output_dataset", "job_name", "label", "field_count", "edge_count"]
+    with Snapshot(post_events(queued, server, connections)) as answers:
+        outcomes = answers.select("event_id", "attempts", "status_code", "response", "accepted")
+        sent = queued.select(*described, send_order).join(outcomes, "event_id")
+        receipts = write_parquet(sent, f"{output_dir}/receipts")
+    write_report(receipts.where("not accepted"), f"{output_dir}/failures", "Events not accepted")
+    return receipts
 
 
 def save_column_edges(spec: DataFrame, output_dir: str) -> DataFrame:
@@ -97,7 +138,7 @@ def publish_wide_dataset_lineage(
 def _publish_edges(edges: DataFrame, producer: str, output_dir: str, event_time: datetime | None) -> DataFrame:
     saved = write_parquet(edges, f"{output_dir}/edges")
     write_events(events.edge_events(saved, producer, event_time), f"{output_dir}/events")
-    return saved.drop("ordinal")
+    return saved
 
 
 def publish_staging_matched_lineage(spec: DataFrame, output_dir: str, event_time: datetime | None = None) -> DataFrame:

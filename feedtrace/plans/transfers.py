@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.functions.stages import INTERMEDIATE, STAGING
+from feedtrace.functions.text import column_named
 from feedtrace.operators import data_files, table_mapping
+from feedtrace.operators.spec_edges import COMPOSITE_KEY, COMPOSITE_KEY_DESCRIPTION
+from feedtrace.operators.table_mapping import ColumnMapping
 from feedtrace.operators.transfer import compare_columns, transfer_columns
-from feedtrace.plans.run_log import Step, describe_dataset, step_events
+from feedtrace.plans.run_log import Step, describe_dataset, describe_lineage, step_events
 from feedtrace.sinks.files import protect_sources, write_csv, write_events, write_json, write_parquet, write_report
 from feedtrace.sources.csv_files import read_csv
 from feedtrace.workspace import run_together
@@ -80,14 +84,63 @@ def map_direct_columns(files: DataFrame, spec: DataFrame, output_dir: str) -> Da
     return write_parquet(data_files.apply_direct_mapping(files, spec), f"{output_dir}/mapped", ["rec_type"])
 
 
+def _mapped(table: DataFrame, mapping: ColumnMapping, namespace: str, rec_type: int) -> DataFrame:
+    mapped = table_mapping.map_table(table, mapping)
+    if not mapped.columns:
+        raise ValueError(f"The output spec of {namespace} maps no column of this table for record type {rec_type}.")
+    return mapped
+
+
 def map_staging_table(table: DataFrame, spec: DataFrame, namespace: str, rec_type: int, output_dir: str) -> DataFrame:
     """Save one large staging table as its intermediate, in a folder of that name, and return the rows.
 
     Columns in which the table differs from its staging spec are listed in ``drift``.
     """
-    mapped = table_mapping.map_table(table, spec, namespace, rec_type)
-    if not mapped.columns:
-        raise ValueError(f"The output spec of {namespace} maps no column of this table for record type {rec_type}.")
+    mapped = _mapped(table, table_mapping.column_mappings(spec, namespace).get(rec_type, {}), namespace, rec_type)
     drift = table_mapping.table_drift(table, spec, namespace, STAGING.format(rec_type))
     write_report(drift.where(F.col("status") != "present"), f"{output_dir}/drift", "Columns that differ from the spec")
     return write_parquet(mapped, f"{output_dir}/{INTERMEDIATE.format(rec_type)}")
+
+
+def _column_lineage(namespace: str, source: str, name: str, condition: str | None) -> dict:
+    if condition is None:
+        return describe_lineage(namespace, name, source, [name])
+    description = COMPOSITE_KEY_DESCRIPTION + condition.replace(",", ", ")
+    return describe_lineage(namespace, name, source, table_mapping.key_fields(condition), COMPOSITE_KEY, description)
+
+
+def apply_spec(
+    table: DataFrame,
+    spec: DataFrame,
+    namespace: str,
+    output_dir: str,
+    table_name: str = "input",
+    type_column: str = "rec_type",
+    event_time: datetime | None = None,
+) -> DataFrame:
+    """Split a typed table of mixed record types into the intermediates that a namespace's spec describes.
+
+    Each goes to a folder of its name with only its own columns, and its column lineage to ``events``. Nothing is
+    shuffled. The rows written come back side by side, with their ``dataset``; those of other record types are left out.
+    """
+    spark, mappings = table.sparkSession, table_mapping.column_mappings(spec, namespace)
+    if not mappings:
+        raise ValueError(f"The output spec of {namespace} maps no column.")
+    source, steps, writes = describe_dataset(namespace, table_name, table.schema), [], {}
+    for rec_type, mapping in mappings.items():
+        name = INTERMEDIATE.format(rec_type)
+        part = _mapped(table.where(column_named(type_column) == rec_type), mapping, namespace, rec_type)
+        lineage = [_column_lineage(namespace, table_name, column, mapping[column]) for column in part.columns]
+        steps.append(Step(f"Build-{name}", [source], [describe_dataset(namespace, name, part.schema, lineage)]))
+        writes[name] = partial(write_parquet, part, f"{output_dir}/{name}")
+    written = run_together(spark, *writes.values())
+    write_events(step_events(spark, namespace, steps, event_time), f"{output_dir}/events")
+
+    types = {field.name: field.dataType for part in written for field in part.schema}
+    names = [name for name in dict.fromkeys([*table.columns, *types]) if name in types]
+
+    def widened(dataset: str, part: DataFrame) -> DataFrame:
+        columns = [column_named(name) if name in part.columns else F.lit(None).cast(types[name]) for name in names]
+        return part.select(F.lit(dataset), *columns).toDF("dataset", *names)
+
+    return reduce(DataFrame.union, map(widened, writes, written))

@@ -5,14 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtrace.functions.stages import OUTPUT
 from feedtrace.operators import extract, reshape
 from feedtrace.operators.extract import ACCOUNTS
+from feedtrace.operators.spec_model import DIRECT_MAPPING
 from feedtrace.plans import accounts, transfers
+from feedtrace.schemas import TABLES
 from feedtrace.sources.tables import read_table
 from feedtrace.workspace import new_folder
 
 AMOUNT_RECORD_TYPE = 9019
 
+# The account feed's mapping: the columns that every record type copies, then each type's own and those of its key.
+SHARED_COLUMNS = ["record_id", "file_date", "acct_no", "branch"]
+RECORD_MAPPINGS = {
+    9000: (["holder", "status", "value"], "acct_no, branch"),
+    9004: (["city", "postcode"], "acct_no, branch"),
+    9005: (["code", "setting"], "acct_no, branch, code"),
+    9019: (["code", "value"], "acct_no, branch, code, file_date"),
+}
+
+
+def _account_spec(spark: SparkSession, namespace: str) -> DataFrame:
+    """The account feed's mapping as a long output spec."""
+    rows = []
+    for rec_type, (columns, condition) in RECORD_MAPPINGS.items():
+        rows += [(name, rec_type, DIRECT_MAPPING, None) for name in [*SHARED_COLUMNS, *columns]]
+        rows.append(("record_key", rec_type, "Composite Key", condition))
+    numbered = [(namespace, OUTPUT, ordinal, name, None, *rest, None) for ordinal, (name, *rest) in enumerate(rows, 1)]
+    return spark.createDataFrame(numbered, TABLES["spec_rows"])
+
+
+def apply_spec_to_table(
+    spark: SparkSession, tables_dir: str, spec: DataFrame | None = None, namespace: str = "accounts"
+) -> DataFrame:
+    """The account records as the intermediates of a long spec, with their direct columns and composite keys."""
+    records, spec = read_table(spark, tables_dir, "account_records"), spec or _account_spec(spark, namespace)
+    return transfers.apply_spec(records, spec, namespace, new_folder(spark, "mapped-table"), "account_records")
+
 
 def account_extract_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The output extract: one row per account, assembled from its latest records of every type."""

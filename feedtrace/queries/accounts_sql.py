@@ -87,3 +87,14 @@ SELECT acct_no, nullif(branch, '') AS branch, nullif(holder, '') AS holder, null
        nullif(status, '') AS status, value
 FROM account_records WHERE value > 10
 """
+
+MAPPED_RECORDS = """
+SELECT 'intermediate-' || rec_type || '-extract' AS dataset, record_id, file_date, acct_no, branch,
+       if(rec_type = 9000, holder, NULL) AS holder, if(rec_type = 9000, status, NULL) AS status,
+       if(rec_type = 9004, city, NULL) AS city, if(rec_type = 9004, postcode, NULL) AS postcode,
+       if(rec_type IN (9005, 9019), code, NULL) AS code, if(rec_type = 9005, setting, NULL) AS setting,
+       if(rec_type IN (9000, 9019), value, NULL) AS value,
+       concat(acct_no, '|', branch, if(rec_type IN (9005, 9019), concat('|', code), ''),
+              if(rec_type = 9019, concat('|', file_date), '')) AS record_key
+FROM account_records WHERE rec_type IN (9000, 9004, 9005, 9019)
+"""

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtrace.operators import event_log, lineage_graph
-from feedtrace.plans.event_log import export_events, load_bundles, upsert_catalog
+from feedtrace.operators.events import outline, sorted_edges
+from feedtrace.plans import data_lineage, spec_lineage
+from feedtrace.plans.event_log import export_events, load_bundles, save_run_history, upsert_catalog
+from feedtrace.sources.events import read_bundle_files
 from feedtrace.sources.tables import read_table
 from feedtrace.workspace import new_folder
 
@@ -17,7 +21,31 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_event_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid events of all saved bundles, merged by id."""
     bundles = read_table(spark, tables_dir, "event_bundles")
-    return load_bundles(bundles, new_folder(spark, "bundled-events")).drop("saved_at")
+    return load_bundles(bundles, new_folder(spark, "bundled-events")).drop("saved_at", "inputs", "outputs")
+
+
+def lineage_bundle_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spec and document lineage saved as bundles and loaded into one event table, with all schemas and edges."""
+    folder = new_folder(spark, "bundle-round-trip")
+    of_specs, of_documents = f"{folder}/published/specs", f"{folder}/published/documents"
+    specs, docs, files = (read_table(spark, tables_dir, name) for name in ["spec_files", "schema_docs", "data_files"])
+    spec_lineage.bundle_lineage(spec_lineage.publish_lineage(specs, of_specs), of_specs)
+    data_lineage.bundle_document_lineage(data_lineage.publish_document_lineage(docs, files, of_documents), of_documents)
+    stored = load_bundles(read_bundle_files(spark, f"{folder}/published/*/bundles"), f"{folder}/loaded")
+    return outline(stored).select(
+        "namespace",
+        "job_name",
+        "label",
+        "output_dataset",
+        F.sort_array("input_datasets").alias("input_datasets"),
+        "field_names",
+        sorted_edges(F.get("outputs", 0)["column_lineage"]).alias("edges"),
+    )
+
+
+def job_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every job run with its state and duration, and whether it is the job's latest."""
+    return save_run_history(_events(spark, tables_dir), new_folder(spark, "job-runs"))
 
 
 def export_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +103,11 @@ def dataset_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage_graph.dataset_impact(_events(spark, tables_dir))
 
 
+def stale_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The datasets to rebuild because something upstream was written after them, with the cause."""
+    return lineage_graph.stale_datasets(_events(spark, tables_dir))
+
+
 def dataset_build_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The level at which each dataset can be rebuilt, unless a cycle blocks it."""
     return lineage_graph.build_order(_events(spark, tables_dir))

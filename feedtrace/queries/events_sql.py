@@ -172,3 +172,32 @@ SELECT {_DATASET}, min(source)[1] AS loop_namespace, min(source)[2] AS loop_data
        node IN (SELECT src FROM links WHERE src = dst) AS feeds_itself
 FROM mutual GROUP BY node
 """
+
+STALE_DATASETS = f"""
+WITH RECURSIVE {_REACH},
+built AS (SELECT node, max(event_time) AS built_at FROM written GROUP BY node)
+SELECT own.node[1] AS namespace, own.node[2] AS dataset, own.built_at,
+       cause.node[1] AS cause_namespace, cause.node[2] AS cause_dataset, cause.built_at AS cause_built_at
+FROM reach JOIN built own ON own.node = reach.node JOIN built cause ON cause.node = reach.source
+WHERE cause.built_at > own.built_at
+QUALIFY row_number() OVER (PARTITION BY own.node ORDER BY cause.built_at DESC, cause.node) = 1
+"""
+
+JOB_RUNS = """
+WITH events AS (
+    SELECT DISTINCT job_namespace, job_name, run_id, event_id, event_type, event_time FROM lineage_events
+    WHERE run_id IS NOT NULL),
+closings AS (
+    SELECT * FROM events WHERE event_type IN ('COMPLETE', 'FAIL', 'ABORT')
+    QUALIFY row_number() OVER (
+        PARTITION BY job_namespace, job_name, run_id ORDER BY event_time DESC, event_id DESC) = 1),
+runs AS (
+    SELECT job_namespace, job_name, run_id, min(event_time) FILTER (event_type = 'START') AS started_at,
+           max(event_time) AS last_heard, count(*) AS event_count
+    FROM events GROUP BY ALL)
+SELECT job_namespace, job_name, run_id, coalesce(event_type, if(started_at IS NULL, 'UNKNOWN', 'RUNNING')) AS state,
+       started_at, event_time AS ended_at,
+       floor((epoch_us(event_time) - epoch_us(started_at)) / 1000)::BIGINT AS duration_ms, event_count,
+       row_number() OVER (PARTITION BY job_namespace, job_name ORDER BY last_heard DESC, run_id DESC) = 1 AS is_latest
+FROM runs LEFT JOIN closings USING (job_namespace, job_name, run_id)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtrace.functions.stages import STAGING
-from feedtrace.operators import data_files, events
+from feedtrace.operators import data_files
 from feedtrace.operators.spec_model import in_stage
 from feedtrace.plans import data_lineage, transfers
 from feedtrace.sources.schema_docs import flatten_keys, merged_keys
@@ -27,9 +27,7 @@ def json_schema_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event per record type of the merged schema documents, and one for the output."""
     docs, files = read_table(spark, tables_dir, "schema_docs"), read_table(spark, tables_dir, "data_files")
     saved = data_lineage.publish_document_lineage(docs, files, new_folder(spark, "document-lineage"))
-    return events.outline(saved).select(
-        "namespace", "job_name", "producer", "output_dataset", "input_datasets", "field_names"
-    )
+    return saved.select("namespace", "job_name", "producer", "output_dataset", "input_datasets", "field_names")
 
 
 def schema_docs_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def spec_lineage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each namespace's full set of lineage events, with schemas and column lineage, from its long spec files."""
     files = read_table(spark, tables_dir, "spec_files")
     saved = spec_lineage.publish_lineage(files, new_folder(spark, "spec-lineage"))
-    return events.outline(saved).select(
+    return saved.select(
         "namespace", "output_dataset", "job_name", "input_datasets", "field_count", "edge_count", "event_json"
     )
 

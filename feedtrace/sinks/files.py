@@ -5,11 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.filesystem import Location
-from feedtrace.functions.arrays import sorted_set
 from feedtrace.functions.event_json import event_json
 from feedtrace.functions.text import column_named
 from feedtrace.sources.csv_files import CSV_DIALECT
@@ -60,12 +59,11 @@ def write_events(events: DataFrame, folder: str) -> DataFrame:
     return read_events(events.sparkSession, folder)
 
 
-def write_bundles(events: DataFrame, label: Column, folder: str) -> DataFrame:
-    """Save one JSON object per namespace, which maps the ``label`` of each of its events to the event."""
-    quoted_label = F.btrim(F.to_json(F.array(label)), F.lit("[]"))
-    listed = F.array_join(sorted_set(F.concat(quoted_label, F.lit(":"), event_json())), ",")
-    bundles = events.groupBy("job_namespace").agg(F.concat(F.lit("{"), listed, F.lit("}")).alias("body"))
-    return write_lines(bundles.select("body"), folder)
+def write_bundles(labelled: DataFrame, folder: str) -> DataFrame:
+    """Save one line per ``namespace``: a JSON object that maps each event's ``label`` to its ``event_json``."""
+    member = F.concat(F.btrim(F.to_json(F.array("label")), F.lit("[]")), F.lit(":"), "event_json")
+    body = F.concat(F.lit("{"), F.array_join(F.sort_array(F.collect_list(member)), ","), F.lit("}"))
+    return write_lines(labelled.groupBy("namespace").agg(body.alias("body")).select("body"), folder)
 
 
 def write_report(findings: DataFrame, folder: str, subject: str) -> DataFrame:

@@ -43,24 +43,29 @@ class LineageServer:
         kind = client.HTTPSConnection if address.scheme == "https" else client.HTTPConnection
         return kind(address.netloc, timeout=self.timeout_seconds)
 
-    def _post_once(self, connection: client.HTTPConnection, event: str) -> tuple[int | None, str]:
+    def requests(self, events: DataFrame) -> DataFrame:
+        """The columns that travel to :meth:`send`. A subclass that needs more of them adds them here."""
+        return events.select("event_id", "event_json", "queue", "place")
+
+    def send(self, connection: client.HTTPConnection, request: dict, attempt: int) -> tuple[int | None, str | None]:
+        """Make one attempt, counted from 1, and return the status and text of the answer."""
         path = urlsplit(self.url).path.rstrip("/") + self.endpoint
         try:
-            connection.request("POST", path, event.encode(), {"Content-Type": "application/json"})
+            connection.request("POST", path, request["event_json"].encode(), {"Content-Type": "application/json"})
             response = connection.getresponse()
             return response.status, response.read().decode(errors="replace")
         except (OSError, client.HTTPException) as error:
             connection.close()
             return None, f"{type(error).__name__}: {error}"
 
-    def post(self, connection: client.HTTPConnection, event: str, retry: bool) -> dict:
-        """Post one event and return its receipt. Without an answer, ``status_code`` is null."""
+    def post(self, connection: client.HTTPConnection, request: dict) -> dict:
+        """Post one event, again while the failure may pass, and return its receipt. No answer means a null status."""
         attempts = 1
-        status, response = self._post_once(connection, event)
-        while retry and attempts < self.max_attempts and _may_pass(status):
+        status, response = self.send(connection, request, attempts)
+        while attempts < self.max_attempts and _may_pass(status):
             time.sleep(self.backoff_seconds * 2 ** (attempts - 1))
             attempts += 1
-            status, response = self._post_once(connection, event)
+            status, response = self.send(connection, request, attempts)
         accepted = status == HTTPStatus.CREATED
         return {"status_code": status, "response": response, "attempts": attempts, "accepted": accepted}
 
@@ -70,25 +75,20 @@ def _may_pass(status: int | None) -> bool:
     return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
 
 
-def post_events(lines: DataFrame, server: LineageServer, connections: int) -> DataFrame:
-    """One receipt per ``event_id, event_time, event_json`` row; ``accepted`` means 201. No failure stops the rest.
+def post_events(events: DataFrame, server: LineageServer, connections: int) -> DataFrame:
+    """One receipt per ``event_id, event_json`` row; ``accepted`` means 201. No failure affects another event.
 
-    Events are posted each time the result is computed, and again if a task is retried, so save it once and let the
-    server recognise repeats by their id. ``connections`` limits how many requests are under way at a time.
+    The events of one ``queue`` go over one connection in the order of their ``place``. ``connections`` limits how many
+    requests are under way at a time. Events are posted each time the result is computed, and again if a task is
+    retried, so save it once and let the server recognise repeats by their id.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECEIPT))
 
     def post_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # While the server keeps failing, events get one attempt each instead of a series of waits.
-        is_healthy = True
         with closing(server.connect()) as connection:
             for batch in batches:
-                receipts = []
-                for event in batch.to_pylist():
-                    receipt = server.post(connection, event["event_json"], retry=is_healthy)
-                    is_healthy = not _may_pass(receipt["status_code"])
-                    receipts.append({"event_id": event["event_id"], **receipt})
+                receipts = [request | server.post(connection, request) for request in batch.to_pylist()]
                 yield pa.RecordBatch.from_pylist(receipts, schema)
 
-    queues = lines.repartition(connections, F.xxhash64("event_id")).sortWithinPartitions("event_time", "event_id")
-    return queues.drop("event_time").mapInArrow(post_batches, RECEIPT)
+    queues = server.requests(events).repartition(connections, F.xxhash64("queue"))
+    return queues.sortWithinPartitions("place", "event_id").drop("queue", "place").mapInArrow(post_batches, RECEIPT)

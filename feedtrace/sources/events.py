@@ -16,13 +16,17 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that each hold one ``{label: event}`` object, in the shape of the ``event_bundles`` table.
+    """Read ``{label: event}`` objects in the shape of the ``event_bundles`` table.
 
-    A file that is saved again under the same name counts as a new bundle.
+    The ``part-`` files that this library writes hold one bundle per line, and any other file is one bundle. A bundle
+    that is saved again under the same name counts as a new one.
     """
+    lines = spark.read.text(path, pathGlobFilter="part-*")
+    files = spark.read.text(path, wholetext=True).where(~F.col("_metadata.file_name").startswith("part-"))
     saved_at = F.col("_metadata.file_modification_time")
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path", saved_at).alias("bundle_id"),
+    columns = [
+        F.xxhash64("_metadata.file_path", saved_at, "value").alias("bundle_id"),
         without_zone(saved_at).alias("saved_at"),
         F.col("value").alias("body"),
-    )
+    ]
+    return lines.select(*columns).union(files.select(*columns))

@@ -25,7 +25,7 @@ OPTIONAL_HEADERS = {
     "details": "Details",
 }
 
-LOADABLE_STATUSES = ["ok", "no_rows"]
+_RECORD_TYPE = r" *\d{1,9} *"
 
 
 def read_spec_folder(spark: SparkSession, folder: str, layout: str = "long") -> DataFrame:
@@ -58,7 +58,7 @@ def check_long_files(spec_files: DataFrame) -> DataFrame:
 
     def numbers_of_bad_rows(records: Column, index: Column) -> Column:
         def is_good(csv_record: Column) -> Column:
-            return matches_whole(F.get(split_cells(csv_record), index), r" *\d{1,9} *")
+            return matches_whole(F.get(split_cells(csv_record), index), _RECORD_TYPE)
 
         numbers = F.transform(records, lambda item, row: F.when(is_good(item), None).otherwise(row + 1))
         return F.when(index.isNotNull(), F.array_compact(numbers)).otherwise(F.array())
@@ -89,23 +89,53 @@ def check_long_files(spec_files: DataFrame) -> DataFrame:
     )
 
 
+def _cell_indexes(header: Column) -> dict[str, Column]:
+    """Where a long file with this header keeps each column of the spec."""
+    return {
+        "column_name": F.coalesce(*(last_index(header, title) for title in NAME_HEADERS)),
+        **{name: last_index(header, title) for name, title in OPTIONAL_HEADERS.items()},
+    }
+
+
+def _spec_cells() -> list[Column]:
+    """The columns of the spec, from a row's ``cells`` and the :func:`_cell_indexes` of its file."""
+    cells = {name: cell_at(F.col("cells"), F.col(name)) for name in ["column_name", *OPTIONAL_HEADERS]}
+    cells["rec_type"] = F.regexp_extract(cells["rec_type"], anchored(r" *(\d+) *"), 1).try_cast("int")
+    return [cell.alias(name) for name, cell in cells.items()]
+
+
 def long_spec_rows(spec_files: DataFrame) -> DataFrame:
     """One spec row per data row of each long file with a name header.
 
     Absent headers and empty cells give null, and so does a record type that isn't a number; use
-    :func:`check_long_files` first to reject such files instead.
+    :func:`checked_long_rows` to reject such files instead.
     """
-    header = F.col("header")
-    indexes = {
-        "column_name": F.coalesce(*(last_index(header, title) for title in NAME_HEADERS)),
-        **{name: last_index(header, title) for name, title in OPTIONAL_HEADERS.items()},
-    }
+    indexes = _cell_indexes(F.col("header"))
     rows = data_rows(long_files(spec_files).withColumns(indexes), "namespace", "dataset", *indexes)
-    cells = {name: cell_at(F.col("cells"), F.col(name)) for name in indexes}
-    cells["rec_type"] = F.regexp_extract(cells["rec_type"], anchored(r" *(\d+) *"), 1).try_cast("int")
-    return rows.select(
-        "namespace", "dataset", F.col("row_no").alias("ordinal"), *(cell.alias(name) for name, cell in cells.items())
+    return rows.select("namespace", "dataset", F.col("row_no").alias("ordinal"), *_spec_cells())
+
+
+def checked_long_rows(spec_files: DataFrame) -> DataFrame:
+    """Check and load the long files in one pass: their spec rows, with ``file_id`` and the ``problem`` of each, if any.
+
+    The problems are the rejecting statuses of :func:`check_long_files`. A file without data rows or without a usable
+    header gives one row with a null ``ordinal``.
+    """
+    body, indexes = F.col("body"), _cell_indexes(F.col("header"))
+    file = ["file_id", "namespace", "dataset"]
+    header_problem = F.when(F.isnull("header"), "no_header").when(F.isnull("column_name"), "no_name_header")
+    records = F.posexplode_outer(F.when(header_problem.isNull(), data_records(body))).alias("index", "record")
+    rows = (
+        spec_files.where(F.col("layout") == "long")
+        .withColumn("header", computed_once(F.when(has_header(body), header_of(body))))
+        .withColumns(indexes)
+        .withColumn("problem", header_problem)
+        .select(*file, *indexes, "problem", records)
+        .withColumn("cells", computed_once(split_cells(F.col("record"))))
     )
+    is_number = matches_whole(F.get("cells", F.col("rec_type")), _RECORD_TYPE).eqNullSafe(True)
+    problem = F.coalesce("problem", F.when(F.isnotnull("index") & F.isnotnull("rec_type") & ~is_number, "bad_rec_type"))
+    return rows.select(*file, (F.col("index") + 1).alias("ordinal"), *_spec_cells(), problem.alias("problem"))
 
 
 def wide_spec_rows(spec_files: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from feedtrace.plans import accounts
+from feedtrace.plans import accounts, transfers
 from feedtrace.queries import accounts_sql
+from feedtrace.sources.specs import long_spec_rows
 from feedtrace.sources.tables import read_table
 from tests import brute_force
-from tests.support import Stop, assert_rows, rows_of, saved_json, sql_rows, stop_before_commit
+from tests.brute_force import OUTPUT
+from tests.support import Stop, assert_rows, frame, rows_of, saved_json, sql_rows, stop_before_commit
 
 
 @pytest.fixture
@@ -42,6 +44,24 @@ def test_the_extract_saves_each_dataset_with_its_lineage(spark, records, tmp_pat
     assert sorted(row["record_id"] for row in saved_json(tmp_path / "unkeyed_records")) == sorted(unkeyed)
 
 
+def test_each_intermediate_of_a_spec_has_only_its_own_columns_and_their_lineage(spark, records, tmp_path):
+    body = "Column Name,Rec_type,Mapping,Join Condition\n"
+    body += 'KEY,9019,Key,"code, file_date"\nvalue,9019,Direct Mapping,\ncity,9004,Direct Mapping,\nunresolved,9004,,\n'
+    files = frame(spark, "spec_files", [{"namespace": "n", "dataset": OUTPUT, "layout": "long", "body": body}])
+    mapped = transfers.apply_spec(records, long_spec_rows(files), "n", str(tmp_path))
+    assert mapped.columns == ["dataset", "city", "value", "KEY"]
+    assert mapped.count() == records.where("rec_type IN (9004, 9019)").count()
+    amounts = spark.read.parquet(str(tmp_path / "intermediate-9019-extract"))
+    assert amounts.dtypes == [("KEY", "string"), ("value", "decimal(18,2)")]
+    edges = [edge for event in saved_json(tmp_path / "events") for edge in brute_force.document_edges(event)]
+    assert [(*target[1:], source[2], entry["transformationType"]) for source, target, entry in edges] == [
+        ("intermediate-9019-extract", "KEY", "code", "COMPOSITE_KEY"),
+        ("intermediate-9019-extract", "KEY", "file_date", "COMPOSITE_KEY"),
+        ("intermediate-9019-extract", "value", "value", "IDENTITY"),
+        ("intermediate-9004-extract", "city", "city", "IDENTITY"),
+    ]
+
+
 def test_a_stopped_load_resumes_and_a_repeat_changes_nothing(records, awkward_dir, tmp_path):
     with stop_before_commit(after=2), pytest.raises(Stop):
         accounts.upsert_accounts(records, str(tmp_path))

@@ -11,13 +11,13 @@ from functools import partial
 from http.client import HTTPConnection
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from feedtrace import cli
 from feedtrace.plans.event_log import deliver_events
 from feedtrace.sinks.files import write_events
 from feedtrace.sinks.lineage_server import LineageServer
-from tests.support import assert_rows, frame, saved_json
+from tests.support import assert_rows, frame, rows_of, saved_json, write_files
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -62,7 +62,7 @@ def events_of(spark, ids: str):
 
 def test_failures_are_reported_and_only_they_are_sent_again(spark, tmp_path, caplog):
     events = events_of(spark, "aabcdef")
-    script = {"a": [201], "b": [400], "c": [None, 503, 201], "d": [200], "e": [None] * 3, "f": [500]}
+    script = {"a": [201], "b": [400], "c": [None, 503, 201], "d": [200], "e": [None] * 3, "f": [500] * 3}
     receipts = deliver_events(events, ScriptedServer(script=script), str(tmp_path), connections=1)
     request = "POST /base/api/v1/lineage HTTP/1.1"
     assert_rows(
@@ -73,7 +73,7 @@ def test_failures_are_reported_and_only_they_are_sent_again(spark, tmp_path, cap
             ("c", 201, request, 3, True),
             ("d", 200, request, 1, False),
             ("e", None, "ConnectionResetError: dropped", 3, False),
-            ("f", 500, request, 1, False),
+            ("f", 500, request, 3, False),
         ],
     )
     assert sorted(row["event_id"] for row in saved_json(tmp_path / "failures")) == list("bdef")
@@ -83,6 +83,59 @@ def test_failures_are_reported_and_only_they_are_sent_again(spark, tmp_path, cap
     assert_rows(receipts.select("event_id", "accepted"), [(name, True) for name in "abcdef"])
 
 
+@dataclass(frozen=True)
+class CountingServer(LineageServer):
+    """Answers with the task and the request's number in it. It refuses staging events and accepts all others."""
+
+    url: str = "http://lineage.invalid"
+    seen: list = field(default_factory=list)
+
+    def send(self, connection: HTTPConnection, request: dict, attempt: int) -> tuple[int, str]:
+        event = json.loads(request["event_json"])
+        self.seen.append(event["id"])
+        status = 422 if event["job"]["name"].startswith("Account") else 201
+        return status, json.dumps({"task": TaskContext.get().partitionId(), "number": len(self.seen), "event": event})
+
+
+def assert_sent_in_order(receipts: list[dict]) -> None:
+    answers = [json.loads(receipt["response"]) for receipt in receipts]
+    assert len({answer["task"] for answer in answers}) == 1
+    assert answers == sorted(answers, key=lambda answer: answer["number"])
+
+
+def test_a_run_is_sent_over_one_connection_in_time_order(spark, tmp_path):
+    steps = [("z", "START", 1), ("a", "RUNNING", 1), ("m", "COMPLETE", 2)]
+    rows = [
+        {"event_id": f"{name}{run}", "event_type": kind, "event_time": datetime(2025, 3, day), "run_id": str(run)}
+        for run in range(20)
+        for name, kind, day in steps
+    ]
+    events = frame(spark, "lineage_events", [{**row, "job_name": "load"} for row in rows])
+    receipts = {row["event_id"]: row for row in rows_of(deliver_events(events, CountingServer(), str(tmp_path)))}
+    for run in range(20):
+        assert_sent_in_order([receipts[f"{name}{run}"] for name, _, _ in steps])
+
+
+def test_one_command_publishes_delivers_and_bundles(spark, tmp_path, monkeypatch):
+    datasets = ["Account-9000-Staging", "Account-9004-Staging", "9004-transpose", "output-extract"]
+    body = "Column Name,Rec_type\nA,9000\nB,9004\n"
+    specs = write_files(tmp_path / "specs", {f"{team}/{name}.csv": body for team in "xy" for name in datasets})
+    monkeypatch.setattr(cli, "LineageServer", CountingServer)
+    cli.main(f"publish-lineage --specs {specs} --server http://x.invalid --output {tmp_path}/out".split())
+
+    labels = ["Account-Staging-9000", "9004-Account-Staging", "9004-transpose"]
+    labels += ["Intermediate-9000", "Intermediate-9004", "Final Output"]
+    receipts = spark.read.parquet(f"{tmp_path}/out/receipts").orderBy("send_order")
+    bundles = {bundle["Final Output"]["job"]["namespace"]: bundle for bundle in saved_json(tmp_path / "out/bundles")}
+    for team in "xy":
+        sent = rows_of(receipts.where(receipts["namespace"] == team))
+        assert [(row["send_order"], row["label"]) for row in sent] == list(enumerate(labels, 1))
+        assert_sent_in_order(sent)
+        assert bundles[team] == {row["label"]: json.loads(row["response"])["event"] for row in sent}
+    failures = [(row["label"], row["status_code"]) for row in saved_json(tmp_path / "out/failures")]
+    assert sorted(failures) == sorted((label, 422) for label in labels[:2] * 2)
+
+
 def test_saved_events_are_delivered_from_the_command_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "LineageServer", partial(ScriptedServer, script={"a": [201], "b": [422]}))
     write_events(events_of(spark, "ab"), f"{tmp_path}/events")

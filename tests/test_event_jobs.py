@@ -3,18 +3,32 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedtrace.operators.event_log import stated_column_edges
 from feedtrace.operators.events import event_lines
-from feedtrace.plans import event_log
-from feedtrace.queries import events_sql
+from feedtrace.plans import data_lineage, event_log, spec_lineage
+from feedtrace.queries import events_sql, specs
+from feedtrace.queries.events import lineage_bundle_round_trip
 from feedtrace.sinks.files import write_events
-from feedtrace.sources.events import read_events
+from feedtrace.sources.events import read_bundle_files, read_events
 from feedtrace.sources.tables import read_table
 from tests import brute_force
-from tests.support import Stop, assert_rows, rows_of, saved_json, sql_rows, stop_before_commit, table_rows, write_files
+from tests.support import (
+    Stop,
+    assert_rows,
+    frame,
+    rows_of,
+    saved_json,
+    sql_rows,
+    stop_before_commit,
+    table_rows,
+    write_files,
+)
 
 
 def essentials(value):
@@ -53,7 +67,7 @@ def test_bundles_can_be_loaded_in_any_order_and_again(spark, awkward_dir, tmp_pa
     event_log.load_bundles(bundles.where("bundle_id between 15 and 40"), str(tmp_path))
     event_log.load_bundles(bundles, str(tmp_path))
     events = event_log.load_bundles(bundles, str(tmp_path))
-    assert_rows(events.drop("saved_at"), brute_force.load_event_bundles(awkward_dir))
+    assert_rows(events.drop("saved_at", "inputs", "outputs"), brute_force.load_event_bundles(awkward_dir))
 
     bodies = [brute_force.json_object(bundle["body"]) for bundle in table_rows(awkward_dir, "event_bundles")]
     valid = sum(event[-1] for event in brute_force.load_event_bundles(awkward_dir))
@@ -62,6 +76,62 @@ def test_bundles_can_be_loaded_in_any_order_and_again(spark, awkward_dir, tmp_pa
     assert len(problems) - bodies.count(None) == sum(len(body or {}) for body in bodies) - valid
 
 
+def test_published_events_come_back_whole_from_their_bundles(spark, tables_dir):
+    expected = [
+        (namespace, job, output, sorted(inputs), fields, [])
+        for namespace, job, _, output, inputs, fields in brute_force.json_schema_lineage(tables_dir)
+    ]
+    for row in rows_of(specs.spec_lineage_events(spark, tables_dir)):
+        event = json.loads(row["event_json"])
+        fields = [field.get("name") for field in event["outputs"][0]["facets"]["schema"]["fields"]]
+        edges = [(to[2], *of[1:], entry["transformationType"]) for of, to, entry in brute_force.document_edges(event)]
+        names = row["namespace"], row["job_name"], row["output_dataset"]
+        expected.append((*names, row["input_datasets"], fields, sorted(edges)))
+    assert_rows(lineage_bundle_round_trip(spark, tables_dir).drop("label"), expected)
+
+
+def test_the_output_displaces_a_key_with_its_label(spark, tmp_path):
+    body = json.dumps({key: {"columns": []} for key in ["Final Output", 'a "key"', ""]})
+    docs = frame(spark, "schema_docs", [{"doc_id": n, "namespace": f"n{n}", "slot": 1, "body": body} for n in (1, 2)])
+    files = frame(spark, "data_files", [{"file_id": 1, "namespace": "n1", "dataset": "output-extract", "body": "A"}])
+    published = data_lineage.publish_document_lineage(docs, files, str(tmp_path))
+    data_lineage.bundle_document_lineage(published, str(tmp_path))
+    stored = event_log.load_bundles(read_bundle_files(spark, f"{tmp_path}/bundles"), f"{tmp_path}/loaded")
+    expected = [(namespace, key, f"Extract-{key}") for namespace in ("n1", "n2") for key in ('a "key"', "")]
+    expected += [("n1", "Final Output", "Transform-to-Output"), ("n2", "Final Output", "Extract-Final Output")]
+    assert_rows(stored.select("job_namespace", "label", "job_name"), expected)
+
+
+def test_loaded_bundles_feed_the_graph_and_loading_them_again_changes_nothing(spark, awkward_dir, tmp_path):
+    published = spec_lineage.publish_lineage(read_table(spark, awkward_dir, "spec_files"), str(tmp_path))
+    spec_lineage.bundle_lineage(published, str(tmp_path))
+    by_hand = {"id": "x", "eventType": "START", "eventTime": "2025-03-30T02:30:00Z"}
+    by_hand["job"] = {"namespace": "n", "name": "j"}
+    write_files(tmp_path, {"bundles/by-hand.json": json.dumps({"only": by_hand}, indent=2)})
+    for _ in range(2):
+        stored = event_log.load_bundles(read_bundle_files(spark, f"{tmp_path}/bundles"), f"{tmp_path}/loaded")
+    assert_rows(stored.groupBy("copies").count(), [(1, published.count() + 1)])
+    assert_rows(stated_column_edges(stored), rows_of(stated_column_edges(published)))
+
+
+def test_runs_end_with_their_latest_closing_event(spark, tmp_path):
+    steps = [("a", "START", 1500), ("a", "COMPLETE", 0), ("a", "FAIL", 0), ("b", "START", 1500), ("c", "complete", 9)]
+    moment = partial(datetime, 2025, 3, 30, 2, 0, 0)
+    rows = [
+        {"event_id": f"e{number}", "run_id": run, "event_type": kind, "event_time": moment(micros)}
+        for number, (run, kind, micros) in enumerate([*steps, (None, "ABORT", 9999)])
+    ]
+    events = frame(spark, "lineage_events", [{**row, "job_namespace": "n", "job_name": "j"} for row in rows * 2])
+    assert_rows(
+        event_log.save_run_history(events, str(tmp_path)).drop("job_namespace", "job_name"),
+        [
+            ("a", "FAIL", moment(1500), moment(0), -2, 3, False),
+            ("b", "RUNNING", moment(1500), None, None, 1, True),
+            ("c", "UNKNOWN", None, None, None, 1, False),
+        ],
+    )
+
+
 def test_the_catalog_ignores_arrival_order_and_survives_a_stop(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "lineage_events")
     is_recent = F.hour("event_time") > 2

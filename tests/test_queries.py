@@ -38,6 +38,7 @@ STATED_IN_SQL = {
     specs.lineage_coverage: specs_sql.LINEAGE_COVERAGE,
     specs.near_miss_columns: specs_sql.NEAR_MISS_COLUMNS,
     accounts.account_extract_build: accounts_sql.ACCOUNT_EXTRACT,
+    accounts.apply_spec_to_table: accounts_sql.MAPPED_RECORDS,
     accounts.route_by_record_type: accounts_sql.ROUTING_SUMMARY,
     accounts.dated_account_upsert: accounts_sql.CURRENT_ACCOUNTS,
     accounts.transpose_amounts: accounts_sql.TRANSPOSED_AMOUNTS,
@@ -78,6 +79,8 @@ STATED_IN_SQL = {
     events.inherit_descriptions: events_sql.INHERITED_DESCRIPTIONS,
     events.unused_columns: events_sql.UNUSED_COLUMNS,
     events.dataset_impact: events_sql.DATASET_IMPACT,
+    events.stale_datasets: events_sql.STALE_DATASETS,
+    events.job_run_history: events_sql.JOB_RUNS,
     events.dataset_build_order: events_sql.BUILD_ORDER,
     events.lineage_components: events_sql.COMPONENTS,
     events.lineage_cycles: events_sql.CYCLES,

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from feedtrace.operators.skew import lookup_join, with_position, with_previous
 from feedtrace.queries import accounts, arrivals, events, files, metrics, specs
 from feedtrace.session import temporary_settings
 from feedtrace.sources.tables import read_table
-from feedtrace.workspace import materialize, shared_folder
+from feedtrace.workspace import materialize, shared_folder, stored_result
 from tests.support import assert_rows, rows_of
 
 # Makes small tables look large: nothing is broadcast, and a few kilobytes count as a hot partition.
@@ -108,6 +110,28 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_step_frees_all_working_data_but_its_result_even_if_it_fails(spark):
+    @stored_result
+    def doubled(rows):
+        return materialize(rows).selectExpr("2 * id AS id")
+
+    @stored_result
+    def quadrupled(rows, column):
+        return doubled(doubled(rows)).select(column)
+
+    folder = Path(shared_folder(spark), "feedtrace")
+    before = set(folder.glob("*"))
+    result = quadrupled(spark.range(2), "id")
+    with pytest.raises(AnalysisException):
+        quadrupled(spark.range(2), "absent")
+    assert len(set(folder.glob("*")) - before) == 1
+    assert_rows(result, [(0,), (4,)])
+
+
+def test_published_events_are_summed_up_without_parsing_their_json(spark, awkward_dir):
+    assert "from_json" not in plan_of(specs.spec_lineage_events(spark, awkward_dir))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
