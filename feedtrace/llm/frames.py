@@ -1,14 +1,10 @@
-"""DataFrame steps that several corpus operators share."""
+"""How operators identify documents, and put what they found out back on them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.workspace import materialize
-
 # What identifies a document. The hash tells apart rows that wrongly share an id.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
@@ -26,18 +22,3 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     same_document = F.expr("doc.doc_id = found.doc_id AND xxhash64(doc.text) = found.text_hash")
     joined = docs.drop(*names).alias("doc").join(findings.alias("found"), same_document, "left")
     return joined.select("doc.*", *(f"found.{name}" for name in names))
-
-
-def with_running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
-    """Add each named amount summed over a group's rows up to this one, without passing a group through one task.
-
-    The rows are range-sorted and stored. Each range is summed by itself and shifted by the totals of the ranges before.
-    """
-    ranges = materialize(rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id()))
-    range_key = [*group, "range_no"]
-    earlier = Window.partitionBy(*group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = ranges.groupBy(*range_key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    shifts = totals.select(*range_key, *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts))
-    running = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return ranges.join(shifts, range_key).withColumns(running).drop("range_no")

@@ -35,9 +35,9 @@ from pyspark.sql import functions as F
 from feedtrace.filesystem import Location
 from feedtrace.llm.batches import offsets_of, pack, sliced_udf, slices, unpack
 from feedtrace.llm.fragments import FragmentEncoder
-from feedtrace.llm.frames import with_running_totals
 from feedtrace.llm.huffman import CanonicalCode, code_lengths
 from feedtrace.llm.pre_tokens import TokenizerFile
+from feedtrace.operators.skew import with_running_totals
 from feedtrace.workspace import materialize, scratch_space
 
 _MAGIC = b"FTHUFF01"
