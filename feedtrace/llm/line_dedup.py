@@ -1,16 +1,18 @@
 """Fuzzy line deduplication across a corpus, in Spark's own functions alone.
 
 A line is normalised to its lower-case words of letters and digits, and its distinct words vote on a 128-bit SimHash.
-That is cut into blocks, and lines that agree on a block are candidates. By the pigeonhole principle these include all
-lines whose hashes differ in fewer bits than there are blocks. Candidates are linked if their edit similarity is high
-enough, and of each connected group of lines only the first occurrence in the corpus stays.
+Each half of that is cut into blocks, and lines that agree on two blocks of one half are candidates. By the pigeonhole
+principle, with four blocks a half these include all lines whose hashes differ in up to five bits. Candidates are linked
+if their edit similarity is high enough, and of each connected group only the first occurrence in the corpus stays.
 
 Equal normalised lines are always found. An edited line is found more surely the smaller the share of its words that
-changed; more blocks find more of them, at the price of more chance candidates.
+changed; more blocks find more of them, at the price of more joins and more chance candidates.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +64,11 @@ def hashed_lines(texts: DataFrame) -> DataFrame:
 
 
 def _block_keys(blocks: int) -> Column:
-    """A key for each block of the SimHash, made of the block's number and its bits."""
-    per_word = blocks // len(_SIMHASH)
-    cuts = [(word, 64 * n // per_word, 64 * (n + 1) // per_word) for word in _SIMHASH for n in range(per_word)]
-    keys = [f"(({word} >>> {a}) & {2 ** (b - a) - 1}) * {blocks} + {n}" for n, (word, a, b) in enumerate(cuts)]
-    return F.array(*map(F.expr, keys))
+    """A join key for every two of the ``blocks`` blocks in each half of the SimHash."""
+    masks = [2 ** (64 * (n + 1) // blocks) - 2 ** (64 * n // blocks) for n in range(blocks)]
+    signed_pairs = [(one + other + 2**63) % 2**64 - 2**63 for one, other in combinations(masks, 2)]
+    tables = enumerate(product(_SIMHASH, signed_pairs))
+    return F.array(*(F.xxhash64(F.lit(table), F.col(half).bitwiseAND(mask)) for table, (half, mask) in tables))
 
 
 def _is_edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
@@ -97,8 +99,8 @@ def _with_normalised_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
 @stored_result
 def _repeated_lines(texts: DataFrame, min_similarity: float, blocks: int, max_distance: int) -> DataFrame:
     """Per document key, the numbers of the lines to remove as ``removed_lines``."""
-    if not 0 < min_similarity <= 1 or blocks not in range(4, 129, 2):
-        raise ValueError("The similarity must be above 0 and at most 1, and the blocks an even number from 4 to 128.")
+    if not 0 < min_similarity <= 1 or not 2 <= blocks <= 64:
+        raise ValueError("The similarity must be above 0 and at most 1, and the blocks from 2 to 64.")
     occurrences = materialize(hashed_lines(texts))
     place = F.struct(*DOCUMENT_KEY, "line_no")
     equal = occurrences.groupBy(*_LINE_KEY).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
@@ -123,7 +125,7 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Every row with its repeated lines cut from ``text``, and their numbers, from 0, added as ``removed_lines``.
 
-    Lines end at line feeds. Two lines are linked if their SimHashes share one of ``blocks`` blocks and differ in at
+    Lines end at line feeds. Two lines are linked if their SimHashes share two of a half's ``blocks`` and differ in at
     most ``max_distance`` of 128 bits, and their normalised texts have an edit similarity of ``min_similarity`` or more.
     Each group keeps its earliest line in the document with the smallest id, as it was written.
 

@@ -46,13 +46,14 @@ def brute_force(rows: list[Document], blocks: int = 4) -> Counter:
         for number, line in enumerate(text.split("\n")):
             places.setdefault(normalised(line), []).append((doc_id, text, number))
     places.pop("", None)
-    hashes, width = {line: simhash(line) for line in places}, 128 // blocks
+    hashes, width = {line: simhash(line) for line in places}, 64 // blocks
 
     def are_linked(a: str, b: str) -> bool:
         differing = hashes[a] ^ hashes[b]
+        agrees = [(differing >> start) % 2**width == 0 for start in range(0, 128, width)]
         return (
             differing.bit_count() <= 32
-            and any((differing >> start) % 2**width == 0 for start in range(0, 128, width))
+            and (differing.bit_count() <= 5 or sum(agrees[:blocks]) >= 2 or sum(agrees[blocks:]) >= 2)
             and 5 * edit_distance(a, b) <= max(len(a), len(b))
         )
 
