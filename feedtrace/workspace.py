@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedtrace.filesystem import Location
-from feedtrace.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without this, a finished action's shuffle files stay on disk until the next garbage collection.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_snapshots: ContextVar[list[Snapshot] | None] = ContextVar("scratch_snapshots", default=None)
 _Arguments = ParamSpec("_Arguments")
@@ -102,14 +101,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Free the working data of a block: shuffle files after each action, and at its end the snapshots not kept."""
+    """Free the working data of a block: shuffle files after each action, and at its end the snapshots not kept.
+
+    A session that has made its own choice about shuffle files keeps it.
+    """
+    is_undecided = spark.conf.get(_FREE_SHUFFLE_FILES, None) is None
+    if is_undecided:
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     made: list[Snapshot] = []
     token = _scratch_snapshots.set(made)
     try:
-        with temporary_settings(spark, _FREE_SHUFFLE_FILES):
-            yield
+        yield
     finally:
         _scratch_snapshots.reset(token)
+        if is_undecided:
+            spark.conf.unset(_FREE_SHUFFLE_FILES)
         for snapshot in made:
             snapshot.leave_scratch()
 
