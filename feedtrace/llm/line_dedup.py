@@ -11,6 +11,7 @@ changed; more blocks find more of them, at the price of more joins and more chan
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +72,12 @@ def _block_keys(blocks: int) -> Column:
     return F.array(*(F.xxhash64(F.lit(table), F.col(half).bitwiseAND(mask)) for table, (half, mask) in tables))
 
 
-def _is_edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
+def _is_within(max_distance: int, left: Column, right: Column) -> Column:
+    """Whether two SimHashes differ in at most ``max_distance`` bits."""
+    return sum(F.bit_count(left[half].bitwiseXOR(right[half])) for half in _SIMHASH) <= max_distance
+
+
+def _is_edit_similar(min_similarity: float, left: Column, right: Column) -> Column:
     """Whether 1 - edit distance / longer length reaches ``min_similarity``.
 
     The distances between corresponding pieces add up to at least the true one and cost linear time, so that sum
@@ -88,12 +94,12 @@ def _is_edit_similar(left: Column, right: Column, min_similarity: float) -> Colu
 
 
 def _with_normalised_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``node``, SimHash and normalised ``text`` of distinct lines, taken from where each ``first`` occurs."""
-    wanted = lines.select("first.*", "node", *_SIMHASH).groupBy(*DOCUMENT_KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("line_no", "node", *_SIMHASH)).alias("wanted"))
+    """The ``node``, SimHash ``sketch`` and normalised ``text`` of distinct lines, from where each ``first`` occurs."""
+    wanted = lines.select("first.*", "node", F.struct(*_SIMHASH).alias("sketch")).groupBy(*DOCUMENT_KEY)
+    wanted = wanted.agg(F.collect_list(F.struct("line_no", "node", "sketch")).alias("wanted"))
     found = texts.join(wanted, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))
     text = F.array_join(_words(F.col("lines")[F.col("line_no")]), " ")
-    return found.select("lines", F.inline("wanted")).select("node", *_SIMHASH, text.alias("text"))
+    return found.select("lines", F.inline("wanted")).select("node", "sketch", text.alias("text"))
 
 
 @stored_result
@@ -109,7 +115,7 @@ def _repeated_lines(texts: DataFrame, min_similarity: float, blocks: int, max_di
     members = shared_buckets(lines.select(F.explode(_block_keys(blocks)).alias("bucket"), "node"))
     candidates = materialize(lines.join(members, "node", "semi"))
     items = materialize(_with_normalised_text(candidates, texts))
-    labels = connect(members, items, _SIMHASH, max_distance, lambda a, b: _is_edit_similar(a, b, min_similarity))
+    labels = connect(members, items, partial(_is_within, max_distance), partial(_is_edit_similar, min_similarity))
 
     labelled = candidates.join(labels, "node")
     groups = labelled.groupBy("label").agg(F.min("first").alias("first"))

@@ -1,16 +1,14 @@
 """From buckets of candidates to connected groups of similar texts, without listing the pairs inside a group.
 
 In each pass a bucket picks pivots, compares them with its members of other groups, and drops them. A bucket is done
-once the rest of it is one group. The first pass has one pivot a bucket, which settles a crowd of near copies in linear
+once the rest of it is one group. The first pass has two pivots a bucket, which settle a crowd of near copies in linear
 work. Later passes take ever more pivots, from outside a bucket's largest group, so a bucket of any size ends after a
 few. Any two members end up compared or connected: the groups are those that comparing all pairs of each bucket gives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import add
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +17,10 @@ from feedtrace.operators.components import connected_components
 from feedtrace.operators.skew import lookup_join
 from feedtrace.workspace import Snapshot, materialize
 
+Comparison = Callable[[Column, Column], Column]
+
 # How many times more pivots a bucket gets in each pass. It affects only the number of passes.
-_PIVOT_GROWTH = 64
+_PIVOT_GROWTH = 256
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -30,31 +30,40 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 
 
 def _with_pivots(members: DataFrame, quota: int) -> DataFrame:
-    """The members of unfinished buckets. The most central one ``is_pivot``, as are about ``quota`` outsiders."""
-    centrality = F.struct("company", "node")
-    groups = members.groupBy("bucket", "label").agg(F.count("*").alias("size"), F.max(centrality).alias("centre"))
+    """The members of unfinished buckets, with whether each ``is_pivot``.
+
+    Pivots are the member with most ``company`` in all its buckets, which in a crowd of variants is their original, one
+    member drawn by hash, and about ``quota`` from outside the largest group.
+    """
+    draw = F.pmod(F.xxhash64("node"), F.lit(2**52)) / 2**52
+    groups = members.groupBy("bucket", "label").agg(
+        F.count("*").alias("size"), F.max(F.struct("company", "node")).alias("centre"), F.min(draw).alias("least_draw")
+    )
     buckets = groups.groupBy("bucket").agg(
         F.max("centre")["node"].alias("centre"),
+        F.min("least_draw").alias("least_draw"),
         F.max(F.struct("size", "label"))["label"].alias("largest"),
         (F.sum("size") - F.max("size")).alias("outsiders"),
     )
-    is_drawn = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40 * F.col("outsiders") < quota
-    is_pivot = (F.col("node") == F.col("centre")) | ((F.col("label") != F.col("largest")) & is_drawn)
+    is_in_quota = (F.col("label") != F.col("largest")) & (draw * F.col("outsiders") < quota)
+    is_pivot = (F.col("node") == F.col("centre")) | (draw == F.col("least_draw")) | is_in_quota
     return lookup_join(members, buckets.where("outsiders > 0"), ["bucket"]).select(
         *members.columns, is_pivot.alias("is_pivot")
     )
 
 
-def _candidates(members: DataFrame, sketch: Sequence[str], max_distance: int) -> DataFrame:
-    """Each ``pivot`` with the nodes of other groups that share a bucket with it and whose sketch is close."""
-    distance = reduce(add, (F.expr(f"bit_count(one.{word} ^ other.{word})") for word in sketch))
-    is_new_pair = F.expr("one.label != other.label AND (one.node < other.node OR NOT other.is_pivot)")
+def _candidates(members: DataFrame, may_be_alike: Comparison) -> DataFrame:
+    """Each ``pivot`` with the nodes of other groups that share a bucket with it and that its sketch can't rule out.
+
+    Two nodes that share several buckets are left to the first of them, so no pair comes up twice.
+    """
+    is_open = F.expr("one.label != other.label AND (one.node < other.node OR NOT other.is_pivot)")
+    is_first_meeting = ~F.arrays_overlap("one.earlier_buckets", "other.earlier_buckets")
     return (
         members.alias("other")
         .join(members.where("is_pivot").alias("one"), "bucket")
-        .where(is_new_pair & (distance <= max_distance))
+        .where(is_open & may_be_alike(F.col("one.sketch"), F.col("other.sketch")) & is_first_meeting)
         .selectExpr("one.node AS pivot", "other.node", "one.label AS src", "other.label AS dst")
-        .distinct()
     )
 
 
@@ -65,26 +74,21 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(renamed.select("node", F.coalesce("merged", "label").alias("label")))
 
 
-def connect(
-    members: DataFrame,
-    items: DataFrame,
-    sketch: Sequence[str],
-    max_distance: int,
-    are_alike: Callable[[Column, Column], Column],
-) -> DataFrame:
+def connect(members: DataFrame, items: DataFrame, may_be_alike: Comparison, are_alike: Comparison) -> DataFrame:
     """A ``label`` for each ``node`` of ``items`` that is the same exactly within a connected group.
 
-    ``members`` come from :func:`shared_buckets`. ``items`` gives each of their nodes a ``text`` and the 64-bit columns
-    named in ``sketch``. Two nodes are linked if they share a bucket, their sketches differ in at most ``max_distance``
-    bits, and their texts ``are_alike``.
+    ``members`` come from :func:`shared_buckets`. ``items`` gives each of their nodes a ``text`` and a short ``sketch``.
+    Two nodes are linked if they share a bucket, their sketches ``may_be_alike`` and their texts ``are_alike``.
     """
     texts = items.select("node", "text")
     labels = items.select("node", F.col("node").alias("label"))
-    company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    waiting = members.drop("size").join(items.select("node", *sketch).join(company, "node"), "node")
-    waiting, pivots = waiting.withColumn("label", F.col("node")), 1
+    nodes = members.groupBy("node").agg(F.sum("size").alias("company"), F.collect_list("bucket").alias("buckets"))
+    waiting = members.join(items.join(nodes, "node"), "node").selectExpr(
+        "bucket", "node", "sketch", "company", "filter(buckets, b -> b < bucket) AS earlier_buckets", "node AS label"
+    )
+    pivots = 1
     while (current := Snapshot(_with_pivots(waiting, pivots - 1))).count:
-        pairs = lookup_join(_candidates(current.rows, sketch, max_distance), texts, ["node"])
+        pairs = lookup_join(_candidates(current.rows, may_be_alike), texts, ["node"])
         pairs = lookup_join(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"])
         links = Snapshot(pairs.where(are_alike(F.col("pivot_text"), F.col("text"))).select("src", "dst"))
         if links.count:

@@ -7,20 +7,21 @@ so two documents agree on it with a probability equal to their similarity. A shi
 the latest register, which for long documents is after one or two arrivals.
 
 Documents that agree on a band of registers are candidates, and a link needs the exact similarity of the whole texts.
-With the default bands, a pair at 0.8 is missed once in 15,000 times and one at 0.85 once in several million.
+A lossless bitmap filter (Sandes et al., 2020) spares that work for nearly all candidates below the threshold. With the
+default bands, a pair at 0.8 is missed once in 15,000 times and one at 0.85 once in several million.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.llm import batches as arrays
@@ -32,11 +33,12 @@ from feedtrace.workspace import materialize, stored_result
 # A text's distinct shingle hashes in ascending order, and how often each occurs.
 Shingles = tuple[np.ndarray, np.ndarray]
 
-# Candidates are screened on this many bits of each register, and pass within this many standard deviations.
-_SKETCH_BITS = 4
-_SCREEN_DEVIATIONS = 5
+# A parity sketch has at least this many bits for each shingle, and at least this many words of 64 bits.
+_PARITY_BITS = 2
+_COARSE_WORDS = 32
 # Even the shortest text needs about a thousand arrivals to fill its registers.
 _ROW_COST = 2**12
+_ROUNDING = 1e-12
 
 
 def weighted_shingles(texts: pa.Array, size: int) -> list[Shingles]:
@@ -81,39 +83,85 @@ def signatures(documents: list[Shingles], registers: int) -> np.ndarray:
     return winner.reshape(-1, registers)
 
 
-def _sketch_words(registers: int) -> int:
-    return math.ceil(registers * _SKETCH_BITS / 64)
-
-
 def _signed(texts: DataFrame, shingle_words: int, bands: int, band_size: int) -> DataFrame:
-    """Per document key, a ``digest`` of its weighted shingles, its ``buckets`` by band, and a short ``sketch``."""
-    registers = bands * band_size
-
-    def as_longs(matrix: np.ndarray) -> pa.Array:
-        return arrays.as_lists(matrix.ravel().view(np.int64), np.arange(len(matrix) + 1) * matrix.shape[1])
+    """Per document key, a ``digest`` of its weighted shingles and its ``buckets``, one for each band."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = np.arange(registers, dtype=np.uint64)
+        register = np.arange(bands * band_size, dtype=np.uint64)
         for batch in batches:
             for rows in arrays.slices(batch, batch["text"], row_cost=_ROW_COST):
                 documents = weighted_shingles(rows["text"], shingle_words)
-                values = arrays.scramble(signatures(documents, registers) + number)
-                bits = values % 2**_SKETCH_BITS << number * _SKETCH_BITS % 64
+                values = arrays.scramble(signatures(documents, len(register)) + register)
+                buckets = values.reshape(-1, band_size).sum(axis=1).view(np.int64)
                 found = {
                     "digest": [xxhash.xxh3_128_digest(own.tobytes() + counts.tobytes()) for own, counts in documents],
-                    "buckets": as_longs(values.reshape(-1, bands, band_size).sum(axis=2)),
-                    "sketch": as_longs(np.add.reduceat(bits, range(0, registers, 64 // _SKETCH_BITS), axis=1)),
+                    "buckets": arrays.as_lists(buckets, np.arange(len(rows) + 1) * bands),
                 }
                 yield pa.record_batch({name: rows[name] for name in DOCUMENT_KEY} | found)
 
-    return texts.mapInArrow(sign, "doc_id long, text_hash long, digest binary, buckets array<long>, sketch array<long>")
+    return texts.mapInArrow(sign, "doc_id long, text_hash long, digest binary, buckets array<long>")
+
+
+def _parity(hashes: np.ndarray, n_words: int) -> np.ndarray:
+    """A bitmap in which each hash flips one bit."""
+    words = np.zeros(n_words, np.uint64)
+    np.bitwise_xor.at(words, (hashes >> 6) % n_words, np.uint64(1) << (hashes & 63))
+    return words.view(np.int64)
+
+
+def parity_sketches(shingle_words: int) -> Callable[[Column | str], Column]:
+    """A column function from a text to its numbers of shingles and the parity bitmaps of the distinct ones.
+
+    The ``coarse`` bitmap has a fixed size, which Spark compares fastest. Longer texts also get a ``fine`` one.
+    """
+
+    def sketch(hashes: np.ndarray, counts: np.ndarray) -> dict:
+        needed = 2 ** (int(counts.sum()) * _PARITY_BITS // 64).bit_length()
+        fine = _parity(hashes, needed) if needed > _COARSE_WORDS else np.zeros(0, np.int64)
+        return {"distinct": len(hashes), "total": counts.sum(), "coarse": _parity(hashes, _COARSE_WORDS), "fine": fine}
+
+    def convert(texts: pa.Array) -> pa.Array:
+        return pa.array([sketch(*shingles) for shingles in weighted_shingles(texts, shingle_words)])
+
+    return arrays.sliced_udf(lambda: convert, "distinct long, total long, coarse array<long>, fine array<long>")
 
 
-def _max_sketch_distance(registers: int, threshold: float) -> int:
-    """How many bits the sketches of a pair at the threshold may differ in. A differing register flips half its bits."""
-    mean = (1 - threshold) * _SKETCH_BITS / 2
-    variance = (1 - threshold) * _SKETCH_BITS * (_SKETCH_BITS + 1) / 4 - mean**2
-    return math.ceil(registers * mean + _SCREEN_DEVIATIONS * math.sqrt(registers * variance))
+def _most_unshared(threshold: float, left: Column, right: Column) -> Column:
+    """How many distinct shingles two texts with these sketches can have unshared and still reach ``threshold``.
+
+    With totals m and n, of which p and q are shared, the similarity is at most 1 / (m / p + n / q - 1). Unshared
+    shingles weigh least if each occurs once. Then q - p is fixed, and the least p solves a quadratic equation.
+    """
+    m, n, k = left["total"], right["total"], 1 + 1 / threshold
+    surplus = left["distinct"] - right["distinct"]
+    gap = k * (n - m + surplus)
+    least_shared = (m + n - gap + F.sqrt((gap + m - n) ** 2 + 4.0 * m * n)) / (2 * k)
+    return 2 * (m - least_shared * (1 - _ROUNDING)) - surplus
+
+
+def _folded_distance(one: Column, other: Column) -> Column:
+    """The bits in which two bitmaps differ, one twice as long being folded; 0 if their lengths are further apart."""
+    width = F.least(F.size(one), F.size(other))
+
+    def add_word(total: Column, word: Column) -> Column:
+        folded = F.coalesce(F.get(one, word + width), F.get(other, word + width), F.lit(0))
+        return total + F.bit_count(one[word].bitwiseXOR(other[word]).bitwiseXOR(folded))
+
+    can_fold = (F.size(one) + F.size(other)).between(1, 3 * width)
+    return F.when(can_fold, F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add_word)).otherwise(0)
+
+
+def may_reach(threshold: float, left: Column, right: Column) -> Column:
+    """Whether two parity sketches allow a similarity of ``threshold``.
+
+    Shared shingles cancel, so bitmaps differ in no more bits than there are unshared ones: no true link is ruled out.
+    """
+    allowed, one, other = _most_unshared(threshold, left, right), left["coarse"], right["coarse"]
+    return (
+        (F.abs(left["distinct"] - right["distinct"]) <= allowed)
+        & (sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(_COARSE_WORDS)) <= allowed)
+        & (_folded_distance(left["fine"], right["fine"]) <= allowed)
+    )
 
 
 @stored_result
@@ -128,19 +176,18 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, bands: int, b
         for pairs in arrays.slices(pa.record_batch([left, right], ["left", "right"]), right):
             sides = (weighted_shingles(side, shingle_words) for side in pairs.columns)
             similarities += map(probability_jaccard, *sides)
-        return pa.array(np.array(similarities) >= threshold - 1e-12)
+        return pa.array(np.array(similarities) >= threshold - _ROUNDING)
 
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     signed = materialize(_signed(texts, shingle_words, bands, band_size))
     key = F.struct(*DOCUMENT_KEY)
-    copies = signed.groupBy("digest", "buckets", "sketch").agg(F.min(key).alias("key"), F.count("*").alias("copies"))
+    copies = signed.groupBy("digest", "buckets").agg(F.min(key).alias("key"), F.count("*").alias("copies"))
     distinct = materialize(copies.withColumn("node", F.monotonically_increasing_id()))
 
     members = shared_buckets(distinct.select(F.explode("buckets").alias("bucket"), "node"))
-    sketch = {f"sketch_{word}": F.col("sketch")[word] for word in range(_sketch_words(bands * band_size))}
-    wanted = distinct.join(members, "node", "semi").withColumns(sketch).select("node", "key.*", *sketch)
-    items = materialize(texts.join(wanted, DOCUMENT_KEY).distinct())
-    labels = connect(members, items, list(sketch), _max_sketch_distance(bands * band_size, threshold), are_alike)
+    wanted = distinct.join(members, "node", "semi").select("node", "key.*")
+    items = texts.join(wanted, DOCUMENT_KEY).distinct().withColumn("sketch", parity_sketches(shingle_words)("text"))
+    labels = connect(members, materialize(items), partial(may_reach, threshold), are_alike)
 
     labelled = distinct.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     groups = labelled.groupBy("label").agg(F.min("key").alias("first"), F.sum("copies").alias("size")).where("size > 1")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from operator import eq, ne
 
 from pyspark.sql import functions as F
 
@@ -20,17 +21,17 @@ def test_no_link_is_lost_in_buckets_full_of_strangers(spark):
     values = {node: rng.randrange(3000) for node in range(400)}
     buckets = [rng.sample(range(400), size) for size in (300, 120, 40, 3, 2, 1)]
     entries = spark.createDataFrame([(b, n) for b, nodes in enumerate(buckets) for n in nodes], "bucket int, node long")
-    items = spark.createDataFrame([(n, value, n % 8) for n, value in values.items()], "node long, text int, s long")
+    items = spark.createDataFrame(list(values.items()), "node long, text int").withColumn("sketch", F.col("node") % 8)
 
-    labels = connect(shared_buckets(entries), items, ["s"], 2, lambda a, b: F.abs(a - b) <= 10)
+    labels = connect(shared_buckets(entries), items, ne, lambda a, b: F.abs(a - b) <= 10)
 
-    pairs = [(a, b) for own in buckets for a, b in combinations(own, 2) if ((a ^ b) % 8).bit_count() <= 2]
+    pairs = [(a, b) for own in buckets for a, b in combinations(own, 2) if a % 8 != b % 8]
     expected = least_connected(values, [(a, b) for a, b in pairs if abs(values[a] - values[b]) <= 10])
     assert groups_of(dict(labels.collect())) == groups_of(expected)
 
 
 def test_a_crowd_of_near_copies_costs_linear_work(spark):
-    items = spark.range(3000).selectExpr("id AS node", "IF(id < 2995, 0, id) AS text", "0L AS s")
+    items = spark.range(3000).selectExpr("id AS node", "IF(id < 2995, 0, id) AS text", "0 AS sketch")
     entries = items.selectExpr("explode(sequence(1, 4)) AS bucket", "node")
     comparisons = spark.sparkContext.accumulator(0)
 
@@ -39,6 +40,6 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark):
         comparisons.add(1)
         return a == b
 
-    labels = connect(shared_buckets(entries), items, ["s"], 0, are_equal)
+    labels = connect(shared_buckets(entries), items, eq, are_equal)
     assert labels.select("label").distinct().count() == 6
     assert comparisons.value < 8 * 3000

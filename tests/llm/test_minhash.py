@@ -63,6 +63,21 @@ def test_a_signature_does_not_depend_on_its_neighbours():
     assert minhash.signatures(weighted, 64).tolist() == [minhash.signatures([own], 64)[0].tolist() for own in weighted]
 
 
+def test_the_bitmap_filter_passes_every_link_and_few_near_misses(spark):
+    rng, pairs = random.Random(8), []
+    for size in [*range(5, 400), *range(1000, 4500, 50)]:
+        text = " ".join([prose(rng, size)] * rng.choice([1, 1, 3]))
+        pairs.append((text, f"{edited(rng, text, rng.randint(0, size // 20))} {prose(rng, rng.randint(0, size // 8))}"))
+        pairs.append((f"{'la ' * 10 * size}{text}", "la " * size))
+        pairs.append(tuple(f"{'la ' * rng.randint(3 * size, 15 * size)}{prose(rng, size)}" for _ in range(2)))
+    sketch = minhash.parity_sketches(5)
+    sketched = spark.createDataFrame(pairs, ["a", "b"]).withColumns({"one": sketch("a"), "other": sketch("b")})
+    verdicts = sketched.select("a", "b", minhash.may_reach(0.8, sketched["one"], sketched["other"])).collect()
+    scored = [(similarity(shingles(a), shingles(b)), min(shingles(a).values()), passes) for a, b, passes in verdicts]
+    assert Counter(passes for score, _, passes in scored if score >= 0.8).keys() == {True}
+    assert np.mean([passes for score, weight, passes in scored if score < 0.7 and weight == 1]) < 0.05
+
+
 def test_classes_equal_those_of_all_pairs(spark, odd_rows):
     rows = odd_rows + planted_rows()
     assert rows_of(minhash.near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
