@@ -28,8 +28,8 @@ _SIMHASH = ["simhash_0", "simhash_1"]
 _LINE_KEY = ["line_hash", *_SIMHASH]
 # The lowest bit of each of four 16-bit lanes. One sum of longs counts the votes on four bits of the hash.
 _LANES = 0x0001_0001_0001_0001
-# Lines are first compared in pieces of so many words.
-_PIECE = r"(?:[^ ]+ ?){1,8}"
+# Lines are first compared in pieces. These sizes affect only how soon a pair is accepted.
+_SHORT_PIECE_WORDS, _LONG_PIECE_WORDS, _LONG_LINE_CHARS = 8, 100, 2000
 
 
 def _words(line: Column) -> Column:
@@ -77,20 +77,28 @@ def _is_within(max_distance: int, left: Column, right: Column) -> Column:
     return sum(F.bit_count(left[half].bitwiseXOR(right[half])) for half in _SIMHASH) <= max_distance
 
 
+def _piecewise_distance(left: Column, right: Column, n_words: int) -> Column:
+    """The summed edit distances of corresponding pieces of ``n_words``: at least the true one, in linear time."""
+    pieces = (F.regexp_extract_all(line, F.lit(f"(?:[^ ]+ ?){{1,{n_words}}}"), 0) for line in (left, right))
+    distances = F.zip_with(
+        *pieces, lambda a, b: F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(a), F.length(b)))
+    )
+    return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
+
+
 def _is_edit_similar(min_similarity: float, left: Column, right: Column) -> Column:
     """Whether 1 - edit distance / longer length reaches ``min_similarity``.
 
-    The distances between corresponding pieces add up to at least the true one and cost linear time, so that sum
-    accepts most pairs. Only the others need the quadratic exact distance.
+    Short pieces accept lines whose words were replaced, and long ones accept long lines whose words also shifted. Only
+    the other pairs need the quadratic exact distance.
     """
-    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - min_similarity) + 1e-9).cast("int")
-    piecewise = F.zip_with(
-        F.regexp_extract_all(left, F.lit(_PIECE), 0),
-        F.regexp_extract_all(right, F.lit(_PIECE), 0),
-        lambda a, b: F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(a), F.length(b))),
+    length = F.greatest(F.length(left), F.length(right))
+    allowed = F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+    return (
+        (_piecewise_distance(left, right, _SHORT_PIECE_WORDS) <= allowed)
+        | ((length > _LONG_LINE_CHARS) & (_piecewise_distance(left, right, _LONG_PIECE_WORDS) <= allowed))
+        | (F.call_function("levenshtein", left, right, allowed) >= 0)
     )
-    upper_bound = F.aggregate(piecewise, F.lit(0), lambda total, distance: total + distance)
-    return (upper_bound <= allowed) | (F.call_function("levenshtein", left, right, allowed) >= 0)
 
 
 def _with_normalised_text(lines: DataFrame, texts: DataFrame) -> DataFrame:

@@ -96,6 +96,12 @@ def test_a_worked_example(spark):
     assert sorted(result.columns) == sorted(docs.columns)
 
 
+def test_very_long_lines_are_linked_even_if_their_words_have_shifted(spark):
+    line = prose(random.Random(10), 100_000)
+    result = remove_repeated_lines(documents(spark, [(1, line), (2, f"three more words {line}")]))
+    assert outcome(result) == Counter([(1, line, ()), (2, "", (0,))])
+
+
 def test_the_simhash_is_the_majority_of_the_word_hashes(spark):
     rng = random.Random(9)
     rows = [(size, prose(rng, size)) for size in (1, 2, 3, 50, 100_000)]
