@@ -52,10 +52,11 @@ def test_an_empty_table_passes_every_stage(spark):
     assert all(result.isEmpty() for result in stage_results(spark, []))
 
 
-def test_a_run_leaves_only_its_result(spark, sample_dir):
+def test_the_command_saves_the_encoded_mix_and_leaves_no_working_data(spark, sample_dir, tmp_path):
     folder = Path(shared_folder(spark), "feedtrace")
     before = set(folder.glob("*"))
-    result = corpus_pipeline.run(spark, sample_dir)
-    assert len(set(folder.glob("*")) - before) == 1
+    corpus_pipeline.main(["--tables", sample_dir, "--output", f"{tmp_path}/mix"])
+    assert set(folder.glob("*")) == before
+    result = spark.read.parquet(f"{tmp_path}/mix")
     times = Counter(row.doc_id for row in result.where("is_lossless").collect())
     assert times.total() == result.count() and len(times) > 100 and set(times.values()) == {1, 2}
