@@ -11,12 +11,15 @@ changed; more blocks find more of them, at the price of more joins and more chan
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import combinations, product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtrace.functions.arrays import bind
 from feedtrace.llm.frames import DOCUMENT_KEY, attach, keyed_texts
 from feedtrace.llm.linking import connect, shared_buckets
 from feedtrace.operators.skew import lookup_join
@@ -28,8 +31,8 @@ _SIMHASH = ["simhash_0", "simhash_1"]
 _LINE_KEY = ["line_hash", *_SIMHASH]
 # The lowest bit of each of four 16-bit lanes. One sum of longs counts the votes on four bits of the hash.
 _LANES = 0x0001_0001_0001_0001
-# Lines are first compared in pieces. These sizes affect only how soon a pair is accepted.
-_SHORT_PIECE_WORDS, _LONG_PIECE_WORDS, _LONG_LINE_CHARS = 8, 100, 2000
+# Lines are first compared in pieces of so many words. Longer pieces cost more and forgive words that shifted further.
+_PIECE_WORDS = (4, 24, 144)
 
 
 def _words(line: Column) -> Column:
@@ -54,11 +57,13 @@ def hashed_lines(texts: DataFrame) -> DataFrame:
         *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     place = [*DOCUMENT_KEY, "line_no", "line_hash"]
+    first_half, second_half = _SIMHASH
     return (
-        lines.withColumn("words", _words(F.col("line")))
-        .withColumn("line_hash", F.xxhash64("words"))
-        .select(*place, F.explode(F.array_distinct("words")).alias("word"))
-        .select(*place, *(F.xxhash64(F.lit(seed), "word").alias(name) for seed, name in enumerate(_SIMHASH)))
+        # Hashes are much cheaper to make distinct than words are.
+        lines.withColumn("hashes", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+        .withColumn("line_hash", F.xxhash64("hashes"))
+        .select(*place, F.explode(F.array_distinct("hashes")).alias(first_half))
+        .withColumn(second_half, F.xxhash64(first_half))
         .groupBy(*place)
         .agg(*(_majority(name).alias(name) for name in _SIMHASH))
     )
@@ -79,33 +84,60 @@ def _is_within(max_distance: int, left: Column, right: Column) -> Column:
 
 def _piecewise_distance(left: Column, right: Column, n_words: int) -> Column:
     """The summed edit distances of corresponding pieces of ``n_words``: at least the true one, in linear time."""
-    pieces = (F.regexp_extract_all(line, F.lit(f"(?:[^ ]+ ?){{1,{n_words}}}"), 0) for line in (left, right))
+    pieces = (F.regexp_extract_all(line, F.lit(f"(?:[^ ]+ ?| ){{1,{n_words}}}"), 0) for line in (left, right))
     distances = F.zip_with(
         *pieces, lambda a, b: F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(a), F.length(b)))
     )
     return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
 
 
-def _is_edit_similar(min_similarity: float, left: Column, right: Column) -> Column:
+def _common_length(end: Callable[[Column, Column], Column], left: Column, right: Column, most: Column) -> Column:
+    """How many characters, up to ``most``, two texts share at one ``end`` (``F.left`` or ``F.right``), by bisection."""
+
+    def search(most: Column) -> Column:
+        def extend(known: Column, step: Column) -> Column:
+            longer = known + step
+            return F.when((longer <= most) & (end(left, longer) == end(right, longer)), longer).otherwise(known)
+
+        return F.aggregate(F.lit([2**power for power in range(30, -1, -1)]), F.lit(0), extend)
+
+    return bind(most, search)
+
+
+def _differing_middles(left: Column, right: Column) -> Column:
+    """Both texts without the start and the end that they share, which leaves their edit distance as it is."""
+    shorter = F.least(F.length(left), F.length(right))
+
+    def middles(prefix: Column) -> Column:
+        suffix = _common_length(F.right, left, right, shorter - prefix)
+        return bind(suffix, lambda n: F.array(*(s.substr(prefix + 1, F.length(s) - prefix - n) for s in (left, right))))
+
+    return bind(_common_length(F.left, left, right, shorter), middles)
+
+
+def is_edit_similar(min_similarity: float, left: Column, right: Column) -> Column:
     """Whether 1 - edit distance / longer length reaches ``min_similarity``.
 
-    Short pieces accept lines whose words were replaced, and long ones accept long lines whose words also shifted. Only
-    the other pairs need the quadratic exact distance.
+    Ever tighter and dearer upper bounds accept most pairs, and only the others need the quadratic exact distance.
     """
-    length = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
-    return (
-        (_piecewise_distance(left, right, _SHORT_PIECE_WORDS) <= allowed)
-        | ((length > _LONG_LINE_CHARS) & (_piecewise_distance(left, right, _LONG_PIECE_WORDS) <= allowed))
-        | (F.call_function("levenshtein", left, right, allowed) >= 0)
-    )
+    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - min_similarity) + 1e-9).cast("int")
+
+    def is_within_allowed(middles: Column) -> Column:
+        one, other = middles[0], middles[1]
+        bounds = [F.greatest(F.length(one), F.length(other))]
+        bounds += [_piecewise_distance(one, other, n_words) for n_words in _PIECE_WORDS]
+        exact = F.call_function("levenshtein", one, other, allowed) >= 0
+        return reduce(or_, (bound <= allowed for bound in bounds)) | exact
+
+    return bind(_differing_middles(left, right), is_within_allowed)
 
 
 def _with_normalised_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``node``, SimHash ``sketch`` and normalised ``text`` of distinct lines, from where each ``first`` occurs."""
     wanted = lines.select("first.*", "node", F.struct(*_SIMHASH).alias("sketch")).groupBy(*DOCUMENT_KEY)
     wanted = wanted.agg(F.collect_list(F.struct("line_no", "node", "sketch")).alias("wanted"))
-    found = texts.join(wanted, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))
+    found = texts.join(wanted.hint("shuffle_hash"), DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
+    found = found.withColumn("lines", F.split("text", "\n"))
     text = F.array_join(_words(F.col("lines")[F.col("line_no")]), " ")
     return found.select("lines", F.inline("wanted")).select("node", "sketch", text.alias("text"))
 
@@ -123,7 +155,7 @@ def _repeated_lines(texts: DataFrame, min_similarity: float, blocks: int, max_di
     members = shared_buckets(lines.select(F.explode(_block_keys(blocks)).alias("bucket"), "node"))
     candidates = materialize(lines.join(members, "node", "semi"))
     items = materialize(_with_normalised_text(candidates, texts))
-    labels = connect(members, items, partial(_is_within, max_distance), partial(_is_edit_similar, min_similarity))
+    labels = connect(members, items, partial(_is_within, max_distance), partial(is_edit_similar, min_similarity))
 
     labelled = candidates.join(labels, "node")
     groups = labelled.groupBy("label").agg(F.min("first").alias("first"))

@@ -25,8 +25,9 @@ _PIVOT_GROWTH = 256
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The ``bucket, node`` rows of the buckets that have several, stored, with the bucket's ``size``."""
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(lookup_join(entries, sizes, ["bucket"]))
+    sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    # The sizes are few, narrow and never skewed, so hashing them spares the sort of all entries.
+    return materialize(entries.join(sizes.hint("shuffle_hash"), "bucket"))
 
 
 def _with_pivots(members: DataFrame, quota: int) -> DataFrame:

@@ -12,7 +12,7 @@ import xxhash
 
 from feedtrace.llm import queries
 from feedtrace.llm.frames import keyed_texts
-from feedtrace.llm.line_dedup import hashed_lines, remove_repeated_lines
+from feedtrace.llm.line_dedup import hashed_lines, is_edit_similar, remove_repeated_lines
 from feedtrace.workspace import Snapshot
 from tests.llm.corpora import Document, documents, edited, least_connected, prose, read_rows
 
@@ -22,10 +22,11 @@ def normalised(line: str) -> str:
 
 
 def simhash(line: str) -> int:
-    result = 0
+    """The words' hashes vote on the first half, and the hashes of those hashes on the second."""
+    result, features = 0, [word.encode() for word in set(line.split())]
     for half in range(2):
-        seed = xxhash.xxh64_intdigest(half.to_bytes(4, "little"), 42)
-        hashes = np.array([xxhash.xxh64_intdigest(word.encode(), seed) for word in set(line.split())], np.uint64)
+        hashes = np.array([xxhash.xxh64_intdigest(feature, 42) for feature in features], "<u8")
+        features = [value.tobytes() for value in hashes]
         result |= sum(int(2 * (hashes >> bit & 1).sum() > len(hashes)) << bit for bit in range(64)) << 64 * half
     return result
 
@@ -102,6 +103,18 @@ def test_very_long_lines_are_linked_even_if_their_words_have_shifted(spark):
     assert outcome(result) == Counter([(1, line, ()), (2, "", (0,))])
 
 
+def test_the_shortcuts_never_change_the_edit_similarity(spark):
+    rng, pairs = random.Random(11), [("abcde", "abcdx"), ("abcd", "abcx"), ("a a a a a", "a a a a a a")]
+    for _ in range(1500):
+        letters = rng.choices("aé漢 ", k=rng.randint(1, 120))
+        changed = [rng.choice(["", "a", "é ", letter]) if rng.random() < 0.25 else letter for letter in letters]
+        pairs.append((normalised("".join(letters)) or "a", normalised("".join(changed)) or "a"))
+    table = spark.createDataFrame(pairs, ["a", "b"]).coalesce(1)
+    found = [row[0] for row in table.select(is_edit_similar(0.8, table["a"], table["b"])).collect()]
+    assert found == [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs]
+    assert 0.2 < np.mean(found) < 0.8
+
+
 def test_the_simhash_is_the_majority_of_the_word_hashes(spark):
     rng = random.Random(9)
     rows = [(size, prose(rng, size)) for size in (1, 2, 3, 50, 100_000)]
