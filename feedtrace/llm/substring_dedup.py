@@ -36,6 +36,7 @@ _SHARD_BLOCKS = 2**14
 # A partition's sketch is sent on after this many batches, which bounds its memory.
 _BATCHES_PER_SKETCH = 32
 
+_DIGEST = ["high", "low"]
 _CLEANED = "doc_id long, n_words long, n_removed long, text string, removed array<struct<start: long, end: long>>"
 
 
@@ -47,8 +48,16 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
+def _digests(words: pa.Array, starts: np.ndarray, lengths: np.ndarray | int) -> dict[str, np.ndarray]:
+    """The ``high`` and ``low`` half of a digest of so many words from each start."""
+    spaced, begins = arrays.unpack(pc.binary_join_element_wise(words, b"", b" "))
+    text, spans = spaced.tobytes(), zip(begins[starts].tolist(), begins[starts + lengths].tolist(), strict=True)
+    halves = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[begin:end]) for begin, end in spans]), "<i8")
+    return {"high": halves[0::2], "low": halves[1::2]}
+
+
 def _anchor_runs(texts: DataFrame, window: int) -> DataFrame:
-    """Each document's windows as runs that share an ``anchor``: ``count`` windows from the word ``start``."""
+    """Each document's windows as digested runs that share an ``anchor``: ``count`` windows from the word ``start``."""
     span = max(window // 3, 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,14 +68,16 @@ def _anchor_runs(texts: DataFrame, window: int) -> DataFrame:
                 row, place = np.repeat(np.arange(len(rows)), n_windows), arrays.ranges(offsets[:-1], n_windows)
                 anchors = _sliding_minimum(arrays.hash_spans(arrays.hash_words(words), span), window - span + 1)[place]
                 firsts = np.union1d(arrays.run_starts(anchors), arrays.run_starts(row))
+                counts = np.diff(firsts, append=len(anchors))
                 runs = {
                     "anchor": (arrays.scramble(anchors[firsts]) >> 1).astype(np.int64),
                     "start": (place[firsts] - offsets[row[firsts]]).astype(np.int32),
-                    "count": np.diff(firsts, append=len(anchors)).astype(np.int32),
+                    "count": counts.astype(np.int32),
+                    **_digests(words, place[firsts], counts + window - 1),
                 }
                 yield pa.record_batch({name: rows[name].take(row[firsts]) for name in DOCUMENT_KEY} | runs)
 
-    return texts.mapInArrow(find, "doc_id long, text_hash long, anchor long, start int, count int")
+    return texts.mapInArrow(find, "doc_id long, text_hash long, anchor long, start int, count int, high long, low long")
 
 
 def _count_min(anchors: DataFrame, blocks: int) -> DataFrame:
@@ -103,7 +114,7 @@ def _count_min(anchors: DataFrame, blocks: int) -> DataFrame:
 
 @stored_result
 def estimated_repeats(texts: DataFrame, window: int, anchors_per_block: int) -> DataFrame:
-    """Per document key, the ``runs`` of windows whose count the sketch puts at 2 or more."""
+    """The digested runs of windows whose count the sketch puts at 2 or more."""
     runs = Snapshot(_anchor_runs(texts, window))
     blocks = runs.count // anchors_per_block + 1
     placed = runs.rows.withColumn("block", F.shiftright("anchor", _DEPTH * _SLOT_BITS) % blocks)
@@ -111,43 +122,57 @@ def estimated_repeats(texts: DataFrame, window: int, anchors_per_block: int) ->
     for row in range(_DEPTH):
         slot = (F.shiftright("anchor", row * _SLOT_BITS) % 2**_SLOT_BITS).cast("int")
         estimated = estimated.where(F.bit_get(F.col("repeated")[row], slot) == 1)
-    return estimated.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "count")).alias("runs"))
+    return estimated.select(*DOCUMENT_KEY, "start", "count", *_DIGEST)
+
 
+def _windows_of_runs(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the start of every window in each row's list of runs."""
+    firsts, counts = (field.to_numpy() for field in runs.flatten().flatten())
+    row_of_run = np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0))
+    return np.repeat(row_of_run, counts), arrays.ranges(firsts, counts)
 
-def _digests(suspects: DataFrame, window: int) -> DataFrame:
-    """One row per window of the ``runs``, with the two halves of the digest of its words."""
+
+def _single_windows(suspects: DataFrame, window: int) -> DataFrame:
+    """One row per window of the ``runs``, with the digest of its words."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in arrays.slices(batch, batch["text"]):
-                words, offsets = arrays.split_words(rows["text"])
-                spaced, begins = arrays.unpack(pc.binary_join_element_wise(words, b"", b" "))
-                firsts, counts = (field.to_numpy() for field in rows["runs"].flatten().flatten())
-                row = np.repeat(np.repeat(np.arange(len(rows)), rows["runs"].value_lengths()), counts)
-                start, text = arrays.ranges(firsts, counts), spaced.tobytes()
-                spans = zip(begins[offsets[row] + start].tolist(), begins[offsets[row] + start + window].tolist())
-                halves = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[a:b]) for a, b in spans]), "<i8")
-                found = {"start": start.astype(np.int32), "high": halves[0::2], "low": halves[1::2]}
+                (words, offsets), (row, start) = arrays.split_words(rows["text"]), _windows_of_runs(rows["runs"])
+                found = {"start": start.astype(np.int32), **_digests(words, offsets[row] + start, window)}
                 yield pa.record_batch({name: rows[name].take(row) for name in DOCUMENT_KEY} | found)
 
     return suspects.mapInArrow(digest, "doc_id long, text_hash long, start int, high long, low long")
 
 
+def _shared_digests(digested: DataFrame) -> DataFrame:
+    """The digests that several documents have, with the smallest of their ids as ``first_id``."""
+    holders = digested.groupBy(*_DIGEST).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return materialize(holders.where("first_id < last_id").drop("last_id"))
+
+
+def _by_document(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "count")).alias("runs"))
+
+
 @stored_result
 def _repeated_windows(texts: DataFrame, window: int, anchors_per_block: int) -> DataFrame:
-    """Per document key, the ``starts`` of the windows that a document with a smaller id also has."""
-    suspects = texts.join(estimated_repeats(texts, window, anchors_per_block), DOCUMENT_KEY)
-    windows = materialize(_digests(suspects, window))
-    holders = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = materialize(holders.where("first_id < last_id").drop("last_id"))
-    later = lookup_join(windows, shared, ["high", "low"]).where("first_id < doc_id")
-    return later.groupBy(*DOCUMENT_KEY).agg(F.collect_set("start").alias("starts"))
+    """Per document key, the ``runs`` of windows that a document with a smaller id also has.
+
+    Whole runs are grouped first. That settles the bulk of every copy, so however often a passage occurs, only its first
+    occurrence and the edges of the others are grouped window by window.
+    """
+    runs = estimated_repeats(texts, window, anchors_per_block)
+    runs = materialize(runs.join(_shared_digests(runs), _DIGEST, "left").drop(*_DIGEST))
+    is_later = F.expr("first_id < doc_id").eqNullSafe(True)
+    windows = materialize(_single_windows(texts.join(_by_document(runs.where(~is_later)), DOCUMENT_KEY), window))
+    singles = windows.join(_shared_digests(windows), _DIGEST).drop(*_DIGEST).withColumn("count", F.lit(1))
+    return _by_document(runs.unionByName(singles).where(is_later))
 
 
 def _cut_out(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    words, offsets = arrays.split_words(rows["text"])
-    row = np.repeat(np.arange(len(rows)), rows["starts"].value_lengths().fill_null(0))
-    starts = np.sort(offsets[row] + rows["starts"].flatten().to_numpy())
+    (words, offsets), (row, start) = arrays.split_words(rows["text"]), _windows_of_runs(rows["runs"])
+    starts = np.sort(offsets[row] + start)
     opens_span = (np.diff(starts, prepend=0) > window) | (np.diff(row, prepend=-1) > 0)
     begin, end, row = starts[opens_span], starts[np.roll(opens_span, -1)] + window, row[opens_span]
     is_kept = np.ones(len(words), bool)

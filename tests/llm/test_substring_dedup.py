@@ -68,8 +68,8 @@ def test_a_sketch_of_several_shards_passes_all_repeats_and_few_others(spark):
     rng = random.Random(3)
     rows = [(number, prose(rng, 1000)) for number in range(250)]
     docs = keyed_texts(documents(spark, [*rows, (250, rows[0][1])]))
-    suspects = estimated_repeats(docs, window=9, anchors_per_block=2).collect()
-    passed = Counter({row.doc_id: sum(run["count"] for run in row.runs) for row in suspects})
+    suspects = estimated_repeats(docs, window=9, anchors_per_block=2)
+    passed = Counter(dict(suspects.groupBy("doc_id").sum("count").collect()))
     assert passed.pop(0) == passed.pop(250) == 992
     assert passed.total() < 0.01 * 250 * 992
 
