@@ -25,12 +25,16 @@ from feedtrace.llm.linking import connect, shared_buckets
 from feedtrace.operators.skew import lookup_join
 from feedtrace.workspace import materialize, stored_result
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Nested like this, Java accepts a letter after one test instead of descending through all three classes.
+_WORD = r"[\p{L}[\p{M}\p{N}]]+"
 _SIMHASH = ["simhash_0", "simhash_1"]
 # Together these identify a normalised line.
 _LINE_KEY = ["line_hash", *_SIMHASH]
 # The lowest bit of each of four 16-bit lanes. One sum of longs counts the votes on four bits of the hash.
 _LANES = 0x0001_0001_0001_0001
+# The lowest bit of each of sixteen 4-bit lanes, and how many words they can count without touching a long's sign.
+_NARROW_LANES = 0x1111_1111_1111_1111
+_BALLOT_WORDS = 7
 # Lines are first compared in pieces of so many words. Longer pieces cost more and forgive words that shifted further.
 _PIECE_WORDS = (4, 24, 144)
 
@@ -39,13 +43,41 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _majority(word_hash: str) -> Column:
-    """The aggregate whose bits are set where most of the hashes have theirs set.
+def _ballots(lines: DataFrame, place: list[str]) -> DataFrame:
+    """One row for every few of a line's ``hashes``: how many ``voters`` they are, and how many have each bit set.
+
+    The counts of a half lie in the narrow lanes of four longs. Plain arithmetic is far cheaper than an aggregate's
+    update, so this leaves the aggregate a fraction of the rows.
+    """
+    seats = range(_BALLOT_WORDS)
+    starts = F.when(F.size("hashes") > 0, F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(_BALLOT_WORDS)))
+    words = lines.withColumn("start", F.explode(starts)).selectExpr(
+        *place,
+        f"least(size(hashes) - start, {_BALLOT_WORDS}) AS voters",
+        *(f"get(hashes, start + {seat}) AS word_{seat}" for seat in seats),
+    )
+    first_half, second_half = _SIMHASH
+    votes = words.selectExpr(
+        *place,
+        "voters",
+        *(f"ifnull(word_{seat}, 0) AS {first_half}_{seat}" for seat in seats),
+        *(f"nvl2(word_{seat}, xxhash64(word_{seat}), 0) AS {second_half}_{seat}" for seat in seats),
+    )
+    counts = (
+        " + ".join(f"(({half}_{seat} >>> {bit}) & {_NARROW_LANES})" for seat in seats) + f" AS {half}_ones_{bit}"
+        for half, bit in product(_SIMHASH, range(4))
+    )
+    return votes.selectExpr(*place, "voters", *counts)
+
+
+def _majority(half: str) -> Column:
+    """The aggregate over ballots whose bits are set where most of the hashes have theirs set.
 
     A lane sums votes of +1 and -1. Those of distinct words cancel out to about the square root of their number, so 16
     bits hold any line. Adding 0x3FFF turns a positive sum into bit 14 of the lane.
     """
-    votes = [f"sum(((({word_hash} >>> {bit}) & {_LANES}) << 1) - {_LANES})" for bit in range(16)]
+    ones = [f"({half}_ones_{bit % 4} >>> {bit - bit % 4}) & {0xF * _LANES}" for bit in range(16)]
+    votes = [f"sum((({count}) << 1) - voters * {_LANES})" for count in ones]
     bits = [f"(((({total} + {0x3FFF * _LANES}) >>> 14) & {_LANES}) << {bit})" for bit, total in enumerate(votes)]
     return F.expr(" | ".join(bits))
 
@@ -56,17 +88,11 @@ def hashed_lines(texts: DataFrame) -> DataFrame:
     lines = texts.dropDuplicates(DOCUMENT_KEY).select(
         *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
+    # Hashes are much cheaper to make distinct than words are.
+    hashed = lines.withColumn("hashes", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashed = hashed.withColumns({"line_hash": F.xxhash64("hashes"), "hashes": F.array_distinct("hashes")})
     place = [*DOCUMENT_KEY, "line_no", "line_hash"]
-    first_half, second_half = _SIMHASH
-    return (
-        # Hashes are much cheaper to make distinct than words are.
-        lines.withColumn("hashes", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-        .withColumn("line_hash", F.xxhash64("hashes"))
-        .select(*place, F.explode(F.array_distinct("hashes")).alias(first_half))
-        .withColumn(second_half, F.xxhash64(first_half))
-        .groupBy(*place)
-        .agg(*(_majority(name).alias(name) for name in _SIMHASH))
-    )
+    return _ballots(hashed, place).groupBy(*place).agg(*(_majority(half).alias(half) for half in _SIMHASH))
 
 
 def _block_keys(blocks: int) -> Column:
