@@ -12,14 +12,13 @@ changed; more blocks find more of them, at the price of more joins and more chan
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations, product
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.functions.arrays import bind
+from feedtrace.functions.arrays import bind, record
 from feedtrace.llm.frames import DOCUMENT_KEY, attach, keyed_texts
 from feedtrace.llm.linking import connect, shared_buckets
 from feedtrace.operators.skew import lookup_join
@@ -35,8 +34,12 @@ _LANES = 0x0001_0001_0001_0001
 # The lowest bit of each of sixteen 4-bit lanes, and how many words they can count without touching a long's sign.
 _NARROW_LANES = 0x1111_1111_1111_1111
 _BALLOT_WORDS = 7
-# Lines are first compared in pieces of so many words. Longer pieces cost more and forgive words that shifted further.
+# A greedy alignment looks so many words ahead for each word's partner.
+_LOOK_AHEAD = 4
+# Long lines are compared in pieces of so many words. Longer pieces cost more and forgive words that shifted further.
 _PIECE_WORDS = (4, 24, 144)
+# Pieces are much cheaper than the exact distance only if so many edits are allowed for each word of a piece.
+_EDITS_PER_PIECE_WORD = 12
 
 
 def _words(line: Column) -> Column:
@@ -108,6 +111,32 @@ def _is_within(max_distance: int, left: Column, right: Column) -> Column:
     return sum(F.bit_count(left[half].bitwiseXOR(right[half])) for half in _SIMHASH) <= max_distance
 
 
+def _aligned_distance(left: Column, right: Column) -> Column:
+    """The edits that a greedy alignment of equal words leaves: at least the true distance, in linear time.
+
+    Between two aligned words, the longer of both lines' gaps is charged in full.
+    """
+
+    def align(others: Column) -> Column:
+        def closed(state: Column, skipped: Column) -> Column:
+            other_gap = F.length(F.array_join(F.slice(others, state["next"], skipped), "")) + skipped
+            return state["edits"] + F.greatest(state["gap"], F.when(skipped > 0, other_gap))
+
+        def advance(state: Column, word: Column) -> Column:
+            position, gap, edits = state["next"], state["gap"], state["edits"]
+            ahead = F.array_position(F.slice(others, position, _LOOK_AHEAD), word).cast("int")
+            return (
+                F.when(F.get(others, position - 1) == word, record(next=position + 1, gap=F.lit(0), edits=edits + gap))
+                .when(ahead > 0, record(next=position + ahead, gap=F.lit(0), edits=closed(state, ahead - 1)))
+                .otherwise(record(next=position, gap=gap + F.length(word) + 1, edits=edits))
+            )
+
+        words, start = F.split(left, " "), record(next=F.lit(1), gap=F.lit(0), edits=F.lit(0))
+        return F.aggregate(words, start, advance, lambda end: closed(end, F.size(others) + 1 - end["next"]))
+
+    return bind(F.split(right, " "), align)
+
+
 def _piecewise_distance(left: Column, right: Column, n_words: int) -> Column:
     """The summed edit distances of corresponding pieces of ``n_words``: at least the true one, in linear time."""
     pieces = (F.regexp_extract_all(line, F.lit(f"(?:[^ ]+ ?| ){{1,{n_words}}}"), 0) for line in (left, right))
@@ -150,12 +179,13 @@ def is_edit_similar(min_similarity: float, left: Column, right: Column) -> Colum
 
     def is_within_allowed(middles: Column) -> Column:
         one, other = middles[0], middles[1]
-        bounds = [F.greatest(F.length(one), F.length(other))]
-        bounds += [_piecewise_distance(one, other, n_words) for n_words in _PIECE_WORDS]
-        exact = F.call_function("levenshtein", one, other, allowed) >= 0
-        return reduce(or_, (bound <= allowed for bound in bounds)) | exact
+        is_within = F.greatest(F.length(one), F.length(other)) <= allowed
+        for n_words in _PIECE_WORDS:
+            is_cheaper = allowed >= n_words * _EDITS_PER_PIECE_WORD
+            is_within |= is_cheaper & (_piecewise_distance(one, other, n_words) <= allowed)
+        return is_within | (F.call_function("levenshtein", one, other, allowed) >= 0)
 
-    return bind(_differing_middles(left, right), is_within_allowed)
+    return (_aligned_distance(left, right) <= allowed) | bind(_differing_middles(left, right), is_within_allowed)
 
 
 def _with_normalised_text(lines: DataFrame, texts: DataFrame) -> DataFrame:

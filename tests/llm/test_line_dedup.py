@@ -103,12 +103,23 @@ def test_very_long_lines_are_linked_even_if_their_words_have_shifted(spark):
     assert outcome(result) == Counter([(1, line, ()), (2, "", (0,))])
 
 
+def test_very_long_lines_are_linked_despite_scattered_insertions(spark):
+    words = prose(random.Random(12), 100_000).split()
+    padded = " ".join(f"{word} {words[0]}" if place % 50 == 0 else word for place, word in enumerate(words))
+    result = remove_repeated_lines(documents(spark, [(1, " ".join(words)), (2, padded)]))
+    assert outcome(result) == Counter([(1, " ".join(words), ()), (2, "", (0,))])
+
+
 def test_the_shortcuts_never_change_the_edit_similarity(spark):
     rng, pairs = random.Random(11), [("abcde", "abcdx"), ("abcd", "abcx"), ("a a a a a", "a a a a a a")]
     for _ in range(1500):
         letters = rng.choices("aé漢 ", k=rng.randint(1, 120))
         changed = [rng.choice(["", "a", "é ", letter]) if rng.random() < 0.25 else letter for letter in letters]
         pairs.append((normalised("".join(letters)) or "a", normalised("".join(changed)) or "a"))
+    for _ in range(500):
+        words = rng.choices(["a", "of", "the", "été", "lengthy"], k=rng.randint(1, 30))
+        changed = [rng.choice(["", "to", f"{word} the"]) if rng.random() < 0.25 else word for word in words]
+        pairs.append((" ".join(words), normalised(" ".join(changed)) or "a"))
     table = spark.createDataFrame(pairs, ["a", "b"]).coalesce(1)
     found = [row[0] for row in table.select(is_edit_similar(0.8, table["a"], table["b"])).collect()]
     assert found == [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs]
@@ -117,7 +128,7 @@ def test_the_shortcuts_never_change_the_edit_similarity(spark):
 
 def test_the_simhash_is_the_majority_of_the_word_hashes(spark):
     rng = random.Random(9)
-    rows = [(size, prose(rng, size)) for size in (1, 2, 3, 50, 100_000)]
+    rows = [(size, prose(rng, size)) for size in (1, 2, 3, 6, 7, 8, 14, 15, 50, 100_000)]
     hashed = hashed_lines(keyed_texts(documents(spark, rows))).collect()
     found = {row.doc_id: row.simhash_0 % 2**64 + (row.simhash_1 % 2**64 << 64) for row in hashed}
     assert found == {doc_id: simhash(text) for doc_id, text in rows}
