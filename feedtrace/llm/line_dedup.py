@@ -2,11 +2,13 @@
 
 A line is normalised to its lower-case words of letters and digits, and its distinct words vote on a 128-bit SimHash.
 Each half of that is cut into blocks, and lines that agree on two blocks of one half are candidates. By the pigeonhole
-principle, with four blocks a half these include all lines whose hashes differ in up to five bits. Candidates are linked
-if their edit similarity is high enough, and of each connected group only the first occurrence in the corpus stays.
+principle, with four blocks a half these include all lines whose hashes differ in up to five bits. Most edits move the
+hash further than that, so lines are also candidates if they agree on one of several samples of their word pairs, or if
+they are short and differ in one word. Candidates are linked if their SimHashes are close and their edit similarity is
+high enough, and of each connected group only the first occurrence in the corpus stays.
 
 Equal normalised lines are always found. An edited line is found more surely the smaller the share of its words that
-changed; more blocks find more of them, at the price of more joins and more chance candidates.
+changed, and so hardly ever if it has three words or fewer. More blocks find more, but add chance candidates.
 """
 
 from __future__ import annotations
@@ -34,6 +36,12 @@ _LANES = 0x0001_0001_0001_0001
 # The lowest bit of each of sixteen 4-bit lanes, and how many words they can count without touching a long's sign.
 _NARROW_LANES = 0x1111_1111_1111_1111
 _BALLOT_WORDS = 7
+# A sample is so many word pairs. With fewer, unrelated lines would meet on pairs of common words.
+_SAMPLE_PAIRS = 4
+# The hashes at which a line's samples start, spread evenly over all longs.
+_SAMPLE_STARTS = range(-(2**63), 2**63, 2**60)
+# Lines of so many words have too few pairs to rely on samples. Shorter ones would be left with keys that crowd.
+_SHORT_LINE_WORDS = (4, 16)
 # A greedy alignment looks so many words ahead for each word's partner.
 _LOOK_AHEAD = 4
 # Long lines are compared in pieces of so many words. Longer pieces cost more and forgive words that shifted further.
@@ -85,16 +93,50 @@ def _majority(half: str) -> Column:
     return F.expr(" | ".join(bits))
 
 
+def _omission_keys(hashes: Column) -> Column:
+    """Join keys for a short line, whole and without each of its words. Lines that differ in one word share one."""
+    size, (fewest, most) = F.size(hashes), _SHORT_LINE_WORDS
+
+    def without(place: Column) -> Column:
+        return F.xxhash64(F.concat(F.slice(hashes, 1, place - 1), F.slice(hashes, place + 1, size)))
+
+    return (
+        F.when(size < fewest, F.array(F.xxhash64(hashes)))
+        .when(size <= most, F.transform(F.sequence(F.lit(1), size + 1), without))
+        .otherwise(F.array())
+    )
+
+
+def _with_word_keys(lines: DataFrame) -> DataFrame:
+    """Add ``word_keys``, the join keys made from the ``hashes`` of a line's words in their order.
+
+    The hashes of neighbouring words, the line's two ends included, are sorted into a ring, and a sample is the first
+    few after one of the starts. An edit spoils only the samples in which one of its pairs falls, however long the line.
+    """
+    pairs = F.zip_with(F.array_prepend("hashes", F.lit(0).cast("long")), "hashes", lambda a, b: F.xxhash64(a, b))
+    starts = [F.lit(start).cast("long") for start in _SAMPLE_STARTS]
+    rings = lines.withColumn("pairs", F.sort_array(F.array_distinct(pairs))).withColumns(
+        {
+            "ring": F.concat("pairs", F.slice("pairs", 1, _SAMPLE_PAIRS)),
+            "marked": F.sort_array(F.concat("pairs", F.array(*starts))),
+        }
+    )
+    places = (F.array_position("marked", start).cast("int") - earlier for earlier, start in enumerate(starts))
+    samples = F.array(*(F.xxhash64(F.slice("ring", place, _SAMPLE_PAIRS)) for place in places))
+    return rings.select(*lines.columns, F.array_union(samples, _omission_keys(F.col("hashes"))).alias("word_keys"))
+
+
 def hashed_lines(texts: DataFrame) -> DataFrame:
-    """The document key, ``line_no``, ``line_hash`` and SimHash of each line that has a word."""
+    """The document key, ``line_no``, ``line_hash``, ``word_keys`` and SimHash of each line that has a word."""
     # Once the texts are dealt out by their key, the words of a line are summed where they are, with no shuffle.
     lines = texts.dropDuplicates(DOCUMENT_KEY).select(
         *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     # Hashes are much cheaper to make distinct than words are.
     hashed = lines.withColumn("hashes", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashed = _with_word_keys(hashed)
     hashed = hashed.withColumns({"line_hash": F.xxhash64("hashes"), "hashes": F.array_distinct("hashes")})
-    place = [*DOCUMENT_KEY, "line_no", "line_hash"]
+    place = [*DOCUMENT_KEY, "line_no", "line_hash", "word_keys"]
     return _ballots(hashed, place).groupBy(*place).agg(*(_majority(half).alias(half) for half in _SIMHASH))
 
 
@@ -205,10 +247,17 @@ def _repeated_lines(texts: DataFrame, min_similarity: float, blocks: int, max_di
         raise ValueError("The similarity must be above 0 and at most 1, and the blocks from 2 to 64.")
     occurrences = materialize(hashed_lines(texts))
     place = F.struct(*DOCUMENT_KEY, "line_no")
-    equal = occurrences.groupBy(*_LINE_KEY).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    equal = occurrences.groupBy(*_LINE_KEY).agg(
+        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("word_keys").alias("word_keys")
+    )
     lines = materialize(equal.withColumn("node", F.monotonically_increasing_id()))
 
-    members = shared_buckets(lines.select(F.explode(_block_keys(blocks)).alias("bucket"), "node"))
+    # Taking one kind of key at a time halves the shuffle files that are on disk at once.
+    by_blocks, by_words = (
+        shared_buckets(lines.select(F.explode(keys).alias("bucket"), "node"))
+        for keys in (_block_keys(blocks), F.col("word_keys"))
+    )
+    members = by_blocks.unionByName(by_words)
     candidates = materialize(lines.join(members, "node", "semi"))
     items = materialize(_with_normalised_text(candidates, texts))
     labels = connect(members, items, partial(_is_within, max_distance), partial(is_edit_similar, min_similarity))
@@ -227,7 +276,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Every row with its repeated lines cut from ``text``, and their numbers, from 0, added as ``removed_lines``.
 
-    Lines end at line feeds. Two lines are linked if their SimHashes share two of a half's ``blocks`` and differ in at
+    Lines end at line feeds. Two lines are candidates if their SimHashes share two of a half's ``blocks``, if they share
+    a sample of word pairs, or if they differ in one of 4 to 16 words. They are linked if their SimHashes differ in at
     most ``max_distance`` of 128 bits, and their normalised texts have an edit similarity of ``min_similarity`` or more.
     Each group keeps its earliest line in the document with the smallest id, as it was written.
 

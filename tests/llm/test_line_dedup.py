@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
+from collections.abc import Iterable
+from itertools import combinations, pairwise
 
 import numpy as np
 import regex
@@ -31,6 +32,24 @@ def simhash(line: str) -> int:
     return result
 
 
+def chained_hash(values: Iterable[int]) -> int:
+    result = 42
+    for value in values:
+        result = xxhash.xxh64_intdigest(value.to_bytes(8, "little"), result)
+    return result
+
+
+def word_keys(line: str) -> set[tuple]:
+    """The four word pairs whose hashes follow each of 16 starts, and a short line with each of its words left out."""
+    words = line.split()
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
+    pairs = np.array(list({*map(chained_hash, pairwise([0, *hashes])), chained_hash(hashes[-1:])}), np.uint64)
+    keys = {tuple(pairs[np.argsort(pairs - np.uint64(start))[:4]]) for start in range(0, 2**64, 2**60)}
+    if 4 <= len(words) <= 16:
+        keys |= set(combinations(words, len(words) - 1))
+    return keys | {tuple(words)}
+
+
 def edit_distance(left: str, right: str) -> int:
     letters, steps = np.array(list(right)), np.arange(len(right) + 1)
     row = steps
@@ -48,13 +67,15 @@ def brute_force(rows: list[Document], blocks: int = 4) -> Counter:
             places.setdefault(normalised(line), []).append((doc_id, text, number))
     places.pop("", None)
     hashes, width = {line: simhash(line) for line in places}, 64 // blocks
+    keys = {line: word_keys(line) for line in places}
 
     def are_linked(a: str, b: str) -> bool:
         differing = hashes[a] ^ hashes[b]
         agrees = [(differing >> start) % 2**width == 0 for start in range(0, 128, width)]
+        shares_blocks = differing.bit_count() <= 5 or sum(agrees[:blocks]) >= 2 or sum(agrees[blocks:]) >= 2
         return (
             differing.bit_count() <= 32
-            and (differing.bit_count() <= 5 or sum(agrees[:blocks]) >= 2 or sum(agrees[blocks:]) >= 2)
+            and (shares_blocks or not keys[a].isdisjoint(keys[b]))
             and 5 * edit_distance(a, b) <= max(len(a), len(b))
         )
 
@@ -97,6 +118,22 @@ def test_a_worked_example(spark):
     assert sorted(result.columns) == sorted(docs.columns)
 
 
+def test_nine_in_ten_similar_lines_are_removed_at_every_length(spark):
+    # The lines and their edits are made up for the test.
+    rng, rows, similar = random.Random(13), [], {}
+    for n_words, n_changes in [(6, 1), (10, 1), (20, 2), (50, 5), (120, 12)]:
+        for _ in range(100):
+            line = prose(rng, n_words)
+            copy = edited(rng, line, n_changes)
+            if 5 * edit_distance(line, copy) <= max(len(line), len(copy)):
+                similar.setdefault(n_words, set()).add(len(rows))
+            rows.append((len(rows), f"{line}\n{copy}"))
+    removed = {doc_id: gone for doc_id, _, gone in outcome(remove_repeated_lines(documents(spark, rows))) if gone}
+    recall = {n_words: len(ids & removed.keys()) / len(ids) for n_words, ids in similar.items()}
+    assert len(recall) == 5 and min(recall.values()) >= 0.9, recall
+    assert removed.keys() <= set().union(*similar.values()) and set(removed.values()) == {(1,)}
+
+
 def test_very_long_lines_are_linked_even_if_their_words_have_shifted(spark):
     line = prose(random.Random(10), 100_000)
     result = remove_repeated_lines(documents(spark, [(1, line), (2, f"three more words {line}")]))
