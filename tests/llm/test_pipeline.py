@@ -8,7 +8,7 @@ from pathlib import Path
 
 import corpus_pipeline
 from feedtrace.workspace import materialize, shared_folder
-from tests.llm.corpora import documents, prose, rows_of
+from tests.llm.corpora import documents, edited, prose, rows_of
 
 COLUMNS = ", lang string, source string, n_chars long"
 
@@ -48,6 +48,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_rows):
     assert rows_of(encoded.where("is_lossless AND n_tokens > 0").select("doc_id")) == rows_of(mixed.select("doc_id"))
 
 
+def test_a_near_copy_with_edits_in_short_lines_is_gone_before_the_mix(spark):
+    # The document and its edited copy are made up for the test.
+    rng = random.Random(12)
+    lines = [prose(rng, rng.randint(8, 14)) for _ in range(60)]
+    copy = [edited(rng, line, 1) if number % 10 == 0 else line for number, line in enumerate(lines)]
+    texts = ["\n".join(lines), "\n".join(copy), *(prose(rng, 80) for _ in range(10))]
+    docs = documents(spark, [(i, text, "xx", "s0", len(text)) for i, text in enumerate(texts)], COLUMNS)
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = materialize(stage(spark, docs, "unused"))
+        kept[name] = {row.doc_id: row.text for row in docs.collect()}
+    assert kept["language_id"] == dict(enumerate(texts))
+    assert kept["minhash_dedup"] == {i: text for i, text in enumerate(texts) if i != 1}
+
+
 def test_an_empty_table_passes_every_stage(spark):
     assert all(result.isEmpty() for result in stage_results(spark, []))
 
