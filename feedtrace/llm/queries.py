@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtrace.llm import bpe, language_id, token_files
+from feedtrace.llm import bpe, language_id, sentence_pieces, token_files
+from feedtrace.llm.collocations import mine_collocations
 from feedtrace.llm.embedding_dedup import link_embeddings
 from feedtrace.llm.fragments import tokenizer_path
 from feedtrace.llm.line_dedup import remove_repeated_lines
@@ -105,3 +106,21 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's bytes and SentencePiece tokens, and whether those exceed a context of 4,096."""
     counted = count_tokens(read_documents(spark, tables_dir), tokenizer_path(PIECE_TOKENIZER))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return mine_collocations(read_documents(spark, tables_dir), top=2000, min_count=30, max_words=4)
+
+
+def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, digests of them and of their text, and the bytes that they span."""
+    model = tokenizer_path(PIECE_TOKENIZER)
+    encoded = sentence_pieces.encode(read_documents(spark, tables_dir), model, with_markers=True)
+    return sentence_pieces.decode(encoded, model).selectExpr(
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "bigint(element_at(ends, -2) - begins[1]) AS spanned_bytes",
+    )
