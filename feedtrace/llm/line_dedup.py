@@ -1,307 +1,115 @@
 """Fuzzy line deduplication across a corpus, in Spark's own functions alone.
 
-A line is normalised to its lower-case words of letters and digits, and its distinct words vote on a 128-bit SimHash.
-Each half of that is cut into blocks, and lines that agree on two blocks of one half are candidates. By the pigeonhole
-principle, with four blocks a half these include all lines whose hashes differ in up to five bits. Most edits move the
-hash further than that, so lines are also candidates if they agree on one of several samples of their word pairs, or if
-they are short and differ in one word. Candidates are linked if their SimHashes are close and their edit similarity is
-high enough, and of each connected group only the first occurrence in the corpus stays.
+A line is normalised to its lower-case words of letters and digits, and equal ones are reduced to the first. The
+distinct lines get a SimHash and are joined on its blocks (:mod:`feedtrace.llm.simhash`). Candidates are linked if their
+edit similarity is high enough, and of each connected group only the first occurrence in the corpus stays.
 
-Equal normalised lines are always found. An edited line is found more surely the smaller the share of its words that
-changed, and so hardly ever if it has three words or fewer. More blocks find more, but add chance candidates.
+Equal normalised lines are always found, and no line is removed without a verified link. The search for edited lines is
+probabilistic: the more scattered the edits, the likelier a miss.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-from itertools import combinations, product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtrace.functions.arrays import bind, record
+from feedtrace.functions.arrays import bind, computed_once
+from feedtrace.llm.edit_similarity import is_edit_similar
 from feedtrace.llm.frames import DOCUMENT_KEY, attach, keyed_texts
-from feedtrace.llm.linking import connect, shared_buckets
+from feedtrace.llm.simhash import candidate_pairs, with_simhash
+from feedtrace.operators.components import connected_components
 from feedtrace.operators.skew import lookup_join
 from feedtrace.workspace import materialize, stored_result
 
-# Nested like this, Java accepts a letter after one test instead of descending through all three classes.
-_WORD = r"[\p{L}[\p{M}\p{N}]]+"
-_SIMHASH = ["simhash_0", "simhash_1"]
+# Nested like this, Java tells a letter after one test instead of descending through all three classes.
+_WORD_CHARACTERS = r"\p{L}[\p{M}\p{N}]"
+# What lies between two words, unless it is a single space already.
+_UNEVEN_GAP = f"[^{_WORD_CHARACTERS}](?:[^{_WORD_CHARACTERS}]++|(?<! ))"
 # Together these identify a normalised line.
-_LINE_KEY = ["line_hash", *_SIMHASH]
-# The lowest bit of each of four 16-bit lanes. One sum of longs counts the votes on four bits of the hash.
-_LANES = 0x0001_0001_0001_0001
-# The lowest bit of each of sixteen 4-bit lanes, and how many words they can count without touching a long's sign.
-_NARROW_LANES = 0x1111_1111_1111_1111
-_BALLOT_WORDS = 7
-# A sample is so many word pairs. With fewer, unrelated lines would meet on pairs of common words.
-_SAMPLE_PAIRS = 4
-# The hashes at which a line's samples start, spread evenly over all longs.
-_SAMPLE_STARTS = range(-(2**63), 2**63, 2**60)
-# Lines of so many words have too few pairs to rely on samples. Shorter ones would be left with keys that crowd.
-_SHORT_LINE_WORDS = (4, 16)
-# A greedy alignment looks so many words ahead for each word's partner.
-_LOOK_AHEAD = 4
-# Long lines are compared in pieces of so many words. Longer pieces cost more and forgive words that shifted further.
-_PIECE_WORDS = (4, 24, 144)
-# Pieces are much cheaper than the exact distance only if so many edits are allowed for each word of a piece.
-_EDITS_PER_PIECE_WORD = 12
-
-
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
-
-
-def _ballots(lines: DataFrame, place: list[str]) -> DataFrame:
-    """One row for every few of a line's ``hashes``: how many ``voters`` they are, and how many have each bit set.
-
-    The counts of a half lie in the narrow lanes of four longs. Plain arithmetic is far cheaper than an aggregate's
-    update, so this leaves the aggregate a fraction of the rows.
-    """
-    seats = range(_BALLOT_WORDS)
-    starts = F.when(F.size("hashes") > 0, F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(_BALLOT_WORDS)))
-    words = lines.withColumn("start", F.explode(starts)).selectExpr(
-        *place,
-        f"least(size(hashes) - start, {_BALLOT_WORDS}) AS voters",
-        *(f"get(hashes, start + {seat}) AS word_{seat}" for seat in seats),
-    )
-    first_half, second_half = _SIMHASH
-    votes = words.selectExpr(
-        *place,
-        "voters",
-        *(f"ifnull(word_{seat}, 0) AS {first_half}_{seat}" for seat in seats),
-        *(f"nvl2(word_{seat}, xxhash64(word_{seat}), 0) AS {second_half}_{seat}" for seat in seats),
-    )
-    counts = (
-        " + ".join(f"(({half}_{seat} >>> {bit}) & {_NARROW_LANES})" for seat in seats) + f" AS {half}_ones_{bit}"
-        for half, bit in product(_SIMHASH, range(4))
-    )
-    return votes.selectExpr(*place, "voters", *counts)
-
-
-def _majority(half: str) -> Column:
-    """The aggregate over ballots whose bits are set where most of the hashes have theirs set.
-
-    A lane sums votes of +1 and -1. Those of distinct words cancel out to about the square root of their number, so 16
-    bits hold any line. Adding 0x3FFF turns a positive sum into bit 14 of the lane.
-    """
-    ones = [f"({half}_ones_{bit % 4} >>> {bit - bit % 4}) & {0xF * _LANES}" for bit in range(16)]
-    votes = [f"sum((({count}) << 1) - voters * {_LANES})" for count in ones]
-    bits = [f"(((({total} + {0x3FFF * _LANES}) >>> 14) & {_LANES}) << {bit})" for bit, total in enumerate(votes)]
-    return F.expr(" | ".join(bits))
-
-
-def _omission_keys(hashes: Column) -> Column:
-    """Join keys for a short line, whole and without each of its words. Lines that differ in one word share one."""
-    size, (fewest, most) = F.size(hashes), _SHORT_LINE_WORDS
-
-    def without(place: Column) -> Column:
-        return F.xxhash64(F.concat(F.slice(hashes, 1, place - 1), F.slice(hashes, place + 1, size)))
-
-    return (
-        F.when(size < fewest, F.array(F.xxhash64(hashes)))
-        .when(size <= most, F.transform(F.sequence(F.lit(1), size + 1), without))
-        .otherwise(F.array())
-    )
-
-
-def _with_word_keys(lines: DataFrame) -> DataFrame:
-    """Add ``word_keys``, the join keys made from the ``hashes`` of a line's words in their order.
-
-    The hashes of neighbouring words, the line's two ends included, are sorted into a ring, and a sample is the first
-    few after one of the starts. An edit spoils only the samples in which one of its pairs falls, however long the line.
-    """
-    pairs = F.zip_with(F.array_prepend("hashes", F.lit(0).cast("long")), "hashes", lambda a, b: F.xxhash64(a, b))
-    starts = [F.lit(start).cast("long") for start in _SAMPLE_STARTS]
-    rings = lines.withColumn("pairs", F.sort_array(F.array_distinct(pairs))).withColumns(
-        {
-            "ring": F.concat("pairs", F.slice("pairs", 1, _SAMPLE_PAIRS)),
-            "marked": F.sort_array(F.concat("pairs", F.array(*starts))),
-        }
-    )
-    places = (F.array_position("marked", start).cast("int") - earlier for earlier, start in enumerate(starts))
-    samples = F.array(*(F.xxhash64(F.slice("ring", place, _SAMPLE_PAIRS)) for place in places))
-    return rings.select(*lines.columns, F.array_union(samples, _omission_keys(F.col("hashes"))).alias("word_keys"))
-
-
-def hashed_lines(texts: DataFrame) -> DataFrame:
-    """The document key, ``line_no``, ``line_hash``, ``word_keys`` and SimHash of each line that has a word."""
-    # Once the texts are dealt out by their key, the words of a line are summed where they are, with no shuffle.
-    lines = texts.dropDuplicates(DOCUMENT_KEY).select(
-        *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    # Hashes are much cheaper to make distinct than words are.
-    hashed = lines.withColumn("hashes", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    hashed = _with_word_keys(hashed)
-    hashed = hashed.withColumns({"line_hash": F.xxhash64("hashes"), "hashes": F.array_distinct("hashes")})
-    place = [*DOCUMENT_KEY, "line_no", "line_hash", "word_keys"]
-    return _ballots(hashed, place).groupBy(*place).agg(*(_majority(half).alias(half) for half in _SIMHASH))
-
-
-def _block_keys(blocks: int) -> Column:
-    """A join key for every two of the ``blocks`` blocks in each half of the SimHash."""
-    masks = [2 ** (64 * (n + 1) // blocks) - 2 ** (64 * n // blocks) for n in range(blocks)]
-    signed_pairs = [(one + other + 2**63) % 2**64 - 2**63 for one, other in combinations(masks, 2)]
-    tables = enumerate(product(_SIMHASH, signed_pairs))
-    return F.array(*(F.xxhash64(F.lit(table), F.col(half).bitwiseAND(mask)) for table, (half, mask) in tables))
-
+_DIGEST = ["digest", "digest_rest"]
 
-def _is_within(max_distance: int, left: Column, right: Column) -> Column:
-    """Whether two SimHashes differ in at most ``max_distance`` bits."""
-    return sum(F.bit_count(left[half].bitwiseXOR(right[half])) for half in _SIMHASH) <= max_distance
 
+def _normalised(line: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(line), _UNEVEN_GAP, " "))
 
-def _aligned_distance(left: Column, right: Column) -> Column:
-    """The edits that a greedy alignment of equal words leaves: at least the true distance, in linear time.
 
-    Between two aligned words, the longer of both lines' gaps is charged in full.
-    """
-
-    def align(others: Column) -> Column:
-        def closed(state: Column, skipped: Column) -> Column:
-            other_gap = F.length(F.array_join(F.slice(others, state["next"], skipped), "")) + skipped
-            return state["edits"] + F.greatest(state["gap"], F.when(skipped > 0, other_gap))
-
-        def advance(state: Column, word: Column) -> Column:
-            position, gap, edits = state["next"], state["gap"], state["edits"]
-            ahead = F.array_position(F.slice(others, position, _LOOK_AHEAD), word).cast("int")
-            return (
-                F.when(F.get(others, position - 1) == word, record(next=position + 1, gap=F.lit(0), edits=edits + gap))
-                .when(ahead > 0, record(next=position + ahead, gap=F.lit(0), edits=closed(state, ahead - 1)))
-                .otherwise(record(next=position, gap=gap + F.length(word) + 1, edits=edits))
-            )
-
-        words, start = F.split(left, " "), record(next=F.lit(1), gap=F.lit(0), edits=F.lit(0))
-        return F.aggregate(words, start, advance, lambda end: closed(end, F.size(others) + 1 - end["next"]))
-
-    return bind(F.split(right, " "), align)
-
-
-def _piecewise_distance(left: Column, right: Column, n_words: int) -> Column:
-    """The summed edit distances of corresponding pieces of ``n_words``: at least the true one, in linear time."""
-    pieces = (F.regexp_extract_all(line, F.lit(f"(?:[^ ]+ ?| ){{1,{n_words}}}"), 0) for line in (left, right))
-    distances = F.zip_with(
-        *pieces, lambda a, b: F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(a), F.length(b)))
-    )
-    return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
-
-
-def _common_length(end: Callable[[Column, Column], Column], left: Column, right: Column, most: Column) -> Column:
-    """How many characters, up to ``most``, two texts share at one ``end`` (``F.left`` or ``F.right``), by bisection."""
-
-    def search(most: Column) -> Column:
-        def extend(known: Column, step: Column) -> Column:
-            longer = known + step
-            return F.when((longer <= most) & (end(left, longer) == end(right, longer)), longer).otherwise(known)
-
-        return F.aggregate(F.lit([2**power for power in range(30, -1, -1)]), F.lit(0), extend)
-
-    return bind(most, search)
+def _has_word(text: Column) -> Column:
+    return text.rlike(f"[{_WORD_CHARACTERS}]")
 
 
-def _differing_middles(left: Column, right: Column) -> Column:
-    """Both texts without the start and the end that they share, which leaves their edit distance as it is."""
-    shorter = F.least(F.length(left), F.length(right))
-
-    def middles(prefix: Column) -> Column:
-        suffix = _common_length(F.right, left, right, shorter - prefix)
-        return bind(suffix, lambda n: F.array(*(s.substr(prefix + 1, F.length(s) - prefix - n) for s in (left, right))))
-
-    return bind(_common_length(F.left, left, right, shorter), middles)
-
-
-def is_edit_similar(min_similarity: float, left: Column, right: Column) -> Column:
-    """Whether 1 - edit distance / longer length reaches ``min_similarity``.
-
-    Ever tighter and dearer upper bounds accept most pairs, and only the others need the quadratic exact distance.
-    """
-    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - min_similarity) + 1e-9).cast("int")
-
-    def is_within_allowed(middles: Column) -> Column:
-        one, other = middles[0], middles[1]
-        is_within = F.greatest(F.length(one), F.length(other)) <= allowed
-        for n_words in _PIECE_WORDS:
-            is_cheaper = allowed >= n_words * _EDITS_PER_PIECE_WORD
-            is_within |= is_cheaper & (_piecewise_distance(one, other, n_words) <= allowed)
-        return is_within | (F.call_function("levenshtein", one, other, allowed) >= 0)
-
-    return (_aligned_distance(left, right) <= allowed) | bind(_differing_middles(left, right), is_within_allowed)
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The digest and normalised ``text`` of each line that has a word, and the place where it first occurs."""
+    lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.withColumn("text", computed_once(_normalised(F.col("line")))).where("text <> ''")
+    equal = lines.groupBy(*(F.xxhash64(F.lit(name), "text").alias(name) for name in _DIGEST))
+    return equal.agg(F.min(F.struct(*DOCUMENT_KEY, "line_no", "text")).alias("first")).select(*_DIGEST, "first.*")
 
 
 def _with_normalised_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``node``, SimHash ``sketch`` and normalised ``text`` of distinct lines, from where each ``first`` occurs."""
-    wanted = lines.select("first.*", "node", F.struct(*_SIMHASH).alias("sketch")).groupBy(*DOCUMENT_KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("line_no", "node", "sketch")).alias("wanted"))
+    """The ``node``, ``place`` and normalised ``text`` of some distinct lines."""
+    wanted = lines.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
     found = texts.join(wanted.hint("shuffle_hash"), DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
-    found = found.withColumn("lines", F.split("text", "\n"))
-    text = F.array_join(_words(F.col("lines")[F.col("line_no")]), " ")
-    return found.select("lines", F.inline("wanted")).select("node", "sketch", text.alias("text"))
-
+    found = found.withColumn("lines", F.split("text", "\n")).select(*DOCUMENT_KEY, "lines", F.inline("wanted"))
+    text = _normalised(F.col("lines")[F.col("line_no")])
+    return found.select("node", F.struct(*DOCUMENT_KEY, "line_no").alias("place"), text.alias("text"))
 
-@stored_result
-def _repeated_lines(texts: DataFrame, min_similarity: float, blocks: int, max_distance: int) -> DataFrame:
-    """Per document key, the numbers of the lines to remove as ``removed_lines``."""
-    if not 0 < min_similarity <= 1 or not 2 <= blocks <= 64:
-        raise ValueError("The similarity must be above 0 and at most 1, and the blocks from 2 to 64.")
-    occurrences = materialize(hashed_lines(texts))
-    place = F.struct(*DOCUMENT_KEY, "line_no")
-    equal = occurrences.groupBy(*_LINE_KEY).agg(
-        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("word_keys").alias("word_keys")
-    )
-    lines = materialize(equal.withColumn("node", F.monotonically_increasing_id()))
-
-    # Taking one kind of key at a time halves the shuffle files that are on disk at once.
-    by_blocks, by_words = (
-        shared_buckets(lines.select(F.explode(keys).alias("bucket"), "node"))
-        for keys in (_block_keys(blocks), F.col("word_keys"))
-    )
-    members = by_blocks.unionByName(by_words)
-    candidates = materialize(lines.join(members, "node", "semi"))
-    items = materialize(_with_normalised_text(candidates, texts))
-    labels = connect(members, items, partial(_is_within, max_distance), partial(is_edit_similar, min_similarity))
 
-    labelled = candidates.join(labels, "node")
-    groups = labelled.groupBy("label").agg(F.min("first").alias("first"))
-    near = lookup_join(labelled.drop("first"), groups, ["label"]).select(*_LINE_KEY, "first")
-    exact = lines.where("copies > 1").select(*_LINE_KEY, "first")
-    keepers = near.unionByName(exact).groupBy(*_LINE_KEY).agg(F.min("first").alias("keeper"))
-    removed = lookup_join(occurrences, keepers, _LINE_KEY).where(place != F.col("keeper"))
-    return removed.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
+def _linked(labels: DataFrame, pairs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``node``'s group ``label`` after verifying those of the ``pairs`` that aren't connected yet."""
+    for end, label in (("one", "src"), ("other", "dst")):
+        pairs = lookup_join(pairs, labels.toDF(end, label), [end])
+    pairs = pairs.where("src <> dst")
+    for end in ("one", "other"):
+        pairs = lookup_join(pairs, items.select("node", "text").toDF(end, f"{end}_text"), [end])
+    are_similar = is_edit_similar(min_similarity, F.col("one_text"), F.col("other_text"))
+    groups = connected_components(labels.select(F.col("label").alias("node")).distinct(), pairs.where(are_similar))
+    return materialize(lookup_join(labels, groups.toDF("label", "group"), ["label"]).selectExpr("node", "group label"))
 
 
-def remove_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 4, max_distance: int = 32
-) -> DataFrame:
+@stored_result
+def _kept_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Per document key, the numbers of the lines that are the first of their group, as ``kept``."""
+    if not 0 < min_similarity <= 1:
+        raise ValueError("The similarity must be above 0 and at most 1.")
+    lines = materialize(with_simhash(_distinct_lines(texts)).withColumn("node", F.monotonically_increasing_id()))
+    pairs = candidate_pairs(lines, min_length_ratio=min_similarity)
+    paired = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
+    items = materialize(_with_normalised_text(lines.join(paired, "node"), texts))
+
+    # The centres settle a crowd of near copies with one comparison a line, which leaves few other pairs open.
+    labels = items.selectExpr("node", "node AS label")
+    for has_centre in (True, False):
+        labels = _linked(labels, pairs.where(F.col("has_centre") == has_centre), items, min_similarity)
+    firsts = labels.join(items, "node").groupBy("label").agg(F.min_by("node", "place").alias("node"))
+    kept = lines.join(labels.join(firsts, "node", "anti"), "node", "anti")
+    return kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
+
+
+def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Every row with its repeated lines cut from ``text``, and their numbers, from 0, added as ``removed_lines``.
 
-    Lines end at line feeds. Two lines are candidates if their SimHashes share two of a half's ``blocks``, if they share
-    a sample of word pairs, or if they differ in one of 4 to 16 words. They are linked if their SimHashes differ in at
-    most ``max_distance`` of 128 bits, and their normalised texts have an edit similarity of ``min_similarity`` or more.
-    Each group keeps its earliest line in the document with the smallest id, as it was written.
+    Lines end at line feeds. Candidates are linked if one minus their edit distance over the longer normalised length is
+    ``min_similarity`` or more. Each group keeps its earliest line in the document with the smallest id, as it was
+    written. Lines of any length are compared whole. That takes linear time if they are unrelated or differ in some
+    words; a pair that shares most of its text and still comes close to the threshold takes quadratic time.
 
     Lines without a letter or digit always stay, so null and empty texts come back as they are; a text that loses all
     its lines is empty. A row with a null id takes no part. Repeated rows get the same answer, and a hash orders
     different texts under one id. Other columns pass through, but for one named ``removed_lines``, which is replaced.
     """
-    found = attach(docs, _repeated_lines(keyed_texts(docs), min_similarity, blocks, max_distance))
-    removed = F.col("removed_lines")
+    numbers, lines = F.col("removed_lines"), F.split("text", "\n")
 
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    def others(lines: Column) -> Column:
+        return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce(numbers, F.array()))
 
-    # Passing the lines through a one-element array splits the text once rather than once a line.
-    cleaned = F.transform(F.array(F.split("text", "\n")), remaining)[0]
-    return found.withColumns(
-        {
-            "text": F.when(removed.isNull(), F.col("text")).otherwise(cleaned),
-            "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
-        }
-    )
+    # The column holds the kept numbers first, so that no other name of the input is taken.
+    found = attach(docs, _kept_lines(keyed_texts(docs), min_similarity).withColumnRenamed("kept", "removed_lines"))
+    removed = bind(lines, lambda own: F.filter(others(own), lambda number: _has_word(own[number])))
+    found = found.withColumn("removed_lines", F.coalesce(F.when(F.col("doc_id").isNotNull(), removed), F.array()))
+    cleaned = bind(lines, lambda own: F.array_join(F.transform(others(own), lambda number: own[number]), "\n"))
+    return found.withColumn("text", F.when(F.size(numbers) > 0, cleaned).otherwise(F.col("text")))
 
 
 def has_lost_all_words() -> Column:
     """Whether a row of :func:`remove_repeated_lines` had nothing but repeated lines."""
-    return (F.size("removed_lines") > 0) & ~F.col("text").rlike(_WORD)
+    return (F.size("removed_lines") > 0) & ~_has_word(F.col("text"))

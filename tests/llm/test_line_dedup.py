@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from collections.abc import Iterable
-from itertools import combinations, pairwise
+from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import regex
-import xxhash
+from pyspark.sql import functions as F
 
 from feedtrace.llm import queries
-from feedtrace.llm.frames import keyed_texts
-from feedtrace.llm.line_dedup import hashed_lines, is_edit_similar, remove_repeated_lines
-from feedtrace.workspace import Snapshot
+from feedtrace.llm.edit_similarity import is_edit_similar
+from feedtrace.llm.line_dedup import remove_repeated_lines
+from feedtrace.llm.simhash import BLOCKS, bucket_pairs, with_simhash
+from feedtrace.workspace import Snapshot, materialize
 from tests.llm.corpora import Document, documents, edited, least_connected, prose, read_rows
 
 
@@ -22,64 +23,35 @@ def normalised(line: str) -> str:
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhash(line: str) -> int:
-    """The words' hashes vote on the first half, and the hashes of those hashes on the second."""
-    result, features = 0, [word.encode() for word in set(line.split())]
-    for half in range(2):
-        hashes = np.array([xxhash.xxh64_intdigest(feature, 42) for feature in features], "<u8")
-        features = [value.tobytes() for value in hashes]
-        result |= sum(int(2 * (hashes >> bit & 1).sum() > len(hashes)) << bit for bit in range(64)) << 64 * half
-    return result
-
-
-def chained_hash(values: Iterable[int]) -> int:
-    result = 42
-    for value in values:
-        result = xxhash.xxh64_intdigest(value.to_bytes(8, "little"), result)
-    return result
-
-
-def word_keys(line: str) -> set[tuple]:
-    """The four word pairs whose hashes follow each of 16 starts, and a short line with each of its words left out."""
-    words = line.split()
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
-    pairs = np.array(list({*map(chained_hash, pairwise([0, *hashes])), chained_hash(hashes[-1:])}), np.uint64)
-    keys = {tuple(pairs[np.argsort(pairs - np.uint64(start))[:4]]) for start in range(0, 2**64, 2**60)}
-    if 4 <= len(words) <= 16:
-        keys |= set(combinations(words, len(words) - 1))
-    return keys | {tuple(words)}
-
-
 def edit_distance(left: str, right: str) -> int:
-    letters, steps = np.array(list(right)), np.arange(len(right) + 1)
-    row = steps
-    for letter in left:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != letter)))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row[-1]
-
-
-def brute_force(rows: list[Document], blocks: int = 4) -> Counter:
-    """Rows of doc_id, remaining text and removed line numbers."""
+    """Myers's algorithm, which keeps a column's steps up and down as the bits of two integers."""
+    places, full = Counter(), 2 ** len(left) - 1
+    for place, letter in enumerate(left):
+        places[letter] |= 1 << place
+    up, down = full, 0
+    for letter in right:
+        same = (((places[letter] & up) + up) ^ up) | places[letter] | down
+        rises, falls = (down | ~(same | up)) << 1 | 1, (up & same) << 1
+        up, down = (falls | ~(same | rises)) & full, rises & same & full
+    return len(right) + up.bit_count() - down.bit_count()
+
+
+def similar_pairs(lines: list[str]) -> list[tuple[str, str]]:
+    """All pairs with an edit similarity of 0.8 or more. An edit spoils two bigrams at most, which rules out many."""
+    bigrams = {line: Counter(zip(line, line[1:])) for line in lines}
+    close = ((a, b) for a, b in combinations(sorted(lines, key=len), 2) if 5 * len(a) >= 4 * len(b))
+    pairs = ((a, b) for a, b in close if 5 * (bigrams[b] - bigrams[a]).total() <= 2 * len(b))
+    return [(a, b) for a, b in pairs if 5 * edit_distance(a, b) <= len(b)]
+
+
+def brute_force(rows: list[Document]) -> Counter:
+    """Rows of doc_id, remaining text and removed line numbers, by edit similarity alone."""
     places = {}
     for doc_id, text in sorted({row for row in rows if None not in row}):
         for number, line in enumerate(text.split("\n")):
             places.setdefault(normalised(line), []).append((doc_id, text, number))
     places.pop("", None)
-    hashes, width = {line: simhash(line) for line in places}, 64 // blocks
-    keys = {line: word_keys(line) for line in places}
-
-    def are_linked(a: str, b: str) -> bool:
-        differing = hashes[a] ^ hashes[b]
-        agrees = [(differing >> start) % 2**width == 0 for start in range(0, 128, width)]
-        shares_blocks = differing.bit_count() <= 5 or sum(agrees[:blocks]) >= 2 or sum(agrees[blocks:]) >= 2
-        return (
-            differing.bit_count() <= 32
-            and (shares_blocks or not keys[a].isdisjoint(keys[b]))
-            and 5 * edit_distance(a, b) <= max(len(a), len(b))
-        )
-
-    links = [(places[a][0], places[b][0]) for a, b in combinations(places, 2) if are_linked(a, b)]
+    links = [(places[a][0], places[b][0]) for a, b in similar_pairs(list(places))]
     keepers = set(least_connected((found[0] for found in places.values()), links).values())
     removed = {place for found in places.values() for place in found} - keepers
     results = Counter()
@@ -163,12 +135,67 @@ def test_the_shortcuts_never_change_the_edit_similarity(spark):
     assert 0.2 < np.mean(found) < 0.8
 
 
-def test_the_simhash_is_the_majority_of_the_word_hashes(spark):
+def with_typos(rng: random.Random, line: str, count: int, letters: str = ascii_lowercase) -> str:
+    """The line with so many characters replaced, left out or doubled by a wrong one."""
+    parts = list(line)
+    for place in rng.sample([place for place, letter in enumerate(line) if letter != " "], count):
+        parts[place] = rng.choice([rng.choice(letters), "", parts[place] + rng.choice(letters)])
+    return "".join(parts)
+
+
+def test_nine_in_ten_lines_with_typos_are_removed_whatever_their_length_and_script(spark):
+    # The lines and their typos are made up for the test.
+    rng, han, kinds = random.Random(14), "".join(map(chr, range(0x4E00, 0x5600))), {}
+    for n_words, n_typos in [(1, 1), (2, 1), (3, 1), (4, 1), (10, 2), (17, 2), (30, 6), (30, 10), (300, 60)]:
+        lines = (" ".join("".join(rng.choices(ascii_lowercase, k=6)) for _ in range(n_words)) for _ in range(200))
+        kinds[n_words, n_typos] = [(line, with_typos(rng, line, n_typos)) for line in lines]
+    for size, n_typos in [(10, 1), (40, 1), (40, 3)]:
+        lines = ("".join(rng.choices(han, k=size)) for _ in range(200))
+        kinds["han", size, n_typos] = [(line, with_typos(rng, line, n_typos, han)) for line in lines]
+    rows = list(enumerate("\n".join(pair) for pairs in kinds.values() for pair in pairs))
+    result = outcome(remove_repeated_lines(documents(spark, rows)))
+    found = Counter(doc_id // 200 for doc_id, _, gone in result if gone == (1,))
+    recall = {kind: found[number] / 200 for number, kind in enumerate(kinds)}
+    assert min(recall.values()) >= 0.9, recall
+
+
+def hashed(spark, lines: list[str]):
+    table = spark.createDataFrame(list(enumerate(lines)), "node long, text string")
+    return materialize(with_simhash(table.withColumn("digest", F.xxhash64("text"))))
+
+
+def test_an_edit_leaves_most_blocks_whole_and_strangers_share_none(spark):
     rng = random.Random(9)
-    rows = [(size, prose(rng, size)) for size in (1, 2, 3, 6, 7, 8, 14, 15, 50, 100_000)]
-    hashed = hashed_lines(keyed_texts(documents(spark, rows))).collect()
-    found = {row.doc_id: row.simhash_0 % 2**64 + (row.simhash_1 % 2**64 << 64) for row in hashed}
-    assert found == {doc_id: simhash(text) for doc_id, text in rows}
+    lines = [prose(rng, size) for size in (30, 100, 1000, 100_000)]
+    lines += [with_typos(rng, line, 1) for line in lines]
+    blocks = dict(hashed(spark, lines).select("node", "blocks").collect())
+    for one, other in combinations(range(8), 2):
+        shared = len(set(blocks[one]) & set(blocks[other]))
+        assert shared >= BLOCKS / 3 if other == one + 4 else shared == 0
+
+
+def test_a_crowd_of_near_misses_costs_linear_work_and_hides_no_copy(spark):
+    rng = random.Random(15)
+    passage = prose(rng, 30)
+    crowd = [f"{passage} {prose(rng, 24)}" for _ in range(4000)]
+    half, whole = (bucket_pairs(hashed(spark, crowd[:size])).count() for size in (2000, 4000))
+    assert 2000 < half and whole < 2.5 * half and whole < BLOCKS * 4000
+    rows = list(enumerate(crowd[:1000] + [with_typos(rng, line, 3) for line in crowd[:100]]))
+    removed = {doc_id for doc_id, _, gone in outcome(remove_repeated_lines(documents(spark, rows))) if gone}
+    assert removed >= set(range(1000, 1100)) and len(removed) < 110
+
+
+def test_a_very_long_line_is_no_candidate_for_its_shuffled_copy(spark):
+    rng = random.Random(16)
+    words = prose(rng, 100_000).split()
+    assert bucket_pairs(hashed(spark, [" ".join(words), " ".join(rng.sample(words, len(words)))])).isEmpty()
+
+
+def test_very_long_lines_without_spaces_are_linked(spark):
+    rng, han = random.Random(17), "".join(map(chr, range(0x4E00, 0x5600)))
+    line = "".join(rng.choices(han, k=200_000))
+    result = remove_repeated_lines(documents(spark, [(1, line), (2, with_typos(rng, line, 500, han))]))
+    assert outcome(result) == Counter([(1, line, ()), (2, "", (0,))])
 
 
 def test_odd_and_planted_rows_equal_brute_force_without_python(spark, odd_rows, monkeypatch):
@@ -184,13 +211,6 @@ def test_odd_and_planted_rows_equal_brute_force_without_python(spark, odd_rows,
     assert not regex.search("Python|Pandas|Arrow|RDD", "".join(plans))
 
 
-def test_more_blocks_find_more_lines(spark):
-    rows = planted_rows()
-    expected = brute_force(rows, blocks=8)
-    assert outcome(remove_repeated_lines(documents(spark, rows), blocks=8)) == expected
-    assert sum(len(row[2]) for row in expected) > sum(len(row[2]) for row in brute_force(rows))
-
-
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
