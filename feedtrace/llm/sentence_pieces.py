@@ -86,7 +86,7 @@ class PieceModel:
     def _merged(self, text: str) -> list[str]:
         """Join neighbouring symbols while some two make a piece: the best-scoring first, and of those the leftmost."""
         cost_of, size = self._costs.get, len(text)
-        # For each place where a symbol begins, where the next and the previous one do. Other places point past the text.
+        # Where a symbol begins, these say where the next and the previous one do. Other places point past the text.
         after, before = list(range(1, size + 3)), list(range(-1, size))
         queue = [(cost, n, n + 2) for n in range(size - 1) if (cost := cost_of(text[n : n + 2])) is not None]
         heapify(queue)
