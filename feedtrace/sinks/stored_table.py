@@ -12,7 +12,9 @@ has one writer at a time, and no rows are ever deleted from it.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from posixpath import dirname
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from feedtrace.filesystem import Location
 from feedtrace.functions.times import floor_div
+from feedtrace.sinks import key_filters
 from feedtrace.workspace import Snapshot
 
 _BUCKET = "period_bucket"
@@ -36,6 +39,10 @@ class _Part(NamedTuple):
     load: int
     loads: int
 
+    @property
+    def folder(self) -> str:
+        return f"load={self.load}" if self.loads == 1 else f"_merged/load={self.load}"
+
 
 class _Extent(NamedTuple):
     """The buckets that some rows fall into, and their lowest and highest period."""
@@ -46,6 +53,12 @@ class _Extent(NamedTuple):
 
 
 _Parts = dict[int, list[_Part]]
+# From the folder of a part to what has to be read of it.
+_Narrowing = Callable[[str], list[str]]
+
+
+def _whole(folder: str) -> list[str]:
+    return [folder]
 
 
 class _Index(NamedTuple):
@@ -85,10 +98,15 @@ class StoredTable:
     ``period`` is an optional integer expression that is the same for all rows of a key, such as a time, and each
     ``bucket_size`` periods make a bucket. New rows are compared only with the buckets that they fall into, so a stray
     old row costs one more bucket rather than all history since.
+
+    Keys that say nothing of their age name some of their columns as ``lookup`` instead. Files are then sorted and
+    summarised by those (see :mod:`feedtrace.sinks.key_filters`), and a load opens only the files that hold its keys.
     """
 
     # The most parts that a bucket has. One that so many loads have left alone is merged into a single part.
     max_parts = 16
+    # The most rows in a file of a table with a lookup, and so the most that finding one key has to read of a part.
+    rows_per_file = 250_000
 
     def __init__(
         self,
@@ -98,19 +116,22 @@ class StoredTable:
         keys: Sequence[str],
         period: Column | None = None,
         bucket_size: int = 1,
+        lookup: Sequence[str] = (),
     ):
         self.spark, self.folder, self.schema, self.keys = spark, folder, schema, list(keys)
         self._period = F.zeroifnull(F.lit(period).cast("long"))
-        self._bucket = floor_div(self._period, bucket_size)
+        self._bucket_size, self._bucket = bucket_size, floor_div(self._period, bucket_size)
+        self._lookup = {name: F.col(name).cast(schema[name].dataType) for name in lookup}
         self._index = _read_index(spark, folder)
 
-    def _scan(self, parts: _Parts) -> DataFrame:
+    def _scan(self, parts: _Parts, narrow: _Narrowing = _whole) -> DataFrame:
         """The rows of some parts, with their ``load`` number."""
         paths: dict[str, list[str]] = {}
         for bucket, own in parts.items():
             for part in own:
-                base = self.folder if part.loads == 1 else f"{self.folder}/_merged"
-                paths.setdefault(base, []).append(f"{base}/load={part.load}/{_BUCKET}={bucket}")
+                base = dirname(f"{self.folder}/{part.folder}")
+                for path in narrow(f"{part.folder}/{_BUCKET}={bucket}"):
+                    paths.setdefault(base, []).append(f"{self.folder}/{path}")
         schema = StructType(list(self.schema)).add("load", "long").add(_BUCKET, "long")
         rows = self._no_rows(schema)
         for base, own in paths.items():
@@ -121,15 +142,25 @@ class StoredTable:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(0).select(*columns).limit(0)
 
-    def _current(self, parts: _Parts) -> DataFrame:
-        return self._scan(parts).drop("load")
+    def _current(self, parts: _Parts, narrow: _Narrowing = _whole) -> DataFrame:
+        return self._scan(parts, narrow).drop("load")
 
     def _extent_totals(self) -> list[Column]:
         totals = F.collect_set(self._bucket), F.min(self._period), F.max(self._period)
         return [total.alias(name) for total, name in zip(totals, _Extent._fields)]
 
-    def _read_extent(self, extent: _Extent) -> DataFrame:
-        rows = self._current({bucket: self._index.parts.get(bucket, []) for bucket in extent.buckets})
+    def _files_with(self, wanted: DataFrame, parts: _Parts) -> _Narrowing:
+        """Narrow the parts to the files that may hold the ``wanted`` keys. One without a summary is read whole."""
+        loads = {part.folder for own in parts.values() for part in own}
+        summarised = {load for load in loads if Location(self.spark, f"{self.folder}/_keys/{load}").child_names()}
+        summaries, files = [f"{self.folder}/_keys/{load}" for load in summarised], defaultdict(list)
+        for file in key_filters.files_holding(wanted.select(*self._lookup.values()), summaries):
+            files[dirname(file)].append(file)
+        return lambda folder: files[folder] if dirname(folder) in summarised else [folder]
+
+    def _read_extent(self, extent: _Extent, wanted: DataFrame | None = None) -> DataFrame:
+        parts = {bucket: self._index.parts.get(bucket, []) for bucket in extent.buckets}
+        rows = self._current(parts, _whole if wanted is None else self._files_with(wanted, parts))
         return rows.where(self._period.between(extent.low, extent.high))
 
     def next_load(self) -> int:
@@ -138,6 +169,12 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._current(self._index.parts)
 
+    def read_periods(self, periods: range) -> DataFrame:
+        """The rows whose period lies in a range."""
+        low, high = periods.start, periods.stop - 1
+        buckets = range(low // self._bucket_size, high // self._bucket_size + 1)
+        return self._read_extent(_Extent([bucket for bucket in self._index.parts if bucket in buckets], low, high))
+
     def read_latest(self) -> DataFrame:
         """The rows of the latest load."""
         return self._current({bucket: [_Part(self._index.latest, 1)] for bucket in self._index.extent.buckets})
@@ -153,7 +190,9 @@ class StoredTable:
         """The stored rows that equal one of ``rows`` in ``columns`` and period. ``rows`` are computed twice."""
         if not self._index.parts:
             return self.read()
-        return self._read_extent(_Extent(*rows.agg(*self._extent_totals()).first())).join(rows, list(columns), "semi")
+        extent = _Extent(*rows.agg(*self._extent_totals()).first())
+        can_skip = self._lookup and self._lookup.keys() <= set(columns)
+        return self._read_extent(extent, rows if can_skip else None).join(rows, list(columns), "semi")
 
     def read_sources(self, schema: StructType) -> DataFrame:
         """The ``sources`` that the finished loads recorded."""
@@ -162,9 +201,21 @@ class StoredTable:
         reader = self.spark.read.schema(StructType(list(schema)).add("load", "long"))
         return reader.parquet(f"{self.folder}/_sources").where(F.col("load") < self.next_load()).drop("load")
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.withColumn(_BUCKET, self._bucket).write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy=_BUCKET)
+    def _save(self, rows: DataFrame, load: str) -> _Extent:
+        """Write rows by bucket to the folder of a ``load``, and summarise their keys if there is a lookup."""
+        rows, order, observation = rows.withColumn(_BUCKET, self._bucket), [_BUCKET], Observation()
+        options = {"partitionOverwriteMode": "static"}
+        if self._lookup:
+            order.append(key_filters.key_hash(*self._lookup.values()))
+            rows, options["maxRecordsPerFile"] = rows.repartitionByRange(*order), self.rows_per_file
+        writer = rows.observe(observation, *self._extent_totals()).sortWithinPartitions(*order).write
+        writer.options(**options).parquet(f"{self.folder}/{load}", mode="overwrite", partitionBy=_BUCKET)
+        extent = _Extent(**observation.get)
+        if self._lookup and extent.buckets:
+            saved = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{load}")
+            file = F.concat(F.lit(f"{load}/"), F.substring_index("_metadata.file_path", "/", -2))
+            key_filters.save_summary(saved, file, list(self._lookup.values()), f"{self.folder}/_keys/{load}")
+        return extent
 
     def _due_for_merging(self, parts: list[_Part], number: int) -> list[_Part]:
         """The newest parts of a bucket that load ``number`` should merge.
@@ -182,10 +233,10 @@ class StoredTable:
     def _compact(self, parts: _Parts, number: int) -> _Parts:
         """Merge what is due, and return the parts that the buckets then have."""
         due = {bucket: run for bucket, own in parts.items() if (run := self._due_for_merging(own, number))}
+        merged = {bucket: _Part(number, sum(part.loads for part in run)) for bucket, run in due.items()}
         if due:
             rows = self._current(due).withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
-            self._save(rows, f"{self.folder}/_merged/load={number}")
-        merged = {bucket: _Part(number, sum(part.loads for part in run)) for bucket, run in due.items()}
+            self._save(rows, max(merged.values()).folder)
         return parts | {bucket: [*parts[bucket][: -len(run)], merged[bucket]] for bucket, run in due.items()}
 
     def write(self, rows: DataFrame, number: int, sources: DataFrame | None = None) -> None:
@@ -197,10 +248,7 @@ class StoredTable:
             return
         if sources is not None:
             sources.write.mode("overwrite").parquet(f"{self.folder}/_sources/load={number}")
-        observation = Observation()
-        measured = rows.select(*self.schema.names).observe(observation, *self._extent_totals())
-        self._save(measured, f"{self.folder}/load={number}")
-        extent, parts = _Extent(**observation.get), self._index.parts
+        extent, parts = self._save(rows.select(*self.schema.names), _Part(number, 1).folder), self._index.parts
         parts = parts | {bucket: [*parts.get(bucket, []), _Part(number, 1)] for bucket in extent.buckets}
         index = _Index(number, (self._index.file_no + 1) % _INDEX_FILES, extent, self._compact(parts, number))
         _commit_index(self.spark, self.folder, index)
@@ -218,11 +266,11 @@ class StoredTable:
 class UpsertTable(StoredTable):
     """A stored table in which a later load replaces the rows with its keys. Loads hold only the rows they change."""
 
-    def _current(self, parts: _Parts) -> DataFrame:
+    def _current(self, parts: _Parts, narrow: _Narrowing = _whole) -> DataFrame:
         if all(len(own) < 2 for own in parts.values()):
-            return super()._current(parts)
+            return super()._current(parts, narrow)
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        newest = self._scan(parts).groupBy(*self.keys).agg(F.max_by(values, "load").alias("values"))
+        newest = self._scan(parts, narrow).groupBy(*self.keys).agg(F.max_by(values, "load").alias("values"))
         return newest.select(*self.keys, "values.*").select(*self.schema.names)
 
     def upsert(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,30 @@ def test_stray_old_rows_make_neither_loads_nor_reads_grow(spark, tmp_path, monke
     assert_rows(reopen().read(), [(0, len(numbers)), *((number, 1) for number in numbers)])
     sizes = {bucket: len(loads) for bucket, loads in parts_read(reopen().read()).items()}
     assert sizes.pop(0) <= 3 and sizes == {331: 1, 332: 1, 333: 1, 334: 3}
+
+
+def test_a_small_load_opens_only_the_files_that_hold_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "rows_per_file", 2500)
+    monkeypatch.setattr(StoredTable, "max_parts", 2)
+    reopen = partial(UpsertTable, spark, str(tmp_path / "a b"), StructType.fromDDL(SCHEMA), ["key"], lookup=["key"])
+    reopen().upsert(spark.range(100_000).selectExpr("id AS key", "1L AS total"), add_up, 0)
+    assert len(reopen().read().inputFiles()) >= 40
+    assert not reopen().read_matching(spark.range(100_000, 102_000).toDF("key"), ["key"]).inputFiles()
+
+    few = spark.sql("VALUES (7, 1L), (77777, 1L) AS few(key, total)")
+    for number in (1, 2):
+        reopen().upsert(few, add_up, number)
+    found = reopen().read_matching(few.drop("total"), ["key"])
+    assert_rows(found, [(7, 3), (77_777, 3)])
+    assert len(found.inputFiles()) <= 2 and parts_read(found) == {0: {2}}
+    assert reopen().read_matching(spark.range(-5, 100_005).toDF("key"), ["key"]).count() == 100_000
+
+    ranges = spark.read.parquet(str(tmp_path / "a b/_keys/load=0")).select("low", "high").orderBy("low").collect()
+    assert all(one.high < other.low for one, other in pairwise(ranges))
+
+
+def test_loads_from_before_a_table_had_a_lookup_are_still_searched(spark, tmp_path):
+    reopen = partial(UpsertTable, spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"])
+    for number, lookup in enumerate([[], ["key"], ["key"]]):
+        reopen(lookup=lookup).upsert(spark.createDataFrame([(1, 1), (number, 10)], SCHEMA), add_up, number)
+    assert_rows(reopen().read(), [(0, 10), (1, 13), (2, 10)])
