@@ -50,24 +50,13 @@ def parse_samples(messages: DataFrame) -> DataFrame:
 
 
 def event_sightings(messages: DataFrame) -> DataFrame:
-    """What can be new about each message, as rows with a ``kind`` and a ``digest`` that repeats when the thing does.
+    """Add whether each message ``is_readable`` as a JSON object, and a ``digest`` that repeats when it is sent again.
 
-    An event with an id gives a ``payload`` row and an ``id`` row, both with its ``event_id``; only the first keeps the
-    payload. A message that isn't a JSON object gives an ``unreadable`` row, identified by its position.
+    An event is identified by its payload, and an unreadable message by its position.
     """
-    payload, kind, event_id = F.col("payload"), F.col("kind"), F.col("event_id")
-    stated_id = F.when(is_json_object(payload), F.coalesce(parse_json(payload, "id string")["id"], F.lit("")))
-    position = F.concat_ws(":", "partition_no", "offset_no")
-    identities = F.when(event_id.isNull(), F.create_map(F.lit("unreadable"), position)).when(
-        event_id != "", F.create_map(F.lit("payload"), payload, F.lit("id"), event_id)
-    )
-    digest = F.unhex(F.sha2(F.concat_ws(":", kind, "identity"), 256))
-    return (
-        messages.withColumn("event_id", computed_once(stated_id))
-        .select("*", F.explode(identities).alias("kind", "identity"))
-        .withColumns({"digest": digest, "payload": F.when(kind != "id", payload)})
-        .drop("identity")
-    )
+    identity = F.when(F.col("is_readable"), F.col("payload")).otherwise(F.concat_ws(":", "partition_no", "offset_no"))
+    checked = messages.withColumn("is_readable", computed_once(is_json_object(F.col("payload")).eqNullSafe(True)))
+    return checked.withColumn("digest", F.unhex(F.sha2(identity, 256)))
 
 
 def message_edges(messages: DataFrame) -> DataFrame:

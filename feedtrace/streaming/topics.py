@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.functions.times import epoch_micros, micros
 from feedtrace.operators.messages import event_sightings, message_edges, parse_samples
-from feedtrace.sinks.stored_table import StoredTable, hash_period
+from feedtrace.sinks.stored_table import StoredTable
 from feedtrace.sources.streams import stream_topic
 from feedtrace.streaming.runner import RunningJob, start
 from feedtrace.workspace import Snapshot, run_together
@@ -65,30 +65,35 @@ def ingest_samples(
 
 
 def ingest_lineage_edges(
-    spark: SparkSession, source: str, topic: str, output_dir: str, every: str | None = None, **options: str | int
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    output_dir: str,
+    every: str | None = None,
+    memory: str = "1 hour",
+    **options: str | int,
 ) -> RunningJob:
     """Append the column edges of a topic's JSON events to ``edges``; unreadable payloads go to ``rejected``.
 
-    An event can be resent at any later time under a new offset, so neither a watermark nor a time range can bound
-    the search for repeats. The state store, which lives on disk, keeps two digests per event: that of its payload
-    stops a resend before it is taken apart, and that of its id tells a new event from a corrected one. Only for the
-    latter are stored edges looked up.
+    The state store remembers a payload for ``memory`` after reading it, which stops the usual, prompt resends before
+    they are taken apart. Its watermark follows the time of reading, so a message is never late, however old it is.
+
+    Whatever passes is looked up in the stored files' Bloom filters. A new event opens no file, and a corrected one or a
+    resend of any age opens only those that hold its id. So ``memory`` affects the cost but not the result.
     """
     messages = stream_topic(spark, source, topic, **options).drop("topic")
     schema = message_edges(messages).schema
-    table = StoredTable(spark, f"{output_dir}/edges", schema, schema.names, hash_period("event_id"))
+    table = StoredTable(spark, f"{output_dir}/edges", schema, schema.names, lookup=["event_id"])
     rejected = _message_table(messages, f"{output_dir}/rejected")
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        def add_edges() -> None:
-            payloads = new.where("kind = 'payload'")
-            corrected = payloads.join(new.where("kind = 'id'"), "event_id", "anti").select("event_id")
-            edges = message_edges(payloads).join(table.read_matching(corrected, ["event_id"]), schema.names, "anti")
-            table.write(edges.distinct(), number)
-
         with Snapshot(batch) as new:
-            unreadable = new.where("kind = 'unreadable'")
-            run_together(batch.sparkSession, add_edges, lambda: rejected.write(unreadable, number))
+            run_together(
+                batch.sparkSession,
+                lambda: table.insert_new(message_edges(new.where("is_readable")), number),
+                lambda: rejected.insert_new(new.where("NOT is_readable").select(*messages.columns), number),
+            )
 
-    first_sightings = event_sightings(messages).dropDuplicates(["digest"])
-    return RunningJob([start(first_sightings, load_batch, f"{output_dir}/checkpoint", every)], table)
+    sightings = event_sightings(messages).withColumn("read_at", F.current_timestamp()).withWatermark("read_at", memory)
+    unseen = sightings.dropDuplicatesWithinWatermark(["digest"])
+    return RunningJob([start(unseen, load_batch, f"{output_dir}/checkpoint", every)], table)

@@ -12,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from feedtrace.operators.cardinality import active_counts
 from feedtrace.queries import arrivals_sql, metrics_sql, topics_sql
+from feedtrace.sinks import key_filters
+from feedtrace.sinks.stored_table import StoredTable
 from feedtrace.sources.streams import kafka_messages, stream_table
 from feedtrace.sources.tables import read_table
 from feedtrace.streaming import arrivals, metrics, topics
@@ -71,22 +73,40 @@ def test_lineage_edges(spark, awkward_dir, bumpy_run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out/rejected")).select("partition_no", "offset_no"), unreadable)
 
 
-def test_resent_and_corrected_events_add_only_new_edges_at_two_digests_each(spark, tmp_path):
-    def message(offset: int, fields: range) -> dict:
-        lineage = {f"f{n}": {"inputFields": [{"namespace": "n", "name": "in", "field": "x"}]} for n in fields}
-        outputs = [{"namespace": "n", "name": "out", "facets": {"columnLineage": {"fields": lineage}}}]
-        payload = json.dumps({"id": "e", "eventType": "COMPLETE", "outputs": outputs})
-        return {"topic": "t", "partition_no": 0, "offset_no": offset, "payload": payload}
+def lineage_message(offset: int, fields: range, event_id: str = "e") -> dict:
+    lineage = {f"f{n}": {"inputFields": [{"namespace": "n", "name": "in", "field": "x"}]} for n in fields}
+    outputs = [{"namespace": "n", "name": "out", "facets": {"columnLineage": {"fields": lineage}}}]
+    payload = json.dumps({"id": event_id, "eventType": "COMPLETE", "outputs": outputs})
+    return {"topic": "t", "partition_no": 0, "offset_no": offset, "payload": payload}
 
+
+def test_resent_and_corrected_events_add_only_new_edges_at_one_digest_each(spark, tmp_path):
     new_state = []
     for offset, fields in enumerate([range(50), range(50), range(40, 60)]):
-        write_rows(tmp_path / f"source/{offset}.parquet", "topic_messages", [message(offset, fields)])
+        write_rows(tmp_path / f"source/{offset}.parquet", "topic_messages", [lineage_message(offset, fields)])
         job = topics.ingest_lineage_edges(spark, str(tmp_path / "source"), "t", str(tmp_path / "out"))
         edges, (query,) = job.result(), job.queries
         assert sum(progress.numInputRows for progress in query.recentProgress) == 1
         new_state.append(sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress))
     assert_rows(edges.select("out_field"), [(f"f{n}",) for n in range(60)])
-    assert new_state == [2, 0, 1]
+    assert new_state == [1, 0, 1]
+
+
+def test_state_is_given_up_and_old_resends_open_only_the_files_of_their_events(spark, tmp_path, monkeypatch):
+    opened, files_holding = [], key_filters.files_holding
+    monkeypatch.setattr(StoredTable, "rows_per_file", 20)
+    monkeypatch.setattr(key_filters, "files_holding", lambda *args: opened.append(files_holding(*args)) or opened[-1])
+    first, second = ([lineage_message(n, range(2), f"e{n}") for n in range(start, start + 100)] for start in (0, 100))
+    states = []
+    for number, messages in enumerate([first, [*second, first[7], lineage_message(200, range(3), "e8")]]):
+        write_rows(tmp_path / f"source/{number}.parquet", "topic_messages", messages)
+        job = topics.ingest_lineage_edges(spark, f"{tmp_path}/source", "t", f"{tmp_path}/out", memory="0 seconds")
+        edges = job.result()
+        states += [progress.stateOperators[0] for progress in job.queries[0].recentProgress]
+    expected = [(f"e{n}", field) for n in range(200) for field in ("f0", "f1")] + [("e8", "f2")]
+    assert_rows(edges.select("event_id", "out_field"), expected)
+    assert sum(state.numRowsUpdated for state in states) == sum(state.numRowsRemoved for state in states) == 202
+    assert len(edges.inputFiles()) >= 20 and 1 <= sum(map(len, opened)) <= 2
 
 
 def test_a_backlog_is_consumed_whole_in_several_batches(spark, awkward_dir, tmp_path):
