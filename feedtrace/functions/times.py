@@ -26,6 +26,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def moment_micros(moment: datetime) -> int:
+    """Microseconds since 1970. A ``moment`` without a zone is taken as UTC."""
+    return micros(moment.replace(tzinfo=moment.tzinfo or timezone.utc) - datetime.fromtimestamp(0, timezone.utc))
+
+
 def utc_literal(moment: datetime) -> Column:
     """A constant timestamp. A ``moment`` without a zone is taken as UTC."""
     if moment.tzinfo:
@@ -89,3 +94,14 @@ def parse_compact_date(text: Column) -> Column:
     """Read eight digits as ``yyyyMMdd``; null unless they are a real date in year 1 or later."""
     year = text.substr(1, 4)
     return F.when(year != "0000", F.concat_ws("-", year, text.substr(5, 2), text.substr(7, 2)).try_cast("date"))
+
+
+def first_day_from(text: Column) -> Column:
+    """The first day whose ``yyyyMMdd`` isn't below these eight digits: for 20250399, the first of April."""
+    year, month, day = (text.substr(start, length).cast("int") for start, length in ((1, 4), (5, 2), (7, 2)))
+    month_start = F.make_date(year, month, F.lit(1))
+    return (
+        F.when(month == 0, F.make_date(year, F.lit(1), F.lit(1)))
+        .when(month > 12, F.make_date(year + 1, F.lit(1), F.lit(1)))
+        .otherwise(F.least(F.date_add(month_start, F.greatest(day - 1, F.lit(0))), F.add_months(month_start, 1)))
+    )

@@ -91,6 +91,12 @@ def _dates_by_convention(name: Column) -> Column:
     return F.concat(leading, F.transform(F.slice(patterns, _USUAL_CONVENTIONS + 1, F.size(patterns)), date_in))
 
 
+def with_named_dates(files: DataFrame) -> DataFrame:
+    """Add the ``dates`` that the matching conventions find in each feed file's name, in the conventions' order."""
+    found = files.sortWithinPartitions("feed_id").withColumn("dates", _dates_by_convention(F.col("file_name")))
+    return found.withColumn("dates", computed_once(F.filter("dates", lambda text: text != "")))
+
+
 def classify(files: DataFrame, today: date | None = None) -> DataFrame:
     """Try each feed file's conventions in order against its whole name.
 

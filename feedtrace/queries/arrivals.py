@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtrace.operators import arrivals
+from feedtrace.operators.delivery_timeline import Schedule
 from feedtrace.plans.arrivals import release_complete_dates
 from feedtrace.sources.streams import stream_table
 from feedtrace.sources.tables import read_table, table_path
 from feedtrace.streaming.arrivals import watch_arrivals
+from feedtrace.streaming.deliveries import DeliveryWatch
 from feedtrace.workspace import new_folder
 
 # The day that the checks take as today unless they are given one. It is fixed so that results can be repeated.
 BUSINESS_DATE = date(2025, 3, 31)
+# Likewise the deliveries that are due, and the moment up to which they are watched.
+DAILY_SCHEDULE = Schedule(first_due=date(2025, 3, 1), allowed=timedelta(hours=48))
+WATCH_END = datetime(2025, 4, 3, 12)
 
 
 def _configs_and_notices(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -72,3 +77,13 @@ def stream_precheck(spark: SparkSession, tables_dir: str, today: date = BUSINESS
     configs = read_table(spark, tables_dir, "landing_configs")
     notices = stream_table(spark, table_path(tables_dir, "landed_files"), "landed_files")
     return watch_arrivals(configs, notices, today, new_folder(spark, "arrival-watch")).result()
+
+
+def stream_delivery_watch(
+    spark: SparkSession, tables_dir: str, schedule: Schedule = DAILY_SCHEDULE, until: datetime = WATCH_END
+) -> DataFrame:
+    """Each moment at which a delivery's count changed or it became overdue, reported from the stream of notices."""
+    # The table's files are in no order of time, so one batch takes them all and goes through them by landing time.
+    notices = stream_table(spark, table_path(tables_dir, "landed_files"), "landed_files", batch_size=2**62)
+    configs, folder = read_table(spark, tables_dir, "landing_configs"), new_folder(spark, "delivery-watch")
+    return DeliveryWatch(configs, notices, schedule, folder, until).catch_up()

@@ -109,3 +109,33 @@ WITH {_FILES}
 SELECT convention, list(floor(epoch(first_landed_at - try_strptime(file_date, '%Y%m%d')))::BIGINT) AS delays
 FROM first_matches WHERE is_calendar_date AND file_date <= '20250331' GROUP BY ALL
 """
+
+# Each file is dated anew when it lands and at every later midnight.
+DELIVERY_REPORTS = f"""
+WITH {_FILES},
+moments AS (
+    SELECT feed_id, file_key, greatest(first_landed_at, midnight) AS moment
+    FROM (SELECT *, unnest(generate_series(first_landed_at::DATE, DATE '2025-04-03', INTERVAL 1 DAY)) AS midnight
+          FROM files)
+    WHERE moment <= TIMESTAMP '2025-04-03 12:00'),
+dated AS (
+    SELECT feed_id, moment, arg_min(file_date, place) AS current,
+           lag(current) OVER (PARTITION BY feed_id, file_key ORDER BY moment) AS previous
+    FROM moments JOIN matches USING (feed_id, file_key) WHERE file_date <= strftime(moment, '%Y%m%d')
+    GROUP BY feed_id, file_key, moment),
+changes AS (
+    SELECT feed_id, file_date, moment, sum(step) AS change
+    FROM (SELECT feed_id, moment, unnest([current, previous]) AS file_date, unnest([1, -1]) AS step FROM dated)
+    WHERE file_date IS NOT NULL GROUP BY ALL HAVING change <> 0),
+counts AS (SELECT *, (sum(change) OVER (PARTITION BY feed_id, file_date ORDER BY moment))::BIGINT AS n FROM changes),
+deadlines AS (
+    SELECT feed_id, file_count, strftime(due, '%Y%m%d') AS file_date, due + INTERVAL 48 HOUR AS moment
+    FROM landing_configs, generate_series(DATE '2025-03-01', DATE '2025-04-01', INTERVAL 1 DAY) AS days(due))
+SELECT feed_id, file_date, moment AS reported_at,
+       CASE WHEN n = file_count THEN 'complete' WHEN n < file_count THEN 'too_few' ELSE 'too_many' END AS status,
+       n AS found
+FROM counts JOIN landing_configs USING (feed_id)
+UNION ALL
+SELECT feed_id, file_date, moment, 'overdue', coalesce(n, 0)
+FROM deadlines ASOF LEFT JOIN counts USING (feed_id, file_date, moment) WHERE coalesce(n, 0) < file_count
+"""
