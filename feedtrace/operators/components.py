@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return reduce(followed_by, [*reversed(renamings), nodes.select("node", F.col("node").alias("label"))])
 
 
+def cluster_entries(edges: DataFrame, at_most: int) -> DataFrame:
+    """The nodes at which an edge enters a cluster, with connected clusters grown until about ``at_most`` do."""
+    entries, seeds = F.approx_count_distinct("node"), count()
+    crossing = Snapshot(edges.where("src <> dst").selectExpr("src", "dst", "dst AS node"), entries=entries)
+    while crossing.totals["entries"] > at_most:
+        ends = _with_ends(crossing.rows, _merged_names(crossing.rows, next(seeds))).where("src_label <> dst_label")
+        crossing = Snapshot(ends.selectExpr("src_label AS src", "dst_label AS dst", "node").distinct(), entries=entries)
+    return crossing.rows.select("node").distinct()
+
+
 def _with_mirror(edges: DataFrame) -> DataFrame:
     """Add a reversed copy of the graph on the ids ``-1 - node``, so that one run covers both directions."""
     return edges.selectExpr("stack(2, src, dst, -1 - dst, -1 - src) AS (src, dst)")

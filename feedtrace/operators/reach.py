@@ -1,23 +1,20 @@
-"""How much of a graph each node reaches, exactly, without listing the pairs that chains and hubs connect.
+"""How much of a graph each node reaches, exactly, without listing the pairs that it connects.
 
 An unbranched chain or cycle of n nodes holds about n * n pairs. It is contracted to its head, only heads are searched,
 and each other member's counts follow from the head's and from its own offset.
-
-If m nodes lead into a hub and n lie beyond it, a search from each node would find m * n pairs. Here each node's own
-search stops at hubs. Nodes that arrive at the same hubs, at the same relative distances, take the same *route* from
-there, and what lies along a route is searched and counted only once for all of them.
+What branches is searched in legs that many nodes share; see :mod:`feedtrace.operators.legs`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.operators.graph import Measure, both_ends, spread, walks_through
+from feedtrace.operators.legs import LegSearch
 from feedtrace.operators.skew import lookup_join, with_running_totals
 from feedtrace.workspace import materialize
 
-_SHORTEST = Measure(F.min, "length", lambda hops, further: hops + further)
 _ALONG_CHAIN = Measure(F.min, "struct(1 AS hops)", lambda way, on: way.withField("hops", way["hops"] + on["hops"]))
 
 
@@ -35,104 +32,39 @@ def _in_chains(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-class _Search:
-    """The shortest walks from every node along ``edges`` that have a ``length``."""
-
-    def __init__(self, nodes: DataFrame, edges: DataFrame, hub_walks: int):
-        hubs = walks_through(edges).where(F.col("walks") > hub_walks).select("node")
-        seeds = nodes.selectExpr("node", "node AS source", "0 AS hops")
-        self._own = materialize(spread(seeds, edges.join(hubs.toDF("src"), "src", "anti"), hops=_SHORTEST))
-
-        arrivals = self._own.join(hubs, "node", "semi")
-        starts = lookup_join(arrivals, arrivals.groupBy("source").agg(F.min("hops").alias("lead")), ["source"])
-        starts = materialize(starts.withColumn("hops", F.col("hops") - F.col("lead")))
-        # Sources have the same route if this 128-bit digest of their starts is the same.
-        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node", "hops")) for seed in range(2)))
-        digests = starts.groupBy("source", "lead").agg(digest.alias("digest"))
-        routes = lookup_join(digests, digests.groupBy("digest").agg(F.min("source").alias("route")), ["digest"])
-        self._routes = materialize(routes.drop("digest"))
-        seeds = starts.join(self._routes.where("source = route"), "source").select("route", "node", "hops")
-        self._shared = materialize(spread(seeds, edges, hops=_SHORTEST).withColumnRenamed("hops", "beyond"))
-
-    def _groups(self, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The groups that each source's own search finds, and those along each route."""
-        own, shared = (lookup_join(found, groups, ["node"]) for found in (self._own, self._shared))
-        return own.select("source", "group").distinct(), shared.select("route", "group").distinct()
-
-    def count_nodes(self, sizes: DataFrame) -> DataFrame:
-        """Each ``source`` with the ``nodes`` that it reaches and its ``max_hops``; a node is a chain of ``size``.
-
-        What both a source's own search and its route find is taken off again at the greater of the two distances.
-        """
-
-        def tally(found: DataFrame, hops: Column, sign: int) -> DataFrame:
-            return found.select("source", hops + F.col("size") - 1, sign * F.col("size"))
-
-        own, shared = (lookup_join(found, sizes, ["node"]) for found in (self._own, self._shared))
-        by_distance = shared.groupBy("route", F.expr("beyond + size - 1 AS beyond")).agg(F.sum("size").alias("nodes"))
-        twice = lookup_join(lookup_join(own, self._routes, ["source"]), self._shared, ["route", "node"])
-        return (
-            lookup_join(self._routes, by_distance, ["route"])
-            .selectExpr("source", "lead + beyond AS hops", "nodes")
-            .union(tally(own, F.col("hops"), 1))
-            .union(tally(twice, F.expr("greatest(hops, lead + beyond)"), -1))
-            .groupBy("source", "hops")
-            .agg(F.sum("nodes").alias("nodes"))
-            .groupBy("source")
-            .agg(F.sum("nodes").alias("nodes"), F.expr("max(hops) FILTER (WHERE nodes > 0) AS max_hops"))
-        )
-
-    def count_groups(self, groups: DataFrame) -> DataFrame:
-        """Each ``source`` with the number of distinct ``groups`` of the nodes that it reaches."""
-        own, shared = self._groups(groups)
-        along = lookup_join(self._routes, shared.groupBy("route").count(), ["route"]).select("source", "count")
-        twice = lookup_join(lookup_join(own, self._routes, ["source"]), shared, ["route", "group"])
-        tallies = along.union(own.select("source", F.lit(1))).union(twice.select("source", F.lit(-1)))
-        return tallies.groupBy("source").agg(F.sum("count").alias("groups"))
-
-    def with_hops(self, pairs: DataFrame) -> DataFrame:
-        """The rows whose ``source`` reaches their ``node``, with the fewest ``hops``."""
-        routed = lookup_join(pairs.join(self._routes, "source"), self._shared, ["route", "node"])
-        direct = pairs.join(self._own, ["source", "node"])
-        found = direct.unionByName(routed.selectExpr(*pairs.columns, "lead + beyond AS hops"))
-        return found.groupBy(*pairs.columns).agg(F.min("hops").alias("hops"))
-
-    def unreached(self, pairs: DataFrame, groups: DataFrame) -> DataFrame:
-        """The rows whose ``source`` reaches no node of their ``group``."""
-        own, shared = self._groups(groups)
-        routed = pairs.join(own, ["source", "group"], "anti").join(self._routes, "source", "left")
-        return routed.join(shared, ["route", "group"], "anti").select(*pairs.columns)
-
-
 def reach_counts(nodes: DataFrame, edges: DataFrame, hub_walks: int = 64) -> DataFrame:
     """For each ``source``: the ``nodes`` and ``groups`` that it reaches, its own included, and the ``max_hops``.
 
-    ``nodes`` has ``node`` and ``group``. A hub is a node with more than ``hub_walks`` two-hop walks through it; the
-    result doesn't depend on that number.
+    ``nodes`` has ``node``, which is never negative, and ``group``. No node with up to ``hub_walks`` walks through it
+    counts as a hub; the result doesn't depend on that number.
     """
     edges = materialize(edges.where("src <> dst"))
-    members = materialize(_in_chains(nodes, edges))
+    # With ids that no node has, groups are items to be reached just like nodes.
+    ids = nodes.groupBy("group").agg((-1 - F.min("node")).alias("id"))
+    members = materialize(_in_chains(lookup_join(nodes, ids, ["group"]).selectExpr("node", "id AS group"), edges))
     sizes = members.groupBy(F.col("head").alias("node")).agg((F.max("offset") + 1).alias("size"))
     groups = members.groupBy(F.col("head").alias("node"), "group").agg(F.max("offset").alias("last"))
     into_heads = edges.join(members.where("offset = 0").selectExpr("node AS dst"), "dst", "semi")
     contracted = materialize(
         into_heads.join(members, F.expr("src = node")).selectExpr("head AS src", "dst", "offset + 1 AS length")
     )
-    search = _Search(sizes, contracted, hub_walks)
+    contents = sizes.selectExpr("node", "node AS item", "size").union(groups.selectExpr("node", "group", "0"))
+    search = LegSearch(materialize(contents), contracted, hub_walks)
 
     # A member reaches what its head does, less the members before it, unless a cycle leads back to them.
     chains = contracted.where("length > 1").selectExpr("src AS head", "dst AS next")
-    entries = contracted.toDF("node", "source", "length").join(chains.toDF("source", "next"), "source", "semi")
+    entries = contracted.toDF("item", "source", "length").join(chains.toDF("source", "next"), "source", "semi")
     cycles = search.with_hops(entries).selectExpr("source", "hops + length AS cycle")
-    heads = search.count_nodes(sizes).join(search.count_groups(groups), "source").join(cycles, "source", "left")
+    heads = search.totals().join(cycles, "source", "left")
     # Past its last member in a chain, a group is lost unless it is met again beyond the chain.
-    chain_groups = groups.toDF("head", "group", "offset").join(chains.toDF("head", "source"), "head")
-    losses = search.unreached(chain_groups, groups).selectExpr("head", "offset", "1 AS loss")
+    chain_groups = groups.toDF("head", "item", "offset").join(chains.toDF("head", "source"), "head")
+    lost = chain_groups.join(search.with_hops(chain_groups), ["head", "item"], "anti")
+    losses = lost.selectExpr("head", "offset", "1 AS loss")
     marked = materialize(members.join(losses, ["head", "offset"], "left").fillna(0, "loss"))
     counted = with_running_totals(marked, ["head"], ["offset"], losses=F.col("loss"))
     return lookup_join(counted, heads.withColumnRenamed("source", "head"), ["head"]).selectExpr(
         "node AS source",
-        "nodes - IF(cycle IS NULL, offset, 0) AS nodes",
-        "groups - (losses - loss) AS groups",
+        "size - IF(cycle IS NULL, offset, 0) AS nodes",
+        "marks - (losses - loss) AS groups",
         "greatest(max_hops - offset, cycle - 1) AS max_hops",
     )

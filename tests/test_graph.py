@@ -169,6 +169,31 @@ def test_reach_counts_store_linear_rows_for_a_long_chain_and_a_long_cycle(spark,
     assert max(counts) <= 2 * size and sum(counts) <= 60 * size
 
 
+def test_reach_counts_store_linear_rows_for_a_long_ladder(spark, monkeypatch):
+    size, counts = 3000, stored_rows(monkeypatch)
+    nodes = spark.range(size).selectExpr("id AS node", "id div 10 AS group")
+    edges = nodes.selectExpr("node AS src", "explode(array(node + 1, node + 2)) AS dst").where(F.col("dst") < size)
+    expected = [(node, size - node, size // 10 - node // 10, (size - node) // 2) for node in range(size)]
+    assert_rows(reach_counts(nodes, edges), expected)
+    # The ladder connects 1,500 pairs for each node.
+    assert max(counts) <= 80 * size and len(counts) < 200
+
+
+def test_reach_counts_on_ladders_with_rings_short_cuts_and_ways_back(spark):
+    random = Random(5)
+    ring = [(node, (node + step) % 90) for node in range(90) for step in (1, 3)]
+    rails = [(node, node + 2) for node in range(120)] + [(node, node + 1) for node in range(0, 120, 2)]
+    layers = [(node, node // 9 * 9 + 9 + place) for node in range(90) for place in range(9)]
+    band = [(node, max(node + random.randint(-2, 6), 0)) for node in range(200) for _ in range(2)]
+    band += [(random.randrange(200), random.randrange(200)) for _ in range(5)]
+    example = Example(spark, side_by_side(ring, rails, layers, band))
+    expected = [
+        (source, len(found), len({node * node % 97 for node in found}), max(found.values()))
+        for source, found in example.reach.items()
+    ]
+    assert_rows(reach_counts(example.nodes.withColumn("group", F.expr("node * node % 97")), example.edges), expected)
+
+
 def test_a_deep_chain_does_not_make_every_pass_rewrite_a_shallow_graph(spark, monkeypatch):
     edges = spark.range(5000).selectExpr("id src", "if(id < 100, id + 1, -id) dst")
     counts = stored_rows(monkeypatch)
