@@ -13,7 +13,7 @@ from feedtrace.operators import extract
 from feedtrace.operators.extract import ACCOUNTS, ExtractColumn, ExtractLayout
 from feedtrace.operators.spec_edges import COMPOSITE_KEY, COMPOSITE_KEY_DESCRIPTION
 from feedtrace.plans.run_log import Step, describe_dataset, describe_lineage, step_events
-from feedtrace.sinks.files import write_events, write_parquet, write_report
+from feedtrace.sinks.files import write_bucketed, write_events, write_parquet, write_report
 from feedtrace.sinks.stored_table import UpsertTable
 from feedtrace.workspace import Snapshot, run_together
 
@@ -59,13 +59,14 @@ def build_extract(
 ) -> DataFrame:
     """Write each intermediate and the output extract to a folder of its name, and return the output.
 
-    Records without a full key go to ``unkeyed_records``, and the lineage of each dataset to ``events``.
+    Records without a full key go to ``unkeyed_records``, and the lineage of each dataset to ``events``. The
+    intermediates are stored in buckets of the key, so the feed is shuffled once and the assembly not at all.
     """
     spark = records.sparkSession
 
     def write_intermediate(rec_type: int) -> DataFrame:
         rows = extract.intermediate_extract(records, rec_type, layout)
-        return write_parquet(rows, f"{output_dir}/{INTERMEDIATE.format(rec_type)}")
+        return write_bucketed(rows, f"{output_dir}/{INTERMEDIATE.format(rec_type)}", layout.keys)
 
     unkeyed = records.where(~extract.has_key(layout.keys)).distinct()
     *written, _ = run_together(
@@ -86,18 +87,21 @@ def upsert_accounts(records: DataFrame, output_dir: str, dates_per_load: int = 1
     Each load commits up to ``dates_per_load`` dates together with the record that they were applied, so a stopped
     run continues after its last finished load; more dates a load make a long backfill faster. Incomplete dates are
     listed in ``incomplete_dates`` and are picked up by the first run that finds them complete.
+
+    The feed is scanned twice, however many dates it has, and a load opens only the stored files with its accounts.
     """
-    table = UpsertTable(
-        records.sparkSession, f"{output_dir}/accounts", extract.account_states(records).schema, ACCOUNTS.keys
-    )
+    spark, keys = records.sparkSession, ACCOUNTS.keys
+    table = UpsertTable(spark, f"{output_dir}/accounts", extract.account_states(records).schema, keys, lookup=keys)
     is_complete = F.size("missing_types") == 0
     with Snapshot(extract.delivery_dates(records)) as dates:
         write_report(dates.where(~is_complete), f"{output_dir}/incomplete_dates", "Incomplete deliveries")
         complete = dates.where(is_complete).select("file_date")
         # One value per calendar day, however many records there are.
         pending = sorted(row.file_date for row in complete.subtract(table.read_sources(complete.schema)).collect())
-        for start in range(0, len(pending), dates_per_load):
-            is_due = F.col("file_date").isin(pending[start : start + dates_per_load])
-            states = extract.account_states(records.where(is_due))
-            table.upsert(states, extract.merge_account_states, table.next_load(), sources=complete.where(is_due))
+        states = extract.account_states(records.where(F.col("file_date").isin(pending)))
+        with Snapshot(states.hint("rebalance", "last_date"), partition_by=["last_date"]) as staged:
+            for start in range(0, len(pending), dates_per_load):
+                due = pending[start : start + dates_per_load]
+                rows, applied = staged.where(F.col("last_date").isin(due)), complete.where(F.col("file_date").isin(due))
+                table.upsert(rows, extract.merge_account_states, table.next_load(), sources=applied)
     return table.read()

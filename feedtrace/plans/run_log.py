@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -18,9 +18,7 @@ from feedtrace.functions.times import utc_now
 from feedtrace.operators.events import job_events
 from feedtrace.operators.spec_edges import IDENTITY, IDENTITY_DESCRIPTION
 from feedtrace.schemas import DATASETS
-from feedtrace.sinks.files import write_lines
-
-Write = Callable[[DataFrame, str], DataFrame]
+from feedtrace.sinks.files import Write, write_lines
 
 
 @dataclass(frozen=True)

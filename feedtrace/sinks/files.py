@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from feedtrace.sources.events import read_events
 
 log = logging.getLogger(__name__)
 
+Write = Callable[[DataFrame, str], DataFrame]
+
 
 def protect_sources(spark: SparkSession, output: str, sources: Iterable[str]) -> None:
     """Refuse an output that would replace a source, or that would be read as part of one by the next run."""
@@ -34,6 +37,22 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     return saved.select(*map(column_named, rows.columns)) if partition_by else saved
 
 
+def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """Save a table in sorted buckets of its ``keys``. Tables that come back from here join on those without a shuffle.
+
+    There are as many buckets as shuffle partitions, so rows that were just aggregated by the keys are in place already
+    and make one file a bucket. Spark writes buckets only for a catalogue entry. That entry is external and is dropped
+    at once, which leaves the files as plain Parquet for any other reader.
+    """
+    spark, name = rows.sparkSession, f"feedtrace_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", "overwrite", path=Location(spark, folder).uri())
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def write_json(rows: DataFrame, folder: str) -> DataFrame:
     """Save one JSON object per line."""
     rows.write.mode("overwrite").json(folder)
@@ -66,10 +85,10 @@ def write_bundles(labelled: DataFrame, folder: str) -> DataFrame:
     return write_lines(labelled.groupBy("namespace").agg(body.alias("body")).select("body"), folder)
 
 
-def write_report(findings: DataFrame, folder: str, subject: str) -> DataFrame:
-    """Save rows that need someone's attention as JSON, and log a warning if there are any."""
+def write_report(findings: DataFrame, folder: str, subject: str, write: Write = write_json) -> DataFrame:
+    """Save rows that need someone's attention, by default as JSON, and log a warning if there are any."""
     observation = Observation()
-    saved = write_json(findings.observe(observation, F.count("*").alias("count")), folder)
+    saved = write(findings.observe(observation, F.count("*").alias("count")), folder)
     if count := observation.get["count"]:
         log.warning("%s: %d, listed in %s", subject, count, folder)
     return saved

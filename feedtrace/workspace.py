@@ -52,14 +52,16 @@ class Snapshot:
 
     ``rows`` reads it back and ``count`` is its length. ``totals`` holds further aggregates, which are taken
     during the write and so cost no second pass. A ``with`` block gets the rows and frees them at its end.
+    A filter on the ``partition_by`` columns, which come back last, opens only the files that pass it.
     """
 
-    def __init__(self, rows: DataFrame, **totals: Column):
+    def __init__(self, rows: DataFrame, partition_by: list[str] | None = None, **totals: Column):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "snapshot")
         observation = Observation()
         named_totals = [total.alias(name) for name, total in totals.items()]
-        rows.observe(observation, F.count("*").alias("count"), *named_totals).write.parquet(self._folder)
+        measured = rows.observe(observation, F.count("*").alias("count"), *named_totals)
+        measured.write.parquet(self._folder, partitionBy=partition_by)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
         self.totals = observation.get
         self.count = self.totals["count"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtrace.plans import accounts, transfers
 from feedtrace.queries import accounts_sql
+from feedtrace.session import temporary_settings
 from feedtrace.sources.specs import long_spec_rows
 from feedtrace.sources.tables import read_table
 from tests import brute_force
@@ -44,6 +45,33 @@ def test_the_extract_saves_each_dataset_with_its_lineage(spark, records, tmp_pat
     assert sorted(row["record_id"] for row in saved_json(tmp_path / "unkeyed_records")) == sorted(unkeyed)
 
 
+def test_intermediates_are_joined_without_a_shuffle_and_a_rerun_replaces_them(spark, records, tmp_path, monkeypatch):
+    plans, write = [], accounts.write_parquet
+
+    def record_plan(rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, folder)
+
+    monkeypatch.setattr(accounts, "write_parquet", record_plan)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = [accounts.build_extract(records, str(tmp_path / "a b")).count() for _ in range(2)]
+    assert plans[0].count("SortMergeJoin") == 3 and "Exchange" not in plans[0]
+    assert counts[0] == counts[1] and not spark.catalog.listTables()
+    assert len([*tmp_path.glob("a b/intermediate-9000-extract/part-*")]) <= 4
+
+
+def test_the_feed_is_scanned_twice_however_many_dates_it_has(spark, records, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    current = accounts.upsert_accounts(records.mapInArrow(count_rows, records.schema), str(tmp_path))
+    assert current.agg(F.max("dates_applied")).first()[0] > 2 and scanned.value == 2 * records.count()
+
+
 def test_each_intermediate_of_a_spec_has_only_its_own_columns_and_their_lineage(spark, records, tmp_path):
     body = "Column Name,Rec_type,Mapping,Join Condition\n"
     body += 'KEY,9019,Key,"code, file_date"\nvalue,9019,Direct Mapping,\ncity,9004,Direct Mapping,\nunresolved,9004,,\n'
