@@ -11,13 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedtrace.functions.arrays import last_per_key, record
-from feedtrace.functions.text import empty_to_null
+from feedtrace.functions.text import empty_to_null, matches_whole
 
 _BYTE_ORDER_MARK = "\ufeff"
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_WITHIN_QUOTES}"'
 # A quote opens a quoted cell only at the start of a cell, and a carriage return ends a line only before a line feed.
 _RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
 _CELL_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_STRICT_CELL = rf'(?:{_QUOTED}|[^",]*+)'
 
 
 def _content(body: Column) -> Column:
@@ -35,10 +37,35 @@ def split_records(body: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(_content(body), F.lit("")), F.lit(_RECORD), 0)
 
 
+def _written_cells(csv_record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(csv_record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+
+
 def split_cells(csv_record: Column) -> Column:
     """The cells of one record, unquoted; empty cells are ``''``."""
-    quoted_cells = F.regexp_extract_all(F.concat(csv_record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
-    return F.when(csv_record.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(csv_record, ","))
+    unquoted = F.transform(_written_cells(csv_record), _unquote)
+    return F.when(csv_record.contains('"'), unquoted).otherwise(F.split(csv_record, ","))
+
+
+def split_nullable_cells(csv_record: Column) -> Column:
+    """The cells of one record, unquoted; an empty cell is null unless it was quoted."""
+    written = F.when(csv_record.contains('"'), _written_cells(csv_record)).otherwise(F.split(csv_record, ","))
+    return F.transform(written, lambda cell: F.when(cell != "", _unquote(cell)))
+
+
+def is_well_quoted(csv_record: Column) -> Column:
+    """Whether every quote of a record encloses a whole cell or is doubled within one."""
+    return ~csv_record.contains('"') | matches_whole(csv_record, f"{_STRICT_CELL}(?:,{_STRICT_CELL})*+")
+
+
+def opens_quote(line: Column) -> Column:
+    """Whether a line that starts a record would end within a quoted cell."""
+    return line.contains('"') & matches_whole(line, f'(?:{_STRICT_CELL},)*+"{_WITHIN_QUOTES}')
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line that starts within a quoted cell would end its record."""
+    return line.contains('"') & matches_whole(line, rf'{_WITHIN_QUOTES}"(?:,{_STRICT_CELL})*+\r?')
 
 
 def has_header(body: Column) -> Column:

@@ -5,12 +5,17 @@ A collection is a DataFrame with one row per file and the file's text in ``body`
 
 from __future__ import annotations
 
-import pyarrow as pa
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedtrace.functions.arrays import computed_once
-from feedtrace.functions.csv_text import has_header, header_of, split_cells, split_records
+from feedtrace.functions.csv_text import has_header, header_of, join_cells, split_cells, split_records
+from feedtrace.sources.csv_records import QuotingError, read_records
+
+log = logging.getLogger(__name__)
 
 # RFC 4180: quotes are doubled, a backslash is ordinary, and padding is content.
 CSV_DIALECT = {
@@ -21,14 +26,38 @@ CSV_DIALECT = {
 }
 
 
+def _inferred_schema(records: DataFrame, infer_types: bool) -> StructType:
+    """The columns that Spark's reader finds in records, of which the first is the header."""
+    spark = records.sparkSession
+    texts = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(spark.read.options(**CSV_DIALECT, inferSchema=infer_types)._jreader.csv(texts), spark).schema
+
+
 def read_csv(spark: SparkSession, path: str, infer_types: bool = True, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header, as text or with inferred types, which take an extra pass.
 
-    Cells may hold line breaks, which keeps Spark from splitting a file. Pass ``multi_line=False`` for very large
-    files without such cells.
+    Cells may hold line breaks, and many tasks share a file all the same. ``multi_line=False`` promises that they don't,
+    and spares the search for where records end. A file with an unpaired quote is left to Spark's one-task reader.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line)
-    return reader.csv(path, inferSchema=infer_types)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, inferSchema=infer_types)
+    try:
+        found = read_records(spark, path) if multi_line else None
+    except QuotingError as error:
+        log.warning("%s Each file is read by a single task.", error)
+        found = None
+    if not (found and found.header):
+        return reader.csv(path)
+    header = spark.range(1, numPartitions=1).select(join_cells(F.lit(found.header)).alias("record"))
+    schema = _inferred_schema(header.union(found.records.select("record")) if infer_types else header, infer_types)
+    options = {**CSV_DIALECT, "header": "false"}
+    return found.records.select(F.from_csv("record", schema.toDDL(), options).alias("row")).select("row.*")
+
+
+def _listed_files(texts: DataFrame) -> DataFrame:
+    """The URI of each file behind a DataFrame, straight from Spark's own listing."""
+    spark, jvm = texts.sparkSession, texts.sparkSession._jvm
+    uris = jvm.java.util.Arrays.asList(texts._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
 
 
 def _plain_path(uri: str) -> Column:
@@ -43,9 +72,8 @@ def read_text_files(spark: SparkSession, folder: str, extension: str) -> DataFra
     Empty files are included. Spark lists them but reads no row from them, and an empty spec is something to report.
     """
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
     bodies = texts.select(_plain_path("_metadata.file_path"), F.col("value").alias("body"))
-    files = listed.select(_plain_path("uri")).join(bodies, "path", "left")
+    files = _listed_files(texts).select(_plain_path("value")).join(bodies, "path", "left")
     parts = rf"([^/]+)/([^/]+)\.{extension}\z"
     return files.select(
         F.xxhash64("path").alias("file_id"),
