@@ -72,6 +72,8 @@ def _comparable(value: Any) -> Any:
         value = list(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(map(_comparable, value))
+    if value != value:
+        return "NaN"
     # Sums of doubles depend on the order of addition in their last digits.
     return float(f"{value:.12g}") if isinstance(value, float) else value
 
