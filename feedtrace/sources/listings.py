@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import reduce
+from contextlib import suppress
+from functools import cache, reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -15,12 +16,56 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedtrace.functions.arrays import record
+from feedtrace.functions.times import without_zone
 from feedtrace.operators.skew import lookup_join
 from feedtrace.workspace import Snapshot, stored_result
 
 _CONFIG = "file_count int, s3_path string, naming_conventions map<string, string>"
 _ENTRY = "root string, folder string, file_key string, size_bytes bigint, modified_at timestamp_ntz"
+_ENTRY_NAMES = ["root", "folder", "file_key", "size_bytes", "modified_at"]
 _ENTRIES_PER_BATCH = 1000
+# The columns of an object store's inventory report. The last two are there only if the bucket keeps versions.
+_INVENTORY = (
+    "bucket string, key string, size bigint, last_modified_date timestamp, is_latest boolean, is_delete_marker boolean"
+)
+
+
+def _details(entry: fs.FileInfo) -> dict:
+    return {"size_bytes": entry.size, "modified_at": entry.mtime_ns and entry.mtime_ns // 1000}
+
+
+def _folder_entries(root: str, folder: str) -> Iterator[dict]:
+    """A mounted folder gives just its names, a few at a time. An object store gives details too, but all at once."""
+    store, base = fs.FileSystem.from_uri(root)
+    path = f"{base.rstrip('/')}/{folder}"
+    if isinstance(store, fs.LocalFileSystem):
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(path) as names:
+            yield from ({"file_key": folder + entry.name + "/" * entry.is_dir()} for entry in names)
+        return
+    for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        yield {"file_key": folder + entry.base_name + ("" if entry.is_file else "/"), **_details(entry)}
+
+
+def _spread(stored: Snapshot) -> DataFrame:
+    """A name says nothing of the work behind it, so adaptive execution mustn't size the tasks that get these rows."""
+    most = int(stored.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.rows.repartition(min(stored.count, most) or 1)
+
+
+def _with_details(files: DataFrame) -> DataFrame:
+    """Look up sizes and times, evenly over the tasks whatever the folders. What is no file any more is left out."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_root = cache(fs.FileSystem.from_uri)
+        for batch in batches:
+            found = []
+            for file in batch.to_pylist():
+                store, base = open_root(file["root"])
+                if (entry := store.get_file_info(f"{base.rstrip('/')}/{file['file_key']}")).is_file:
+                    found.append(file | _details(entry))
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    return _spread(Snapshot(files)).mapInArrow(look_up, _ENTRY)
 
 
 def _entries(folders: DataFrame) -> DataFrame:
@@ -28,26 +73,12 @@ def _entries(folders: DataFrame) -> DataFrame:
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place in (place for batch in batches for place in batch.to_pylist()):
-            store, base = fs.FileSystem.from_uri(place["root"])
-            base = base.rstrip("/") + "/"
-            entries = (
-                {
-                    **place,
-                    "file_key": entry.path.removeprefix(base) + ("" if entry.is_file else "/"),
-                    "size_bytes": entry.size,
-                    "modified_at": entry.mtime_ns and entry.mtime_ns // 1000,
-                }
-                for entry in store.get_file_info(fs.FileSelector(base + place["folder"], allow_not_found=True))
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            )
-            while some := list(islice(entries, _ENTRIES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, schema)
+            entries = (place | entry for entry in _folder_entries(**place))
+            while page := list(islice(entries, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(page, schema)
 
     schema = to_arrow_schema(StructType.fromDDL(_ENTRY))
-    distinct = Snapshot(folders.select("root", "folder").distinct())
-    # A folder's name says nothing of the work that it holds, so adaptive execution mustn't size these tasks.
-    tasks = min(distinct.count, int(folders.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return distinct.rows.repartition(tasks or 1).mapInArrow(list_batches, _ENTRY)
+    return _spread(Snapshot(folders.select("root", "folder").distinct())).mapInArrow(list_batches, _ENTRY)
 
 
 @stored_result
@@ -58,6 +89,9 @@ def list_files(prefixes: DataFrame) -> DataFrame:
     and ``modified_at``. The tree is walked level by level, each level's folders spread over the tasks, and only into
     folders that have the prefix. Empty and hidden files, which Spark's file sources pass over, are listed like any
     other; a missing folder has no files.
+
+    A mounted folder of any size is read in pages of names, and all tasks share the look-ups of its files. On an object
+    store one task holds a folder's entries, so list a huge flat one with :func:`read_inventory` instead.
     """
     starts = prefixes.withColumn("folder", F.regexp_replace("prefix", r"[^/]+\z", ""))
     lengths = starts.select("root", "folder", F.length("prefix").alias("length")).distinct()
@@ -67,8 +101,9 @@ def list_files(prefixes: DataFrame) -> DataFrame:
     while levels[-1].totals["folders"]:
         subfolders = levels[-1].rows.where(is_folder).withColumn("folder", F.col("file_key"))
         levels.append(Snapshot(_entries(subfolders), folders=F.count_if(is_folder)))
-    files = (level.rows.where(~is_folder).select("root", "file_key", "size_bytes", "modified_at") for level in levels)
-    return reduce(DataFrame.union, files).dropDuplicates(["root", "file_key"])
+    files = reduce(DataFrame.union, (level.rows.where(~is_folder).select(*_ENTRY_NAMES) for level in levels))
+    files = files.dropDuplicates(["root", "file_key"])
+    return files.dropna(subset="size_bytes").union(_with_details(files.where("size_bytes IS NULL"))).drop("folder")
 
 
 def list_landing_folders(configs: DataFrame, store: str) -> DataFrame:
@@ -86,6 +121,23 @@ def list_landing_folders(configs: DataFrame, store: str) -> DataFrame:
     )
 
 
+def read_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """The files in an object store's inventory report, in the shape of the ``landed_files`` table.
+
+    The report is Parquet in the layout of S3 Inventory. Tasks share it by ranges of keys, so the size of a folder plays
+    no part and the store isn't asked at all. Replaced and deleted versions are left out.
+    """
+    objects = spark.read.schema(_INVENTORY).parquet(path)
+    modified_at = without_zone(F.col("last_modified_date"))
+    return objects.where("is_latest IS NOT FALSE AND is_delete_marker IS NOT TRUE").select(
+        F.xxhash64("bucket", "key", modified_at).alias("notice_id"),
+        "bucket",
+        F.col("key").alias("file_key"),
+        F.col("size").alias("size_bytes"),
+        modified_at.alias("landed_at"),
+    )
+
+
 def read_feed_configs(spark: SparkSession, path: str) -> DataFrame:
     """Read one JSON file per feed in the shape of the ``landing_configs`` table; a broken file is an error.
 

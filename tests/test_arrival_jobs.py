@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 from datetime import date
 from pathlib import Path
 
@@ -10,11 +11,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from feedtrace.functions.times import with_zone
 from feedtrace.operators.arrivals import arrival_delays, classify, feed_files, feed_listing, yesterday_check
 from feedtrace.plans.arrivals import ArrivalError, release_complete_dates, require_complete_folder
 from feedtrace.sources import listings
 from feedtrace.sources.listings import list_landing_folders, read_feed_configs
-from tests.support import assert_rows, frame, saved_json, write_files
+from tests.support import assert_rows, frame, rows_of, saved_json, write_files
 
 CONFIG = {
     "file_count": 2,
@@ -69,6 +71,35 @@ def test_a_tree_is_listed_by_several_tasks_and_only_where_it_has_the_prefix(spar
     assert len(set(walked[-1].values())) > 1
 
 
+def test_a_flat_folder_is_read_in_pages_and_looked_up_by_all_tasks(spark, tmp_path, monkeypatch):
+    root = write_files(tmp_path, {f"in/{number}": "x" * (number % 3) for number in range(4000)})
+    tracemalloc.start()
+    assert sum(1 for _ in listings._folder_entries(root, "in/")) == 4000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    shares, with_details = [], listings._with_details
+
+    def record_shares(files):
+        shares.extend(row[1] for row in with_details(files).groupBy(F.spark_partition_id()).count().collect())
+        return with_details(files)
+
+    monkeypatch.setattr(listings, "_with_details", record_shares)
+    listed = listings.list_files(spark.createDataFrame([(root, "in/")], ["root", "prefix"]))
+    assert_rows(listed.select("file_key", "size_bytes"), [(f"in/{number}", number % 3) for number in range(4000)])
+    assert peak < 20_000 and len(shares) == 4 and max(shares) < 1100
+
+
+def test_an_inventory_report_gives_what_listing_gives(spark, tmp_path):
+    configs, listed = landed(spark, tmp_path, ["_DONE", "old/deep.txt", *(f"file {number}" for number in range(50))])
+    objects = listed.select("bucket", "file_key", "size_bytes", with_zone(F.col("landed_at")))
+    objects = objects.toDF("bucket", "key", "size", "last_modified_date")
+    objects.repartitionByRange(3, "key").write.parquet(str(tmp_path / "inventory"))
+    gone = objects.selectExpr("*", "stack(2, false, false, true, true) AS (is_latest, is_delete_marker)")
+    gone.withColumn("key", F.concat("key", F.lit(".old"))).write.parquet(str(tmp_path / "inventory"), mode="append")
+    reported = listings.read_inventory(spark, str(tmp_path / "inventory"))
+    assert_rows(feed_listing(configs, reported), rows_of(feed_listing(configs, listed)))
+
+
 def test_every_convention_is_tried_however_many_a_feed_has(spark):
     conventions = [{"name": f"C{number}", "pattern": rf"C{number}_(\d{{4}})_(\d{{8}})"} for number in range(12)]
     configs = frame(spark, "landing_configs", [{"bucket": "b", "prefix": "in/", "naming_conventions": conventions}])
