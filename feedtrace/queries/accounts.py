@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from feedtrace.functions.stages import OUTPUT
 from feedtrace.operators import extract, reshape
 from feedtrace.operators.extract import ACCOUNTS
+from feedtrace.operators.reconcile import differences
 from feedtrace.operators.spec_model import DIRECT_MAPPING
 from feedtrace.plans import accounts, transfers
 from feedtrace.schemas import TABLES
 from feedtrace.sources.tables import read_table
-from feedtrace.workspace import new_folder
+from feedtrace.workspace import materialize, new_folder
 
 AMOUNT_RECORD_TYPE = 9019
+# What the delivered extract claims to have copied unchanged.
+COPIED_COLUMNS = ["holder", "product", "status", "value"]
 
 # The account feed's mapping: the columns that every record type copies, then each type's own and those of its key.
 SHARED_COLUMNS = ["record_id", "file_date", "acct_no", "branch"]
@@ -82,13 +85,24 @@ def untranspose_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.select("row_id", "column_name", *ACCOUNTS.keys, "cell")
 
 
+def _source_and_delivery(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The latest base record and the latest delivered row of each account."""
+    base_records = read_table(spark, tables_dir, "account_records").where(F.col("rec_type") == ACCOUNTS.base_type)
+    delivered = read_table(spark, tables_dir, "delivered_extract")
+    return (
+        extract.latest_rows(base_records, ACCOUNTS.keys, COPIED_COLUMNS, extract.record_recency()),
+        extract.latest_rows(delivered, ACCOUNTS.keys, COPIED_COLUMNS, F.col("row_id")),
+    )
+
+
 def identity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the delivered extract's columns really are unchanged copies of the account records."""
-    keys, columns = ACCOUNTS.keys, ["holder", "product", "status", "value"]
-    base_records = read_table(spark, tables_dir, "account_records").where(F.col("rec_type") == ACCOUNTS.base_type)
-    source = extract.latest_rows(base_records, keys, columns, extract.record_recency())
-    target = extract.latest_rows(read_table(spark, tables_dir, "delivered_extract"), keys, columns, F.col("row_id"))
-    return extract.identity_check(source, target, keys, columns)
+    return extract.identity_check(*_source_and_delivery(spark, tables_dir), ACCOUNTS.keys, COPIED_COLUMNS)
+
+
+def extract_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell in which the delivered extract differs from the account records, with both values."""
+    return differences(*map(materialize, _source_and_delivery(spark, tables_dir)), ACCOUNTS.keys, COPIED_COLUMNS)
 
 
 def common_column_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,8 +63,7 @@ SELECT * FROM (
 WHERE cell IS NOT NULL
 """
 
-IDENTITY_CHECK = f"""
-WITH {_LATEST},
+_PAIRS = f"""{_LATEST},
 sources AS (
     SELECT acct_no, branch, [holder, product, status, value::VARCHAR] AS source FROM latest WHERE rec_type = 9000),
 targets AS (
@@ -72,16 +71,27 @@ targets AS (
     FROM delivered_extract WHERE acct_no IS NOT NULL AND branch IS NOT NULL GROUP BY ALL),
 pairs AS (
     SELECT *, source IS NOT NULL AND target IS NOT NULL AS is_pair
-    FROM sources FULL JOIN targets USING (acct_no, branch))
+    FROM sources FULL JOIN targets USING (acct_no, branch)),
+checked(column_name, i) AS (VALUES ('holder', 1), ('product', 2), ('status', 3), ('value', 4))"""
+
+IDENTITY_CHECK = f"""
+WITH {_PAIRS}
 SELECT column_name, count(*) FILTER (is_pair) AS compared,
        count(*) FILTER (is_pair AND source[i] IS DISTINCT FROM target[i]) AS mismatches,
        count(*) FILTER (is_pair AND source[i] IS NOT NULL AND target[i] IS NULL) AS nulled,
        count(source) - compared AS source_only, count(target) - compared AS target_only
-FROM (VALUES ('holder', 1), ('product', 2), ('status', 3), ('value', 4)) AS checked(column_name, i)
-LEFT JOIN pairs ON true
+FROM checked LEFT JOIN pairs ON true
 GROUP BY column_name
 """
 
+EXTRACT_DIFFERENCES = f"""
+WITH {_PAIRS}
+SELECT acct_no, branch, column_name,
+       CASE WHEN is_pair THEN 'changed' WHEN target IS NULL THEN 'source_only' ELSE 'target_only' END AS difference,
+       source[i] AS source_value, target[i] AS target_value
+FROM checked, pairs WHERE NOT is_pair OR source[i] IS DISTINCT FROM target[i]
+"""
+
 COMMON_COLUMN_TRANSFER = """
 SELECT acct_no, nullif(branch, '') AS branch, nullif(holder, '') AS holder, nullif(product, '') AS product,
        nullif(status, '') AS status, value
