@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 
 from feedtrace.functions.event_json import event_json, parse_event
 from feedtrace.operators.bundles import bundled_events, latest_copies
+from feedtrace.operators.edge_validity import edge_validity
 from feedtrace.operators.event_log import DATASET, START, job_runs, latest_versions, schema_versions
 from feedtrace.operators.events import OUTLINE, event_lines, outline
 from feedtrace.sinks.files import write_lines, write_parquet, write_report
 from feedtrace.sinks.lineage_server import RECEIPT, LineageServer, post_events
 from feedtrace.sinks.stored_table import UpsertTable
-from feedtrace.workspace import Snapshot
+from feedtrace.workspace import Snapshot, scratch_space
 
 
 def publish_events(events: DataFrame, output_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def load_bundles(bundles: DataFrame, output_dir: str) -> DataFrame:
     events are listed in ``rejected``, by load.
     """
     schema = bundled_events(bundles).drop("problem").schema
-    table = UpsertTable(bundles.sparkSession, f"{output_dir}/events", schema, ["event_id"])
+    table = UpsertTable(bundles.sparkSession, f"{output_dir}/events", schema, ["event_id"], lookup=["event_id"])
     load = table.next_load()
     new = bundles.join(table.read_sources(bundles.select("bundle_id").schema), "bundle_id", "anti")
     with Snapshot(bundled_events(new)) as events:
@@ -55,10 +56,16 @@ def save_run_history(events: DataFrame, output_dir: str) -> DataFrame:
     return write_parquet(job_runs(events), f"{output_dir}/runs")
 
 
+def save_edge_validity(events: DataFrame, output_dir: str) -> DataFrame:
+    """Work out from when until when each column edge held, save that table in ``edge_validity`` and return it."""
+    with scratch_space(events.sparkSession):
+        return write_parquet(edge_validity(events), f"{output_dir}/edge_validity")
+
+
 def upsert_catalog(events: DataFrame, output_dir: str) -> DataFrame:
     """Bring the ``catalog`` of current schemas up to date with some events, in any order, and return it."""
     versions = schema_versions(events)
-    table = UpsertTable(events.sparkSession, f"{output_dir}/catalog", versions.schema, DATASET)
+    table = UpsertTable(events.sparkSession, f"{output_dir}/catalog", versions.schema, DATASET, lookup=DATASET)
     table.upsert(versions, latest_versions, table.next_load())
     return table.read().select(*DATASET, "event_id", "event_time", "job_name", "first_seen", "fields")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedtrace.operators import event_log, lineage_graph
 from feedtrace.operators.events import outline, sorted_edges
 from feedtrace.plans import data_lineage, spec_lineage
-from feedtrace.plans.event_log import export_events, load_bundles, save_run_history, upsert_catalog
+from feedtrace.plans.event_log import export_events, load_bundles, save_edge_validity, save_run_history, upsert_catalog
 from feedtrace.sources.events import read_bundle_files
 from feedtrace.sources.tables import read_table
 from feedtrace.workspace import new_folder
@@ -63,6 +63,11 @@ def events_to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_log.column_edge_history(_events(spark, tables_dir))
 
 
+def column_lineage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From which event until which each column edge held."""
+    return save_edge_validity(_events(spark, tables_dir), new_folder(spark, "lineage-history"))
+
+
 def dataset_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which dataset feeds which, through which jobs."""
     return event_log.dataset_edge_history(_events(spark, tables_dir))

@@ -201,3 +201,26 @@ SELECT job_namespace, job_name, run_id, coalesce(event_type, if(started_at IS NU
        row_number() OVER (PARTITION BY job_namespace, job_name ORDER BY last_heard DESC, run_id DESC) = 1 AS is_latest
 FROM runs LEFT JOIN closings USING (job_namespace, job_name, run_id)
 """
+
+EDGE_VALIDITY = f"""
+WITH {_LOG},
+stated_versions AS (
+    SELECT node, event_id, event_time, d.column_lineage AS lineage FROM written WHERE lineage IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY node, event_id ORDER BY place DESC) = 1),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY node ORDER BY event_time, event_id) AS n FROM stated_versions),
+held AS (
+    SELECT DISTINCT node, n, event_id, event_time,
+           [i.namespace, i.name, i.field, entry.field, coalesce(entry.transformation_type, 'UNKNOWN')] AS edge
+    FROM (SELECT *, unnest(entry.input_fields) AS i
+          FROM (SELECT * EXCLUDE (lineage), unnest(lineage) AS entry FROM ordered))
+    WHERE list_count(edge) = 5),
+starts AS (SELECT a.* FROM held a ANTI JOIN held b ON a.node = b.node AND a.edge = b.edge AND a.n = b.n + 1),
+lapses AS (
+    SELECT * FROM (SELECT DISTINCT node, edge FROM held) JOIN (SELECT * EXCLUDE (lineage) FROM ordered) USING (node)
+    ANTI JOIN held USING (node, edge, n))
+SELECT s.edge[1] AS in_namespace, s.edge[2] AS in_dataset, s.edge[3] AS in_field, s.node[1] AS out_namespace,
+       s.node[2] AS out_dataset, s.edge[4] AS out_field, s.edge[5] AS transformation_type,
+       s.event_id AS from_event_id, s.event_time AS valid_from, arg_min(l.event_id, l.n) AS to_event_id,
+       min(l.event_time) AS valid_to
+FROM starts s LEFT JOIN lapses l ON s.node = l.node AND s.edge = l.edge AND s.n < l.n GROUP BY ALL
+"""

@@ -44,6 +44,7 @@ STATED_IN_SQL = {
     accounts.transpose_amounts: accounts_sql.TRANSPOSED_AMOUNTS,
     accounts.untranspose_extract: accounts_sql.UNTRANSPOSED_EXTRACT,
     accounts.identity_check: accounts_sql.IDENTITY_CHECK,
+    accounts.extract_differences: accounts_sql.EXTRACT_DIFFERENCES,
     accounts.common_column_transfer: accounts_sql.COMMON_COLUMN_TRANSFER,
     arrivals.list_feed_files: arrivals_sql.FEED_FILES,
     arrivals.classify_landed_files: arrivals_sql.CLASSIFIED_FILES,
@@ -53,6 +54,7 @@ STATED_IN_SQL = {
     arrivals.yesterday_check: arrivals_sql.YESTERDAY_CHECK,
     arrivals.missing_deliveries: arrivals_sql.MISSING_DELIVERIES,
     arrivals.stream_precheck: arrivals_sql.DELIVERY_COUNTS,
+    arrivals.stream_delivery_watch: arrivals_sql.DELIVERY_REPORTS,
     metrics.instant_vector: metrics_sql.INSTANT_VECTOR,
     metrics.select_series: metrics_sql.SERIES_SPANS,
     metrics.broker_health_dashboard: metrics_sql.BROKER_HEALTH,
@@ -70,6 +72,7 @@ STATED_IN_SQL = {
     metrics.stream_late_samples: metrics_sql.LATE_SAMPLES,
     topics.topic_replay: topics_sql.REPLAYED_MESSAGES,
     events.events_to_edges: events_sql.COLUMN_EDGE_HISTORY,
+    events.column_lineage_history: events_sql.EDGE_VALIDITY,
     events.dataset_edges: events_sql.DATASET_EDGE_HISTORY,
     events.dataset_catalog_upsert: events_sql.DATASET_CATALOG,
     events.dangling_inputs: events_sql.DANGLING_INPUTS,
