@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 from feedtrace.functions.stages import OUTPUT
 from feedtrace.functions.times import utc_now
 from feedtrace.operators.arrivals import classify, dated_outcome, feed_files
-from feedtrace.plans import accounts, arrivals, data_lineage, event_log, spec_lineage, transfers
+from feedtrace.operators.declared_columns import declare
+from feedtrace.operators.delivery_timeline import Schedule
+from feedtrace.operators.reconcile import differences
+from feedtrace.plans import accounts, arrivals, data_lineage, event_log, scrapes, spec_lineage, staging, transfers
 from feedtrace.queries.catalog import QUERIES
 from feedtrace.schemas import TABLES
 from feedtrace.session import build_session
-from feedtrace.sinks.files import protect_sources, write_parquet
+from feedtrace.sinks.files import protect_sources, write_parquet, write_report
 from feedtrace.sinks.lineage_server import LineageServer
 from feedtrace.sources.csv_files import read_csv, read_text_files
 from feedtrace.sources.events import read_bundle_files, read_events
-from feedtrace.sources.listings import list_landing_folders, read_feed_configs
+from feedtrace.sources.listings import list_landing_folders, read_feed_configs, read_inventory
 from feedtrace.sources.schema_docs import read_schema_docs
 from feedtrace.sources.specs import long_spec_rows, read_spec_folder
 from feedtrace.sources.streams import stream_table
 from feedtrace.streaming import metrics, topics
+from feedtrace.streaming.deliveries import DeliveryWatch
 from feedtrace.workspace import materialize, scratch_space
 
 # The options of the commands. Each command takes those that its function has as parameters.
@@ -44,6 +48,18 @@ OPTIONS = {
     "target_csv": {"help": "existing output as a CSV file with a header"},
     "config": {"help": "JSON file with a feed's arrival rules, or a folder of them"},
     "store": {"help": "what precedes a bucket name, such as s3:// or /mnt/landing"},
+    "inventory": {"help": "Parquet inventory report of the store, to be read instead of listing it"},
+    "notices": {"help": "Parquet folder of arrival notices"},
+    "first_due": {"help": "yyyy-MM-dd, the first date for which a delivery is owed", "type": date.fromisoformat},
+    "hours": {"help": "hours after its date begins at which a delivery is overdue", "type": float},
+    "until": {"help": "UTC time at which to stop, instead of running on", "type": datetime.fromisoformat},
+    "schema": {"help": "declared columns, such as 'id bigint, opened date'"},
+    "date_formats": {"help": "formats of dates that aren't ISO, such as opened=yyyyMMdd", "nargs": "+"},
+    "pages": {"help": "Parquet table of scraped pages: instance, job, ts, page"},
+    "original": {"help": "Parquet table with one row per key"},
+    "copy": {"help": "Parquet table that should equal the original"},
+    "keys": {"help": "key columns", "nargs": "+"},
+    "columns": {"help": "columns to compare, by default all others that both tables have", "nargs": "+"},
     "today": {"help": "yyyy-MM-dd, by default the current UTC date", "type": date.fromisoformat},
     "records": {"help": "Parquet table of records with a rec_type column"},
     "samples": {"help": "Parquet folder of metric samples"},
@@ -55,7 +71,10 @@ OPTIONS = {
     "every": {"help": "keep running with this pause, such as '60 seconds', instead of stopping when caught up"},
     "batch_size": {"help": "most bytes of files, or messages from Kafka, in one micro-batch", "type": int},
 }
-_INPUT_PATHS = "tables specs files source_csv target_csv config records samples events bundles".split()
+_INPUT_PATHS = [
+    *("tables", "specs", "files", "source_csv", "target_csv", "config", "inventory", "notices"),
+    *("records", "samples", "pages", "original", "copy", "events", "bundles"),
+]
 
 
 def _show_outcome(receipts: DataFrame) -> None:
@@ -129,27 +148,77 @@ def apply_spec(spark: SparkSession, specs: str, namespace: str, records: str, ou
     transfers.apply_spec(spark.read.parquet(records), spec, namespace, output, table_name=records)
 
 
-def check_arrivals(spark: SparkSession, config: str, store: str, output: str, today: date | None = None) -> None:
+def load_csv(
+    spark: SparkSession,
+    source_csv: str,
+    schema: str,
+    namespace: str,
+    output: str,
+    date_formats: list[str] | None = None,
+) -> None:
+    """Load a CSV extract of any size into a typed staging table, and set aside the records that don't fit."""
+    formats = dict(item.split("=", 1) for item in date_formats or [])
+    staging.load_csv(spark, source_csv, declare(schema, formats), output, namespace)
+
+
+def compare_tables(
+    spark: SparkSession, original: str, copy: str, keys: list[str], output: str, columns: list[str] | None = None
+) -> None:
+    """List every cell in which a copy of a table differs from the original."""
+    source, target = spark.read.parquet(original), spark.read.parquet(copy)
+    columns = columns or [name for name in source.columns if name in target.columns and name not in keys]
+    write_report(differences(source, target, keys, columns), f"{output}/differences", "Differing cells", write_parquet)
+
+
+def _landed_files(configs: DataFrame, store: str | None, inventory: str | None) -> DataFrame:
+    if (store is None) == (inventory is None):
+        raise SystemExit("Give either --store or --inventory.")
+    return read_inventory(configs.sparkSession, inventory) if inventory else list_landing_folders(configs, store)
+
+
+def check_arrivals(
+    spark: SparkSession,
+    config: str,
+    output: str,
+    store: str | None = None,
+    inventory: str | None = None,
+    today: date | None = None,
+) -> None:
     """Check landed files by name and date, and release the complete dates, oldest first."""
     today = today or utc_now().date()
     configs = read_feed_configs(spark, config)
-    listing = materialize(list_landing_folders(configs, store))
+    listing = _landed_files(configs, store, inventory)
     arrivals.release_complete_dates(configs, listing, today, output)
     dated_outcome(configs, classify(feed_files(configs, listing), today)).drop("errors").show()
 
 
-def gate_arrivals(spark: SparkSession, config: str, store: str) -> None:
+def gate_arrivals(spark: SparkSession, config: str, store: str | None = None, inventory: str | None = None) -> None:
     """Fail unless one feed's landing folder has the right number of files, all properly named."""
     configs = read_feed_configs(spark, config)
     feeds = configs.take(2)
     if len(feeds) != 1:
         raise SystemExit(f"{config} must describe exactly one feed.")
     try:
-        print(arrivals.require_complete_folder(configs, list_landing_folders(configs, store), feeds[0].feed_id))
+        print(arrivals.require_complete_folder(configs, _landed_files(configs, store, inventory), feeds[0].feed_id))
     except arrivals.ArrivalError as error:
         raise SystemExit(str(error)) from error
 
 
+def watch_deliveries(
+    spark: SparkSession,
+    config: str,
+    notices: str,
+    first_due: date,
+    hours: float,
+    output: str,
+    until: datetime | None = None,
+) -> None:
+    """Report deliveries as they become complete or overdue, from a growing folder of arrival notices."""
+    configs, stream = materialize(read_feed_configs(spark, config)), stream_table(spark, notices, "landed_files")
+    watch = DeliveryWatch(configs, stream, Schedule(first_due, timedelta(hours=hours)), output, until)
+    watch.keep_running(pause=timedelta(minutes=1)).groupBy("status").count().show()
+
+
 def _account_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLES["account_records"]).parquet(path)
 
@@ -186,6 +255,11 @@ def replay_topic(
     topics.replay_topic(spark, source, topic, output, every, batch_size=batch_size).result()
 
 
+def ingest_pages(spark: SparkSession, pages: str, output: str) -> None:
+    """Read the text pages of metric exporters into a table of samples that the panel queries can use."""
+    scrapes.ingest_pages(spark.read.parquet(pages), output)
+
+
 def traffic_panel(
     spark: SparkSession, samples: str, output: str, every: str | None = None, batch_size: int | None = None
 ) -> None:
@@ -204,14 +278,18 @@ COMMANDS: list[Callable[..., None]] = [
     transfer_pairs,
     map_staging,
     apply_spec,
+    load_csv,
+    compare_tables,
     check_arrivals,
     gate_arrivals,
+    watch_deliveries,
     build_extract,
     upsert_accounts,
     load_bundles,
     upsert_catalog,
     deliver_events,
     replay_topic,
+    ingest_pages,
     traffic_panel,
 ]
 
@@ -243,7 +321,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("feedtrace").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     if options.get("output"):
-        inputs = [options[name] for name in _INPUT_PATHS if name in options]
+        inputs = [options[name] for name in _INPUT_PATHS if options.get(name)]
         protect_sources(spark, options["output"], inputs + options.get("documents", []))
     with scratch_space(spark):
         command(spark, **options)
