@@ -38,7 +38,7 @@ def _gates(starts: DataFrame, steps: DataFrame, contents: DataFrame, hub_walks:
     ends = both_ends(steps).select("node", "leaves")
     ends = ends.union(starts.selectExpr("node", "false")).union(contents.selectExpr("node", "true"))
     walks = ends.groupBy("node").agg(F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS walks"))
-    nodes = Snapshot(walks, median=F.percentile_approx("walks", 0.5))
+    nodes = Snapshot(walks, median=F.zeroifnull(F.percentile_approx("walks", 0.5)))
     hubs = nodes.rows.where(F.col("walks") > max(hub_walks, _HUB_FACTOR * nodes.totals["median"])).select("node")
     between = steps.join(hubs.toDF("src"), "src", "anti").join(hubs.toDF("dst"), "dst", "anti")
     return materialize(hubs.union(cluster_entries(between, nodes.count // _NODES_PER_GATE)))
