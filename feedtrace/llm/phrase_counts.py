@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.llm import batches as arrays
+from feedtrace.llm.bundled_counts import BUNDLE, bundle, sum_bundles
 from feedtrace.workspace import Snapshot, materialize, stored_result
 
 # No phrase crosses one of the first; both kinds end a word.
@@ -34,10 +35,6 @@ _FOLDED = bytes.maketrans(_PIECE_ENDS + _BLANKS, b"\n" * len(_PIECE_ENDS) + b" "
 
 _PHRASES_PER_CELL = 4
 _BITS_PER_PHRASE = 5
-# A bucket gets as many phrases as so many bytes of text have, and there are enough buckets to even out the tasks.
-_BYTES_PER_BUCKET, _BUCKETS_PER_TASK = 2**21, 4
-# A very common phrase comes from every slice of the corpus, so a bucket is also summed on the way.
-_UNSUMMED_BATCHES = 64
 
 # Bloom filters in cells of 64 bits. A phrase is proposed if one of them has it and its parts are proposed.
 _Proposal = Sequence[Broadcast]
@@ -72,6 +69,13 @@ class _Words:
         words = self.words.take((starts[:, None] + np.arange(size)).ravel())
         return arrays.concatenated(words, np.arange(len(starts) + 1) * size).view(pa.string())
 
+    def distinct(self, starts: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct phrases at some starts, with their counts and hashes."""
+        coded = self.phrases(starts, size).dictionary_encode()
+        numbers, hashes = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.uint64)
+        hashes[numbers] = self.hashes(starts, size)
+        return coded.dictionary, np.bincount(numbers), hashes
+
     def among(self, filters: _Proposal, starts: np.ndarray, size: int) -> np.ndarray:
         """Those of ``starts`` whose phrase one of the filters has."""
         hashes = self.hashes(starts, size)
@@ -103,57 +107,22 @@ def _map_words(texts: DataFrame, work: Callable[[_Words], Iterator[dict]], schem
     return texts.select("lang", "text").mapInArrow(map_batches, f"lang string, {schema}")
 
 
-def _bundled_counts(words: _Words, starts: np.ndarray, size: int, n_buckets: int) -> dict:
-    """One row for each ``bucket`` of hashes, with its distinct phrases as the lines of a ``text``, and their counts."""
-    coded = words.phrases(starts, size).dictionary_encode()
-    numbers, buckets = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int32)
-    buckets[numbers] = _cell(words.hashes(starts, size), n_buckets)
-    order = np.argsort(buckets)
-    offsets = np.append(arrays.run_starts(buckets[order]), len(order))
-    return {
-        "bucket": buckets[order[offsets[:-1]]],
-        "text": pc.binary_join(arrays.as_lists(coded.dictionary.take(order), offsets), "\n"),
-        "counts": arrays.as_lists(np.bincount(numbers)[order], offsets),
-    }
-
-
-def _summed(tables: list[pa.Table]) -> pa.Table:
-    groups = pa.concat_tables(tables).group_by(["lang", "text"], use_threads=False)
-    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-
-
 def _count(texts: DataFrame, proposal: _Proposal | None, max_words: int, min_count: int) -> Snapshot:
-    """The frequent phrases up to the border, less those that the proposal reached before its last filter.
-
-    Most of the border occurs once, so a row for each phrase would fill the executors' hash tables for nothing. Phrases
-    travel in bundles instead, to buckets whose number grows with the texts, and each bucket is summed by itself.
-    """
-    earlier, n_bytes = proposal and proposal[:-1], texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_bytes // _BYTES_PER_BUCKET, _BUCKETS_PER_TASK * n_tasks)
+    """The frequent phrases up to the border, less those that the proposal reached before its last filter."""
+    earlier = proposal and proposal[:-1]
 
     def count(words: _Words) -> Iterator[dict]:
-        wanted = words.up_to_border(proposal, max_words)
+        wanted, found = words.up_to_border(proposal, max_words), []
         if earlier:
             counted = words.up_to_border(earlier, max_words)
             wanted = [np.setdiff1d(*starts, assume_unique=True) for starts in zip(wanted, counted)]
         else:
-            yield {"bucket": np.zeros(1, np.int32), "text": [""], "counts": [[len(words.words)]]}
-        yield from (_bundled_counts(words, starts, n, n_buckets) for n, starts in enumerate(wanted, 1) if len(starts))
-
-    def add_up(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = []
-        for batch in bundles:
-            phrases = pc.split_pattern(batch["text"], "\n")
-            langs = batch["lang"].take(pc.list_parent_indices(phrases))
-            tables.append(pa.table({"lang": langs, "text": phrases.flatten(), "count": batch["counts"].flatten()}))
-            if len(tables) > _UNSUMMED_BATCHES:
-                tables = [_summed(tables)]
-        totals = _summed(tables)
-        yield from totals.filter(pc.greater_equal(totals["count"], min_count)).to_batches()
-
-    bundles = _map_words(texts, count, "bucket int, text string, counts array<long>")
-    frequent = bundles.groupBy("bucket").applyInArrow(add_up, "lang string, text string, count long")
+            found.append((pa.array([""]), [len(words.words)], np.zeros(1, np.uint64)))
+        phrases, counts, hashes = zip(*found, *(words.distinct(starts, size) for size, starts in enumerate(wanted, 1)))
+        yield bundle(pa.concat_arrays(phrases), np.concatenate(counts), np.concatenate(hashes))
+
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    frequent = sum_bundles(_map_words(texts, count, BUNDLE), n_bytes, min_count)
     return Snapshot(frequent.withColumn("size", F.regexp_count("text", F.lit(" "))))
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from feedtrace.llm import phrase_counts, queries
+from feedtrace.llm import bundled_counts, phrase_counts, queries
 from feedtrace.llm.collocations import mine_collocations, rank_collocations
 from feedtrace.llm.phrase_counts import frequent_phrases
 from tests.llm.corpora import documents, prose, read_rows, rows_of
@@ -72,7 +72,8 @@ def test_counts_are_exact_whatever_is_proposed(spark, rows, monkeypatch, options
     assert len(calls) - 1 in passes
 
 
-def test_the_ranking_equals_brute_force(spark, rows):
+def test_the_ranking_equals_brute_force_when_buckets_are_divided(spark, rows, monkeypatch):
+    monkeypatch.setattr(bundled_counts, "_BYTES_PER_BUCKET", 1000)
     expected = brute_force(rows, min_count=5, top=60)
     assert rows_of(mine_collocations(documents(spark, rows, ", lang string"), top=60, min_count=5)) == expected
     assert {row[0] for row in expected} == {"en", "", "und", "xx"} and max(row[1] for row in expected) == 60
