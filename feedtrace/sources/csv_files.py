@@ -56,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = True, multi_lin
 def _listed_files(texts: DataFrame) -> DataFrame:
     """The URI of each file behind a DataFrame, straight from Spark's own listing."""
     spark, jvm = texts.sparkSession, texts.sparkSession._jvm
-    uris = jvm.java.util.Arrays.asList(texts._jdf.inputFiles())
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(texts._jdf.inputFiles())
     return DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
 
 

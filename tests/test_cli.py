@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+from datetime import date, datetime
 
 import pytest
 
 from feedtrace.cli import main
-from tests.support import assert_rows, saved_json, write_files
+from tests.support import assert_rows, saved_json, write_files, write_rows
 
 INPUTS = {
     "long/team/Account-9000-Staging.csv": "Column Name,Data Type\nACCT,int\n",
@@ -20,6 +21,7 @@ INPUTS = {
     "bare.json": json.dumps({"extra": [{"name": "TIER", "type": "char"}]}),
     "feed.json": json.dumps({"file_count": 1, "s3_path": "b/in/", "naming_conventions": {"F": r"F_(\d{4})_(\d{8})"}}),
     "store/b/in/F_9000_20250330": "",
+    "extract.csv": "id,opened\n1,20250330\n2,never\n",
 }
 
 
@@ -104,3 +106,21 @@ def test_the_gate_ends_with_its_message(run, tmp_path, capsys):
 def test_an_output_may_not_overlap_an_input(run):
     with pytest.raises(ValueError, match="overlaps"):
         run("flatten-documents --documents {inputs}/nested.json --output {inputs}")
+
+
+def test_an_extract_is_loaded_and_compared_with_its_original(spark, run, tmp_path):
+    loaded = ["--source-csv", f"{tmp_path}/in/extract.csv", "--namespace", "n", "--output", f"{tmp_path}/in/loaded"]
+    main(["load-csv", *loaded, "--schema", "id int, opened date", "--date-formats", "opened=yyyyMMdd"])
+    spark.createDataFrame([(1, date(2025, 3, 31))], "id int, opened date").write.parquet(f"{tmp_path}/in/original")
+    run("compare-tables --original {inputs}/original --copy {inputs}/loaded/staging --keys id --output {out}")
+    found = spark.read.parquet(f"{tmp_path}/out/differences")
+    assert_rows(found, [(1, "opened", "changed", "2025-03-31", "2025-03-30")])
+
+
+def test_deliveries_are_watched_until_a_given_time(spark, run, tmp_path):
+    notice = {"bucket": "b", "file_key": "in/F_9000_20250330", "landed_at": datetime(2025, 3, 29)}
+    write_rows(tmp_path / "in/notices/0.parquet", "landed_files", [notice])
+    period = "--first-due 2025-03-30 --hours 6 --until 2025-04-01"
+    run(f"watch-deliveries {period} --config {{inputs}}/feed.json --notices {{inputs}}/notices --output {{out}}")
+    reports = spark.read.parquet(f"{tmp_path}/out/reports").select("file_date", "status")
+    assert_rows(reports, [("20250330", "complete"), ("20250331", "overdue")])
