@@ -6,22 +6,26 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
+from feedtrace.llm import queries
 from feedtrace.workspace import materialize, shared_folder
 from tests.llm.corpora import documents, edited, prose, rows_of
 
 COLUMNS = ", lang string, source string, n_chars long"
 
 
-def stage_results(spark, rows: list[tuple]) -> list:
+def stage_results(spark, folder: Path, rows: list[tuple], stages: int = 5) -> list:
     results = [documents(spark, rows, COLUMNS)]
-    for _, stage in corpus_pipeline.STAGES:
-        results.append(materialize(stage(spark, results[-1], "unused")))
+    results[0].write.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:stages]:
+        results.append(materialize(stage(spark, results[-1], str(folder))))
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     return results[1:]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_rows):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_rows, tmp_path):
     rng = random.Random(11)
     footer, body, rewrapped = prose(rng, 12), prose(rng, 40), prose(rng, 120).split()
     planted = [
@@ -34,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_rows):
     ]
     rows = [(i, text, "xx", f"s{(i or 0) % 2}", len(text or "")) for i, text in odd_rows + planted]
     rows.append((506, prose(rng, 50), None, None, None))
-    identified, without_lines, distinct, mixed, encoded = stage_results(spark, rows)
+    identified, without_lines, distinct, mixed, encoded = stage_results(spark, tmp_path, rows)
 
     def planted_ids(result) -> list[int]:
         return sorted(row.doc_id for row in result.where("doc_id >= 500").collect())
@@ -46,25 +50,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_rows):
     assert distinct.where("doc_id BETWEEN 0 AND 19").count() == 20
     assert set(rows_of(mixed)) <= set(rows_of(distinct)) and max(rows_of(mixed).values()) == 2
     assert rows_of(encoded.where("is_lossless AND n_tokens > 0").select("doc_id")) == rows_of(mixed.select("doc_id"))
+    planned = queries.standard_mix(distinct).documents(distinct, "words_before").orderBy("words_before").collect()
+    assert sorted(encoded.select("position", "doc_id").collect()) == list(enumerate(row.doc_id for row in planned))
 
 
-def test_a_near_copy_with_edits_in_short_lines_is_gone_before_the_mix(spark):
+def test_near_copies_with_edited_or_rewritten_lines_are_gone_before_the_mix(spark, tmp_path):
     # The document and its edited copy are made up for the test.
     rng = random.Random(12)
     lines = [prose(rng, rng.randint(8, 14)) for _ in range(60)]
     copy = [edited(rng, line, 1) if number % 10 == 0 else line for number, line in enumerate(lines)]
-    texts = ["\n".join(lines), "\n".join(copy), *(prose(rng, 80) for _ in range(10))]
-    docs = documents(spark, [(i, text, "xx", "s0", len(text)) for i, text in enumerate(texts)], COLUMNS)
-    kept = {}
-    for name, stage in corpus_pipeline.STAGES[:3]:
-        docs = materialize(stage(spark, docs, "unused"))
-        kept[name] = {row.doc_id: row.text for row in docs.collect()}
-    assert kept["language_id"] == dict(enumerate(texts))
-    assert kept["minhash_dedup"] == {i: text for i, text in enumerate(texts) if i != 1}
+    rewritten = [*lines[:30], prose(rng, 12), *lines[31:]]
+    texts = [*map("\n".join, (lines, copy, rewritten)), *(prose(rng, 80) for _ in range(10))]
+    results = stage_results(spark, tmp_path, [(i, text, "xx", "s0", len(text)) for i, text in enumerate(texts)], 3)
+    identified, without_lines, distinct = ({row.doc_id: row.text for row in docs.collect()} for docs in results)
+    assert identified == dict(enumerate(texts)) and without_lines[2] == rewritten[30]
+    assert distinct == {i: text for i, text in enumerate(texts) if i not in (1, 2)}
 
 
-def test_an_empty_table_passes_every_stage(spark):
-    assert all(result.isEmpty() for result in stage_results(spark, []))
+def test_an_empty_table_passes_every_stage(spark, tmp_path):
+    assert all(result.isEmpty() for result in stage_results(spark, tmp_path, []))
 
 
 def test_the_command_saves_the_encoded_mix_and_leaves_no_working_data(spark, sample_dir, tmp_path):
@@ -75,3 +79,4 @@ def test_the_command_saves_the_encoded_mix_and_leaves_no_working_data(spark, sam
     result = spark.read.parquet(f"{tmp_path}/mix")
     times = Counter(row.doc_id for row in result.where("is_lossless").collect())
     assert times.total() == result.count() and len(times) > 100 and set(times.values()) == {1, 2}
+    assert pq.read_table(tmp_path / "mix")["position"].to_pylist() == list(range(times.total()))
