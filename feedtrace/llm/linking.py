@@ -4,6 +4,9 @@ In each pass a bucket picks pivots, compares them with its members of other grou
 once the rest of it is one group. The first pass has two pivots a bucket, which settle a crowd of near copies in linear
 work. Later passes take ever more pivots, from outside a bucket's largest group, so a bucket of any size ends after a
 few. Any two members end up compared or connected: the groups are those that comparing all pairs of each bucket gives.
+
+Pivots can't settle a crowd of near misses, which never merge. So the buckets that the first pass leaves crowded can be
+exchanged for finer ones that lose no link.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ Comparison = Callable[[Column, Column], Column]
 
 # How many times more pivots a bucket gets in each pass. It affects only the number of passes.
 _PIVOT_GROWTH = 256
+# A bucket that may still need more pivots than this after the first pass is crowded. It affects only the cost.
+_CROWD = 32
+_MEMBER = ["bucket", "node", "sketch", "standing", "leads", "earlier_buckets"]
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -30,41 +36,47 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return materialize(entries.join(sizes.hint("shuffle_hash"), "bucket"))
 
 
-def _with_pivots(members: DataFrame, quota: int) -> DataFrame:
-    """The members of unfinished buckets, with whether each ``is_pivot``.
+def _with_pivots(members: DataFrame, labels: DataFrame, quota: int) -> Snapshot:
+    """The members of unfinished buckets, with whether each ``is_pivot``, and the most pivots that are ``needed``.
 
-    Pivots are the member with most ``company`` in all its buckets, which in a crowd of variants is their original, one
-    member drawn by hash, and about ``quota`` from outside the largest group.
+    Pivots are the member of highest ``standing``, which in a crowd of variants is their original, one member drawn by
+    hash, and about ``quota`` of those that lead or of those outside the largest group, whichever are fewer.
     """
+    members = members.select(*_MEMBER).join(labels, "node")
     draw = F.pmod(F.xxhash64("node"), F.lit(2**52)) / 2**52
     groups = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("size"), F.max(F.struct("company", "node")).alias("centre"), F.min(draw).alias("least_draw")
+        F.count("*").alias("size"),
+        F.count_if("leads").alias("leaders"),
+        F.max(F.struct("standing", "node")).alias("centre"),
+        F.min(draw).alias("least_draw"),
     )
     buckets = groups.groupBy("bucket").agg(
         F.max("centre")["node"].alias("centre"),
         F.min("least_draw").alias("least_draw"),
         F.max(F.struct("size", "label"))["label"].alias("largest"),
-        (F.sum("size") - F.max("size")).alias("outsiders"),
+        F.sum("leaders").alias("leaders"),
+        F.least(F.sum("leaders"), F.sum("size") - F.max("size")).alias("needed"),
     )
-    is_in_quota = (F.col("label") != F.col("largest")) & (draw * F.col("outsiders") < quota)
+    is_in_quota = F.expr("IF(needed = leaders, leads, label != largest)") & (draw * F.col("needed") < quota)
     is_pivot = (F.col("node") == F.col("centre")) | (draw == F.col("least_draw")) | is_in_quota
-    return lookup_join(members, buckets.where("outsiders > 0"), ["bucket"]).select(
-        *members.columns, is_pivot.alias("is_pivot")
-    )
+    unfinished = lookup_join(members, buckets.where("needed > 0"), ["bucket"])
+    return Snapshot(unfinished.select(*members.columns, "needed", is_pivot.alias("is_pivot")), needed=F.max("needed"))
 
 
 def _candidates(members: DataFrame, may_be_alike: Comparison) -> DataFrame:
     """Each ``pivot`` with the nodes of other groups that share a bucket with it and that its sketch can't rule out.
 
-    Two nodes that share several buckets are left to the first of them, so no pair comes up twice.
+    Two nodes that share one of their ``earlier_buckets`` are left to that.
     """
     is_open = F.expr("one.label != other.label AND (one.node < other.node OR NOT other.is_pivot)")
+    is_open &= F.expr("one.leads OR other.leads")
     is_first_meeting = ~F.arrays_overlap("one.earlier_buckets", "other.earlier_buckets")
     return (
         members.alias("other")
         .join(members.where("is_pivot").alias("one"), "bucket")
         .where(is_open & may_be_alike(F.col("one.sketch"), F.col("other.sketch")) & is_first_meeting)
         .selectExpr("one.node AS pivot", "other.node", "one.label AS src", "other.label AS dst")
+        .distinct()
     )
 
 
@@ -75,25 +87,47 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(renamed.select("node", F.coalesce("merged", "label").alias("label")))
 
 
-def connect(members: DataFrame, items: DataFrame, may_be_alike: Comparison, are_alike: Comparison) -> DataFrame:
+def _without_crowds(members: DataFrame, items: DataFrame, regroup: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``members``, with the crowded buckets exchanged for those that ``regroup`` makes of their items."""
+    is_crowded = F.col("needed") > _CROWD
+    finer = regroup(items.join(members.where(is_crowded), "node", "semi")).join(items, "node")
+    finer = materialize(finer.withColumn("earlier_buckets", F.array().cast("array<long>")).select(*_MEMBER))
+    return members.where(~is_crowded).select(*_MEMBER).union(finer)
+
+
+def connect(
+    members: DataFrame,
+    items: DataFrame,
+    may_be_alike: Comparison,
+    are_alike: Comparison,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """A ``label`` for each ``node`` of ``items`` that is the same exactly within a connected group.
 
     ``members`` come from :func:`shared_buckets`. ``items`` gives each of their nodes a ``text`` and a short ``sketch``.
     Two nodes are linked if they share a bucket, their sketches ``may_be_alike`` and their texts ``are_alike``.
+
+    ``regroup`` gets the items of all crowded buckets and returns rows of ``bucket``, ``node``, ``standing`` and
+    ``leads``. Any two of them that are alike must share a new bucket in which at least one leads.
     """
     texts = items.select("node", "text")
+
+    def after_pass(current: DataFrame, labels: DataFrame) -> DataFrame:
+        pairs = lookup_join(_candidates(current, may_be_alike), texts, ["node"])
+        pairs = lookup_join(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"])
+        links = Snapshot(pairs.where(are_alike(F.col("pivot_text"), F.col("text"))).select("src", "dst"))
+        return _merged(labels, links.rows) if links.count else labels
+
     labels = items.select("node", F.col("node").alias("label"))
-    nodes = members.groupBy("node").agg(F.sum("size").alias("company"), F.collect_list("bucket").alias("buckets"))
+    nodes = members.groupBy("node").agg(F.sum("size").alias("standing"), F.collect_list("bucket").alias("buckets"))
     waiting = members.join(items.join(nodes, "node"), "node").selectExpr(
-        "bucket", "node", "sketch", "company", "filter(buckets, b -> b < bucket) AS earlier_buckets", "node AS label"
+        "*", "true AS leads", "filter(buckets, b -> b < bucket) AS earlier_buckets"
     )
     pivots = 1
-    while (current := Snapshot(_with_pivots(waiting, pivots - 1))).count:
-        pairs = lookup_join(_candidates(current.rows, may_be_alike), texts, ["node"])
-        pairs = lookup_join(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"])
-        links = Snapshot(pairs.where(are_alike(F.col("pivot_text"), F.col("text"))).select("src", "dst"))
-        if links.count:
-            labels = _merged(labels, links.rows)
-        waiting = current.rows.where("NOT is_pivot").drop("is_pivot", "label").join(labels, "node")
-        pivots *= _PIVOT_GROWTH
+    while (current := _with_pivots(waiting, labels, pivots - 1)).count:
+        if regroup and pivots > 1 and current.totals["needed"] > _CROWD:
+            waiting, regroup, pivots = _without_crowds(current.rows, items, regroup), None, 1
+        else:
+            labels = after_pass(current.rows, labels)
+            waiting, pivots = current.rows.where("NOT is_pivot"), pivots * _PIVOT_GROWTH
     return labels

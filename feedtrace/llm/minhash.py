@@ -8,7 +8,8 @@ the latest register, which for long documents is after one or two arrivals.
 
 Documents that agree on a band of registers are candidates, and a link needs the exact similarity of the whole texts.
 A lossless bitmap filter (Sandes et al., 2020) spares that work for nearly all candidates below the threshold. With the
-default bands, a pair at 0.8 is missed once in 15,000 times and one at 0.85 once in several million.
+default bands, a pair at 0.8 is missed once in 15,000 times and one at 0.85 once in several million. Where many
+documents agree on a band without being alike, their rarest passages take the place of the band.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from feedtrace.llm import batches as arrays
 from feedtrace.llm.frames import DOCUMENT_KEY, keyed_texts
 from feedtrace.llm.linking import connect, shared_buckets
+from feedtrace.llm.rare_passages import rare_passage_buckets
 from feedtrace.operators.skew import lookup_join
 from feedtrace.workspace import materialize, stored_result
 
@@ -187,7 +189,9 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, bands: int, b
     members = shared_buckets(distinct.select(F.explode("buckets").alias("bucket"), "node"))
     wanted = distinct.join(members, "node", "semi").select("node", "key.*")
     items = texts.join(wanted, DOCUMENT_KEY).distinct().withColumn("sketch", parity_sketches(shingle_words)("text"))
-    labels = connect(members, materialize(items), partial(may_reach, threshold), are_alike)
+    shingles_of = partial(weighted_shingles, size=shingle_words)
+    regroup = partial(rare_passage_buckets, shingles_of=shingles_of, threshold=threshold)
+    labels = connect(members, materialize(items), partial(may_reach, threshold), are_alike, regroup)
 
     labelled = distinct.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     groups = labelled.groupBy("label").agg(F.min("key").alias("first"), F.sum("copies").alias("size")).where("size > 1")

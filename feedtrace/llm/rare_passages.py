@@ -1,0 +1,85 @@
+"""Buckets for texts that have much in common without being alike, such as pages made from one template.
+
+This is a weighted prefix filter with positional bounds (Xiao et al., 2008). Shingles that occur in the same texts make
+a passage, and passages are ordered from the rarest on. Whatever two texts have before their first common passage is
+unshared. If the shares p and q of their weights are left from there on, their probability Jaccard similarity is at most
+1 / (1 / p + 1 / q - 1). A text enters a passage's bucket only if that bound can reach the threshold, so no link is
+lost, and a template makes no bucket among texts that have enough of their own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedtrace.llm import batches as arrays
+from feedtrace.operators.skew import lookup_join
+from feedtrace.workspace import materialize, stored_result
+
+# From texts to the distinct shingle hashes of each, and their weights.
+Shingler = Callable[[pa.Array], list[tuple[np.ndarray, np.ndarray]]]
+
+_POSTINGS = "shingle long, mark long, holders array<struct<node: long, weight: long>>"
+# Far more than rounding can take from a bound, so that the filter never decides a close case.
+_SLACK = 1e-9
+
+
+def _postings(items: DataFrame, shingles_of: Shingler) -> DataFrame:
+    """One row per slice of texts and ``shingle``, with its ``holders`` there and a ``mark`` that digests them."""
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in arrays.slices(batch, batch["text"])):
+            documents = shingles_of(rows["text"])
+            shingles, weights = map(np.concatenate, zip(*documents, strict=True))
+            order = np.argsort(shingles)
+            nodes = np.repeat(rows["node"].to_numpy(), [len(own) for own, _ in documents])[order]
+            starts = arrays.run_starts(shingles[order])
+            holders = pa.StructArray.from_arrays([nodes, weights[order]], ["node", "weight"])
+            yield pa.record_batch(
+                {
+                    "shingle": shingles[order[starts]].view(np.int64),
+                    "mark": np.bitwise_xor.reduceat(arrays.scramble(~nodes.view(np.uint64)), starts).view(np.int64),
+                    "holders": arrays.as_lists(holders, np.append(starts, len(order))),
+                }
+            )
+
+    return materialize(items.select("node", "text").mapInArrow(invert, _POSTINGS))
+
+
+def _passages(postings: DataFrame) -> DataFrame:
+    """Each ``node``'s shared passages, as ``bucket``: their ``n_texts``, ``n_shingles`` and ``weight`` in that node."""
+    passage = F.sum(F.size("holders")).alias("n_texts"), F.bit_xor("mark").alias("bucket")
+    shared = postings.groupBy("shingle").agg(*passage).where("n_texts > 1")
+    held = lookup_join(postings, shared, ["shingle"]).select("n_texts", "bucket", F.inline("holders"))
+    sizes = F.count("*").alias("n_shingles"), F.sum("weight").alias("weight")
+    return held.groupBy("node", "n_texts", "bucket").agg(*sizes)
+
+
+@stored_result
+def rare_passage_buckets(items: DataFrame, shingles_of: Shingler, threshold: float) -> DataFrame:
+    """Rows of ``bucket`` and ``node``. Two nodes that reach ``threshold`` share a bucket in which either ``leads``.
+
+    ``items`` have a ``node``, a ``text``, and a ``sketch`` with its ``total`` and ``distinct`` numbers of shingles. The
+    ``standing`` of a member is the share of its weight that it can have in common with the others.
+    """
+    onwards = Window.partitionBy("node").orderBy(F.desc("n_texts"), "bucket")
+    sizes = items.select("node", "sketch.total", "sketch.distinct")
+    placed = _passages(_postings(items, shingles_of)).join(sizes, "node")
+    measures = {
+        "standing": F.sum("weight").over(onwards) / F.col("total"),
+        "shingles_left": F.sum("n_shingles").over(onwards),
+        "repeated": 1 - F.col("distinct") / F.col("total"),
+    }
+    standing, least = F.col("standing"), threshold - _SLACK
+    prefixes = materialize(placed.withColumns(measures).where(standing >= least))
+    extremes = prefixes.groupBy("bucket").agg(
+        F.max("standing").alias("best"), F.max("repeated").alias("most_repeated"), F.min("total").alias("shortest")
+    )
+    # A partner shares each of the shingles that are left once, and beyond that no more than it repeats.
+    partner = F.expr("least(best, most_repeated + shingles_left / shortest)")
+    members = lookup_join(prefixes, extremes, ["bucket"]).where(1 / (1 / standing + 1 / partner - 1) >= least)
+    return members.select("bucket", "node", "standing", (1 / (2 / standing - 1) >= least).alias("leads"))

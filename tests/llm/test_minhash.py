@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from feedtrace.llm import minhash, queries
+from feedtrace.llm import linking, minhash, queries
+from feedtrace.llm.rare_passages import rare_passage_buckets
 from tests.llm.corpora import Document, documents, edited, least_connected, prose, read_rows, rows_of, words
 
 
@@ -83,6 +86,42 @@ def test_classes_equal_those_of_all_pairs(spark, odd_rows):
     assert rows_of(minhash.near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_rare_passages_bring_together_every_pair_that_is_alike(spark, threshold):
+    rng = random.Random(9)
+    phrases = [prose(rng, rng.randint(1, 9)) for _ in range(4)]
+    texts = [text for _, text in planted_rows()] + ["", " "]
+    texts += [f"{f'{rng.choice(phrases)} ' * rng.randint(1, 60)}{prose(rng, rng.randint(0, 12))}" for _ in range(120)]
+    items = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    items = items.withColumn("sketch", minhash.parity_sketches(5)("text"))
+    joined, led = defaultdict(set), defaultdict(set)
+    for row in rare_passage_buckets(items, partial(minhash.weighted_shingles, size=5), threshold).collect():
+        joined[row.node].add(row.bucket)
+        if row.leads:
+            led[row.node].add(row.bucket)
+    pairs = combinations(enumerate(map(shingles, texts)), 2)
+    links = [(a, b) for (a, left), (b, right) in pairs if similarity(left, right) >= threshold]
+    assert len(links) > 1000 and all(led[a] & joined[b] or led[b] & joined[a] for a, b in links)
+
+
+def test_doubling_a_crowd_of_near_misses_about_doubles_the_pairs_examined(spark, monkeypatch):
+    examined, candidates = Counter(), linking._candidates
+
+    def counted(members, may_be_alike):
+        meetings = members.groupBy("bucket").agg((F.count("*") * F.count_if("is_pivot")).alias("pairs"))
+        examined[size] += meetings.agg(F.sum("pairs")).first()[0]
+        return candidates(members, may_be_alike)
+
+    monkeypatch.setattr(linking, "_candidates", counted)
+    rng = random.Random(10)
+    template = prose(rng, 100)
+    for size in (1000, 2000):
+        rows = [(number, f"{template} own{number} {prose(rng, rng.randint(13, 20))}") for number in range(size)]
+        classes = minhash.near_duplicate_classes(documents(spark, [*rows, (size, f"{rows[7][1]} again")]))
+        assert rows_of(classes.where("NOT kept")) == Counter([(size, 7, False)])
+    assert examined[2000] < 2.3 * examined[1000] and examined[2000] < 64 * 2000
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     rng = random.Random(6)
     text, other = prose(rng, 200), prose(rng, 50)
