@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedtrace.llm import language_id, queries
@@ -52,6 +58,39 @@ def test_close_relatives_are_told_apart(spark, model):
     assert sum(row.lang_pred == row.lang and row.score > 0.5 for row in rows) >= 0.98 * len(rows)
 
 
+def plain_prediction(model: language_id.LanguageModel, text: str) -> dict:
+    """The n-grams, margins and votes of one text, one at a time."""
+    data = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    grams = [data[start : start + size] for size in range(1, 5) for start in range(len(data) - size + 1)]
+    counts = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 18 for gram in grams)
+    features = {place: math.sqrt(count / len(grams)) for place, count in counts.items()}
+    margins = (sum(float(weights[place]) * value for place, value in features.items()) for weights in model.weights)
+    family, family_margin = max(zip(model.families, margins), key=lambda contest: contest[1])
+    against = {language: [math.inf] for relatives in model.families for language in relatives}
+    for (one, other), margin in zip((pair for own in model.families for pair in combinations(own, 2)), margins):
+        against[one].append(margin)
+        against[other].append(-margin)
+    winner = max(family, key=lambda language: (sum(m > 0 for m in against[language]), min(against[language])))
+    score = math.prod(1 / (1 + math.exp(-4 * margin)) for margin in (family_margin, min(against[winner])))
+    return {"lang_pred": winner, "score": pytest.approx(score, abs=1e-4)}
+
+
+def test_predictions_equal_those_of_a_plain_version(model):
+    texts = [text for _, text, _ in labelled_rows(4, 10)] + ["x", "EN, er -- og 12 ØJ!", " la\tos  жа "]
+    assert model.predict(pa.array(texts)).to_pylist() == [plain_prediction(model, text) for text in texts]
+
+
+def test_tied_votes_go_by_the_narrowest_margin_and_then_to_the_first_label():
+    winners = {}
+    for leanings in product([-0.2, -0.1, 0, 0.1], repeat=3):
+        weights = np.outer([0.1, 0.1, *leanings], np.ones(2**14)).astype(np.float32)
+        tied = language_id.LanguageModel([["da", "nb", "sv"], ["xx"]], weights)
+        (found,) = tied.predict(pa.array(["en er"])).to_pylist()
+        assert found == plain_prediction(tied, "en er")
+        winners[leanings] = found["lang_pred"]
+    assert (winners[0, 0, 0], winners[0.1, -0.1, 0.1], winners[0.1, -0.2, 0.1]) == ("da", "da", "nb")
+
+
 def test_training_does_not_depend_on_row_order(spark, training_rows, model):
     again = language_id.train(documents(spark, reversed(training_rows), LANG), max_rows=240)
     assert again.weights.tobytes() == model.weights.tobytes()

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedtrace.llm import queries
 from feedtrace.llm.mixing import plan_mix
@@ -73,6 +74,38 @@ def test_the_mix_is_in_order_of_virtual_finish_time(spark):
     assert hot_ids != sorted(hot_ids)
 
 
+def fair_queue(queues: dict, sizes: dict, targets: dict) -> list[tuple[int, int]]:
+    """Serve the source whose next document would finish first, until the budget is spent: each id and its start."""
+    served, taken = Counter(), []
+    while waiting := sorted((source for source in queues if queues[source]), key=lambda name: (name is None, name)):
+        source = min(waiting, key=lambda name: (served[name] + sizes[queues[name][0]]) / targets[name])
+        doc_id = queues[source].pop(0)
+        if served.total() + sizes[doc_id] / 2 > 1.5 * sum(sizes.values()):
+            break
+        taken.append((doc_id, served.total()))
+        served[source] += sizes[doc_id]
+    return taken
+
+
+def test_the_mix_equals_a_plain_fair_queue(spark):
+    rows = skewed_rows()
+    mix = queries.standard_mix(documents(spark, rows, SOURCE))
+    sizes, sources = {i: len(words(text)) for i, text, _ in rows}, {i: source for i, _, source in rows}
+    draws = mix.entries.select("entry.doc_id", *(F.xxhash64(F.lit(0), F.lit(n), "entry") for n in (1, 2))).collect()
+    queues = {source: [] for source in sources.values()}
+    for _, _, doc_id in sorted((epoch, row[epoch], row.doc_id) for row in draws for epoch in (1, 2)):
+        if sizes[doc_id]:
+            queues[sources[doc_id]].append(doc_id)
+    usage = mix.usage().collect()
+    targets = {sources[row.doc_id]: row.target for row in usage}
+    assert targets == pytest.approx(expected_targets(rows))
+
+    expected = fair_queue(queues, sizes, targets)
+    assert rows_of(mix.schedule.select("entry.doc_id", "start")) == Counter(expected)
+    times = Counter(doc_id for doc_id, _ in expected)
+    assert {row.doc_id: row.taken for row in usage} == {doc_id: times[doc_id] * size for doc_id, size in sizes.items()}
+
+
 def test_odd_rows_are_all_taken_when_the_budget_exceeds_the_epochs(spark, odd_rows):
     rows = [(doc_id, text, None if doc_id is None else f"s{doc_id % 3}") for doc_id, text in odd_rows]
     docs = documents(spark, rows, SOURCE)
