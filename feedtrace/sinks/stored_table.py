@@ -6,14 +6,14 @@ batch ids as load numbers.
 
 An index lists the few parts that make up each bucket. When a bucket has too many, or has gone quiet, the load also
 writes them merged to ``<folder>/_merged/load=N``. Neither a load nor a read thus costs more as loads pile up. A table
-has one writer at a time, and no rows are ever deleted from it.
+has one writer at a time, and no rows are ever deleted from it. :func:`superseded_parts` names what merges replaced.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from posixpath import dirname
 from typing import NamedTuple
 
@@ -70,13 +70,17 @@ class _Index(NamedTuple):
     parts: _Parts
 
 
+def _read_index_file(spark: SparkSession, folder: str, file_no: int) -> _Index:
+    saved = json.loads(Location(spark, f"{folder}/_index/{file_no}.json").read_text())
+    parts = {int(bucket): [_Part(*part) for part in own] for bucket, own in saved["parts"].items()}
+    return _Index(saved["latest"], file_no, _Extent(*saved["extent"]), parts)
+
+
 def _read_index(spark: SparkSession, folder: str) -> _Index:
     for group in sorted(map(int, Location(spark, f"{folder}/_loads").child_names()), reverse=True):
         if markers := Location(spark, f"{folder}/_loads/{group}").child_names():
-            latest, file_no = max(tuple(map(int, marker.split("-"))) for marker in markers)
-            saved = json.loads(Location(spark, f"{folder}/_index/{file_no}.json").read_text())
-            parts = {int(bucket): [_Part(*part) for part in own] for bucket, own in saved["parts"].items()}
-            return _Index(latest, file_no, _Extent(*saved["extent"]), parts)
+            _, file_no = max(tuple(map(int, marker.split("-"))) for marker in markers)
+            return _read_index_file(spark, folder, file_no)
     return _Index(-1, -1, _Extent([], None, None), {})
 
 
@@ -85,6 +89,28 @@ def _commit_index(spark: SparkSession, folder: str, index: _Index) -> None:
     Location(spark, f"{folder}/_loads/{index.latest // _MARKERS_PER_FOLDER}/{index.latest}-{index.file_no}").touch()
 
 
+def superseded_parts(spark: SparkSession, folder: str, versions: int = _INDEX_FILES - 1) -> Iterator[str]:
+    """The folders of a table's parts that none of its latest ``versions`` reads, for the table's owner to remove.
+
+    Nothing is deleted here. A load that isn't finished is never listed, and a folder without a table gives nothing.
+    Once the parts are removed, the table must be read through :class:`StoredTable` and not as plain Parquet.
+    """
+    if not 0 < versions < _INDEX_FILES:
+        raise ValueError(f"From 1 to {_INDEX_FILES - 1} versions can be kept.")
+    current, saved = _read_index(spark, folder), Location(spark, f"{folder}/_index").child_names()
+    earlier = [(current.file_no - age) % _INDEX_FILES for age in range(1, versions)]
+    needed = set()
+    for index in [current, *(_read_index_file(spark, folder, no) for no in earlier if f"{no}.json" in saved)]:
+        needed |= {f"{part.folder}/{_BUCKET}={bucket}" for bucket, own in index.parts.items() for part in own}
+        needed |= {f"{_Part(index.latest, 1).folder}/{_BUCKET}={bucket}" for bucket in index.extent.buckets}
+    for area in ("", "_merged/"):
+        for load in Location(spark, f"{folder}/{area}").child_names():
+            if load.startswith("load=") and int(load.removeprefix("load=")) <= current.latest:
+                names = Location(spark, f"{folder}/{area}{load}").child_names()
+                parts = (f"{area}{load}/{name}" for name in names if name.startswith(f"{_BUCKET}="))
+                yield from (f"{folder}/{part}" for part in parts if part not in needed)
+
+
 def hash_period(column: str, buckets: int = 16) -> Column:
     """A ``period`` for rows that have no time of their own."""
     return F.pmod(F.xxhash64(column), F.lit(buckets))

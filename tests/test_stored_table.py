@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from collections import defaultdict
 from functools import partial
 from itertools import pairwise
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedtrace.sinks.stored_table import StoredTable, UpsertTable
+from feedtrace.sinks.stored_table import StoredTable, UpsertTable, superseded_parts
 from tests.support import Stop, assert_rows, stop_before_commit
 
 SCHEMA = "key bigint, total bigint"
@@ -51,6 +52,28 @@ def test_readers_combine_a_bounded_number_of_parts(spark, tmp_path):
     assert parts_read(table.read()) == {0: {3, 4}}
 
 
+def test_a_table_reads_and_loads_the_same_without_its_superseded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "max_parts", 1)
+    folder = str(tmp_path)
+    reopen = partial(UpsertTable, spark, folder, StructType.fromDDL(SCHEMA), ["key"])
+    loads = [spark.sql(f"VALUES (-1L, {number}L), ({number}L, 1L) AS batch(key, total)") for number in range(4)]
+    assert not list(superseded_parts(spark, folder))
+    for number in range(3):
+        reopen().write(loads[number], number)
+    with stop_before_commit(), pytest.raises(Stop):
+        reopen().write(loads[3], 3)
+
+    assert not list(superseded_parts(spark, folder))
+    assert list(superseded_parts(spark, folder, versions=2)) == [f"{folder}/load=0/period_bucket=0"]
+    spent = sorted(superseded_parts(spark, folder, versions=1))
+    assert spent == [f"{folder}/{load}/period_bucket=0" for load in ("_merged/load=1", "load=0", "load=1")]
+    for part in spent:
+        shutil.rmtree(part)
+    assert_rows(reopen().read_latest(), [(-1, 2), (2, 1)])
+    reopen().write(loads[3], 3)
+    assert_rows(reopen().read(), [(-1, 3), *((number, 1) for number in range(4))])
+
+
 def test_only_the_buckets_of_the_new_rows_are_searched(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], F.col("key"), bucket_size=10)
     for number, keys in enumerate([[-5, 1, 1], [10, 12], [], [20, 21], [11, 12]]):
