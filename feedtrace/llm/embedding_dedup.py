@@ -7,13 +7,15 @@ the product of the two suffix norms, and a vector drops out once that bound show
 
 No link is lost and none is listed: equal vectors are compared once, and a task reports only how many links each vector
 has and one edge towards the root of its local group. Where vectors spread evenly over all directions, the first axis
-separates few of them and the work is quadratic, as in any exact method.
+separates few of them and the arithmetic is quadratic, as in any exact method. A vector is then shuffled once for each
+tile, so there are only as many tiles as it takes to keep the cores busy and to fit two of them into a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtrace.llm.batches import offsets_of
-from feedtrace.llm.vectors import BLOCK_COMPONENTS, as_matrix, is_finite_vector
+from feedtrace.llm.vectors import as_matrix, is_finite_vector
 from feedtrace.operators.components import connected_components
 from feedtrace.operators.skew import lookup_join
 from feedtrace.workspace import Snapshot, materialize, stored_result
 
+# The most components in a tile: 65,536 vectors of 64 dimensions. A task needs about 300 MB for two such tiles.
+_TILE_COMPONENTS = 2**22
+_TILE_PAIRS_PER_CORE = 2
 # The first axis, from -1 to 1, is cut into this many strips.
 _STRIPS = 256
 # The bound is tested after each of this many stretches of dimensions.
@@ -60,6 +65,11 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(matrix).eigenvectors[:, ::-1].copy()
 
 
+def _tile_rows(n_vectors: int, most_rows: int, cores: int) -> int:
+    """The largest tile that fits a task and still leaves pairs of tiles for every core."""
+    return max(min(ceil(n_vectors / isqrt(2 * _TILE_PAIRS_PER_CORE * cores)), most_rows), 1)
+
+
 def _dealt_to_tile_pairs(vectors: DataFrame, first_axis: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
     """Each vector once for every pair of tiles (``low``, ``high``) in which it could meet a partner."""
 
@@ -134,13 +144,13 @@ def _compare_tiles(tiles: pa.Table, axes: np.ndarray, threshold: float) -> pa.Ta
 
 
 @stored_result
-def link_embeddings(vectors: DataFrame, threshold: float = 0.95, tile_components: int = BLOCK_COMPONENTS) -> DataFrame:
+def link_embeddings(vectors: DataFrame, threshold: float = 0.95, tile_components: int = _TILE_COMPONENTS) -> DataFrame:
     """Link all rows whose cosine, in double precision, is ``threshold`` or more, and return one row for each row.
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest ``vec_id`` that links lead to,
     and ``kept`` says whether that is the row's own. A row with a null id, a null or zero vector, or a null or
     non-finite component links with nothing and is kept. Shorter vectors are padded with zeros. Repeated rows link with
-    each other.
+    each other. ``tile_components`` bounds a task's memory, and affects only the cost.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -151,9 +161,10 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, tile_components
     distinct = Snapshot(equal.withColumn("node", F.monotonically_increasing_id()), width=F.max(F.size("embedding")))
     width = distinct.totals["width"] or 1
 
-    axes = _principal_axes(distinct.rows, width)
+    axes, cores = _principal_axes(distinct.rows, width), vectors.sparkSession.sparkContext.defaultParallelism
+    tile_rows = _tile_rows(distinct.count, tile_components // width, cores)
     found = materialize(
-        _dealt_to_tile_pairs(distinct.rows, axes[:, 0], threshold, max(tile_components // width, 1))
+        _dealt_to_tile_pairs(distinct.rows, axes[:, 0], threshold, tile_rows)
         .groupBy("low", "high")
         .applyInArrow(lambda tiles: _compare_tiles(tiles, axes, threshold), "node long, links long, root long")
     )

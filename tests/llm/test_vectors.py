@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feedtrace.llm import queries
+from feedtrace.llm import embedding_dedup, queries
 from feedtrace.llm.embedding_dedup import link_embeddings
 from feedtrace.llm.queries_sql import EMBEDDING_COMPONENTS, TOP_INNER_PRODUCTS
 from feedtrace.llm.top_k import top_inner_products
@@ -66,6 +66,11 @@ def test_links_and_components_equal_brute_force(spark, threshold, tile_rows):
     assert rows_of(found) == brute_force_links(rows, threshold)
 
 
+def test_more_vectors_get_larger_tiles_rather_than_more_until_a_task_is_full():
+    sizes = [embedding_dedup._tile_rows(count, most_rows=65_536, cores=6) for count in (0, 10_000, 250_000, 10**9)]
+    assert sizes == [1, 2500, 62_500, 65_536]
+
+
 def test_a_cosine_exactly_at_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0]), (2, [4.0, 3.0]), (3, [4.0, -3.000001])]
     assert rows_of(link_embeddings(embeddings(spark, rows), 0.8)) == Counter(
