@@ -23,6 +23,7 @@ from feedtrace.schemas import TABLES
 from feedtrace.session import build_session
 from feedtrace.sinks.files import protect_sources, write_parquet, write_report
 from feedtrace.sinks.lineage_server import LineageServer
+from feedtrace.sinks.stored_table import superseded_parts
 from feedtrace.sources.csv_files import read_csv, read_text_files
 from feedtrace.sources.events import read_bundle_files, read_events
 from feedtrace.sources.listings import list_landing_folders, read_feed_configs, read_inventory
@@ -67,6 +68,7 @@ OPTIONS = {
     "bundles": {"help": "file or folder of JSON objects that map labels to lineage events"},
     "server": {"help": "URL of a lineage server"},
     "source": {"help": "Parquet folder of topic messages, or kafka://host:port"},
+    "table": {"help": "folder of a table that a job keeps up to date"},
     "topic": {"help": "topic to consume"},
     "every": {"help": "keep running with this pause, such as '60 seconds', instead of stopping when caught up"},
     "batch_size": {"help": "most bytes of files, or messages from Kafka, in one micro-batch", "type": int},
@@ -267,6 +269,12 @@ def traffic_panel(
     metrics.maintain_traffic_panel(stream_table(spark, samples, "metric_samples", batch_size), output, every).result()
 
 
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """Print the folders of a table's parts that merges have replaced. Nothing is deleted."""
+    for folder in superseded_parts(spark, table):
+        print(folder)
+
+
 COMMANDS: list[Callable[..., None]] = [
     query,
     publish_lineage,
@@ -291,6 +299,7 @@ COMMANDS: list[Callable[..., None]] = [
     replay_topic,
     ingest_pages,
     traffic_panel,
+    list_superseded,
 ]
 
 

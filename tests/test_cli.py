@@ -103,6 +103,12 @@ def test_the_gate_ends_with_its_message(run, tmp_path, capsys):
         run(line)
 
 
+def test_a_folder_without_a_finished_load_has_nothing_superseded(spark, tmp_path, capsys):
+    (tmp_path / "load=0/period_bucket=0").mkdir(parents=True)
+    main(["list-superseded", "--table", str(tmp_path)])
+    assert capsys.readouterr().out == ""
+
+
 def test_an_output_may_not_overlap_an_input(run):
     with pytest.raises(ValueError, match="overlaps"):
         run("flatten-documents --documents {inputs}/nested.json --output {inputs}")
