@@ -47,11 +47,12 @@ def load_csv(
     """Load a CSV file of any size into ``staging`` with the declared ``columns``, and save that lineage in ``events``.
 
     A record that doesn't fit goes to ``rejected`` and holds back no other. It is kept there whole, with its ``line``,
-    its ``problem``, the ``bad_column`` and ``bad_cell``, and the cells that do fit as ``row``.
+    its ``problem``, the ``bad_column`` and ``bad_cell``, and the cells that do fit as ``row``. That includes a line
+    whose quote has no partner, such as a record that was cut off within a cell.
     """
     protect_sources(spark, output_dir, [path])
     with scratch_space(spark):
-        found, has_problem = read_records(spark, path), F.col("problem").isNotNull()
+        found, has_problem = read_records(spark, path, strict=False), F.col("problem").isNotNull()
         typed = typed_records(found.records, found.header, columns)
         typed = materialize(typed.withColumn("record", F.when(has_problem, F.col("record"))))
         staging, rejected = run_together(

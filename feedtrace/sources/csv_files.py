@@ -5,17 +5,13 @@ A collection is a DataFrame with one row per file and the file's text in ``body`
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtrace.functions.arrays import computed_once
 from feedtrace.functions.csv_text import has_header, header_of, join_cells, split_cells, split_records
-from feedtrace.sources.csv_records import QuotingError, read_records
-
-log = logging.getLogger(__name__)
+from feedtrace.sources.csv_records import read_records
 
 # RFC 4180: quotes are doubled, a backslash is ordinary, and padding is content.
 CSV_DIALECT = {
@@ -37,14 +33,10 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = True, multi_lin
     """Read CSV with a header, as text or with inferred types, which take an extra pass.
 
     Cells may hold line breaks, and many tasks share a file all the same. ``multi_line=False`` promises that they don't,
-    and spares the search for where records end. A file with an unpaired quote is left to Spark's one-task reader.
+    and spares the search for where records end. A line with an unpaired quote is a row of its own, and is logged.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, inferSchema=infer_types)
-    try:
-        found = read_records(spark, path) if multi_line else None
-    except QuotingError as error:
-        log.warning("%s Each file is read by a single task.", error)
-        found = None
+    found = read_records(spark, path, strict=False) if multi_line else None
     if not (found and found.header):
         return reader.csv(path)
     header = spark.range(1, numPartitions=1).select(join_cells(F.lit(found.header)).alias("record"))

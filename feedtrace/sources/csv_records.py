@@ -4,21 +4,27 @@ Whether a line break ends a record depends on every quote before it, which is wh
 Here each task reads the lines of a byte range and counts those with an odd number of quotes. A prefix sum over the
 ranges then tells every line whether it starts inside a quoted cell. Only the lines of records that span several are
 shuffled, to be joined again.
+
+One quote without a partner would turn that count inside out for the rest of the file. Such lines are found by a second
+prefix scan, over the counted lines alone, and taken out of the count, so a dirty file is shared like a clean one.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtrace.functions.csv_text import closes_quote, opens_quote, split_cells
 from feedtrace.operators.skew import lookup_join, with_running_totals
-from feedtrace.workspace import materialize
+from feedtrace.workspace import Snapshot, materialize
+
+log = logging.getLogger(__name__)
 
 _RANGE = ["file", "range_start"]
 
@@ -64,27 +70,69 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     summed = with_running_totals(ranges, ["file"], ["range_start"], all_lines=F.col("lines"), all_turns=F.col("turns"))
     shifts = ["all_lines - lines - line_0 AS lines_off", "all_turns - turns - turn_0 AS turns_off"]
     return lookup_join(local, materialize(summed.selectExpr(*_RANGE, *shifts)), _RANGE).selectExpr(
-        "file", "line + lines_off + 1 AS line", "text", "opens", "closes", "turns + turns_off AS turns"
+        *_RANGE, "line + lines_off + 1 AS line", "text", "opens", "closes", "turns + turns_off AS turns"
     )
 
 
-def _require_paired_quotes(lines: DataFrame) -> None:
-    """Lines must open and close in turn. After one that doesn't, every record would be cut in the wrong place."""
+def _are_paired(lines: DataFrame) -> bool:
+    """Whether lines open and close in turn. After one that doesn't, every record would be cut in the wrong place."""
     spans = lines.where("opens OR closes").groupBy("file", F.expr("turns DIV 2"))
-    spans = spans.agg(F.min("line").alias("line"), F.expr("count_if(IF(turns % 2 = 0, opens, closes)) AS fitting"))
-    if stray := spans.where("fitting < 2").orderBy("file", "line").first():
-        raise QuotingError(f"A quote in line {stray.line} of {stray.file} has no partner.")
+    return spans.agg(F.expr("count_if(IF(turns % 2 = 0, opens, closes)) AS fitting")).where("fitting < 2").isEmpty()
+
 
+def _unpaired(lines: DataFrame) -> DataFrame:
+    """The range and ``line`` of each line that closes when no cell is open, or opens one that the next doesn't close.
 
-def read_records(spark: SparkSession, path: str) -> CsvRecords:
+    A line that can do only one of the two settles whether a cell is open after it, whatever came before. It starts a
+    stretch, whose other lines can do both and so pair up among themselves. What remains is to match the cell that a
+    stretch leaves open with the line that starts the next.
+    """
+    turning = lines.where("opens OR closes").select(*_RANGE, "line", "opens", "closes")
+    numbered = with_running_totals(turning, ["file"], ["line"], stretch=F.expr("int(opens <> closes)"))
+    place = F.struct("line", "range_start")
+    stretches = numbered.groupBy("file", "stretch").agg(
+        F.min(F.when(~F.col("opens"), place)).alias("closing"),
+        F.when(F.count_if("opens") % 2 == 1, F.max(place)).alias("opening"),
+    )
+    ends = stretches.selectExpr("file", "stack(2, stretch, closing, stretch + 1, opening) AS (border, place)")
+    borders = ends.groupBy("file", "border").agg(F.min("place").alias("place"), F.count("place").alias("ends"))
+    return borders.where("ends = 1").select("file", "place.*")
+
+
+def _passing_over(lines: DataFrame, strays: DataFrame) -> DataFrame:
+    """``lines`` of which the ``strays`` neither open nor close. Only the byte ranges that hold one are shuffled."""
+    counts = strays.groupBy(*_RANGE).agg(F.count("*").alias("strays"))
+    ranges = lines.select(*_RANGE).distinct().join(counts, _RANGE, "left").fillna({"strays": 0})
+    ranges = materialize(with_running_totals(ranges, ["file"], ["range_start"], all_strays=F.col("strays")))
+    shifted = lookup_join(lines, ranges, _RANGE).withColumn("turns", F.expr("turns - all_strays"))
+    marked = shifted.where("strays > 0").join(strays.withColumn("mark", F.lit(True)), [*_RANGE, "line"], "left")
+    from_here = Window.partitionBy(*_RANGE).orderBy(F.desc("line")).rowsBetween(Window.unboundedPreceding, 0)
+    flags = {name: F.col(name) & F.col("mark").isNull() for name in ("opens", "closes")}
+    recounted = marked.withColumns({"turns": F.col("turns") + F.count("mark").over(from_here), **flags})
+    return shifted.where("strays = 0").select(lines.columns).union(materialize(recounted.select(lines.columns)))
+
+
+def _with_paired_quotes(lines: DataFrame, strict: bool) -> DataFrame:
+    if _are_paired(lines):
+        return lines
+    strays = Snapshot(_unpaired(lines))
+    first = strays.rows.orderBy("file", "line").first()
+    message = f"A quote in line {first.line} of {first.file} has no partner."
+    if strict:
+        raise QuotingError(message)
+    log.warning("%s Lines like it, %d in all, are read as records of their own.", message, strays.count)
+    return _passing_over(lines, strays.rows)
+
+
+def read_records(spark: SparkSession, path: str, strict: bool = True) -> CsvRecords:
     """Split a UTF-8 file, or a folder of files with one header, into records.
 
     Lines end with LF or CRLF, and either is kept as it is within quotes. A byte-order mark and empty lines between
-    records are skipped. A stray quote that can neither open nor close a cell stays within its line; one that can, but
-    has no partner, is a :class:`QuotingError`.
+    records are skipped. A stray quote that can neither open nor close a cell stays within its line. One that can, but
+    has no partner, is a :class:`QuotingError` if ``strict``; otherwise its line is a record of its own. Two stray
+    quotes that fit each other can't be told from a quoted cell, and make one record of all lines between them.
     """
-    lines = _lines(spark, path)
-    _require_paired_quotes(lines)
+    lines = _with_paired_quotes(_lines(spark, path), strict)
     is_part = F.expr("opens OR closes OR turns % 2 = 1")
     parts = lines.where(is_part).groupBy("file", F.expr("turns DIV 2"))
     joined = parts.agg(F.sort_array(F.collect_list(F.struct("line", "text"))).alias("parts"))

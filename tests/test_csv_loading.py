@@ -61,7 +61,45 @@ def test_an_unpaired_quote_is_reported_rather_than_guessed_at(spark, tmp_path, c
     with pytest.raises(QuotingError, match="line 4 of"):
         read_records(spark, path)
     assert_rows(read_csv(spark, path), [(1, "x\ny"), (2, '5"'), (3, "z")])
-    assert "single task" in caplog.text
+    assert "line 4 of" in caplog.text and "1 in all" in caplog.text
+
+
+def records_in_one_pass(lines: list[tuple[str, bool, bool]]) -> list[tuple[int, str]]:
+    """The first line and text of each record, from lines and whether each can open and can close a quoted cell."""
+    records, start = [], 0
+    while start < len(lines):
+        partner = next((at for at in range(start + 1, len(lines)) if any(lines[at][1:])), None)
+        end = partner if lines[start][1] and partner and lines[partner][2] else start
+        records.append((start + 1, "\n".join(text for text, *_ in lines[start : end + 1])))
+        start = end + 1
+    return records
+
+
+def test_many_tasks_pass_over_unpaired_quotes_as_one_reader_would(spark, tmp_path):
+    # The broken lines are made up: each kind of text, with whether it can open and can close a quoted cell.
+    plain, both = ("1,plain", False, False), ('4,"', True, True)
+    kinds, random = [plain, plain, ('2,"begun', True, False), ('3,ended"', False, True), both], Random(5)
+    files = {
+        "dense.csv": random.choices(kinds, k=900),
+        "sparse.csv": [kinds[2], *[both, plain, both] * 150, kinds[3], *[plain] * 200, *kinds[2:4] * 50, both],
+        "clean.csv": [both] * 200,
+    }
+    files = {name: [("a,b", False, False), *lines] for name, lines in files.items()}
+    folder = write_files(tmp_path, {name: "\n".join(text for text, *_ in lines) for name, lines in files.items()})
+    with temporary_settings(spark, SMALL_RANGES):
+        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+        records = read_records(spark, folder, strict=False).records
+    expected = [(name, *record) for name, lines in files.items() for record in records_in_one_pass(lines)[1:]]
+    assert_rows(records.selectExpr("substring_index(file, '/', -1)", "line", "record"), expected)
+
+
+def test_a_load_sets_aside_unpaired_quotes_and_keeps_the_records_around_them(spark, tmp_path):
+    # Made-up damage: an inch mark, a record cut off within its cell, and a file that ends within one.
+    path = write_files(tmp_path, {"in/a.csv": 'a,b\n1,5"\n2,"cut\n3,z\n4,"x\ny"\n5,"end'}) + "/in/a.csv"
+    staging, rejected = load_csv(spark, path, declare("a int, b string"), str(tmp_path / "out"))
+    assert_rows(staging, [(3, "z"), (4, "x\ny")])
+    expected = [(2, '1,5"', "bad_quoting"), (3, '2,"cut', "bad_quoting"), (7, '5,"end', "bad_quoting")]
+    assert_rows(rejected.select("line", "record", "problem"), expected)
 
 
 def test_a_load_keeps_cells_whole_and_sets_aside_what_does_not_fit(spark, tmp_path):
