@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from feedtrace.llm.batches import concatenated, pack, unpack
 
-# Bounds of a worker's cache, about 100 MB. A fragment that doesn't fit is encoded again in the next slice that has it.
+# Bounds of a worker's cache, about 120 MB. A longer fragment is encoded again in the next slice that has it.
 _CACHED_FRAGMENTS = 650_000
 _CACHED_FRAGMENT_BYTES = 32
 
@@ -66,19 +66,38 @@ def cut_texts(texts: pa.Array, is_boundary: np.ndarray) -> Fragments:
 
 
 class FragmentEncoder:
-    """Joins the packed ids of each text's fragments, asking ``encode`` only for fragments that it doesn't remember."""
+    """Joins the packed ids of each text's fragments, asking ``encode`` only for fragments that it doesn't remember.
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+    It remembers ``capacity`` fragments in two generations. Using a fragment makes it recent, and a new one displaces an
+    older one, so the cache follows the corpus into a later language or source.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = _CACHED_FRAGMENTS):
+        self._encode, self._capacity = encode, capacity
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def _recall(self, fragment: bytes) -> bytes | None:
+        if (ids := self._older.pop(fragment, None)) is not None:
+            self._recent[fragment] = ids
+        return ids
+
+    def _learn(self, fragment: bytes, ids: bytes) -> None:
+        if len(self._recent) >= self._capacity:
+            self._older, self._recent = self._recent, {}
+        if len(self._recent) + len(self._older) >= self._capacity:
+            self._older.popitem()
+        self._recent[fragment] = ids
 
     def __call__(self, fragments: Fragments) -> pa.Array:
         coded = fragments.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
+        encoded = list(map(self._recent.get, distinct))
+        if self._older:
+            encoded = [self._recall(fragment) if ids is None else ids for fragment, ids in zip(distinct, encoded)]
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(missing, self._encode([distinct[place] for place in missing]), strict=True):
             encoded[place] = ids
-            if len(self._known) < _CACHED_FRAGMENTS and len(distinct[place]) <= _CACHED_FRAGMENT_BYTES:
-                self._known[distinct[place]] = ids
+            if len(distinct[place]) <= _CACHED_FRAGMENT_BYTES:
+                self._learn(distinct[place], ids)
         return concatenated(pa.array(encoded, pa.binary()).take(coded.indices), fragments.offsets)
