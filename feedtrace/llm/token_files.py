@@ -11,6 +11,9 @@ little-endian::
 
 The manifest lists each segment's file, place and first position in the whole stream. Spark commits it last, and every
 task attempt writes a file of a new name, so what a lost executor left behind is never read.
+
+Tasks open the files through PyArrow, with the credentials of their own environment rather than the session's. A folder
+that they can't share with Spark in this way is refused before any text is encoded; the trial leaves a file ``_writer``.
 """
 
 from __future__ import annotations
@@ -46,6 +49,7 @@ _SEGMENT_HEADER = "<III"
 _DOCUMENT_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _SEGMENT_IDS = 2**20
 _SEGMENTS_PER_TASK = 16
+_TRIAL_FILE = "_writer"
 
 
 def _open_store(uri: str) -> tuple[FileSystem, str]:
@@ -54,6 +58,27 @@ def _open_store(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def _require_shared(spark: SparkSession, uri: str) -> None:
+    """Have a task write to a folder, and read that back through Spark's own file system."""
+    mark = uuid.uuid4().hex
+
+    def write_mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            try:
+                store, path = _open_store(uri)
+                store.create_dir(path)
+                with store.open_output_stream(f"{path}/{_TRIAL_FILE}") as out:
+                    out.write(mark.encode())
+            except (OSError, pa.ArrowException) as error:
+                yield pa.record_batch({"problem": [str(error)]})
+
+    if failed := spark.range(1, numPartitions=1).mapInArrow(write_mark, "problem string").collect():
+        raise ValueError(f"Tasks can't write token files to {uri}: {failed[0].problem}")
+    trial = Location(spark, f"{uri}/{_TRIAL_FILE}")
+    if not trial.is_file() or trial.read_text() != mark:
+        raise ValueError(f"What tasks write to {uri} doesn't reach the session. Use a folder that all machines share.")
+
+
 @lru_cache(maxsize=1)
 def _encoder(file: TokenizerFile, id_type: np.dtype) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to packed ids. A worker keeps its latest one, and so its cache, from task to task."""
@@ -151,6 +176,7 @@ def write_token_files(
     target = Location(docs.sparkSession, folder)
     if "manifest" in target.child_names():
         raise FileExistsError(f"{folder} already holds token files.")
+    _require_shared(docs.sparkSession, target.uri())
     file = TokenizerFile.read(tokenizer_file)
     vocabulary_size = max(file.load().vocabulary_size(), end_id + 1)
     id_type = np.min_scalar_type(vocabulary_size - 1)

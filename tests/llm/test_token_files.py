@@ -87,6 +87,13 @@ def test_damage_is_noticed_and_a_folder_is_never_overwritten(spark, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_folder_that_only_spark_can_open_is_refused_before_encoding(spark, tmp_path):
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('A text was read.')) AS text")
+    with temporary_settings(spark, {"fs.viewfs.mounttable.corpus.link./data": tmp_path.as_uri()}):
+        with pytest.raises(ValueError, match="can't write token files to viewfs://corpus/data/tokens"):
+            write_token_files(unreadable, "viewfs://corpus/data/tokens", PATH, end_id=1)
+
+
 def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), PATH, end_id=1)
     assert read_token_files(spark, str(tmp_path)).collect() == []
