@@ -26,7 +26,11 @@ from feedtrace.workspace import Snapshot, materialize
 
 log = logging.getLogger(__name__)
 
+MAX_RECORD_BYTES = 2**28
+
 _RANGE = ["file", "range_start"]
+# Whether a line belongs to a record of several lines, and that record's number among such in its file.
+_IS_PART, _SPAN = "opens OR closes OR turns % 2 = 1", "turns DIV 2"
 
 
 class QuotingError(ValueError):
@@ -60,6 +64,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("range_start"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
+        F.octet_length("value").alias("n_bytes"),
         opens_quote(F.col("value")).alias("opens"),
         closes_quote(F.col("value")).alias("closes"),
     )
@@ -70,14 +75,19 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     summed = with_running_totals(ranges, ["file"], ["range_start"], all_lines=F.col("lines"), all_turns=F.col("turns"))
     shifts = ["all_lines - lines - line_0 AS lines_off", "all_turns - turns - turn_0 AS turns_off"]
     return lookup_join(local, materialize(summed.selectExpr(*_RANGE, *shifts)), _RANGE).selectExpr(
-        *_RANGE, "line + lines_off + 1 AS line", "text", "opens", "closes", "turns + turns_off AS turns"
+        *_RANGE, "line + lines_off + 1 AS line", "text", "n_bytes", "opens", "closes", "turns + turns_off AS turns"
     )
 
 
-def _are_paired(lines: DataFrame) -> bool:
-    """Whether lines open and close in turn. After one that doesn't, every record would be cut in the wrong place."""
-    spans = lines.where("opens OR closes").groupBy("file", F.expr("turns DIV 2"))
-    return spans.agg(F.expr("count_if(IF(turns % 2 = 0, opens, closes)) AS fitting")).where("fitting < 2").isEmpty()
+def _doubtful_spans(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """The two ``ends`` of each record of several lines that isn't opened and closed in turn, or is too long."""
+    spans = lines.where(_IS_PART).groupBy("file", F.expr(_SPAN))
+    place = F.struct("line", "range_start")
+    return spans.agg(
+        F.array(F.min(place), F.max(place)).alias("ends"),
+        F.expr("count_if(IF(turns % 2 = 0, opens, closes)) AS fitting"),
+        F.expr("sum(n_bytes + 1) - 1 AS n_bytes"),
+    ).where((F.col("fitting") < 2) | (F.col("n_bytes") > max_bytes))
 
 
 def _unpaired(lines: DataFrame) -> DataFrame:
@@ -112,29 +122,40 @@ def _passing_over(lines: DataFrame, strays: DataFrame) -> DataFrame:
     return shifted.where("strays = 0").select(lines.columns).union(materialize(recounted.select(lines.columns)))
 
 
-def _with_paired_quotes(lines: DataFrame, strict: bool) -> DataFrame:
-    if _are_paired(lines):
+def _with_paired_quotes(lines: DataFrame, strict: bool, max_bytes: int) -> DataFrame:
+    """Lines that open and close in turn. After one that doesn't, every record would be cut in the wrong place."""
+
+    def without(lines: DataFrame, strays: Snapshot, problem: str) -> DataFrame:
+        if not strays.count:
+            return lines
+        first = strays.rows.orderBy("file", "line").first()
+        message = f"A quote in line {first.line} of {first.file} {problem}."
+        if strict:
+            raise QuotingError(message)
+        log.warning("%s Lines like it, %d in all, are read as records of their own.", message, strays.count)
+        return _passing_over(lines, strays.rows)
+
+    if _doubtful_spans(lines, max_bytes).isEmpty():
         return lines
-    strays = Snapshot(_unpaired(lines))
-    first = strays.rows.orderBy("file", "line").first()
-    message = f"A quote in line {first.line} of {first.file} has no partner."
-    if strict:
-        raise QuotingError(message)
-    log.warning("%s Lines like it, %d in all, are read as records of their own.", message, strays.count)
-    return _passing_over(lines, strays.rows)
+    lines = without(lines, Snapshot(_unpaired(lines)), "has no partner")
+    far_apart = _doubtful_spans(lines, max_bytes).select("file", F.inline("ends"))
+    return without(lines, Snapshot(far_apart), f"has no partner within {max_bytes} bytes")
 
 
-def read_records(spark: SparkSession, path: str, strict: bool = True) -> CsvRecords:
+def read_records(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> CsvRecords:
     """Split a UTF-8 file, or a folder of files with one header, into records.
 
     Lines end with LF or CRLF, and either is kept as it is within quotes. A byte-order mark and empty lines between
     records are skipped. A stray quote that can neither open nor close a cell stays within its line. One that can, but
     has no partner, is a :class:`QuotingError` if ``strict``; otherwise its line is a record of its own. Two stray
-    quotes that fit each other can't be told from a quoted cell, and make one record of all lines between them.
+    quotes that fit each other can't be told from a quoted cell, and make one record of all lines between them. Beyond
+    ``max_record_bytes`` they aren't taken for partners, so a task never gathers more than that. No line is ever lost.
     """
-    lines = _with_paired_quotes(_lines(spark, path), strict)
-    is_part = F.expr("opens OR closes OR turns % 2 = 1")
-    parts = lines.where(is_part).groupBy("file", F.expr("turns DIV 2"))
+    lines = _with_paired_quotes(_lines(spark, path), strict, max_record_bytes)
+    is_part = F.expr(_IS_PART)
+    parts = lines.where(is_part).groupBy("file", F.expr(_SPAN))
     joined = parts.agg(F.sort_array(F.collect_list(F.struct("line", "text"))).alias("parts"))
     texts = lines.where(~is_part).select("file", "line", "text")
     texts = texts.union(joined.select("file", F.col("parts.line")[0], F.array_join("parts.text", "\n")))

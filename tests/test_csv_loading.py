@@ -93,6 +93,16 @@ def test_many_tasks_pass_over_unpaired_quotes_as_one_reader_would(spark, tmp_pat
     assert_rows(records.selectExpr("substring_index(file, '/', -1)", "line", "record"), expected)
 
 
+def test_two_quotes_far_apart_do_not_gather_the_file_in_one_record(spark, tmp_path):
+    # Made-up damage: a cut-off cell, and much later an inch mark that would close it.
+    longest = '1,"just\nlong enough"'
+    expected = [longest, '2,"cut', *(f"{n},plain" for n in range(3, 300)), '300,5"', '301,"x\ny"']
+    folder = write_files(tmp_path, {"a.csv": "\n".join(["a,b", *expected])})
+    with temporary_settings(spark, SMALL_RANGES):
+        found = read_records(spark, folder, strict=False, max_record_bytes=len(longest))
+    assert_rows(found.records.select("record"), [(record,) for record in expected])
+
+
 def test_a_load_sets_aside_unpaired_quotes_and_keeps_the_records_around_them(spark, tmp_path):
     # Made-up damage: an inch mark, a record cut off within its cell, and a file that ends within one.
     path = write_files(tmp_path, {"in/a.csv": 'a,b\n1,5"\n2,"cut\n3,z\n4,"x\ny"\n5,"end'}) + "/in/a.csv"
