@@ -23,7 +23,7 @@ from feedtrace.plans.event_log import publish_events
 from feedtrace.sinks.files import protect_sources, write_bundles, write_events, write_parquet, write_report
 from feedtrace.sinks.lineage_server import LineageServer, post_events
 from feedtrace.sources import specs
-from feedtrace.workspace import Snapshot, run_together
+from feedtrace.workspace import Snapshot, run_together, scratch_space
 
 
 def _load_checked(spec_files: DataFrame, output_dir: str, unit: str, subject: str) -> DataFrame:
@@ -95,7 +95,8 @@ def publish_and_deliver(
     queued = label_spec_events(published).withColumns({"queue": F.col("namespace"), "place": place})
     send_order = F.row_number().over(Window.partitionBy("queue").orderBy("place")).alias("send_order")
     described = ["event_id", "namespace", "output_dataset", "job_name", "label", "field_count", "edge_count"]
-    with Snapshot(post_events(queued, server, connections)) as answers:
+    with scratch_space(spec_files.sparkSession):
+        answers = post_events(queued, server, connections)
         outcomes = answers.select("event_id", "attempts", "status_code", "response", "accepted")
         sent = queued.select(*described, send_order).join(outcomes, "event_id")
         receipts = write_parquet(sent, f"{output_dir}/receipts")

@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedtrace.session import temporary_settings
+from feedtrace.workspace import materialize
+
 # The client travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECEIPT = "event_id string, status_code int, response string, attempts int, accepted boolean"
 
+# An event carries whole schemas, so a batch that is limited only in rows can be very large.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 
 @dataclass(frozen=True)
 class LineageServer:
@@ -79,16 +85,19 @@ def post_events(events: DataFrame, server: LineageServer, connections: int) -> D
     """One receipt per ``event_id, event_json`` row; ``accepted`` means 201. No failure affects another event.
 
     The events of one ``queue`` go over one connection in the order of their ``place``. ``connections`` limits how many
-    requests are under way at a time. Events are posted each time the result is computed, and again if a task is
-    retried, so save it once and let the server recognise repeats by their id.
+    requests are under way at a time. Events are posted at once, and the receipts are stored in the shared folder. A
+    task that is retried posts its events again, so let the server recognise repeats by their id.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECEIPT))
 
     def post_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(server.connect()) as connection:
             for batch in batches:
-                receipts = [request | server.post(connection, request) for request in batch.to_pylist()]
+                requests = (batch.slice(row, 1).to_pylist()[0] for row in range(batch.num_rows))
+                receipts = [server.post(connection, sent) | {"event_id": sent["event_id"]} for sent in requests]
                 yield pa.RecordBatch.from_pylist(receipts, schema)
 
     queues = server.requests(events).repartition(connections, F.xxhash64("queue"))
-    return queues.sortWithinPartitions("place", "event_id").drop("queue", "place").mapInArrow(post_batches, RECEIPT)
+    ordered = queues.sortWithinPartitions("place", "event_id").drop("queue", "place")
+    with temporary_settings(events.sparkSession, _SMALL_BATCHES):
+        return materialize(ordered.mapInArrow(post_batches, RECEIPT))

@@ -5,18 +5,20 @@ from __future__ import annotations
 import io
 import json
 import sys
+import tracemalloc
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 from http.client import HTTPConnection
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext, cloudpickle
 
 from feedtrace import cli
 from feedtrace.plans.event_log import deliver_events
 from feedtrace.sinks.files import write_events
-from feedtrace.sinks.lineage_server import LineageServer
+from feedtrace.sinks.lineage_server import LineageServer, post_events
 from tests.support import assert_rows, frame, rows_of, saved_json, write_files
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -116,6 +118,33 @@ def test_a_run_is_sent_over_one_connection_in_time_order(spark, tmp_path):
         assert_sent_in_order([receipts[f"{name}{run}"] for name, _, _ in steps])
 
 
+@dataclass(frozen=True)
+class WeighingServer(LineageServer):
+    """Answers with the size of the event, and with the bytes that its worker holds in Python objects and in Arrow."""
+
+    url: str = "http://lineage.invalid"
+
+    def connect(self) -> HTTPConnection:
+        # Arrow's first conversion imports further modules, which aren't to be counted.
+        pa.array([0])
+        tracemalloc.start()
+        connection = super().connect()
+        connection.close = tracemalloc.stop
+        return connection
+
+    def send(self, connection: HTTPConnection, request: dict, attempt: int) -> tuple[int, str]:
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+        return 201, json.dumps([len(request["event_json"]), held])
+
+
+def test_a_worker_holds_little_of_a_long_queue_of_large_events(spark):
+    columns = ["string(id) AS event_id", "repeat(sha1(string(id)), 2500) AS event_json", "0 AS queue", "id AS place"]
+    receipts = rows_of(post_events(spark.range(600).selectExpr(*columns), WeighingServer(), connections=1))
+    sizes, held = zip(*(json.loads(receipt["response"]) for receipt in receipts))
+    assert sorted(int(receipt["event_id"]) for receipt in receipts) == list(range(600))
+    assert set(sizes) == {100_000} and max(held) < 10 * 2**20
+
+
 def test_one_command_publishes_delivers_and_bundles(spark, tmp_path, monkeypatch):
     datasets = ["Account-9000-Staging", "Account-9004-Staging", "9004-transpose", "output-extract"]
     body = "Column Name,Rec_type\nA,9000\nB,9004\n"
