@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from collections.abc import Hashable, Iterable
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow.parquet as pq
@@ -105,3 +106,15 @@ def least_connected(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
         low, high = sorted(map(root, link))
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def crowded_rows() -> list[Document]:
+    """160 made-up lines that share a passage. Only the last 40 are similar to others, by evenly spread edits."""
+    rng = random.Random(18)
+
+    def letters(count: int) -> str:
+        return "".join(rng.choices(ascii_lowercase, k=count))
+
+    passage, endings = " ".join(letters(5) for _ in range(22)), [letters(70) for _ in range(120)]
+    endings += ["".join(own if place % 3 else letters(1) for place, own in enumerate(old)) for old in endings[:40]]
+    return list(enumerate(f"{passage} {ending}" for ending in endings))

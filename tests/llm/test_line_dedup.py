@@ -11,12 +11,12 @@ import numpy as np
 import regex
 from pyspark.sql import functions as F
 
-from feedtrace.llm import queries
+from feedtrace.llm import queries, simhash
 from feedtrace.llm.edit_similarity import is_edit_similar
 from feedtrace.llm.line_dedup import remove_repeated_lines
 from feedtrace.llm.simhash import BLOCKS, bucket_pairs, with_simhash
 from feedtrace.workspace import Snapshot, materialize
-from tests.llm.corpora import Document, documents, edited, least_connected, prose, read_rows
+from tests.llm.corpora import Document, crowded_rows, documents, edited, least_connected, prose, read_rows
 
 
 def normalised(line: str) -> str:
@@ -185,6 +185,23 @@ def test_a_crowd_of_near_misses_costs_linear_work_and_its_copies_are_found(spark
     assert len({min(pair) for pair in whole if max(pair) == min(pair) + 4000}) >= 95
 
 
+def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
+    rows = crowded_rows()
+    ids = {text: doc_id for doc_id, text in rows}
+    blocks = dict(hashed(spark, list(ids)).select("node", "blocks").collect())
+
+    def are_close(one: list[int], other: list[int]) -> bool:
+        distance = sum(((a ^ b) >> 24 & 255).bit_count() for a, b in zip(one, other))
+        return distance <= simhash._MAX_DISTANCE and not set(one).isdisjoint(other)
+
+    similar = [(ids[a], ids[b]) for a, b in similar_pairs(list(ids))]
+    copies = {max(pair) for pair in similar if are_close(*map(blocks.get, pair))}
+    assert len(similar) == 40 and len(copies) == 35
+    monkeypatch.setattr(simhash, "_TILE_MEMBERS", 20)
+    expected = Counter((doc_id, "", (0,)) if doc_id in copies else (doc_id, text, ()) for doc_id, text in rows)
+    assert outcome(remove_repeated_lines(documents(spark, rows))) == expected
+
+
 def test_a_very_long_line_is_no_candidate_for_its_shuffled_copy(spark):
     rng = random.Random(16)
     words = prose(rng, 100_000).split()
