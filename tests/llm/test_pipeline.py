@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from feedtrace.llm import queries
 from feedtrace.workspace import materialize, shared_folder
-from tests.llm.corpora import documents, edited, prose, rows_of
+from tests.llm.corpora import crowded_rows, documents, edited, prose, rows_of
 
 COLUMNS = ", lang string, source string, n_chars long"
 
@@ -67,6 +67,12 @@ def test_near_copies_with_edited_or_rewritten_lines_are_gone_before_the_mix(spar
     assert distinct == {i: text for i, text in enumerate(texts) if i not in (1, 2)}
 
 
+def test_the_line_stage_drops_edited_copies_in_a_crowd_that_shares_a_passage(spark, tmp_path):
+    docs = documents(spark, [(i, text, "xx", "s0", len(text)) for i, text in crowded_rows()], COLUMNS)
+    kept = {row.doc_id for row in corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)).collect()}
+    assert kept >= set(range(120)) and len(kept) <= 125
+
+
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     assert all(result.isEmpty() for result in stage_results(spark, tmp_path, []))
 
